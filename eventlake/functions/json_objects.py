@@ -1,0 +1,97 @@
+"""Strict reading of JSON objects with `from_json`.
+
+On its own `from_json` is too forgiving to validate with: it ignores whatever follows the first
+value and reads `7` and `"7"` alike. The `VARIANT` functions do know types, but refuse repeated
+keys, which clients send. The helpers here close those gaps with a single parse each.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from eventlake.functions.columns import bind
+from eventlake.functions.maps import keep_last_of_each_key
+
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "faulty_text",
+}
+_SEAL = "_seal"
+_MARK = " "
+
+
+def parse_object(text: Column, types: Mapping[str, str]) -> Column:
+    """Read the named members of a text that is exactly one JSON object; other texts give null.
+
+    The result has `members`, a struct with the given Spark types, and `exact`, which is false if
+    the parser had to skip something, such as a member of another type.
+    """
+    fields = ", ".join(f"{name}: {kind}" for name, kind in {**types, _SEAL: "STRING"}.items())
+    return _parse_sealed(text, f"STRUCT<{fields}>")
+
+
+def object_as_map(text: Column) -> Column:
+    """Read exactly one well-formed JSON object as a map; non-string values become JSON text."""
+    parsed = _parse_sealed(text, "MAP<STRING, STRING>")
+    return bind(parsed, lambda result: F.when(result.exact, keep_last_of_each_key(result.members)))
+
+
+def _parse_sealed(text: Column, object_type: str) -> Column:
+    """Parse `[text, seal]`. The seal, a hash of the text, comes second only after one value."""
+    seal = F.xxhash64(text).cast("string")
+    envelope = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]}'))
+    parsed = F.from_json(envelope, f"pair ARRAY<{object_type}>, faulty_text STRING", _STANDARD_JSON)
+
+    def opened(result: Column) -> Column:
+        first, second = F.get(result.pair, 0), F.get(result.pair, 1)
+        content = F.struct(first.alias("members"), result.faulty_text.isNull().alias("exact"))
+        return F.when(first.isNotNull() & (second[_SEAL] == seal), content)
+
+    return bind(parsed, opened)
+
+
+def marked_members(text: Column) -> Column:
+    """Read exactly one well-formed JSON object as a map in which strings stay recognisable.
+
+    A space is put after every quote before parsing. After a closing quote it means nothing, and
+    after an opening one it becomes the first character of the string, which the JSON text of no
+    other value starts with. Use `member`, `has_member`, `as_string` and `as_object` on the result.
+    """
+    marked = text
+    for old, new in ((r"\\", r"\u005c"), (r"\"", r"\u0022"), ('"', f'"{_MARK}')):
+        marked = F.replace(marked, F.lit(old), F.lit(new))
+    return bind(marked, object_as_map)
+
+
+def has_member(members: Column, name: str) -> Column:
+    """Tell whether a member was sent, even as null."""
+    return F.map_contains_key(members, _MARK + name)
+
+
+def member(members: Column, name: str) -> Column:
+    """Return a member's marked value, or null if it is absent or null."""
+    return members[_MARK + name]
+
+
+def is_string(value: Column) -> Column:
+    """Tell whether a marked value is a JSON string. Never null."""
+    return value.startswith(_MARK).eqNullSafe(True)
+
+
+def is_object(value: Column) -> Column:
+    """Tell whether a marked value is a JSON object. Never null."""
+    return value.startswith("{").eqNullSafe(True)
+
+
+def as_string(value: Column) -> Column:
+    """Return the content of a marked JSON string, or null for any other value."""
+    return F.when(is_string(value), F.substr(value, F.lit(len(_MARK) + 1)))
+
+
+def as_object(value: Column) -> Column:
+    """Return a marked JSON object as a plain map whose non-string values are null."""
+    nested = F.from_json(F.when(is_object(value), value), "MAP<STRING, STRING>")
+    entries = F.transform_keys(bind(nested, keep_last_of_each_key), lambda key, _: as_string(key))
+    return F.transform_values(entries, lambda _, item: as_string(item))

@@ -1,0 +1,35 @@
+"""State for `foreachBatch` functions, for work that Spark's keyed state cannot express."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from eventlake.sources.lake import Lake
+from eventlake.sources.tables import no_rows
+
+
+@dataclass(frozen=True)
+class CarriedRows:
+    """Rows that each batch of a stream hands to the next, kept with the stream's saved progress.
+
+    Even and odd batches write to separate folders. A batch that fails midway therefore leaves its
+    own input intact, and finds the same rows when it is replayed.
+    """
+
+    lake: Lake
+    stream: str
+    schema: str
+
+    def before(self, batch_id: int) -> DataFrame:
+        """Read what the previous batch saved."""
+        if batch_id == 0:
+            return no_rows(self.lake.spark, self.schema)
+        return self.lake.spark.read.schema(self.schema).parquet(self._folder(batch_id - 1))
+
+    def save(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Save rows for the next batch, and return them as saved."""
+        rows.write.mode("overwrite").parquet(self._folder(batch_id))
+        return self.before(batch_id + 1)
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.lake.progress(self.stream)}/carried/{'odd' if batch_id % 2 else 'even'}"
