@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from eventlake import schemas
-from eventlake.sources.tables import LakeTable
+from eventlake.sources.filesystem import Location
+from eventlake.sources.tables import LakeTable, no_rows
 
 DEFAULT_TOPIC = "user_events_raw"
 
@@ -56,6 +57,8 @@ class FileLog:
 
     def read(self) -> DataFrame:
         """Read everything that the log holds now."""
+        if not Location(self.spark, self.path).exists():
+            return no_rows(self.spark, self._as_read.schema)
         reader = self.spark.read.schema(self._as_read.schema).option("recursiveFileLookup", True)
         return self._positioned(reader.parquet(self.path))
 
