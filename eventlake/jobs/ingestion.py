@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from eventlake.functions.columns import present
-from eventlake.functions.json_objects import object_as_map
+from eventlake.functions.maps import keep_last_of_each_key
 from eventlake.functions.times import from_wall_clock
 from eventlake.operators.codec import decode_events, encode_events, header
 from eventlake.operators.frames import cached, with_event_date
+from eventlake.operators.json_objects import TEXT_MAP, with_object
 from eventlake.operators.validation import accepted_events, check_requests, rejected_requests
 from eventlake.operators.windows import as_silver, count_per_window
 from eventlake.schemas import EVENT_FIELDS, REQUIRED_FIELDS
@@ -61,13 +62,15 @@ def import_events(table: DataFrame, lake: Lake) -> None:
     has no zone) and `props`, a JSON object as text.
     """
     zoneless = isinstance(table.schema["ts"].dataType, TimestampNTZType)
-    events = table.select(
+    entries = F.from_json(F.when(present("_object"), F.col("props")), TEXT_MAP)
+    parsed = with_object(table, "_object", F.col("props"), {}).withColumn("_entries", entries)
+    events = parsed.select(
         F.col("event_id").cast("string").alias("event_id"),
         "event_type",
         F.col("user_id").cast("string").alias("user_id"),
         F.lit(None).cast("string").alias("source"),
         (from_wall_clock("ts") if zoneless else F.col("ts")).alias("event_time"),
-        object_as_map(F.col("props")).alias("metadata"),
+        keep_last_of_each_key(F.col("_entries")).alias("metadata"),
     )
     lake.bronze.create(with_event_date(events))
     lake.silver.create(as_silver(count_per_window(lake.bronze.read())))

@@ -1,10 +1,10 @@
 """The chance that a visit leads from each event type to a goal, as an absorbing Markov chain.
 
 A type's chance is the mean chance of what follows its events, which is one linear equation per
-type. Every visit ends, so the equations have exactly one solution. Plain iteration would crawl
-because visits circle among the common types, and a direct solve cannot hold a long tail of rare
-ones. So a bounded core of the busiest types is solved directly, and the tail, if there is one, is
-iterated against it with joins.
+type. Every visit ends, so the equations have exactly one solution. Iterating all of them with
+joins would crawl, because visits circle among the common types. So once Spark has reduced the
+events to moves between types, a core of the busiest types, of checked size, is solved in memory,
+and the long tail, if there is one, is iterated against it with joins.
 """
 
 import numpy as np
@@ -17,9 +17,11 @@ from eventlake.operators.joins import salted_lookup
 from eventlake.operators.journeys import SESSION_GAP, steps
 from eventlake.sources.workspace import materialize
 
-# A dense system of this many equations takes 32 MB.
-CORE_TYPES = 2_000
+# The most types, and the most moves from them, that the core takes: some 50 MB.
+CORE_TYPES = 100_000
+CORE_MOVES = 2_000_000
 
+_HUB_TYPES = 256
 _BOUNDS = "event_type STRING, low DOUBLE, unknown DOUBLE"
 
 
@@ -36,7 +38,9 @@ def reach_probability(
     # Repeating a type delays the outcome without changing it, so only steps that leave it count.
     leaves = ~F.equal_null("event_type", "to_type")
     types = flows.groupBy("event_type").agg(
-        F.sum("steps").alias("events"), F.sum(F.when(leaves, F.col("steps"))).alias("leaving")
+        F.sum("steps").alias("events"),
+        F.sum(F.when(leaves, F.col("steps"))).alias("leaving"),
+        F.count("*").alias("moves"),
     )
     moves = flows.where(leaves & F.isnotnull("to_type"))
     is_goal = F.col("event_type") == goal
@@ -49,7 +53,7 @@ def reach_probability(
     while True:
         outside = reached.union(tail_bounds)
         bounds = outside.union(core.solve(outside))
-        if core.size < core_size or tail_bounds.where(F.col("unknown") > tolerance).isEmpty():
+        if core.has_all_types or tail_bounds.where(F.col("unknown") > tolerance).isEmpty():
             break
         tail_bounds = materialize(_mean_of_successors(tail, moves, bounds).select(bounds.columns))
     solved = types.join(bounds, "event_type")
@@ -67,38 +71,50 @@ def _mean_of_successors(types: DataFrame, moves: DataFrame, bounds: DataFrame) -
 
 
 class _Core:
-    """At most `limit` of the busiest types, with the moves among them as a dense matrix."""
+    """The busiest types, with the moves among them as a sparse matrix."""
 
     def __init__(self, types: DataFrame, moves: DataFrame, limit: int):
         busiest = types.orderBy(F.desc("events"), "event_type").limit(limit).toArrow()
-        self.size = busiest.num_rows
-        self._names, self._moves = busiest["event_type"], moves
-        numbered = busiest.append_column("row", pa.array(np.arange(self.size)))
+        size = int((busiest["moves"].to_numpy().cumsum() <= CORE_MOVES).sum())
+        self.has_all_types = size == busiest.num_rows < limit
+        numbered = busiest.slice(0, size).append_column("row", pa.array(np.arange(size)))
         self.members = types.sparkSession.createDataFrame(numbered)
+        self._names, self._moves = numbered["event_type"], moves
 
         targets = self.members.selectExpr("event_type AS to_type", "row AS column")
         inner = moves.join(F.broadcast(self.members), "event_type")
         inner = inner.join(F.broadcast(targets), "to_type")
         cells = inner.selectExpr("row", "column", "steps / leaving").toArrow()
-        rows, columns, shares = (column.to_numpy() for column in cells.columns)
-        self._shares = np.zeros((self.size, self.size))
-        self._shares[rows, columns] = shares
+        self._matrix = [column.to_numpy() for column in cells.sort_by("column").columns]
 
     def solve(self, outside: DataFrame) -> DataFrame:
         """Give the core's bounds, taking those of all other types as they are."""
         exits = _mean_of_successors(self.members, self._moves, outside)
         exits = exits.select("row", "low", "unknown").toArrow().sort_by("row")
-        solved = {name: self._absorb(exits[name].to_numpy()) for name in ("low", "unknown")}
-        bounds = pa.table({"event_type": self._names, **solved})
+        low, unknown = (absorb(*self._matrix, exits[name].to_numpy()) for name in ("low", "unknown"))
+        bounds = pa.table({"event_type": self._names, "low": low, "unknown": unknown})
         return outside.sparkSession.createDataFrame(bounds, _BOUNDS)
 
-    def _absorb(self, exits: np.ndarray) -> np.ndarray:
-        """Solve x = shares @ x + exits, leaving an exact 0 for types that lead to no exit."""
-        live = newly = exits > 0
-        while newly.any():
-            newly = self._shares[:, newly].any(axis=1) & ~live
-            live = live | newly
-        values = np.zeros(self.size)
-        system = np.eye(live.sum()) - self._shares[np.ix_(live, live)]
-        values[live] = np.linalg.solve(system, exits[live])
-        return values
+
+def absorb(
+    rows: np.ndarray, columns: np.ndarray, shares: np.ndarray, exits: np.ndarray
+) -> np.ndarray:
+    """Solve x = Qx + exits, where Q has `shares` at (`rows`, `columns`), busiest states first.
+
+    This sums over ever longer paths. Those that circle among the first few states are all summed
+    beforehand by repeated squaring. Nothing is subtracted, so a state with no path has exactly 0.
+    """
+    hubs = min(len(exits), _HUB_TYPES)
+    among_hubs = (rows < hubs) & (columns < hubs)
+    power, circling = np.zeros((hubs, hubs)), np.eye(hubs)
+    power[rows[among_hubs], columns[among_hubs]] = shares[among_hubs]
+    while power.any():
+        circling, power = circling + power @ circling, power @ power
+
+    rows, columns, shares = rows[~among_hubs], columns[~among_hubs], shares[~among_hubs]
+    solution, longer = np.zeros(len(exits)), exits.copy()
+    while (solution + longer > solution).any():
+        longer[:hubs] = circling @ longer[:hubs]
+        solution += longer
+        longer = np.bincount(rows, shares * longer[columns], len(exits)).astype(float)
+    return solution

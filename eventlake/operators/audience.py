@@ -19,6 +19,7 @@ from eventlake.functions.times import (
     utc_hour,
     utc_weekday,
 )
+from eventlake.operators.frames import with_event_date
 
 
 def attributed(events: DataFrame) -> DataFrame:
@@ -130,16 +131,24 @@ def dashboard_cube(events: DataFrame) -> DataFrame:
     """Count events and users for every combination of date, source and type.
 
     `rolled_up` has a bit for each dimension that a row sums over: 4 date, 2 source, 1 type.
+    `cube` would shuffle every user id eight times. Here only the type, which has a long tail, is
+    rolled up before the shuffle; the other two dimensions are rolled up where a user's rows lie.
     """
-    dimensions = ("date", "source", "event_type")
-    cells = events.withColumn("date", utc_date("event_time")).groupBy(*dimensions, "user_id")
-    cube = cells.count().cube(*dimensions)
-    totals = cube.agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("count").alias("events"),
-        F.count_distinct("user_id").alias("users"),
+    dimensions = ("rolled_up", "date", "source", "event_type")
+    facts = with_event_date(events).withColumn("rolled_up", F.lit(0))
+    cells = _also_summed_over(facts, "event_type", 1).groupBy(*dimensions, "user_id").count()
+    cells = cells.repartition("user_id", "event_type")
+    cube = _also_summed_over(_also_summed_over(cells, "source", 2), "date", 4)
+    return cube.groupBy(*dimensions).agg(
+        F.sum("count").alias("events"), F.count_distinct("user_id").alias("users")
     )
-    return totals.select("rolled_up", *dimensions, "events", "users")
+
+
+def _also_summed_over(rows: DataFrame, dimension: str, bit: int) -> DataFrame:
+    """Add a copy of each row with one dimension blanked and its bit set in `rolled_up`."""
+    blanked = F.when(F.col("bit") == 0, F.col(dimension))
+    doubled = rows.withColumn("bit", F.explode(F.lit([0, bit])))
+    return doubled.withColumns({dimension: blanked, "rolled_up": F.col("rolled_up") + F.col("bit")})
 
 
 def user_profiles(events: DataFrame) -> DataFrame:

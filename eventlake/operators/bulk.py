@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions import json_objects as json
 from eventlake.functions.ids import digest
 from eventlake.functions.times import clock_text
 from eventlake.operators.frames import select_once
 from eventlake.operators.joins import salted_lookup
+from eventlake.operators.json_objects import with_object
 from eventlake.sources.workspace import materialize
 
 DEFAULT_INDEX = "user_metrics_silver"
@@ -48,12 +48,13 @@ def with_outcome(calls: DataFrame) -> DataFrame:
     trusted. Readable replies also get `items`, `failed_items` and the `first_error` type.
     """
     accepted = (F.col("http_status") < _FIRST_FAILURE_STATUS).eqNullSafe(True)
-    body, reply = F.col("_body"), F.col("_reply")
-    items = F.when(reply.exact, reply.members["items"]).when(~reply.exact, _items_one_by_one(body))
+    # If items differ in shape, they are read one by one, so that an odd one hides no others.
+    texts = F.from_json("body", "items ARRAY<STRING>")["items"]
+    one_by_one = F.transform(texts, lambda text: F.from_json(text, _ITEM))
+    reply = F.col("_reply")
     parsed = (
-        calls.withColumn("_body", F.when(accepted, F.col("body")))
-        .withColumn("_reply", json.parse_object(body, {"items": f"ARRAY<{_ITEM}>"}))
-        .withColumn("_items", items)
+        with_object(calls, "_reply", F.when(accepted, F.col("body")), {"items": f"ARRAY<{_ITEM}>"})
+        .withColumn("_items", F.when(reply.exact, reply["items"]).when(~reply.exact, one_by_one))
         .withColumn("_failed", F.filter("_items", _has_failed))
     )
     outcome = (
@@ -82,10 +83,3 @@ def audit_calls(calls: DataFrame) -> DataFrame:
 
 def _has_failed(item: Column) -> Column:
     return item["index"].status.try_cast("double") >= _FIRST_FAILURE_STATUS
-
-
-def _items_one_by_one(body: Column) -> Column:
-    """Read a reply whose items differ in shape, so that an odd one does not hide the others."""
-    reply = json.parse_object(body, {"items": "ARRAY<STRING>"})
-    texts = F.when(reply.exact, reply.members["items"])
-    return F.transform(texts, lambda text: F.from_json(text, _ITEM))

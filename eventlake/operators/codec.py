@@ -1,19 +1,18 @@
 """Events to log messages and back. Both directions work on batches and streams alike."""
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions import json_objects as json
 from eventlake.functions.maps import keep_last_of_each_key
 from eventlake.functions.time_parsing import LENIENT_ISO, parse_epoch_seconds, parse_iso
 from eventlake.functions.times import iso_text
 from eventlake.operators.frames import select_once
+from eventlake.operators.json_objects import TEXT, TEXT_MAP, with_object
 from eventlake.schemas import EVENT_FIELDS
 
-_INTEGER = r"\A-?\d+\z"
-
 
 def encode_events(events: DataFrame, headers: Sequence[str] = ()) -> DataFrame:
     """Make one message per event: the user id as key and the six fields as UTF-8 JSON.
@@ -45,31 +44,28 @@ def decode_events(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) ->
     in text fields become their JSON text, and a whole number as time counts seconds since 1970.
     Ask only for the `fields` you need: the parser skips the others.
     """
-    types = {name: "MAP<STRING, STRING>" if name == "metadata" else "STRING" for name in fields}
-    text, exact, members = F.col("_text"), F.col("_parsed.exact"), F.col("_parsed.members")
-    values = {name: members[name] for name in fields}
-
-    # One typed parse settles nearly every message. The few that it leaves in doubt are parsed
-    # again in the slower way that keeps JSON types apart.
-    in_doubt, second_look = ~exact, F.col("_second_look")
+    text = F.try_validate_utf8(F.col("value").cast("string"))
+    parsed = with_object(messages, "_event", text, json_types(fields))
+    values = {name: F.col("_event")[name] for name in fields}
     if "event_time" in fields:
-        time = members.event_time
-        in_doubt |= time.rlike(_INTEGER)
-        is_number = json.member(second_look, "event_time").rlike(_INTEGER)
-        from_text = parse_iso(time, LENIENT_ISO)
-        values["event_time"] = F.when(is_number, parse_epoch_seconds(time)).otherwise(from_text)
+        values["event_time"] = _event_time()
     if "metadata" in fields:
-        is_object = exact | json.is_object(json.member(second_look, "metadata"))
-        values["metadata"] = F.when(is_object, keep_last_of_each_key(members.metadata))
+        values["metadata"] = keep_last_of_each_key(values["metadata"])
+    return select_once(parsed, messages.columns, {"readable": F.isnotnull("_event"), **values})
 
-    parsed = (
-        messages.withColumn("_text", F.try_validate_utf8(F.col("value").cast("string")))
-        .withColumn("_parsed", json.parse_object(text, types))
-        .withColumn("_second_look", F.when(in_doubt, json.marked_members(text)))
-    )
-    readable = exact.eqNullSafe(True) | second_look.isNotNull()
-    decoded = {name: F.when(readable, value) for name, value in values.items()}
-    return select_once(parsed, messages.columns, {"readable": readable, **decoded})
+
+@functools.cache
+def _event_time() -> Column:
+    text = F.col("_event.event_time")
+    # Digits may have been a number or a string. Only such messages are parsed a second time.
+    sent = F.from_json(F.col("value").cast("string"), "event_time VARIANT").event_time
+    is_number = F.when(text.rlike(r"\A-?\d++\z"), F.schema_of_variant(sent) != "STRING")
+    return F.when(is_number, parse_epoch_seconds(text)).otherwise(parse_iso(text, LENIENT_ISO))
+
+
+def json_types(fields: Sequence[str]) -> dict[str, str]:
+    """Tell the JSON reader how to take event fields: the metadata as a map, all else as text."""
+    return {name: TEXT_MAP if name == "metadata" else TEXT for name in fields}
 
 
 def timed_events(messages: DataFrame, *fields: str) -> DataFrame:

@@ -28,8 +28,8 @@ def select_once(rows: DataFrame, keep: Sequence[str], computed: Mapping[str, Col
     The optimizer pushes a filter below a projection by copying the projected expressions into it,
     which would parse a payload once per mention. It does not push one below a generator.
     """
-    values = F.struct(*(value.alias(name) for name, value in computed.items()))
-    return rows.select(*keep, F.inline(F.array(values)))
+    projected = rows.select(*keep, *(value.alias(name) for name, value in computed.items()))
+    return projected.select(*keep, F.inline(F.array(F.struct(*computed))))
 
 
 def with_event_date(events: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.columns import all_of
 from eventlake.session import shuffle_partitions
 
-_SALTS_PER_TASK = 4
+_PIECES_PER_TASK = 4
 
 
 def join_on(
@@ -32,9 +32,26 @@ def salted_lookup(
     The rows of a key are spread over tasks by a hash of the `spread_by` columns. A key's values
     are copied only to the salts that its rows use, so rare keys are not multiplied and neither
     side needs to be small. Adaptive skew handling cannot stand in for this: it does not apply
-    when one side is an aggregate on the join key. `rows` is read twice.
+    when one side is an aggregate on the join key. Null keys match nothing; `rows` is read twice.
     """
-    salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
-    copies = join_on(salted.select(*keys, "_salt").distinct(), per_key, keys)
-    return join_on(salted, copies, [*keys, "_salt"], how).drop("_salt")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), _pieces(rows)))
+    copies = salted.select(*keys, "_salt").distinct().join(per_key, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).select(
+        *rows.columns, *(name for name in per_key.columns if name not in keys)
+    )
+
+
+def split_off_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those of hot keys and the rest, whose keys all fit well into one task.
+
+    A key is hot with more than 1/n of the rows, n being a few times the number of shuffle
+    partitions. So there are fewer than n hot keys, and they can be broadcast.
+    """
+    sizes = rows.groupBy(key).count()
+    is_hot = F.col("count") * _pieces(rows) > sizes.agg(F.sum("count")).scalar()
+    hot = F.broadcast(sizes.where(is_hot).select(key))
+    return rows.join(hot, key, "left_semi"), rows.join(hot, key, "left_anti")
+
+
+def _pieces(rows: DataFrame) -> int:
+    return _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)

@@ -1,7 +1,7 @@
 """What users do in sequence: sessions, steps from one event to the next, funnels and attribution.
 
-One user id can hold a third of all events, so no operator here sorts a user's events in one task.
-They work on short slices of time first, and then on at most two rows per slice.
+One user id can hold a third of all events, so no operator here sorts such a user's events in one
+task. They work on short slices of time first, and then on at most two rows per slice.
 """
 
 from collections.abc import Mapping
@@ -24,7 +24,7 @@ from eventlake.functions.times import (
 )
 from eventlake.operators.audience import attributed
 from eventlake.operators.frames import with_every_step
-from eventlake.operators.joins import salted_lookup
+from eventlake.operators.joins import salted_lookup, split_off_hot_keys
 from eventlake.operators.medians import exact_median
 from eventlake.schemas import LOG_POSITION
 from eventlake.sources.workspace import materialize
@@ -35,6 +35,7 @@ CLICK_REACH = 10 * MINUTE
 PURCHASE_FUNNEL = {"viewed": "view", "clicked": "click", "purchased": "purchase"}
 
 _SLICE = 5 * MINUTE
+_STEP_ORDER = ("event_time", "event_type")
 
 
 def sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -77,30 +78,39 @@ def steps(events: DataFrame) -> DataFrame:
     A row stands for `steps` equal steps from `from_type` to `to_type` that took `gap_micros`.
     The step from a user's last event has neither a `to_type` nor a gap.
     """
-    order = ("event_time", "event_type")
-    points = attributed(events).where(present("event_type")).groupBy("user_id", *order).count()
-    point = F.struct(*order)
-    in_slice = Window.partitionBy("user_id", "slice").orderBy(*order)
-    linked = points.withColumn("slice", bucket_start("event_time", _SLICE)).withColumns(
-        {"next": F.lead(point).over(in_slice), "opens": F.row_number().over(in_slice) == 1}
+    typed = attributed(events).where(present("event_type")).select("user_id", *_STEP_ORDER)
+    busy, ordinary = split_off_hot_keys(typed, "user_id")
+    linked = ordinary.withColumns({"next": _next_event("user_id"), "steps": F.lit(1)})
+    return linked.unionByName(_link_in_slices(busy)).select(
+        "user_id",
+        F.col("event_type").alias("from_type"),
+        F.col("next.event_type").alias("to_type"),
+        micros_between("event_time", "next.event_time").alias("gap_micros"),
+        "steps",
     )
-    closes = F.isnull("next")
-    across = F.lead(point).over(Window.partitionBy("user_id").orderBy(*order))
-    at_edge = F.col("opens") | closes
-    edges = linked.where(at_edge).withColumn("next", F.coalesce("next", across))
-
-    def step(to_type: str, gap: Column, count: Column) -> Column:
-        return F.struct(
-            F.col(to_type).alias("to_type"), gap.alias("gap_micros"), count.alias("steps")
-        )
 
-    onward = step("next.event_type", micros_between("event_time", "next.event_time"), F.lit(1))
-    among_copies = step("event_type", F.lit(0), F.col("count") - 1)
-    both = F.inline(F.array(onward, among_copies))
+
+def _next_event(*partition: str) -> Column:
+    return F.lead(F.struct(*_STEP_ORDER)).over(Window.partitionBy(*partition).orderBy(*_STEP_ORDER))
+
+
+def _link_in_slices(events: DataFrame) -> DataFrame:
+    """Find the `next` event among equal copies, then within each minute, then between minutes."""
+    in_minute = Window.partitionBy("user_id", "minute").orderBy(*_STEP_ORDER)
+    linked = (
+        events.groupBy("user_id", bucket_start("event_time", MINUTE).alias("minute"), *_STEP_ORDER)
+        .agg(F.count("*").alias("copies"))
+        .withColumns(
+            {"next": _next_event("user_id", "minute"), "number": F.row_number().over(in_minute)}
+        )
+    )
+    at_edge = (F.col("number") == 1) | F.isnull("next")
+    edges = linked.where(at_edge).withColumn("next", F.coalesce("next", _next_event("user_id")))
+    onward, to_a_copy = (F.col("next"), F.expr("1L")), (F.struct(*_STEP_ORDER), F.col("copies") - 1)
     return (
         linked.where(~at_edge)
         .unionByName(edges)
-        .select("user_id", F.col("event_type").alias("from_type"), both)
+        .select(*events.columns, F.stack(F.lit(2), *onward, *to_a_copy).alias("next", "steps"))
         .where(F.col("steps") > 0)
     )
 

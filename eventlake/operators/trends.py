@@ -4,12 +4,13 @@ Every window here runs over one series of hourly or daily totals, so its size is
 calendar and not by the amount of traffic.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.times import DAY, HOUR, bucket_start, micros, shift, utc_date
 from eventlake.operators.frames import with_every_step
 from eventlake.operators.joins import salted_lookup
+from eventlake.session import shuffle_partitions
 
 
 def hourly_trends(silver: DataFrame) -> DataFrame:
@@ -17,18 +18,23 @@ def hourly_trends(silver: DataFrame) -> DataFrame:
     series = ("scope", "event_type")
     scopes = F.stack(F.lit(2), F.lit("type"), "event_type", F.lit("all"), F.lit(None))
     busy_hours = (
-        _hourly_totals(silver)
-        .select(scopes.alias(*series), "hour", "events")
+        silver.select(scopes.alias(*series), _hour(), "event_count")
         .groupBy(*series, "hour")
-        .agg(F.sum("events").alias("events"))
+        .agg(F.sum("event_count").alias("events"))
+        # Filling in multiplies the rows, so the tasks must not be merged for being small.
+        .repartition(shuffle_partitions(silver.sparkSession), *series)
     )
     next_busy = F.lead("hour").over(Window.partitionBy(*series).orderBy("hour"))
     spans = busy_hours.withColumn("until", F.coalesce(shift(next_busy, -HOUR), "hour"))
     events = F.when(F.col("hour_start") == F.col("hour"), F.col("events")).otherwise(0)
     hours = with_every_step(spans, "hour_start", "hour", "until", HOUR)
     hours = hours.select(*series, "hour_start", events.alias("events"))
-    trailing = Window.partitionBy(*series).orderBy("hour_start").rowsBetween(-23, 0)
-    return hours.withColumn("average_24h", F.avg("events").over(trailing))
+    # A sliding frame would be summed anew for every row; two running totals give the same.
+    in_order = Window.partitionBy(*series).orderBy("hour_start")
+    so_far = F.sum("events").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    last_day = F.col("so_far") - F.lag("so_far", 24, 0).over(in_order)
+    average = last_day / F.least(F.row_number().over(in_order), F.lit(24))
+    return hours.withColumn("so_far", so_far).withColumn("average_24h", average).drop("so_far")
 
 
 def daily_ranking(silver: DataFrame) -> DataFrame:
@@ -70,11 +76,11 @@ def hourly_anomalies(
     days_later = F.explode(F.sequence(F.lit(0), F.lit(baseline_days))).alias("days_later")
     is_own = F.col("days_later") == 0
     target = F.timestamp_micros(F.unix_micros("hour") + F.col("days_later") * micros(DAY))
-    hour = bucket_start("window.start", HOUR)
-    span = F.struct(shift(F.min(hour), baseline_days * DAY).alias("first"), F.max(hour).alias("last"))
-    judged = silver.agg(span).scalar()
+    first, last = shift(F.min("hour"), baseline_days * DAY), F.max("hour")
+    judged = silver.select(_hour()).agg(F.struct(first.alias("first"), last.alias("last"))).scalar()
     hours = (
-        _hourly_totals(silver)
+        silver.groupBy("event_type", _hour())
+        .agg(F.sum("event_count").alias("events"))
         .select("*", days_later)
         .where(target.between(judged["first"], judged["last"]))
         .groupBy("event_type", target.alias("hour_start"))
@@ -96,6 +102,5 @@ def hourly_anomalies(
     )
 
 
-def _hourly_totals(silver: DataFrame) -> DataFrame:
-    hours = silver.groupBy("event_type", bucket_start("window.start", HOUR).alias("hour"))
-    return hours.agg(F.sum("event_count").alias("events"))
+def _hour() -> Column:
+    return bucket_start("window.start", HOUR).alias("hour")

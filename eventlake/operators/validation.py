@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions import json_objects as json
 from eventlake.functions import time_parsing
-from eventlake.functions.columns import filled
+from eventlake.functions.columns import filled, present
 from eventlake.functions.ids import stable_uuid
+from eventlake.functions.maps import keep_last_of_each_key
 from eventlake.functions.times import utc_date
+from eventlake.operators.codec import json_types
 from eventlake.operators.frames import select_once
+from eventlake.operators.json_objects import as_string, is_string, with_marked_object
 from eventlake.schemas import EVENT_FIELDS, REQUIRED_FIELDS
 
 _TEXT_FIELDS = ("event_id", "event_type", "user_id", "source")
@@ -25,9 +27,14 @@ def check_requests(requests: DataFrame) -> DataFrame:
     of strings). Nothing is coerced to a string, unknown fields are ignored, and a repeated key
     keeps its last value. Each problem names a `field` and whether it is missing or invalid.
     """
-    parsed = _with_posted_time(_with_members(requests, EVENT_FIELDS))
-    parsed = parsed.withColumn("_attributes", json.as_object(_sent("metadata")))
-    fields = {name: json.as_string(_sent(name)) for name in _TEXT_FIELDS}
+    entries = keep_last_of_each_key(_sent("metadata"))
+    attributes = F.transform_keys(entries, lambda key, _: as_string(key))
+    attributes = F.transform_values(attributes, lambda _, value: as_string(value))
+    # The parser gives null for both an absent and a null field. The keys tell which it was.
+    any_null = ~present(*(f"_sent.{name}" for name in (*REQUIRED_FIELDS, "metadata")))
+    keys = F.when(any_null & present("_sent"), F.json_object_keys("body"))
+    parsed = _parsed(requests, EVENT_FIELDS).withColumns({"_attributes": attributes, "_keys": keys})
+    fields = {name: as_string(_sent(name)) for name in _TEXT_FIELDS}
     fields["event_time"] = F.col("_time")
     fields["metadata"] = F.col("_attributes")
     return select_once(parsed, requests.columns, {**fields, "problems": _problems()})
@@ -68,7 +75,7 @@ def posted_times(requests: DataFrame) -> DataFrame:
         .otherwise("epoch_seconds")
     )
     times = select_once(
-        _with_posted_time(_with_members(requests, ["event_time"])),
+        _parsed(requests, ["event_time"]),
         ["request_id"],
         {"form": F.when(_sent("event_time").isNotNull(), form), "event_time": F.col("_time")},
     )
@@ -76,17 +83,15 @@ def posted_times(requests: DataFrame) -> DataFrame:
 
 
 def _sent(field: str) -> Column:
-    return F.col(f"_sent_{field}")
+    return F.col("_sent")[field]
 
 
-def _with_members(requests: DataFrame, fields: Sequence[str]) -> DataFrame:
-    parsed = requests.withColumn("_members", json.marked_members(F.col("body")))
-    members = F.col("_members")
-    return parsed.withColumns({f"_sent_{name}": json.member(members, name) for name in fields})
+def _absent(field: str) -> Column:
+    return F.array_contains("_keys", field).eqNullSafe(False)
 
 
-def _with_posted_time(parsed: DataFrame) -> DataFrame:
-    """Add `_time`, read from ISO 8601 text or else from `_number`, a count since 1970."""
+def _parsed(requests: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add the marked fields as `_sent`, and `_time`, read from ISO text or else from `_number`."""
     sent, text, number = _sent("event_time"), F.col("_text"), F.col("_number")
     # A fractional JSON number has been through a double by now; a variant keeps all its digits.
     all_digits = F.from_json("body", "event_time VARIANT").event_time.try_cast("string")
@@ -100,7 +105,8 @@ def _with_posted_time(parsed: DataFrame) -> DataFrame:
     )
     in_range = F.when(time_parsing.has_four_digit_year(F.col("_time")), F.col("_time"))
     return (
-        parsed.withColumn("_text", json.as_string(sent))
+        with_marked_object(requests, "_sent", F.col("body"), json_types(fields))
+        .withColumn("_text", as_string(sent))
         .withColumn("_number", time_parsing.epoch_number(number_text))
         .withColumn("_time", time)
         .withColumn("_time", in_range)
@@ -108,22 +114,21 @@ def _with_posted_time(parsed: DataFrame) -> DataFrame:
 
 
 def _problems() -> Column:
-    members = F.col("_members")
     only_strings = F.forall(F.map_values("_attributes"), F.isnotnull).eqNullSafe(True)
     valid = {
-        "event_id": _sent("event_id").isNull() | json.is_string(_sent("event_id")),
-        "event_type": json.is_string(_sent("event_type")),
-        "user_id": json.is_string(_sent("user_id")),
-        "source": json.is_string(_sent("source")),
+        "event_id": _sent("event_id").isNull() | is_string(_sent("event_id")),
+        "event_type": is_string(_sent("event_type")),
+        "user_id": is_string(_sent("user_id")),
+        "source": is_string(_sent("source")),
         "event_time": F.isnotnull("_time"),
-        "metadata": only_strings | ~json.has_member(members, "metadata"),
+        "metadata": only_strings | _absent("metadata"),
     }
 
     def problem(field: str) -> Column:
         kind = F.lit("invalid")
         if field in REQUIRED_FIELDS:
-            kind = F.when(json.has_member(members, field), kind).otherwise("missing")
+            kind = F.when(_absent(field), "missing").otherwise(kind)
         return F.struct(F.lit(field).alias("field"), kind.alias("problem"))
 
     by_field = F.array_compact(F.array(*(F.when(~ok, problem(name)) for name, ok in valid.items())))
-    return F.when(members.isNull(), F.array(problem("body"))).otherwise(by_field)
+    return F.when(F.isnull("_sent"), F.array(problem("body"))).otherwise(by_field)

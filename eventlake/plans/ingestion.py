@@ -15,7 +15,7 @@ from eventlake.sources.lake import Lake
 from eventlake.sources.message_log import FileLog, open_log
 from eventlake.sources.tables import LakeTable
 from eventlake.streaming.intake import ingestion_outputs
-from eventlake.streaming.pipeline import bronze_output, run_pipeline
+from eventlake.streaming.pipeline import bronze_output, pipeline_outputs
 from eventlake.streaming.replay import Replay
 from eventlake.streaming.runner import run
 
@@ -85,7 +85,7 @@ def requests_to_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     log = FileLog(spark, lake.path("log"))
     ingest(read_extract(spark, data_dir, "ingest_requests"), log, lake.rejected_requests)
-    run_pipeline(log, lake)
+    run(*pipeline_outputs(log, lake))
     return served_metrics(lake.running_counts.read())
 
 

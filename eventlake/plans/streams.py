@@ -27,7 +27,7 @@ RESTART_AT = datetime(2025, 4, 1, tzinfo=UTC)
 def stream_three_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main application, and total its three outputs by date and type."""
     lake = Lake.scratch(spark)
-    pipeline.run_pipeline(_archive(spark, data_dir), lake)
+    run(*pipeline.pipeline_outputs(_archive(spark, data_dir), lake))
 
     def rows(sink: str, written: DataFrame, events: Column) -> DataFrame:
         return written.select(F.lit(sink).alias("sink"), "date", "event_type", events.alias("n"))
@@ -49,9 +49,10 @@ def stream_restart(spark: SparkSession, data_dir: str, stop_at: datetime = RESTA
     lake = Lake.scratch(spark)
     messages = read_extract(spark, data_dir, "topic_messages")
     replay = Replay(messages, F.when(F.col("appended_at") < instant(stop_at), 1).otherwise(2))
+    outputs = pipeline.pipeline_outputs(FileLog(spark, replay.inbox), lake)
     for delivery in (1, 2, 3):
         replay.release(delivery)
-        pipeline.run_pipeline(FileLog(spark, replay.inbox), lake)
+        run(*outputs)
 
     def counts(written: DataFrame, name: str) -> DataFrame:
         return written.select(*WINDOW_KEY, F.col("event_count").alias(name))

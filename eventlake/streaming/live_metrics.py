@@ -80,7 +80,7 @@ def live_users_output(
         .groupBy(clock_window(HOUR), "grain", "window_start")
         .agg(F.count("*").alias("events"), distinct_ids(id_sketch("user_id")).alias("active_users"))
     )
-    return Output(lake, "live_users", live_users(lake).upsert_stream(estimates))
+    return Output(lake, "live_users", live_users(lake).upsert_stream(estimates), small_state=True)
 
 
 def live_trends(lake: Lake) -> Changelog:
@@ -114,4 +114,4 @@ def live_trends_output(
             }
         )
     )
-    return Output(lake, "live_trends", live_trends(lake).upsert_stream(trends))
+    return Output(lake, "live_trends", live_trends(lake).upsert_stream(trends), small_state=True)

@@ -13,21 +13,18 @@ from eventlake.operators.windows import as_silver, with_bounds
 from eventlake.sources.lake import Lake
 from eventlake.sources.message_log import MessageLog
 from eventlake.streaming.clock import clock_window, real_time, with_clock
-from eventlake.streaming.runner import Output, run
+from eventlake.streaming.runner import Output
 
 
-def run_pipeline(
-    log: MessageLog,
-    lake: Lake,
-    every: timedelta | None = None,
-    lateness: timedelta = ALLOWED_LATENESS,
-) -> None:
-    """Run the bronze, silver and serving outputs until the log is worked off or one of them fails.
+def pipeline_outputs(
+    log: MessageLog, lake: Lake, lateness: timedelta = ALLOWED_LATENESS
+) -> list[Output]:
+    """Give the bronze, silver and serving outputs, to be started together with `run`.
 
     Each reads the log by itself, so one can lag or be rebuilt without holding up the others.
     """
     counts = silver_output(log, lake, lateness), changelog_output(log, lake, lateness)
-    run(bronze_output(log, lake), *counts, every=every)
+    return [bronze_output(log, lake), *counts]
 
 
 def bronze_output(log: MessageLog, lake: Lake) -> Output:
@@ -38,14 +35,14 @@ def bronze_output(log: MessageLog, lake: Lake) -> Output:
 
 def silver_output(log: MessageLog, lake: Lake, lateness: timedelta = ALLOWED_LATENESS) -> Output:
     """Append the count of each minute and type once, when the minute has closed."""
-    closed = as_silver(running_counts(log.read_stream(), lateness))
-    return Output(lake, "silver", lake.silver.append_stream(closed), emits_on_close=True)
+    writer = lake.silver.append_stream(as_silver(running_counts(log.read_stream(), lateness)))
+    return Output(lake, "silver", writer, emits_on_close=True, small_state=True)
 
 
 def changelog_output(log: MessageLog, lake: Lake, lateness: timedelta = ALLOWED_LATENESS) -> Output:
     """Append, after each batch, the cumulative count of every minute and type that changed."""
-    counts = running_counts(log.read_stream(), lateness)
-    return Output(lake, "running_counts", lake.running_counts.upsert_stream(counts))
+    writer = lake.running_counts.upsert_stream(running_counts(log.read_stream(), lateness))
+    return Output(lake, "running_counts", writer, small_state=True)
 
 
 def running_counts(

@@ -21,7 +21,9 @@ class Replay:
         folder = new_folder(self._spark, "replay")
         self._held, self.inbox = f"{folder}/held", f"{folder}/inbox"
         numbered = rows.withColumn("delivery", delivery.cast("long"))
-        numbered.write.partitionBy("delivery").parquet(self._held)
+        # Short row groups let several tasks share a delivery that came out as one file.
+        writer = numbered.write.option("parquet.block.row.count.limit", 20_000)
+        writer.partitionBy("delivery").parquet(self._held)
         Location(self._spark, self.inbox).make_folder()
 
     @classmethod

@@ -11,13 +11,14 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventlake.functions.times import MILLISECOND
-from eventlake.session import is_local
+from eventlake.session import is_local, shuffle_partitions
 from eventlake.sources.lake import Lake
 from eventlake.sources.message_log import MessageLog
 
 CONTINUOUSLY = timedelta(0)
 
-_POLL_SECONDS = 0.2
+_POLL_SECONDS = 0.5
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _session_settings = threading.Lock()
 
@@ -31,6 +32,8 @@ class Output:
     writer: DataStreamWriter
     # Set for outputs that emit a row when its window closes, which takes a batch without input.
     emits_on_close: bool = False
+    # Set for outputs whose state is per window, and so does not grow with users or events.
+    small_state: bool = False
     settings: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -75,14 +78,13 @@ def _start(output: Output, every: timedelta | None) -> StreamingQuery:
 def _settings(output: Output) -> dict[str, str]:
     """Choose the settings that a query copies from the session as it starts."""
     spark = output.lake.spark
-    if is_local(spark):
-        # Adaptive execution cannot merge state partitions, and the default is 200 of them.
-        defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    else:
-        # State per user or per event outgrows the heap.
-        defaults = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
+    # Parsing a file costs far more than opening it, so even a few megabytes are worth splitting.
+    defaults = {"spark.sql.files.openCostInBytes": "256k"}
+    if not (output.small_state or is_local(spark)):
+        defaults["spark.sql.streaming.stateStore.providerClass"] = _ROCKSDB
     return {
         **{name: spark.conf.get(name, None) or value for name, value in defaults.items()},
+        _PARTITIONS: str(_state_partitions(output)),
         # Judge lateness by all earlier batches. To support chains of stateful operators, which no
         # output here has, Spark would otherwise leave out the latest one.
         "spark.sql.streaming.statefulOperator.allowMultiple": "false",
@@ -91,6 +93,14 @@ def _settings(output: Output) -> dict[str, str]:
     }
 
 
+def _state_partitions(output: Output) -> int:
+    """Size the state. Its partitions are never merged, and each writes files in every batch."""
+    spark = output.lake.spark
+    untuned = is_local(spark) and spark.conf.get(_PARTITIONS, None) is None
+    partitions = spark.sparkContext.defaultParallelism if untuned else shuffle_partitions(spark)
+    return max(2, partitions // 16) if output.small_state else partitions
+
+
 @contextmanager
 def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     with ExitStack() as undo:

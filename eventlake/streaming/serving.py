@@ -29,7 +29,7 @@ def upsert_output(log: MessageLog, lake: Lake, lateness: timedelta = ALLOWED_LAT
             lake.current_counts.upsert(changes, schemas.WINDOW_KEY)
 
     writer = running_counts(log.read_stream(), lateness).writeStream.outputMode("update")
-    return Output(lake, "current_counts", writer.foreachBatch(upsert))
+    return Output(lake, "current_counts", writer.foreachBatch(upsert), small_state=True)
 
 
 def index_output(
@@ -45,7 +45,7 @@ def index_output(
         deliver_counts(changes, batch_id, send, index_calls(lake), index)
 
     writer = running_counts(log.read_stream(), lateness).writeStream.outputMode("update")
-    return Output(lake, "search_index", writer.foreachBatch(post))
+    return Output(lake, "search_index", writer.foreachBatch(post), small_state=True)
 
 
 def index_calls(lake: Lake) -> LakeTable:
