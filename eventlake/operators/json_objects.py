@@ -48,7 +48,7 @@ def _stages(types: tuple[tuple[str, str], ...]) -> tuple[Column, Column, Column]
     def member(key: str, kind: str) -> Column:
         value, bracket = typed[key], "[" if kind.startswith("ARRAY") else "{"
         if kind != TEXT:
-            value = F.when(exact, value).when(second_look[key].startswith(bracket), value)
+            value = F.when(exact, value).when(second_look[_MARK + key].startswith(bracket), value)
         return value.alias(key.removeprefix(_MARK))
 
     members = F.struct(*(member(key, kind) for key, kind in types), exact.alias("exact"))
