@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.operators.joins import join_on
+from eventlake.sources.catalog import discover_schema
 from eventlake.sources.tables import LakeTable
 from eventlake.sources.workspace import materialize
 
@@ -32,6 +33,8 @@ def compact(source: LakeTable, path: str, target_bytes: int = TARGET_FILE_BYTES)
     to the new path and the old files be given up. Every output file has a task of its own, so a
     large date is written by many.
     """
+    # Columns that newer files have gained must survive, whether or not the caller declared them.
+    source = replace(source, schema=discover_schema(source).toDDL())
     # One listing serves both the count and the copy, even while a stream adds files.
     rows = _scan(source)
     before = materialize(_layout(rows))

@@ -23,6 +23,8 @@ _TREND_DAMPING = 0.8
 _MAX_WEEKLY_CHANGE = 0.2
 # An hour is a burst from this many interquartile ranges above the upper quartile of its peers.
 _BURST_FENCE = 3
+# Fewer events than this are a visit or two, however quiet the hour usually is.
+_SMALLEST_BURST = 30
 
 
 @dataclass(frozen=True)
@@ -85,10 +87,12 @@ def forecast_week(events: DataFrame, start: datetime, weeks: int = 4) -> DataFra
 
 def learn_rhythm(hourly: np.ndarray) -> Rhythm:
     """Learn from the overall events of each hour of some whole weeks."""
-    days = hourly.reshape(-1, 24)
-    lower, upper = np.percentile(days, [25, 75], axis=0)
-    ceiling = np.maximum(upper + _BURST_FENCE * (upper - lower), 2 * upper + days.mean())
-    calm = np.minimum(days, ceiling).reshape(-1, 7, 24)
+    past = hourly.reshape(-1, 7, 24)
+    # A burst stands out from that time of day, and from that hour of the other weeks.
+    lower, upper = np.percentile(past, [25, 75], axis=(0, 1))
+    usual = np.median(past, axis=0)
+    ceiling = np.maximum(upper + _BURST_FENCE * (upper - lower), 2 * usual + past.mean())
+    calm = np.where(past > np.maximum(ceiling, _SMALLEST_BURST), usual, past)
     weekly = calm.sum(axis=(1, 2))
     if not weekly.any():
         return Rhythm(np.zeros(_WEEK_HOURS), np.zeros_like(hourly))

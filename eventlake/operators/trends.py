@@ -11,6 +11,7 @@ from eventlake.functions.times import DAY, HOUR, bucket_start, micros, shift, ut
 from eventlake.operators.frames import with_every_step
 from eventlake.operators.joins import salted_lookup
 from eventlake.session import shuffle_partitions
+from eventlake.sources.workspace import materialize
 
 
 def hourly_trends(silver: DataFrame) -> DataFrame:
@@ -43,9 +44,8 @@ def daily_ranking(silver: DataFrame) -> DataFrame:
     A day can have any number of types, but few distinct totals: k of them take at least
     k(k-1)/2 events. So the totals are ranked, and the types look their rank up.
     """
-    days = silver.groupBy(utc_date("window.start").alias("date"), "event_type").agg(
-        F.sum("event_count").alias("events")
-    )
+    days = silver.groupBy(utc_date("window.start").alias("date"), "event_type")
+    days = materialize(days.agg(F.sum("event_count").alias("events")))
     events, ties, week_ago = F.col("events"), F.col("count"), F.col("week_ago_events")
     same_day = Window.partitionBy("date")
     levels = days.groupBy("date", "events").count()

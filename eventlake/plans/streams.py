@@ -97,8 +97,7 @@ def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the backlog into good and bad messages, and show the bad ones with their payloads."""
-    lake = Lake.scratch(spark)
-    run(*intake.quarantine_outputs(_archive(spark, data_dir), lake))
+    lake = _work_off(spark, data_dir, intake.valid_events_output, intake.quarantine_output)
     bad = intake.quarantine(lake).read()
     return bad.select(*LOG_POSITION, "reason", F.hex("value").alias("payload_hex"))
 
@@ -150,9 +149,9 @@ def _archive(spark: SparkSession, data_dir: str) -> FileLog:
     return FileLog(spark, extract_path(data_dir, "topic_messages"))
 
 
-def _work_off(spark: SparkSession, data_dir: str, application: Application) -> Lake:
-    lake = Lake.scratch(spark)
-    run(application(_archive(spark, data_dir), lake))
+def _work_off(spark: SparkSession, data_dir: str, *applications: Application) -> Lake:
+    log, lake = _archive(spark, data_dir), Lake.scratch(spark)
+    run(*(application(log, lake) for application in applications))
     return lake
 
 

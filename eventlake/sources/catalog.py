@@ -1,5 +1,8 @@
 """Registering lake folders in Spark's catalog, so that they can be queried by name in SQL."""
 
+import json
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
@@ -13,21 +16,11 @@ def register_table(table: LakeTable, name: str) -> None:
     Columns that newer files added are appended to the table's schema and new partition folders
     are picked up. No file is touched, so registering again changes nothing.
     """
-    spark = table.spark
-    found = discover_schema(table)
+    spark, found = table.spark, discover_schema(table)
     if spark.catalog.tableExists(name):
-        known = {column.name for column in spark.catalog.listColumns(name)}
-        added = StructType([field for field in found if field.name not in known])
-        if added:
-            statement = f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({added.toDDL()})"
-            spark.sql(statement, args={"name": name})
+        _extend(table, name, found)
     else:
-        partitions = ", ".join(table.partition_by)
-        statement = (
-            f"CREATE TABLE IDENTIFIER(:name) ({found.toDDL()}) USING PARQUET "
-            f"{f'PARTITIONED BY ({partitions})' if partitions else ''} LOCATION :location"
-        )
-        spark.sql(statement, args={"name": name, "location": Location(spark, table.path).uri()})
+        _create(table, name, found)
     if table.partition_by:
         spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
@@ -47,3 +40,22 @@ def discover_schema(table: LakeTable) -> StructType:
     stored = StructType([field for field in merged if field.name not in table.partition_by])
     lacking = [field for field in StructType.fromDDL(table.schema) if field.name not in stored.names]
     return StructType([*stored, *lacking])
+
+
+def _create(table: LakeTable, name: str, schema: StructType) -> None:
+    layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+    table.spark.sql(
+        f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING PARQUET {layout} LOCATION :folder",
+        args={"name": name, "folder": Location(table.spark, table.path).uri()},
+    )
+
+
+def _extend(table: LakeTable, name: str, schema: StructType) -> None:
+    spark, named = table.spark, {"name": name}
+    [(entry,)] = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", args=named).collect()
+    entry = json.loads(entry)
+    if Location(spark, unquote(entry["location"])).uri() != Location(spark, table.path).uri():
+        raise ValueError(f"the table {name} already stands for another folder: {entry['location']}")
+    known = {column["name"] for column in entry["columns"]}
+    if added := StructType([field for field in schema if field.name not in known]):
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({added.toDDL()})", args=named)

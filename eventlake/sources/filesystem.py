@@ -1,5 +1,7 @@
 """The few folder operations that DataFrames do not offer, on any Hadoop-compatible store."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +29,18 @@ class Location:
         """Treat the path as a glob and list what it matches."""
         return [found.getPath().toString() for found in self._store.globStatus(self._path) or ()]
 
+    def files(self) -> list[tuple[str, datetime, int]]:
+        """List the path, last change and size of each file directly in the folder."""
+        return [
+            (
+                found.getPath().toString(),
+                datetime.fromtimestamp(found.getModificationTime() / 1000, UTC),
+                found.getLen(),
+            )
+            for found in (self._store.listStatus(self._path) if self.exists() else ())
+            if found.isFile()
+        ]
+
     def make_folder(self) -> None:
         """Create the folder and its parents unless they exist."""
         self._store.mkdirs(self._path)

@@ -5,10 +5,6 @@ from pyspark.sql import functions as F
 
 from eventlake import schemas
 from eventlake.sources.filesystem import Location
-from eventlake.sources.tables import no_rows
-
-# Spark skips these folders while listing unless they are named. Each is a glob under the prefix.
-_BOOKKEEPING_FOLDERS = ("_spark_metadata/*", "_temporary/*")
 
 
 def list_objects(spark: SparkSession, root: str, prefix: str) -> DataFrame:
@@ -18,13 +14,12 @@ def list_objects(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     that does not exist has no objects.
     """
     base = Location(spark, root).uri().rstrip("/")
-    globs = [f"{base}/{prefix.strip('/')}/{glob}" for glob in ("[^_.]*", *_BOOKKEEPING_FOLDERS)]
-    found = [glob for glob in globs if Location(spark, glob).matches()]
-    if not found:
-        return no_rows(spark, schemas.LAKE_OBJECT)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(found)
-    return files.select(
-        F.substr("path", F.lit(len(base) + 2)).alias("path"),
-        F.col("modificationTime").alias("last_modified"),
-        F.col("length").alias("size_bytes"),
-    )
+    folder = f"{base}/{prefix.strip('/')}"
+    # Spark refuses to scan a commit log. It also expires old entries, so the log stays short.
+    commits = Location(spark, f"{folder}/_spark_metadata").files()
+    objects = spark.createDataFrame(commits, schemas.LAKE_OBJECT)
+    globs = [f"{folder}/[^_.]*", f"{folder}/_temporary/*"]
+    if found := [glob for glob in globs if Location(spark, glob).matches()]:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(found)
+        objects = objects.union(files.select("path", "modificationTime", "length"))
+    return objects.withColumn("path", F.substr("path", F.lit(len(base) + 2)))

@@ -153,9 +153,12 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def open_log(spark: SparkSession, address: str) -> MessageLog:
-    """Open `kafka://HOST:PORT[,HOST:PORT][/TOPIC]` as a topic and any other address as files."""
+def open_log(spark: SparkSession, address: str, batch_size: int | None = None) -> MessageLog:
+    """Open `kafka://HOST:PORT[,HOST:PORT][/TOPIC]` as a topic and any other address as files.
+
+    `batch_size` limits how many messages of a topic, or how many files, a stream takes at once.
+    """
     if not address.startswith("kafka://"):
-        return FileLog(spark, address)
+        return FileLog(spark, address, batch_size)
     servers, _, topic = address.removeprefix("kafka://").partition("/")
-    return KafkaLog(spark, servers, topic or DEFAULT_TOPIC)
+    return KafkaLog(spark, servers, topic or DEFAULT_TOPIC, batch_size)

@@ -35,16 +35,17 @@ def quarantine(lake: Lake) -> LakeTable:
     return lake.table("rejected/messages", f"{schemas.MESSAGE}, reason STRING", partition_by=())
 
 
-def quarantine_outputs(log: MessageLog, lake: Lake) -> list[Output]:
-    """Send every message to exactly one of the valid events and the quarantine."""
-    messages, reason = log.read_stream(), quarantine_reason()
-    good = with_event_date(decode_events(messages).where(reason.isNull()))
-    judged = decode_events(messages, ("event_id", *schemas.REQUIRED_FIELDS))
-    bad = judged.withColumn("reason", reason).where(F.isnotnull("reason"))
-    return [
-        Output(lake, "valid_events", valid_events(lake).append_stream(good)),
-        Output(lake, "quarantine", quarantine(lake).append_stream(bad)),
-    ]
+def valid_events_output(log: MessageLog, lake: Lake) -> Output:
+    """Land the events of exactly those messages that the quarantine does not take."""
+    good = with_event_date(decode_events(log.read_stream()).where(quarantine_reason().isNull()))
+    return Output(lake, "valid_events", valid_events(lake).append_stream(good))
+
+
+def quarantine_output(log: MessageLog, lake: Lake) -> Output:
+    """Keep bad messages with their payload, which bronze loses by landing them as nulls."""
+    judged = decode_events(log.read_stream(), schemas.SCALAR_FIELDS)
+    bad = judged.withColumn("reason", quarantine_reason()).where(F.isnotnull("reason"))
+    return Output(lake, "quarantine", quarantine(lake).append_stream(bad))
 
 
 def enriched_events(lake: Lake) -> LakeTable:

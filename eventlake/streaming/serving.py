@@ -50,7 +50,7 @@ def index_output(
 
 def index_calls(lake: Lake) -> LakeTable:
     """Open the record of all bulk calls and their replies."""
-    schema = f"{schemas.BULK_RESPONSE}, documents BIGINT, outcome STRING"
+    schema = f"{schemas.BULK_RESPONSE}, documents BIGINT"
     return lake.table("serving/index_calls", schema, partition_by=())
 
 

@@ -8,6 +8,7 @@ import pytest
 from eventlake.session import build_session
 from eventlake.sources.lake import Lake
 from tests import samples
+from tests.building import Topic
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +34,11 @@ def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def topic(spark, tmp_path):
+    return Topic(spark, tmp_path / "topic")
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Keep Spark from merging the shuffle partitions of tiny inputs into one."""
