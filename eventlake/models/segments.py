@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.columns import present
-from eventlake.operators.frames import cached
 from eventlake.sources.workspace import materialize
 
 _COUNTED_TYPES = {"views": "view", "clicks": "click", "purchases": "purchase"}
@@ -31,11 +30,11 @@ def segment_users(events: DataFrame, segments: int = 5) -> DataFrame:
         )
     )
     point = array_to_vector(F.array(*(F.log1p(name) for name in _COUNTS))).alias("features")
-    with cached(users.groupBy(*_COUNTS).count().select(point, "count")) as points:
-        distinct_points = points.count()
-        if distinct_points < 2:
-            return users.withColumn("segment", F.lit(0))
-        model = _fit(points, min(segments, distinct_points))
+    points = materialize(users.groupBy(*_COUNTS).count()).select(point, "count")
+    distinct_points = points.count()
+    if distinct_points < 2:
+        return users.withColumn("segment", F.lit(0))
+    model = _fit(points, min(segments, distinct_points))
     rank = np.sum(model.clusterCenters(), axis=1).argsort().argsort()
     segment = F.lit(rank.tolist())[F.col("prediction")].alias("segment")
     return model.transform(users.select("*", point)).select(*users.columns, segment)

@@ -87,16 +87,17 @@ def forecast_week(events: DataFrame, start: datetime, weeks: int = 4) -> DataFra
 
 def learn_rhythm(hourly: np.ndarray) -> Rhythm:
     """Learn from the overall events of each hour of some whole weeks."""
+    if not hourly.any():
+        return Rhythm(np.zeros(_WEEK_HOURS), np.zeros_like(hourly))
     past = hourly.reshape(-1, 7, 24)
     # A burst stands out from that time of day, and from that hour of the other weeks.
     lower, upper = np.percentile(past, [25, 75], axis=(0, 1))
     usual = np.median(past, axis=0)
     ceiling = np.maximum(upper + _BURST_FENCE * (upper - lower), 2 * usual + past.mean())
     calm = np.where(past > np.maximum(ceiling, _SMALLEST_BURST), usual, past)
-    weekly = calm.sum(axis=(1, 2))
-    if not weekly.any():
-        return Rhythm(np.zeros(_WEEK_HOURS), np.zeros_like(hourly))
+    calm = calm if calm.any() else past
 
+    weekly = calm.sum(axis=(1, 2))
     slope, intercept = np.polyfit(np.arange(len(weekly)), weekly, 1)
     expected = intercept + slope * (len(weekly) - 1 + _TREND_DAMPING)
     last = hourly[-_WEEK_HOURS:].sum()

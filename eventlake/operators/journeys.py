@@ -23,7 +23,6 @@ from eventlake.functions.times import (
     utc_date,
 )
 from eventlake.operators.audience import attributed
-from eventlake.operators.frames import with_every_step
 from eventlake.operators.joins import salted_lookup, split_off_hot_keys
 from eventlake.operators.medians import exact_median
 from eventlake.schemas import LOG_POSITION
@@ -34,7 +33,7 @@ CLICK_REACH = 10 * MINUTE
 # The column that counts each step of the funnel, and the event type that completes the step.
 PURCHASE_FUNNEL = {"viewed": "view", "clicked": "click", "purchased": "purchase"}
 
-_SLICE = 5 * MINUTE
+_CLICK_SLICE = 10 * SECOND
 _STEP_ORDER = ("event_time", "event_type")
 
 
@@ -178,27 +177,30 @@ def last_click_before_purchase(events: DataFrame, reach: timedelta = CLICK_REACH
     """Add to each purchase message its user's last click at most `reach` before it, if any.
 
     Joining purchases to clicks would pair up all of a busy user's events. Instead both are sorted
-    together in slices of time, and each slice's last click is copied to the slices in its reach.
+    together in short slices of time, and each slice is handed the last click that came before it.
     """
     is_click, is_purchase = F.col("event_type") == "click", F.col("event_type") == "purchase"
     moments = (
         events.where(is_click | is_purchase)
-        .groupBy("user_id", "event_time")
-        .agg(F.bool_or(is_click).alias("click"), F.bool_or(is_purchase).alias("purchase"))
-        .withColumn("slice", bucket_start("event_time", _SLICE))
-    )
-    last_clicks = (
-        events.where(is_click)
-        .groupBy("user_id", bucket_start("event_time", _SLICE).alias("origin"))
-        .agg(F.max("event_time").alias("event_time"), F.lit(True).alias("click"))
+        .groupBy("user_id", bucket_start("event_time", _CLICK_SLICE).alias("slice"), "event_time")
+        .agg(
+            F.max(F.when(is_click, F.col("event_time"))).alias("click"),
+            F.bool_or(is_purchase).alias("purchase"),
+        )
     )
-    copied = with_every_step(
-        last_clicks, "slice", shift("origin", _SLICE), shift("event_time", reach), _SLICE
+    in_order = Window.partitionBy("user_id").orderBy("slice")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    handed = (
+        moments.groupBy("user_id", "slice")
+        .agg(F.max("click").alias("click"), F.bool_or("purchase").alias("wanted"))
+        .withColumn("click", F.max("click").over(earlier))
+        .where("wanted")
+        .select("user_id", "slice", "click", F.col("click").alias("event_time"))
     )
     so_far = Window.partitionBy("user_id", "slice").orderBy("event_time")
     matches = (
-        moments.unionByName(copied.drop("origin"), allowMissingColumns=True)
-        .withColumn("click_time", F.max(F.when(F.col("click"), F.col("event_time"))).over(so_far))
+        moments.unionByName(handed, allowMissingColumns=True)
+        .withColumn("click_time", F.max("click").over(so_far))
         .where(F.col("purchase") & (F.col("event_time") <= shift("click_time", reach)))
         .select("user_id", "event_time", "click_time")
     )

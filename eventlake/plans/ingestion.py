@@ -10,7 +10,7 @@ from eventlake.operators.codec import decode_events
 from eventlake.operators.joins import join_on
 from eventlake.operators.metrics import served_metrics
 from eventlake.operators.validation import posted_times, request_problems
-from eventlake.sources.extracts import read_extract
+from eventlake.sources.extracts import read_extract, read_json_extract
 from eventlake.sources.lake import Lake
 from eventlake.sources.message_log import FileLog, open_log
 from eventlake.sources.tables import LakeTable
@@ -22,19 +22,19 @@ from eventlake.streaming.runner import run
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every missing or invalid field of the posted requests."""
-    return request_problems(read_extract(spark, data_dir, "ingest_requests"))
+    return request_problems(read_json_extract(spark, data_dir, "ingest_requests"))
 
 
 def coerce_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each posted time was written and which UTC instant it means."""
-    return posted_times(read_extract(spark, data_dir, "ingest_requests"))
+    return posted_times(read_json_extract(spark, data_dir, "ingest_requests"))
 
 
 def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the posted requests, and show for each its status and the message it became."""
     lake = Lake.scratch(spark)
     log = FileLog(spark, lake.path("log"))
-    ingest(read_extract(spark, data_dir, "ingest_requests"), log, lake.rejected_requests)
+    ingest(read_json_extract(spark, data_dir, "ingest_requests"), log, lake.rejected_requests)
     return receipts(log, lake.rejected_requests).select(
         "request_id",
         "status",
@@ -74,7 +74,7 @@ def broker_round_trip(spark: SparkSession, data_dir: str, address: str | None =
     """
     lake = Lake.scratch(spark)
     log = open_log(spark, address or lake.path("log"))
-    ingest(read_extract(spark, data_dir, "ingest_requests"), log, lake.rejected_requests)
+    ingest(read_json_extract(spark, data_dir, "ingest_requests"), log, lake.rejected_requests)
     run(bronze_output(log, lake))
     consumed = lake.bronze.read().groupBy("source", "event_type")
     return consumed.agg(F.count("*").alias("events"), F.count_distinct("user_id").alias("users"))
@@ -84,14 +84,14 @@ def requests_to_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the requests through log, lake and serving store, and answer the four served metrics."""
     lake = Lake.scratch(spark)
     log = FileLog(spark, lake.path("log"))
-    ingest(read_extract(spark, data_dir, "ingest_requests"), log, lake.rejected_requests)
+    ingest(read_json_extract(spark, data_dir, "ingest_requests"), log, lake.rejected_requests)
     run(*pipeline_outputs(log, lake))
     return served_metrics(lake.running_counts.read())
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every message of the log as far as it can be read."""
-    return decode_events(read_extract(spark, data_dir, "topic_messages")).select(
+    return decode_events(read_json_extract(spark, data_dir, "topic_messages")).select(
         *schemas.LOG_POSITION,
         "readable",
         *schemas.SCALAR_FIELDS,
@@ -120,7 +120,7 @@ def replay_bronze_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the foreign table `events` into a new lake, and report the lake by day and type."""
     lake = Lake.scratch(spark)
-    import_events(read_extract(spark, data_dir, "events"), lake)
+    import_events(read_json_extract(spark, data_dir, "events"), lake)
     day = ("date", "event_type")
     raw, counted = (table.read().groupBy(*day) for table in (lake.bronze, lake.silver))
     events = raw.agg(

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.operators import lake_listing, log_audit, quality
-from eventlake.sources.extracts import read_extract
+from eventlake.sources.extracts import read_extract, read_json_extract
 from eventlake.sources.lake import BRONZE_PREFIX, SILVER_PREFIX
 
 CHECK_TIME = datetime(2025, 3, 31, tzinfo=UTC)
@@ -53,8 +53,8 @@ def reconcile_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find accepted events that never reached the log, or reached it too often."""
-    requests = read_extract(spark, data_dir, "ingest_requests")
-    return log_audit.delivery_status(requests, read_extract(spark, data_dir, "topic_messages"))
+    requests = read_json_extract(spark, data_dir, "ingest_requests")
+    return log_audit.delivery_status(requests, read_json_extract(spark, data_dir, "topic_messages"))
 
 
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,14 +64,14 @@ def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watermark_delay_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per source how many events each choice of allowed lateness could drop."""
-    return log_audit.loss_by_delay(read_extract(spark, data_dir, "topic_messages"))
+    return log_audit.loss_by_delay(read_json_extract(spark, data_dir, "topic_messages"))
 
 
 def future_event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find events stamped ahead of their arrival, and count the punctual ones they make late."""
-    return log_audit.clock_pushers(read_extract(spark, data_dir, "topic_messages"))
+    return log_audit.clock_pushers(read_json_extract(spark, data_dir, "topic_messages"))
 
 
 def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report percentiles of how long events take to reach the log, per hour and source."""
-    return log_audit.arrival_lag(read_extract(spark, data_dir, "topic_messages"))
+    return log_audit.arrival_lag(read_json_extract(spark, data_dir, "topic_messages"))

@@ -12,7 +12,7 @@ from eventlake.jobs.serving import (
 from eventlake.operators import bulk, metrics
 from eventlake.operators.serving import current_documents, overcount_by_day, totals_by_type
 from eventlake.operators.windows import with_bounds
-from eventlake.sources.extracts import read_extract
+from eventlake.sources.extracts import read_extract, read_json_extract
 from eventlake.sources.lake import Lake
 from eventlake.sources.workspace import new_folder
 
@@ -77,7 +77,7 @@ def bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bulk_failure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every recorded bulk call, and mark the batches that still have to be resent."""
-    return bulk.audit_calls(read_extract(spark, data_dir, "bulk_responses"))
+    return bulk.audit_calls(read_json_extract(spark, data_dir, "bulk_responses"))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

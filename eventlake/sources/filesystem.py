@@ -21,6 +21,10 @@ class Location:
         """Tell whether there is a file here."""
         return self._store.isFile(self._path)
 
+    def size(self) -> int:
+        """Return the length of the file in bytes."""
+        return self._store.getFileStatus(self._path).getLen()
+
     def uri(self) -> str:
         """Return the absolute path with its scheme."""
         return self._store.makeQualified(self._path).toString()
@@ -47,7 +51,9 @@ class Location:
 
     def move_to(self, target: str) -> None:
         """Give the file or folder a new path on the same store."""
-        if not self._store.rename(self._path, Location(self._spark, target)._path):
+        destination = Location(self._spark, target)._path
+        self._store.mkdirs(destination.getParent())
+        if not self._store.rename(self._path, destination):
             raise OSError(f"could not move {self.uri()} to {target}")
 
     def read_text(self) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from eventlake import schemas
 from eventlake.sources.filesystem import Location
-from eventlake.sources.tables import LakeTable, no_rows
+from eventlake.sources.tables import LakeTable, no_rows, spread_for_parsing
 
 DEFAULT_TOPIC = "user_events_raw"
 
@@ -64,7 +64,8 @@ class FileLog:
 
     def read_stream(self) -> DataFrame:
         """Follow the log from its earliest file."""
-        return self._positioned(self._as_read.read_stream(self.max_files_per_batch))
+        messages = self._positioned(self._as_read.read_stream(self.max_files_per_batch))
+        return spread_for_parsing(messages, self.path)
 
     @property
     def _as_written(self) -> LakeTable:

@@ -1,5 +1,6 @@
 """Plain, partitioned Parquet tables that any engine can read."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from eventlake.operators.frames import cached
 from eventlake.operators.joins import join_on
 from eventlake.sources.filesystem import Location
-from eventlake.sources.workspace import ScratchFolder
+from eventlake.sources.workspace import ScratchFolder, materialize
+
+_PAYLOAD_BYTES_PER_TASK = 256 * 1024
+_UNSPLIT_FILE_BYTES = 16 * 1024 * 1024
 
 
 class StreamOwnedTableError(RuntimeError):
@@ -69,14 +72,18 @@ class LakeTable:
         writer.mode("overwrite").parquet(self.path)
 
     def replace_dates(self, rows: DataFrame, first: date, last: date) -> None:
-        """Make the rows the whole content of a date range. Dates without rows end up empty."""
+        """Make the rows the whole content of a date range.
+
+        A stored date that gets no rows is moved under `_retired/`, where readers do not look. It
+        is kept because an input that is empty by mistake would otherwise wipe out the range.
+        """
         in_range = F.col("date").between(first, last)
-        with cached(rows.where(in_range)) as fresh:
-            emptied = _dates(self.read().where(in_range)).subtract(_dates(fresh)).collect()
-            self.replace_partitions(fresh)
-        nothing = no_rows(self.spark, self.schema).drop("date")
+        fresh = materialize(rows.where(in_range))
+        emptied = _dates(self.read().where(in_range)).subtract(_dates(fresh)).collect()
+        self.replace_partitions(fresh)
+        retired = f"{self.path}/_retired/{uuid.uuid4().hex}"
         for (day,) in emptied:
-            nothing.write.mode("overwrite").parquet(f"{self.path}/date={day}")
+            Location(self.spark, f"{self.path}/date={day}").move_to(f"{retired}/date={day}")
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert or replace rows by key, rewriting only the dates that they fall on.
@@ -123,6 +130,18 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
+def spread_for_parsing(payloads: DataFrame, path: str) -> DataFrame:
+    """Share out the rows of a lone small file, whose payloads one task would otherwise parse.
+
+    Any other input comes in enough splits by itself and is not shuffled.
+    """
+    spark = payloads.sparkSession
+    file = Location(spark, path)
+    size = file.size() if file.is_file() else 0
+    tasks = min(size // _PAYLOAD_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return payloads.repartition(tasks) if tasks > 1 and size < _UNSPLIT_FILE_BYTES else payloads
+
+
 def on_dates_of(rows: DataFrame) -> Column:
     """Make a partition filter for the dates of some rows. It fetches one value per date."""
     days = [day for (day,) in _dates(rows).select(F.unix_date("date")).collect()]

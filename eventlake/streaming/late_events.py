@@ -2,18 +2,17 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from eventlake.functions.lateness import ALLOWED_LATENESS, is_late
 from eventlake.functions.times import MILLISECOND, bucket_start, shift
 from eventlake.operators.codec import timed_events
-from eventlake.operators.frames import cached
 from eventlake.schemas import LOG_POSITION
 from eventlake.sources.changelog import BatchedTable
 from eventlake.sources.lake import Lake
 from eventlake.sources.message_log import MessageLog
-from eventlake.streaming.carried_rows import CarriedRows
+from eventlake.streaming.handover import Handover
 from eventlake.streaming.runner import Output
 
 _STREAM = "late_events"
@@ -34,15 +33,20 @@ def late_output(log: MessageLog, lake: Lake, lateness: timedelta = ALLOWED_LATEN
     The cutoff is worked out as Spark works out its watermark, so over the same batches these are
     exactly the events that the counting outputs drop.
     """
-    newest = CarriedRows(lake, _STREAM, "event_time TIMESTAMP")
+    handover = Handover(lake, _STREAM)
 
     def set_aside(batch: DataFrame, batch_id: int) -> None:
-        earlier, greatest = newest.before(batch_id), F.max("event_time").alias("event_time")
-        cutoff = bucket_start(shift(earlier.agg(greatest).scalar(), -lateness), MILLISECOND)
-        with cached(batch):
-            late = batch.withColumn("cutoff", cutoff).where(is_late("event_time", "cutoff"))
-            late_events(lake).write(late, batch_id)
-            newest.save(batch.select("event_time").union(earlier).agg(greatest), batch_id)
+        earlier = handover.number_before(batch_id)
+        newest = F.greatest(F.max(F.unix_micros("event_time")), F.lit(earlier)).alias("newest")
+        if earlier is None:
+            handover.save_number(batch.agg(newest).first().newest, batch_id)
+            return
+        cutoff = bucket_start(shift(F.timestamp_micros(F.lit(earlier)), -lateness), MILLISECOND)
+        # The newest time is observed on the way to the table, so the batch is parsed only once.
+        seen = Observation()
+        judged = batch.observe(seen, newest).withColumn("cutoff", cutoff)
+        late_events(lake).write(judged.where(is_late("event_time", "cutoff")), batch_id)
+        handover.save_number(seen.get["newest"], batch_id)
 
     fields = ("event_id", "event_type")
     events = timed_events(log.read_stream(), *fields).select(*LOG_POSITION, *fields, "event_time")

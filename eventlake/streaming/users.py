@@ -15,8 +15,8 @@ from eventlake.sources.changelog import Changelog
 from eventlake.sources.lake import Lake
 from eventlake.sources.message_log import MessageLog
 from eventlake.sources.tables import LakeTable
-from eventlake.streaming.carried_rows import CarriedRows
 from eventlake.streaming.clock import CLOCK, duration, with_clock
+from eventlake.streaming.handover import Handover
 from eventlake.streaming.runner import Output
 
 
@@ -103,13 +103,13 @@ def attribution_output(
     name, time = "attributed_purchases", F.col("event_time")
     events = _user_events(log, "event_type").where(F.col("event_type").isin("click", "purchase"))
     events = events.select(*LOG_POSITION, "user_id", "event_type", "event_time")
-    recent = CarriedRows(lake, name, events.schema.toDDL())
+    handover = Handover(lake, name)
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        held = recent.before(batch_id)
+        held = handover.rows_before(batch_id, batch.schema.toDDL())
         cutoff = shift(held.agg(F.max(time)).scalar(), -lateness)
         matters_until = F.when(F.col("event_type") == "click", shift(time, reach)).otherwise(time)
-        current = recent.save(held.where(matters_until >= cutoff).union(batch), batch_id)
+        current = handover.save_rows(held.where(matters_until >= cutoff).union(batch), batch_id)
         matches = last_click_before_purchase(current, reach).withColumns(
             {"purchase_time": time, "arrived_late": (time < cutoff).eqNullSafe(True)}
         )
