@@ -163,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command(_metrics, "lake")
     option("metric", choices=_METRICS)
-    option("--revisions", action="store_true", help="count every revision, as an unkeyed index does")
+    option("--revisions", action="store_true", help="count all revisions, like an unkeyed index")
 
     option = command(_check_freshness, "lake")
     option("--prefix", default=SILVER_PREFIX)

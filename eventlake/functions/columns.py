@@ -1,7 +1,7 @@
 """General helpers for building column expressions."""
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import reduce
 from operator import and_, or_
 
@@ -41,11 +41,6 @@ def total(amount: ColumnOrName) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0))
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate a costly value once per row, however often `use` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def double_array(numbers: Iterable[float]) -> Column:
     """Make an array literal from one text, which is far cheaper than a literal per element."""
     return F.from_json(F.lit(json.dumps([float(number) for number in numbers])), "ARRAY<DOUBLE>")

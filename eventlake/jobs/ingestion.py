@@ -1,4 +1,4 @@
-"""Getting events into the platform: from posted requests, from the lake, or from a foreign table."""
+"""Getting events into the platform: from posted requests, the lake or a foreign table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from eventlake.functions.times import from_wall_clock
 from eventlake.operators.codec import decode_events, encode_events, header
 from eventlake.operators.frames import cached, with_event_date
 from eventlake.operators.json_objects import TEXT_MAP, with_object
-from eventlake.operators.validation import accepted_events, check_requests, rejected_requests
+from eventlake.operators.validation import accepted_messages, check_requests, rejected_requests
 from eventlake.operators.windows import as_silver, count_per_window
 from eventlake.schemas import EVENT_FIELDS, REQUIRED_FIELDS
 from eventlake.sources.lake import Lake
@@ -32,11 +32,6 @@ def ingest(requests: DataFrame, log: MessageLog, rejects: LakeTable) -> None:
         rejects.append(rejected_requests(checked))
 
 
-def accepted_messages(checked: DataFrame) -> DataFrame:
-    """Encode the valid ones among checked requests, with headers that lead back to the request."""
-    return encode_events(accepted_events(checked), headers=("request_id", "id_assigned"))
-
-
 def receipts(log: MessageLog, rejects: LakeTable) -> DataFrame:
     """Tell, from what was written, each request's `status` and its event or its `problems`."""
     published = decode_events(log.read()).select(

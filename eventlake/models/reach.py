@@ -22,6 +22,7 @@ CORE_TYPES = 100_000
 CORE_MOVES = 2_000_000
 
 _HUB_TYPES = 256
+_PARTS = ("low", "unknown")
 _BOUNDS = "event_type STRING, low DOUBLE, unknown DOUBLE"
 
 
@@ -64,10 +65,9 @@ def _mean_of_successors(types: DataFrame, moves: DataFrame, bounds: DataFrame) -
     """Add to types the mean bounds of what follows them; anything not in `bounds` counts as 0."""
     targets = bounds.withColumnRenamed("event_type", "to_type")
     weighted = salted_lookup(moves, targets, ["to_type"], spread_by=["event_type"], how="inner")
-    names = ("low", "unknown")
-    sums = (F.sum(F.col("steps") * F.col(name)).alias(name) for name in names)
+    sums = (F.sum(F.col("steps") * F.col(name)).alias(name) for name in _PARTS)
     joined = types.join(weighted.groupBy("event_type").agg(*sums), "event_type", "left")
-    return joined.withColumns({name: F.zeroifnull(name) / F.col("leaving") for name in names})
+    return joined.withColumns({name: F.zeroifnull(name) / F.col("leaving") for name in _PARTS})
 
 
 class _Core:
@@ -90,9 +90,9 @@ class _Core:
     def solve(self, outside: DataFrame) -> DataFrame:
         """Give the core's bounds, taking those of all other types as they are."""
         exits = _mean_of_successors(self.members, self._moves, outside)
-        exits = exits.select("row", "low", "unknown").toArrow().sort_by("row")
-        low, unknown = (absorb(*self._matrix, exits[name].to_numpy()) for name in ("low", "unknown"))
-        bounds = pa.table({"event_type": self._names, "low": low, "unknown": unknown})
+        exits = exits.select("row", *_PARTS).toArrow().sort_by("row")
+        solved = {name: absorb(*self._matrix, exits[name].to_numpy()) for name in _PARTS}
+        bounds = pa.table({"event_type": self._names, **solved})
         return outside.sparkSession.createDataFrame(bounds, _BOUNDS)
 
 

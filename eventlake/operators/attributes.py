@@ -1,7 +1,5 @@
 """The free-form metadata of events: profiling it, and turning it into typed columns."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 

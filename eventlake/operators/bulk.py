@@ -41,7 +41,7 @@ def bulk_entries(counts: DataFrame, index: str = DEFAULT_INDEX, keyed: bool = Fa
 
 
 def with_outcome(calls: DataFrame) -> DataFrame:
-    """Judge each bulk call by its `http_status` and `body`.
+    """Classify each bulk call by its `http_status` and `body`.
 
     The `outcome` is refused (no reply or an error status), unreadable (no list of items), partial
     (an item failed behind a success status) or stored. The reply's own `errors` flag is not
@@ -73,7 +73,7 @@ def with_outcome(calls: DataFrame) -> DataFrame:
 
 
 def audit_calls(calls: DataFrame) -> DataFrame:
-    """Judge every call, and mark with `resend` those whose batch no call has fully stored."""
+    """Classify every call, and mark with `resend` those whose batch no call has fully stored."""
     verdict = ("outcome", "items", "failed_items", "first_error")
     judged = materialize(with_outcome(calls).select("call_id", "batch_id", *verdict))
     never_stored = F.bool_and(F.col("outcome") != "stored").alias("resend")

@@ -59,7 +59,8 @@ def _event_time() -> Column:
     text = F.col("_event.event_time")
     # Digits may have been a number or a string. Only such messages are parsed a second time.
     sent = F.from_json(F.col("value").cast("string"), "event_time VARIANT").event_time
-    is_number = F.when(text.rlike(r"\A-?\d++\z"), F.schema_of_variant(sent) != "STRING")
+    all_digits = ~text.contains(":") & text.rlike(r"\A-?\d+\z")
+    is_number = F.when(all_digits, F.schema_of_variant(sent) != "STRING")
     return F.when(is_number, parse_epoch_seconds(text)).otherwise(parse_iso(text, LENIENT_ISO))
 
 

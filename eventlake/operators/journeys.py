@@ -20,9 +20,9 @@ from eventlake.functions.times import (
     micros,
     micros_between,
     shift,
-    utc_date,
 )
 from eventlake.operators.audience import attributed
+from eventlake.operators.frames import with_event_date
 from eventlake.operators.joins import salted_lookup, split_off_hot_keys
 from eventlake.operators.medians import exact_median
 from eventlake.schemas import LOG_POSITION
@@ -142,7 +142,8 @@ def daily_funnel(events: DataFrame, funnel: Mapping[str, str] = PURCHASE_FUNNEL)
     """
     visit = ["date", "user_id"]
     names, (first_type, *later_types) = list(funnel), funnel.values()
-    dated = attributed(events).withColumn("date", utc_date("event_time"))
+    # The joins would add this filter to some readers of a stage only, who could then not share it.
+    dated = with_event_date(attributed(events)).where(present("date"))
 
     def of_type(event_type: str) -> DataFrame:
         return dated.where(F.col("event_type") == event_type).select(*visit, "event_time")

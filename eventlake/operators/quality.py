@@ -1,11 +1,15 @@
 """Data quality of the lake: missing fields, repeated events and counts that disagree."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.columns import all_of, filled, present, total
-from eventlake.functions.times import MINUTE, bucket_start, utc_date
+from eventlake.functions.times import HOUR, MINUTE, bucket_start, shift, utc_date
 from eventlake.operators.joins import salted_lookup
+from eventlake.operators.ordering import with_greatest_before
+from eventlake.operators.windows import flatten_silver
 from eventlake.schemas import EVENT_FIELDS, LOG_POSITION, WINDOW_KEY
 
 # What tells two events apart, in the order that picks the first of several copies.
@@ -70,9 +74,9 @@ def merge_actions(events: DataFrame, bronze: DataFrame) -> DataFrame:
         .when(arrival == F.col("_first"), "inserted")
         .otherwise("repeat")
     )
-    decided = salted_lookup(identified, known, ["event_id"], spread_by=LOG_POSITION).select(
-        *events.columns, action.alias("action"), F.coalesce("_stored", F.lit(1)).alias("bronze_rows")
-    )
+    rows_after = F.coalesce("_stored", F.lit(1)).alias("bronze_rows")
+    decided = salted_lookup(identified, known, ["event_id"], spread_by=LOG_POSITION)
+    decided = decided.select(*events.columns, action.alias("action"), rows_after)
     unidentified = events.where(~filled("event_id")).withColumn("action", F.lit("no_id"))
     return decided.unionByName(unidentified, allowMissingColumns=True)
 
@@ -83,10 +87,7 @@ def count_differences(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     Only dates that both tables cover are compared. The `status` is missing (no silver row),
     orphan (no raw event), short or excess.
     """
-    raw = bronze.where(present("event_time")).select(
-        bucket_start("event_time", MINUTE).alias("window_start"), "event_type", F.lit(1).alias("raw")
-    )
-    counted = silver.select(F.col("window.start").alias("window_start"), "event_type", "event_count")
+    raw, counted = _by_minute(bronze, silver)
     date = utc_date("window_start").alias("date")
     shared_dates = raw.select(date).distinct().intersect(counted.select(date).distinct())
     compared = (
@@ -110,6 +111,35 @@ def count_differences(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     return compared.where(covered).withColumn("status", status)
 
 
+def outages(bronze: DataFrame, silver: DataFrame, at_least: timedelta = HOUR) -> DataFrame:
+    """Find the long stretches between two silver rows in which no minute was counted.
+
+    `raw_events` is how many events bronze holds for the stretch: what a backfill would recover.
+    """
+    raw, counted = _by_minute(bronze, silver)
+    minutes = (
+        raw.unionByName(counted, allowMissingColumns=True)
+        .groupBy("window_start")
+        .agg(
+            F.when(F.count("event_count") > 0, F.col("window_start")).alias("counted"),
+            F.when(F.count("event_count") == 0, F.count("raw")).alias("uncounted"),
+        )
+    )
+    return (
+        with_greatest_before(minutes, ["window_start"], "counted", "last_counted")
+        .groupBy(shift("last_counted", MINUTE).alias("outage_start"))
+        .agg(F.max("counted").alias("outage_end"), total("uncounted").alias("raw_events"))
+        .where(F.col("outage_end") >= shift("outage_start", at_least))
+    )
+
+
+def _by_minute(bronze: DataFrame, silver: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Key raw events, each marked as `raw`, and silver counts by their minute and type."""
+    minute = bucket_start("event_time", MINUTE).alias("window_start")
+    raw = bronze.where(present("event_time")).select(minute, "event_type", F.lit(1).alias("raw"))
+    return raw, flatten_silver(silver).select(*WINDOW_KEY, "event_count")
+
+
 def quarantine_reason() -> Column:
     """Name the first thing that is wrong with a decoded message; null if it is good."""
     keyed_by_user = F.col("key").eqNullSafe(F.col("user_id").cast("binary"))

@@ -9,8 +9,8 @@ from eventlake.functions import time_parsing
 from eventlake.functions.columns import filled, present
 from eventlake.functions.ids import stable_uuid
 from eventlake.functions.maps import keep_last_of_each_key
-from eventlake.functions.times import utc_date
-from eventlake.operators.codec import json_types
+from eventlake.functions.times import HOUR, bucket_start, utc_date
+from eventlake.operators.codec import encode_events, json_types
 from eventlake.operators.frames import select_once
 from eventlake.operators.json_objects import as_string, is_string, with_marked_object
 from eventlake.schemas import EVENT_FIELDS, REQUIRED_FIELDS
@@ -56,6 +56,11 @@ def accepted_events(checked: DataFrame) -> DataFrame:
     return checked.where(F.size("problems") == 0).withColumns(defaults).drop("problems", "body")
 
 
+def accepted_messages(checked: DataFrame) -> DataFrame:
+    """Encode the valid ones among checked requests, with headers that lead back to the request."""
+    return encode_events(accepted_events(checked), headers=("request_id", "id_assigned"))
+
+
 def rejected_requests(checked: DataFrame) -> DataFrame:
     """Keep the invalid requests with their bodies and problems."""
     return checked.where(F.size("problems") > 0).drop(*EVENT_FIELDS)
@@ -66,6 +71,21 @@ def request_problems(requests: DataFrame) -> DataFrame:
     return check_requests(requests).select("request_id", F.inline("problems"))
 
 
+def hourly_acceptance(requests: DataFrame) -> DataFrame:
+    """Count each hour's requests, the rejected ones, and how often each field was at fault."""
+    rejected, faulty = F.count_if(F.size("problems") > 0), F.col("problems.field")
+    hours = check_requests(requests).groupBy(bucket_start("received_at", HOUR).alias("hour_start"))
+    return hours.agg(
+        F.count("*").alias("requests"),
+        rejected.alias("rejected"),
+        (rejected / F.count("*")).alias("rejected_share"),
+        *(
+            F.count_if(F.array_contains(faulty, field)).alias(f"bad_{field}")
+            for field in ("body", *EVENT_FIELDS)
+        ),
+    )
+
+
 def posted_times(requests: DataFrame) -> DataFrame:
     """Show in which form each request sent its time, and the instant that it stands for."""
     form = (

@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.operators import lake_listing, log_audit, quality
+from eventlake.operators import lake_listing, log_audit, quality, validation
 from eventlake.sources.extracts import read_extract, read_json_extract
 from eventlake.sources.lake import BRONZE_PREFIX, SILVER_PREFIX
 
@@ -51,6 +51,17 @@ def reconcile_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.count_differences(bronze, read_extract(spark, data_dir, "silver_counts"))
 
 
+def silver_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the hours for which silver has no row, and the raw events that a backfill would add."""
+    bronze = read_extract(spark, data_dir, "bronze_events")
+    return quality.outages(bronze, read_extract(spark, data_dir, "silver_counts"))
+
+
+def ingestion_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each hour's share of rejected requests and the fields at fault, to spot a bad client."""
+    return validation.hourly_acceptance(read_json_extract(spark, data_dir, "ingest_requests"))
+
+
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find accepted events that never reached the log, or reached it too often."""
     requests = read_json_extract(spark, data_dir, "ingest_requests")

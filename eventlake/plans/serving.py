@@ -48,6 +48,12 @@ def current_event_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals_by_type(current_documents(_documents(spark, data_dir)))
 
 
+def current_served_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the four served metrics as an index with one document per window and type would."""
+    table = write_current_documents(_documents(spark, data_dir), new_folder(spark, "current"))
+    return metrics.served_metrics(table.read())
+
+
 def current_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart events by the hour in which they happened, with each window counted once."""
     current = current_documents(_documents(spark, data_dir))
@@ -60,7 +66,7 @@ def index_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebuild_serving_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the current documents into a serving table, repair it from silver and show the result."""
+    """Load the current documents into a serving table, repair it from silver and show it."""
     table = Lake.scratch(spark).current_counts
     table.create(with_bounds(current_documents(_documents(spark, data_dir))))
     return repair_from_silver(read_extract(spark, data_dir, "silver_counts"), table)
@@ -76,7 +82,7 @@ def bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bulk_failure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every recorded bulk call, and mark the batches that still have to be resent."""
+    """Classify every recorded bulk call, and mark the batches that still have to be resent."""
     return bulk.audit_calls(read_json_extract(spark, data_dir, "bulk_responses"))
 
 

@@ -2,12 +2,4 @@ WITH documents AS MATERIALIZED (
     SELECT date_trunc('minute', event_time) AS window_start, event_type, count(*) AS events
     FROM {{accepted_requests}} GROUP BY ALL
 )
-SELECT 'active_users' AS metric, '' AS label, count(*) AS value FROM documents
-UNION ALL
-SELECT 'event_count', '', least(count(*), 10000) FROM documents
-UNION ALL
-(SELECT 'events_by_type', event_type, sum(events)::BIGINT FROM documents
- GROUP BY event_type ORDER BY count(*) DESC, event_type LIMIT 10)
-UNION ALL
-SELECT 'activity_windows', window_start::DATE || 'T00:00:00.000Z', sum(events)::BIGINT FROM documents
-GROUP BY window_start::DATE
+SELECT * FROM {{served_metrics}}

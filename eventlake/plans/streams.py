@@ -95,6 +95,12 @@ def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_events.late_events(lake).read().drop("batch_id")
 
 
+def stream_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the log hour by hour, and show the served counts that the late events would raise."""
+    lake = _replay_hourly(spark, data_dir, pipeline.changelog_output, late_events.late_output)
+    return late_events.corrected_counts(lake)
+
+
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the backlog into good and bad messages, and show the bad ones with their payloads."""
     lake = _work_off(spark, data_dir, intake.valid_events_output, intake.quarantine_output)
@@ -155,8 +161,8 @@ def _work_off(spark: SparkSession, data_dir: str, *applications: Application) ->
     return lake
 
 
-def _replay_hourly(spark: SparkSession, data_dir: str, application: Application) -> Lake:
+def _replay_hourly(spark: SparkSession, data_dir: str, *applications: Application) -> Lake:
     lake = Lake.scratch(spark)
     replay = Replay.hourly(read_extract(spark, data_dir, "topic_messages"), "appended_at")
-    replay.feed(application(FileLog(spark, replay.inbox), lake))
+    replay.feed(*(application(FileLog(spark, replay.inbox), lake) for application in applications))
     return lake

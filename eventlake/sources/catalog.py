@@ -38,15 +38,15 @@ def discover_schema(table: LakeTable) -> StructType:
             raise
         merged = StructType()
     stored = StructType([field for field in merged if field.name not in table.partition_by])
-    lacking = [field for field in StructType.fromDDL(table.schema) if field.name not in stored.names]
-    return StructType([*stored, *lacking])
+    declared = StructType.fromDDL(table.schema)
+    return StructType([*stored, *(field for field in declared if field.name not in stored.names)])
 
 
 def _create(table: LakeTable, name: str, schema: StructType) -> None:
     layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
     table.spark.sql(
-        f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING PARQUET {layout} LOCATION :folder",
-        args={"name": name, "folder": Location(table.spark, table.path).uri()},
+        f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING PARQUET {layout} LOCATION :path",
+        args={"name": name, "path": Location(table.spark, table.path).uri()},
     )
 
 

@@ -2,7 +2,6 @@
 
 import atexit
 import contextlib
-import functools
 import tempfile
 import uuid
 
@@ -27,9 +26,15 @@ class ScratchFolder(Location):
         self._store.delete(self._path, True)
 
 
+_process_folders: dict[str, ScratchFolder] = {}
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """Return an unused path that all executors can reach. It lasts until the process ends."""
-    return f"{_application_folder(spark).path}/{label}-{uuid.uuid4().hex[:12]}"
+    root = shared_root(spark)
+    if root not in _process_folders:
+        _process_folders[root] = ScratchFolder(spark, root)
+    return f"{_process_folders[root].path}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -49,13 +54,8 @@ def shared_root(spark: SparkSession) -> str:
     raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
 
 
-@functools.cache
-def _application_folder(spark: SparkSession) -> ScratchFolder:
-    folder = ScratchFolder(spark, shared_root(spark))
-    atexit.register(_remove_if_reachable, folder)
-    return folder
-
-
-def _remove_if_reachable(folder: ScratchFolder) -> None:
-    with contextlib.suppress(Py4JError, ConnectionError):
-        folder.remove()
+@atexit.register
+def _remove_process_folders() -> None:
+    for folder in _process_folders.values():
+        with contextlib.suppress(Py4JError, ConnectionError):
+            folder.remove()

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake import schemas
-from eventlake.jobs.ingestion import accepted_messages
 from eventlake.operators.attributes import ENRICHED_COLUMNS, enrich
 from eventlake.operators.codec import decode_events
 from eventlake.operators.frames import with_event_date
 from eventlake.operators.quality import quarantine_reason
-from eventlake.operators.validation import check_requests, rejected_requests
+from eventlake.operators.validation import accepted_messages, check_requests, rejected_requests
 from eventlake.sources.lake import Lake
 from eventlake.sources.message_log import MessageLog
 from eventlake.sources.tables import LakeTable

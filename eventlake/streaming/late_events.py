@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from eventlake.functions.lateness import ALLOWED_LATENESS, is_late
 from eventlake.functions.times import MILLISECOND, bucket_start, shift
 from eventlake.operators.codec import timed_events
-from eventlake.schemas import LOG_POSITION
+from eventlake.operators.joins import join_on
+from eventlake.operators.windows import count_per_window
+from eventlake.schemas import LOG_POSITION, WINDOW_KEY
 from eventlake.sources.changelog import BatchedTable
 from eventlake.sources.lake import Lake
 from eventlake.sources.message_log import MessageLog
@@ -27,6 +29,19 @@ def late_events(lake: Lake) -> BatchedTable:
     )
 
 
+def corrected_counts(lake: Lake) -> DataFrame:
+    """List the running counts that late events left short, with what they should be."""
+    missed = count_per_window(late_events(lake).read())
+    missed = missed.select(*WINDOW_KEY, F.col("event_count").alias("late_events"))
+    served = F.zeroifnull("event_count")
+    return join_on(missed, lake.running_counts.read(), WINDOW_KEY, "left").select(
+        *WINDOW_KEY,
+        served.alias("served_count"),
+        "late_events",
+        (served + F.col("late_events")).alias("event_count"),
+    )
+
+
 def late_output(log: MessageLog, lake: Lake, lateness: timedelta = ALLOWED_LATENESS) -> Output:
     """Keep the events whose minute had closed before their batch.
 
@@ -44,8 +59,8 @@ def late_output(log: MessageLog, lake: Lake, lateness: timedelta = ALLOWED_LATEN
         cutoff = bucket_start(shift(F.timestamp_micros(F.lit(earlier)), -lateness), MILLISECOND)
         # The newest time is observed on the way to the table, so the batch is parsed only once.
         seen = Observation()
-        judged = batch.observe(seen, newest).withColumn("cutoff", cutoff)
-        late_events(lake).write(judged.where(is_late("event_time", "cutoff")), batch_id)
+        stamped = batch.observe(seen, newest).withColumn("cutoff", cutoff)
+        late_events(lake).write(stamped.where(is_late("event_time", "cutoff")), batch_id)
         handover.save_number(seen.get["newest"], batch_id)
 
     fields = ("event_id", "event_type")

@@ -8,6 +8,9 @@ from eventlake.sources.filesystem import Location
 from eventlake.sources.workspace import new_folder
 from eventlake.streaming.runner import CONTINUOUSLY, Output, run, running
 
+_FILES_PER_CORE = 8
+_LEAST_FILE_ROWS = 4_000
+
 
 class Replay:
     """Rows that are held back in numbered deliveries and released into the folder `inbox`.
@@ -21,8 +24,10 @@ class Replay:
         folder = new_folder(self._spark, "replay")
         self._held, self.inbox = f"{folder}/held", f"{folder}/inbox"
         numbered = rows.withColumn("delivery", delivery.cast("long"))
-        # Short row groups let several tasks share a delivery that came out as one file.
-        writer = numbered.write.option("parquet.block.row.count.limit", 20_000)
+        # Several files per delivery keep all cores busy, even when the archive has few splits.
+        files = _FILES_PER_CORE * self._spark.sparkContext.defaultParallelism
+        file_rows = max(_LEAST_FILE_ROWS, rows.count() // files)
+        writer = numbered.write.option("maxRecordsPerFile", file_rows)
         writer.partitionBy("delivery").parquet(self._held)
         Location(self._spark, self.inbox).make_folder()
 

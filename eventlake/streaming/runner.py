@@ -19,6 +19,7 @@ CONTINUOUSLY = timedelta(0)
 
 _POLL_SECONDS = 0.5
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _session_settings = threading.Lock()
 
@@ -77,15 +78,14 @@ def _start(output: Output, every: timedelta | None) -> StreamingQuery:
 
 def _settings(output: Output) -> dict[str, str]:
     """Choose the settings that a query copies from the session as it starts."""
-    spark = output.lake.spark
-    # Parsing a file costs far more than opening it, so even a few megabytes are worth splitting.
-    defaults = {"spark.sql.files.openCostInBytes": "256k"}
-    if not (output.small_state or is_local(spark)):
-        defaults["spark.sql.streaming.stateStore.providerClass"] = _ROCKSDB
+    spark, store = output.lake.spark, {}
+    if not (output.small_state or is_local(spark) or spark.conf.get(_STATE_STORE, None)):
+        # On a cluster, state per user or per event outgrows the heap.
+        store[_STATE_STORE] = _ROCKSDB
     return {
-        **{name: spark.conf.get(name, None) or value for name, value in defaults.items()},
+        **store,
         _PARTITIONS: str(_state_partitions(output)),
-        # Judge lateness by all earlier batches. To support chains of stateful operators, which no
+        # Decide lateness by all earlier batches. To support chains of stateful operators, which no
         # output here has, Spark would otherwise leave out the latest one.
         "spark.sql.streaming.statefulOperator.allowMultiple": "false",
         "spark.sql.streaming.noDataMicroBatches.enabled": str(output.emits_on_close).lower(),

@@ -216,7 +216,8 @@ def _bronze(draw: random.Random) -> list[tuple]:
 def _silver(draw: random.Random) -> list[tuple]:
     rows = []
     for _ in range(900):
-        start = utc(2025, 2, draw.randrange(12, 29), draw.choice([0, 1, 23]), draw.choice([0, 1, 59]))
+        hour, minute = draw.choice([0, 1, 23]), draw.choice([0, 1, 59])
+        start = utc(2025, 2, draw.randrange(12, 29), hour, minute)
         count = 0 if start.day == 13 else draw.choice([0, 1, 1, 2, 3, 5, 15, 35])
         window = {"start": start, "end": start + timedelta(minutes=1)}
         rows += [(window, draw.choice(TYPES), count, start.date())] * draw.choice([1, 1, 1, 2])
@@ -271,4 +272,5 @@ def _foreign(draw: random.Random) -> list[tuple]:
     times = [None, datetime(2025, 3, 9, 2, 30), datetime(2024, 1, 1, 23, 59, 59, 999999)]
     times += [datetime(2024, 1, 2), datetime(2024, 1, 2, 0, 1)]
     props = ['{"k": 7}', '{"k": null}', '{"k": 1, "k": {}}', "{}", '[{"k": 7}]', *NOT_OBJECTS]
-    return [tuple(map(draw.choice, ([1, 2], times, [None, 1, 2], TYPES, props))) for _ in range(200)]
+    columns = [1, 2], times, [None, 1, 2], TYPES, props
+    return [tuple(map(draw.choice, columns)) for _ in range(200)]

@@ -36,6 +36,7 @@ def test_backfill_replaces_exactly_its_range(spark, lake):
             (at("10:00", 3), "stale", 9),
         ]
         assert data_files(lake.silver.path) > outside
+    assert len(list(Path(lake.silver.path).glob("_retired/*/date=2024-01-03/*.parquet"))) == 1
 
 
 def test_a_stream_owned_table_must_be_compacted_before_batch_writes(spark, topic, lake):
@@ -61,17 +62,19 @@ def test_a_second_merge_inserts_nothing(spark, topic, lake):
             ("new", "first", date(2024, 1, 2)),
             *[("old", "view", date(2024, 1, 1))] * 2,
         ]
-        assert rows(reprocessing.unidentified_messages(lake).read(), "value") == [(b"made-up junk",)]
+        set_aside = reprocessing.unidentified_messages(lake).read()
+        assert rows(set_aside, "value") == [(b"made-up junk",)]
 
 
 def test_unique_events_keep_the_metadata_of_the_kept_row(spark, lake):
     copies = [event(at(f"1{n}:00"), event_id="a", metadata={"n": f"{9 - n}"}) for n in (1, 0, 2)]
-    table = reprocessing.write_unique_events(bronze(spark, copies), lake.path("unique"))
-    assert rows(table.read(), "event_time", "metadata", "copies") == [(at("10:00"), [("n", "9")], 3)]
+    table = reprocessing.write_unique_events(bronze(spark, copies), lake.path("unique")).read()
+    assert rows(table, "event_time", "metadata", "copies") == [(at("10:00"), [("n", "9")], 3)]
 
 
 def test_a_delivery_touches_only_its_dates_and_counts_once(spark, lake):
-    daily_metrics.apply_delivery(bronze(spark, [event(at("10:00", day)) for day in (0, 1)]), 0, lake)
+    history = bronze(spark, [event(at("10:00", day)) for day in (0, 1)])
+    daily_metrics.apply_delivery(history, 0, lake)
     first_day = f"{daily_metrics.daily_metrics(lake).path}/date=2024-01-01"
     untouched = data_files(first_day)
     later = at("11:00", 1)
@@ -157,7 +160,8 @@ def test_the_catalog_picks_up_new_partitions_and_columns(spark, lake):
 
 
 def test_the_monitor_allows_exactly_the_limit(spark):
-    objects = frame(spark, "lake_objects", [{"path": f"{SILVER_PREFIX}a", "last_modified": DAY_ONE}])
+    newest = {"path": f"{SILVER_PREFIX}a", "last_modified": DAY_ONE}
+    objects = frame(spark, "lake_objects", [newest])
     assert "healthy" in require_fresh(objects, as_of=at("00:10"))
     with pytest.raises(StaleOutputError, match=r"stale: last written 10\.1 minutes ago"):
         require_fresh(objects, as_of=at("00:10:04"))
@@ -176,7 +180,8 @@ def test_a_commit_without_data_is_listed_but_is_no_data_file(spark, topic, lake)
     topic.send(event(at("11:00")))
     run(silver_output(topic.log, lake))
     inventory = lake_listing.partitions(list_objects(spark, lake.root, SILVER_PREFIX))
-    assert rows(inventory, "dataset", "date", "files") == [("silver/user_metrics", date(2024, 1, 1), 1)]
+    partition = ("silver/user_metrics", date(2024, 1, 1), 1)
+    assert rows(inventory, "dataset", "date", "files") == [partition]
 
 
 def test_republished_events_land_as_they_were(spark, data_root, lake):

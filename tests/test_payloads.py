@@ -25,7 +25,8 @@ ABSENT = object()
 
 
 def body(**changes) -> str:
-    return json.dumps({key: value for key, value in (VALID | changes).items() if value is not ABSENT})
+    members = VALID | changes
+    return json.dumps({key: value for key, value in members.items() if value is not ABSENT})
 
 
 def requests(spark, bodies):
@@ -102,9 +103,8 @@ def test_decoding_undoes_encoding(spark):
     events += [event(DAY_ONE, text, text, metadata={text or "": text}) for text in ODD_TEXTS]
     events.append(event(DAY_ONE, metadata={"trace": '\\"' * 40_000}))
     original = bronze(spark, events)
-    assert rows(decode_events(encode_events(original)), *EVENT_FIELDS) == rows(
-        original, *EVENT_FIELDS
-    )
+    decoded = decode_events(encode_events(original))
+    assert rows(decoded, *EVENT_FIELDS) == rows(original, *EVENT_FIELDS)
 
 
 def test_damaged_payloads_are_read_as_a_standard_parser_reads_them(spark):
@@ -138,5 +138,6 @@ def test_filters_do_not_repeat_the_parse(spark, topic):
     topic.send(event(DAY_ONE))
     decoded = decode_events(topic.log.read())
     filtered = decoded.where(F.isnotnull("event_time") & (F.col("user_id") != F.col("source")))
-    plain, narrowed = (str(each._jdf.queryExecution().optimizedPlan()) for each in (decoded, filtered))
-    assert narrowed.count("from_json(") == plain.count("from_json(") > 0
+    plans = (str(each._jdf.queryExecution().optimizedPlan()) for each in (decoded, filtered))
+    without_filter, with_filter = (plan.count("from_json(") for plan in plans)
+    assert with_filter == without_filter > 0

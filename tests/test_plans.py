@@ -38,8 +38,8 @@ def test_query_matches_its_statement(result, sql, name):
 def test_ingest_events(result, sql):
     receipts = result("ingest_events")
     expected = """
-        SELECT request_id, if(user_id IS NULL, 422, 201) AS status, user_id AS message_key, given_id,
-               event_type, source, event_time,
+        SELECT request_id, if(user_id IS NULL, 422, 201) AS status, user_id AS message_key,
+               given_id, event_type, source, event_time,
                if(user_id IS NULL, NULL, coalesce(metadata_text, '')) AS metadata_text
         FROM ingest_requests LEFT JOIN {{accepted_requests}} USING (request_id)
     """

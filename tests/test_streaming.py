@@ -64,7 +64,8 @@ def test_each_output_tells_its_own_story_of_the_same_batches(topic, lake):
 
 
 def test_a_rerun_adds_nothing_and_landed_files_stay(topic, lake):
-    outputs = [*pipeline.pipeline_outputs(topic.log, lake), intake.quarantine_output(topic.log, lake)]
+    outputs = pipeline.pipeline_outputs(topic.log, lake)
+    outputs.append(intake.quarantine_output(topic.log, lake))
     topic.send(event(at("10:00")), event(at("10:30")), b"made-up junk")
     run(*outputs)
     written = data_files(lake.root)
@@ -125,7 +126,8 @@ def test_remembered_ids_survive_a_crash_and_go_once_their_minute_closes(
     known, unnamed = event(at("10:00"), event_id="a"), event(at("10:00"), event_id="")
     topic.send(known, known, unnamed)
     run(output)
-    topic.send(known, unnamed, event(at("10:00:01"), event_id="a"), event(at("10:30"), event_id="b"))
+    same_id_other_time = event(at("10:00:01"), event_id="a")
+    topic.send(known, unnamed, same_id_other_time, event(at("10:30"), event_id="b"))
     crash_after_writing(output)
     run(output)
     topic.send(known)
@@ -137,7 +139,7 @@ def test_remembered_ids_survive_a_crash_and_go_once_their_minute_closes(
 
 
 def test_live_figures_are_revised(topic, lake):
-    for batch in ([event(at("10:00"), user_id=""), event(at("10:00"))], [event(at("10:00"), "error")]):
+    for batch in ([event(DAY_ONE, user_id=""), event(DAY_ONE)], [event(DAY_ONE, "error")]):
         topic.send(*batch)
         run(live_metrics.live_users_output(topic.log, lake))
         run(live_metrics.live_trends_output(topic.log, lake))
@@ -155,7 +157,8 @@ def test_a_session_is_appended_once_it_is_over(topic, lake):
     assert finished_after(event(at("10:00"))) == []
     almost = event(at("11:01:59.999"), user_id="u2")
     assert finished_after(event(at("10:30"), "purchase"), almost) == []
-    assert finished_after(event(at("11:02"), user_id="u2")) == [("u1", at("10:00"), at("10:30"), 2, 1)]
+    session = ("u1", at("10:00"), at("10:30"), 2, 1)
+    assert finished_after(event(at("11:02"), user_id="u2")) == [session]
 
 
 def test_an_older_event_never_replaces_the_latest(topic, lake, crash_after_writing):
