@@ -17,11 +17,13 @@ def register_table(table: LakeTable, name: str) -> None:
     are picked up. No file is touched, so registering again changes nothing.
     """
     spark, found = table.spark, discover_schema(table)
+    # The partitions of a stream's table come from its commit log, and so are always up to date.
+    tracked = () if table.is_stream_owned() else table.partition_by
     if spark.catalog.tableExists(name):
         _extend(table, name, found)
     else:
-        _create(table, name, found)
-    if table.partition_by:
+        _create(table, name, found, tracked)
+    if tracked:
         spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
 
@@ -33,8 +35,8 @@ def discover_schema(table: LakeTable) -> StructType:
     """
     try:
         merged = table.spark.read.option("mergeSchema", True).parquet(table.path).schema
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+    except AnalysisException:
+        if table.read().inputFiles():
             raise
         merged = StructType()
     stored = StructType([field for field in merged if field.name not in table.partition_by])
@@ -42,8 +44,8 @@ def discover_schema(table: LakeTable) -> StructType:
     return StructType([*stored, *(field for field in declared if field.name not in stored.names)])
 
 
-def _create(table: LakeTable, name: str, schema: StructType) -> None:
-    layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+def _create(table: LakeTable, name: str, schema: StructType, partitions: tuple[str, ...]) -> None:
+    layout = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
     table.spark.sql(
         f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING PARQUET {layout} LOCATION :path",
         args={"name": name, "path": Location(table.spark, table.path).uri()},

@@ -18,8 +18,8 @@ def list_objects(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     # Spark refuses to scan a commit log. It also expires old entries, so the log stays short.
     commits = Location(spark, f"{folder}/_spark_metadata").files()
     objects = spark.createDataFrame(commits, schemas.LAKE_OBJECT)
-    globs = [f"{folder}/[^_.]*", f"{folder}/_temporary/*"]
-    if found := [glob for glob in globs if Location(spark, glob).matches()]:
+    globs = f"{folder}/[^_.]*", f"{folder}/_temporary/*"
+    if found := [path for glob in globs for path in Location(spark, glob).matches()]:
         files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(found)
         objects = objects.union(files.select("path", "modificationTime", "length"))
     return objects.withColumn("path", F.substr("path", F.lit(len(base) + 2)))

@@ -36,6 +36,10 @@ class LakeTable:
         """The declared column names, in order."""
         return StructType.fromDDL(self.schema).names
 
+    def is_stream_owned(self) -> bool:
+        """Tell whether a stream's commit log decides which files belong to the table."""
+        return Location(self.spark, f"{self.path}/_spark_metadata").exists()
+
     def read(self) -> DataFrame:
         """Read all rows. A table that was never written is empty."""
         if not Location(self.spark, self.path).exists():
@@ -112,7 +116,7 @@ class LakeTable:
             note.write_text("")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        if Location(self.spark, f"{self.path}/_spark_metadata").exists():
+        if self.is_stream_owned():
             raise StreamOwnedTableError(
                 f"{self.path} is written by a stream; compact it into a table of its own first"
             )

@@ -159,6 +159,17 @@ def test_the_catalog_picks_up_new_partitions_and_columns(spark, lake):
         register_table(replace(lake.bronze, path=f"{lake.bronze.path}/date=2024-01-01"), "growing")
 
 
+def test_the_catalog_follows_tables_that_streams_write(spark, topic, lake):
+    tables = {"landed": lake.bronze, "closed": lake.silver}
+    for day in (0, 1):
+        topic.send(event(at("10:00", day)))
+        run(bronze_output(topic.log, lake), silver_output(topic.log, lake))
+        for name, table in tables.items():
+            register_table(table, name)
+            assert rows(spark.table(name), *table.columns) == rows(table.read())
+    assert [spark.table(name).where("date = '2024-01-01'").count() for name in tables] == [1, 1]
+
+
 def test_the_monitor_allows_exactly_the_limit(spark):
     newest = {"path": f"{SILVER_PREFIX}a", "last_modified": DAY_ONE}
     objects = frame(spark, "lake_objects", [newest])

@@ -1,5 +1,6 @@
 """The streaming applications across batches, restarts and crashes."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -120,7 +121,7 @@ def test_a_replayed_upsert_changes_nothing(topic, lake, crash_after_writing):
 
 
 def test_remembered_ids_survive_a_crash_and_go_once_their_minute_closes(
-    spark, topic, lake, crash_after_writing
+    spark, topic, lake, crash_after_writing, tmp_path
 ):
     output = live_metrics.distinct_counts_output(topic.log, lake)
     known, unnamed = event(at("10:00"), event_id="a"), event(at("10:00"), event_id="")
@@ -134,7 +135,9 @@ def test_remembered_ids_survive_a_crash_and_go_once_their_minute_closes(
     run(output)
     expected = [(at("10:00"), "view", 4), (at("10:30"), "view", 1)]
     assert rows(live_metrics.distinct_counts(lake)) == expected
-    state = spark.read.format("statestore").load(lake.progress(output.name))
+    # Spark's state reader cannot open a path that has a space in it, as the lake's has.
+    progress = shutil.copytree(lake.progress(output.name), tmp_path / "progress")
+    state = spark.read.format("statestore").load(str(progress))
     assert rows(state, "key.event_id") == [("b",)]
 
 
