@@ -79,8 +79,8 @@ def _check_freshness(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recount a range of silver's dates from bronze."""
-    lake = Lake(spark, args.lake)
-    reprocessing.backfill(lake.bronze.read(), lake.silver, args.first, args.last)
+    bronze, silver = Lake(spark, args.lake).bronze, Lake(spark, args.into or args.lake).silver
+    reprocessing.backfill(bronze.read(), silver, args.first, args.last)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -97,7 +97,7 @@ def _republish(spark: SparkSession, args: argparse.Namespace) -> None:
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy a table into few large files, and check the copy."""
     source = LakeTable(spark, args.source, _TABLE_SCHEMAS[args.kind])
-    _print_rows(compaction.compact(source, args.target).files.orderBy("date"))
+    _print_rows(compaction.compact(source, args.target, dates=args.dates).files.orderBy("date"))
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -174,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_backfill, "lake")
     option("--first", type=date.fromisoformat, required=True)
     option("--last", type=date.fromisoformat, required=True)
+    option("--into", help="another lake to write to, if a stream writes this one's silver")
 
     command(_merge, "log", "lake")
     command(_republish, "lake", "log")
@@ -182,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command(_compact, "source", "target")
     option("kind", choices=_TABLE_SCHEMAS)
+    option("--dates", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
 
     option = command(_register, "lake")
     option("--database", default="default")

@@ -1,6 +1,7 @@
 """Merging the small files that a stream leaves behind into few large ones."""
 
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,8 +26,13 @@ class Compacted:
     files: DataFrame
 
 
-def compact(source: LakeTable, path: str, target_bytes: int = TARGET_FILE_BYTES) -> Compacted:
-    """Copy a date-partitioned table to a new path in files of about `target_bytes`.
+def compact(
+    source: LakeTable,
+    path: str,
+    target_bytes: int = TARGET_FILE_BYTES,
+    dates: tuple[date, date] | None = None,
+) -> Compacted:
+    """Copy a table, or a range of its `dates`, to a new path in files of about `target_bytes`.
 
     The source is only read, so a stop at any point loses and doubles nothing. The call returns
     once every date has as many rows in the copy as in the source; only then should readers move
@@ -36,7 +42,7 @@ def compact(source: LakeTable, path: str, target_bytes: int = TARGET_FILE_BYTES)
     # Columns that newer files have gained must survive, whether or not the caller declared them.
     source = replace(source, schema=discover_schema(source).toDDL())
     # One listing serves both the count and the copy, even while a stream adds files.
-    rows = _scan(source)
+    rows = _scan(source).where(F.col("date").between(*dates)) if dates else _scan(source)
     before = materialize(_layout(rows))
     wanted = F.greatest(F.round(F.col("bytes") / target_bytes), F.lit(1)).cast("int")
     # One row per partition folder, of which Spark's file index already holds a list.

@@ -15,6 +15,7 @@ from eventlake.functions.time_parsing import parse_day
 from eventlake.functions.times import HOUR, bucket_start, clock_text, elapsed, midnight
 from eventlake.operators.frames import select_once, with_every_step
 
+# The label that is served with the "active users" figure.
 ACTIVE_DEFINITION = "Active windows with event_count > 0"
 # What a search index reports unless told otherwise: ten buckets, and totals up to 10,000.
 TOP_TYPES = 10

@@ -33,7 +33,7 @@ def test_from_requests_to_a_repaired_archive(cli, spark, data_root, tmp_path):
     cli(f"compact bronze --source {live}/bronze/user_events --target {archive}/bronze/user_events")
     [merged] = cli(f"merge --log {log} --lake {archive}")
     assert json.loads(merged) == {"action": "present", "count": published}
-    cli(f"backfill --lake {archive} --first 1970-01-01 --last 2099-01-01")
+    cli(f"backfill --lake {live} --into {archive} --first 1970-01-01 --last 2099-01-01")
     cli(f"register --lake {archive}")
     assert spark.sql("SELECT sum(event_count) FROM user_metrics").first()[0] == published
     [repaired] = cli(f"repair --lake {archive}")

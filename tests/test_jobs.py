@@ -131,6 +131,13 @@ def test_compaction_sizes_files_and_keeps_every_row_and_column(spark, lake):
         compaction.compact(lake.bronze, compacted.table.path)
 
 
+def test_compaction_can_take_a_range_of_dates(spark, lake):
+    lake.bronze.create(bronze(spark, [event(at("10:00", day)) for day in range(4)]))
+    dates = date(2024, 1, 2), date(2024, 1, 3)
+    copy = compaction.compact(lake.bronze, lake.path("copy"), dates=dates).table
+    assert rows(copy.read(), "date") == [(day,) for day in dates]
+
+
 def test_compaction_notices_a_lost_row(spark, lake, monkeypatch):
     lake.bronze.create(bronze(spark, [event(DAY_ONE), event(None)]))
     scan, copy = compaction._scan, lake.path("copy")

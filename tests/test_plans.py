@@ -3,6 +3,7 @@
 import json
 import re
 from bisect import bisect_left, bisect_right
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -16,9 +17,17 @@ STATEMENTS = read_statements()
 UUID_4 = re.compile(r"[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}")
 
 
-@pytest.fixture
-def result(spark, extracts):
-    return lambda name: QUERIES[name](spark, extracts).toArrow()
+@pytest.fixture(scope="module")
+def result(request, spark, extracts):
+    """Run the selected tests' queries side by side, since each alone leaves most cores idle."""
+
+    def fetch(name: str):
+        return QUERIES[name](spark, extracts).toArrow()
+
+    selected = " ".join(test.name for test in request.session.items)
+    with ThreadPoolExecutor(4) as pool:
+        started = {name: pool.submit(fetch, name) for name in QUERIES if name in selected}
+    return lambda name: started[name].result()
 
 
 @pytest.fixture
