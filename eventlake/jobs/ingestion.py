@@ -10,7 +10,7 @@ from eventlake.functions.times import from_wall_clock
 from eventlake.operators.codec import decode_events, encode_events, header
 from eventlake.operators.frames import cached, with_event_date
 from eventlake.operators.json_objects import TEXT_MAP, with_object
-from eventlake.operators.validation import accepted_messages, check_requests, rejected_requests
+from eventlake.operators.validation import accepted_messages, rejected_requests, settle_requests
 from eventlake.operators.windows import as_silver, count_per_window
 from eventlake.schemas import EVENT_FIELDS, REQUIRED_FIELDS
 from eventlake.sources.lake import Lake
@@ -27,9 +27,9 @@ def ingest(requests: DataFrame, log: MessageLog, rejects: LakeTable) -> None:
 
     Nothing is shuffled. Ingesting the same requests again publishes them again under the same ids.
     """
-    with cached(check_requests(requests)) as checked:
-        log.publish(accepted_messages(checked))
-        rejects.append(rejected_requests(checked))
+    with cached(settle_requests(requests)) as settled:
+        log.publish(accepted_messages(settled))
+        rejects.append(rejected_requests(settled))
 
 
 def receipts(log: MessageLog, rejects: LakeTable) -> DataFrame:

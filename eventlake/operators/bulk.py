@@ -75,10 +75,10 @@ def with_outcome(calls: DataFrame) -> DataFrame:
 def audit_calls(calls: DataFrame) -> DataFrame:
     """Classify every call, and mark with `resend` those whose batch no call has fully stored."""
     verdict = ("outcome", "items", "failed_items", "first_error")
-    judged = materialize(with_outcome(calls).select("call_id", "batch_id", *verdict))
+    classified = materialize(with_outcome(calls).select("call_id", "batch_id", *verdict))
     never_stored = F.bool_and(F.col("outcome") != "stored").alias("resend")
-    batches = judged.groupBy("batch_id").agg(never_stored)
-    return salted_lookup(judged, batches, ["batch_id"], spread_by=["call_id"])
+    batches = classified.groupBy("batch_id").agg(never_stored)
+    return salted_lookup(classified, batches, ["batch_id"], spread_by=["call_id"])
 
 
 def _has_failed(item: Column) -> Column:

@@ -11,7 +11,7 @@ from eventlake.functions.lateness import ALLOWED_LATENESS, is_late
 from eventlake.functions.times import HOUR, MINUTE, bucket_start, elapsed, shift
 from eventlake.operators.codec import decode_events, timed_events
 from eventlake.operators.ordering import with_greatest_before
-from eventlake.operators.validation import check_requests
+from eventlake.operators.validation import check_requests, is_valid
 from eventlake.schemas import LOG_POSITION
 
 DELAY_CHOICES_MINUTES = (0, 1, 2, 5, 10, 30, 60)
@@ -26,7 +26,7 @@ def delivery_status(requests: DataFrame, messages: DataFrame) -> DataFrame:
     """
     posted = (
         check_requests(requests)
-        .where((F.size("problems") == 0) & filled("event_id"))
+        .where(is_valid() & filled("event_id"))
         .groupBy("event_id")
         .agg(F.count("*").alias("requests"), F.min("received_at").alias("first_received"))
     )

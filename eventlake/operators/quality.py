@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.columns import all_of, filled, present, total
+from eventlake.functions.maps import keep_last_of_each_key
 from eventlake.functions.times import HOUR, MINUTE, bucket_start, shift, utc_date
 from eventlake.operators.joins import salted_lookup
 from eventlake.operators.ordering import with_greatest_before
@@ -40,7 +41,8 @@ def first_of_each_event(bronze: DataFrame) -> DataFrame:
     content = F.struct(*(part for name in _CONTENT for part in (F.isnull(name), F.col(name))))
     others = [name for name in bronze.columns if name not in ("event_id", "metadata", *_CONTENT)]
     # Maps have no order, so the metadata takes part as a list and breaks the remaining ties.
-    row = F.struct(content.alias("content"), *others, F.map_entries("metadata").alias("entries"))
+    entries = F.map_entries(keep_last_of_each_key(F.col("metadata")))
+    row = F.struct(content.alias("content"), *others, entries.alias("entries"))
     events = (
         bronze.where(filled("event_id"))
         .groupBy("event_id")

@@ -77,12 +77,12 @@ def hourly_anomalies(
     is_own = F.col("days_later") == 0
     target = F.timestamp_micros(F.unix_micros("hour") + F.col("days_later") * micros(DAY))
     first, last = shift(F.min("hour"), baseline_days * DAY), F.max("hour")
-    judged = silver.select(_hour()).agg(F.struct(first.alias("first"), last.alias("last"))).scalar()
+    period = silver.select(_hour()).agg(F.struct(first.alias("first"), last.alias("last"))).scalar()
     hours = (
         silver.groupBy("event_type", _hour())
         .agg(F.sum("event_count").alias("events"))
         .select("*", days_later)
-        .where(target.between(judged["first"], judged["last"]))
+        .where(target.between(period["first"], period["last"]))
         .groupBy("event_type", target.alias("hour_start"))
         .agg(
             F.sum(F.when(is_own, events).otherwise(0)).alias("events"),

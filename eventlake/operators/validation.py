@@ -40,30 +40,37 @@ def check_requests(requests: DataFrame) -> DataFrame:
     return select_once(parsed, requests.columns, {**fields, "problems": _problems()})
 
 
-def accepted_events(checked: DataFrame) -> DataFrame:
-    """Keep the valid requests and fill in what they may leave out.
+def settle_requests(requests: DataFrame) -> DataFrame:
+    """Check requests, fill in what a valid one may leave out, and keep only the invalid bodies.
 
     Absent metadata becomes an empty map. An absent or empty id is replaced by a UUID derived
     from the request, so a retried task or batch assigns the same one; `id_assigned` tells so.
     """
     own_id = filled("event_id")
-    new_id = stable_uuid(F.col("request_id"), F.unix_micros("received_at"), F.col("body"))
-    defaults = {
-        "id_assigned": ~own_id,
-        "event_id": F.when(own_id, F.col("event_id")).otherwise(new_id),
-        "metadata": F.coalesce("metadata", F.create_map().cast("MAP<STRING, STRING>")),
-    }
-    return checked.where(F.size("problems") == 0).withColumns(defaults).drop("problems", "body")
+    new_id = stable_uuid(F.col("request_id"), F.unix_micros("received_at"), F.xxhash64("body"))
+    return check_requests(requests).withColumns(
+        {
+            "id_assigned": ~own_id,
+            "event_id": F.when(own_id, F.col("event_id")).otherwise(new_id),
+            "metadata": F.coalesce("metadata", F.create_map().cast("MAP<STRING, STRING>")),
+            "body": F.when(~is_valid(), F.col("body")),
+        }
+    )
+
+
+def is_valid() -> Column:
+    """Tell whether a checked request has no problems."""
+    return F.size("problems") == 0
 
 
-def accepted_messages(checked: DataFrame) -> DataFrame:
-    """Encode the valid ones among checked requests, with headers that lead back to the request."""
-    return encode_events(accepted_events(checked), headers=("request_id", "id_assigned"))
+def accepted_messages(settled: DataFrame) -> DataFrame:
+    """Encode the valid ones among settled requests, with headers that lead back to the request."""
+    return encode_events(settled.where(is_valid()), headers=("request_id", "id_assigned"))
 
 
-def rejected_requests(checked: DataFrame) -> DataFrame:
-    """Keep the invalid requests with their bodies and problems."""
-    return checked.where(F.size("problems") > 0).drop(*EVENT_FIELDS)
+def rejected_requests(settled: DataFrame) -> DataFrame:
+    """Keep the invalid ones among settled requests, with their bodies and problems."""
+    return settled.where(~is_valid()).drop(*EVENT_FIELDS, "id_assigned")
 
 
 def request_problems(requests: DataFrame) -> DataFrame:
@@ -73,7 +80,7 @@ def request_problems(requests: DataFrame) -> DataFrame:
 
 def hourly_acceptance(requests: DataFrame) -> DataFrame:
     """Count each hour's requests, the rejected ones, and how often each field was at fault."""
-    rejected, faulty = F.count_if(F.size("problems") > 0), F.col("problems.field")
+    rejected, faulty = F.count_if(~is_valid()), F.col("problems.field")
     hours = check_requests(requests).groupBy(bucket_start("received_at", HOUR).alias("hour_start"))
     return hours.agg(
         F.count("*").alias("requests"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlake.models import automation, reach, returning, segments, traffic
 from eventlake.sources.extracts import read_extract
 
-# Models learn from the events before this time and are judged on the week after it.
+# Models learn from the events before this time and are measured on the week after it.
 HOLDOUT_START = datetime(2025, 3, 24, tzinfo=UTC)
 
 

@@ -1,7 +1,7 @@
 WITH busy AS (
     SELECT event_type, date_trunc('hour', "window".start) AS hour, sum(event_count) AS total
     FROM silver_counts GROUP BY ALL
-), judged AS (
+), compared AS (
     SELECT t.event_type, hour_start, coalesce(total, 0)::BIGINT AS events,
            sum(coalesce(total, 0)) OVER week AS usual, count(*) OVER week AS days
     FROM (SELECT DISTINCT event_type FROM busy) AS t
@@ -13,5 +13,5 @@ WITH busy AS (
 SELECT event_type, hour_start, events, usual / 7 AS baseline,
        CASE WHEN events >= 5 AND 7 * events > 3 * usual THEN 'spike'
             WHEN usual >= 35 AND 21 * events < usual THEN 'drop' END AS kind
-FROM judged
+FROM compared
 WHERE days = 7 AND kind IS NOT NULL

@@ -8,7 +8,7 @@ from eventlake.operators.attributes import ENRICHED_COLUMNS, enrich
 from eventlake.operators.codec import decode_events
 from eventlake.operators.frames import with_event_date
 from eventlake.operators.quality import quarantine_reason
-from eventlake.operators.validation import accepted_messages, check_requests, rejected_requests
+from eventlake.operators.validation import accepted_messages, rejected_requests, settle_requests
 from eventlake.sources.lake import Lake
 from eventlake.sources.message_log import MessageLog
 from eventlake.sources.tables import LakeTable
@@ -17,10 +17,10 @@ from eventlake.streaming.runner import Output
 
 def ingestion_outputs(requests: DataFrame, log: MessageLog, lake: Lake) -> list[Output]:
     """Publish the valid requests of a stream to the log, and keep the others with their reasons."""
-    checked = check_requests(requests)
+    settled = settle_requests(requests)
     return [
-        Output(lake, "published", log.publish_stream(accepted_messages(checked))),
-        Output(lake, "rejected", lake.rejected_requests.append_stream(rejected_requests(checked))),
+        Output(lake, "published", log.publish_stream(accepted_messages(settled))),
+        Output(lake, "rejected", lake.rejected_requests.append_stream(rejected_requests(settled))),
     ]
 
 
@@ -42,8 +42,8 @@ def valid_events_output(log: MessageLog, lake: Lake) -> Output:
 
 def quarantine_output(log: MessageLog, lake: Lake) -> Output:
     """Keep bad messages with their payload, which bronze loses by landing them as nulls."""
-    judged = decode_events(log.read_stream(), schemas.SCALAR_FIELDS)
-    bad = judged.withColumn("reason", quarantine_reason()).where(F.isnotnull("reason"))
+    decoded = decode_events(log.read_stream(), schemas.SCALAR_FIELDS)
+    bad = decoded.withColumn("reason", quarantine_reason()).where(F.isnotnull("reason"))
     return Output(lake, "quarantine", quarantine(lake).append_stream(bad))
 
 

@@ -72,6 +72,13 @@ def test_unique_events_keep_the_metadata_of_the_kept_row(spark, lake):
     assert rows(table, "event_time", "metadata", "copies") == [(at("10:00"), [("n", "9")], 3)]
 
 
+def test_unique_events_cope_with_a_map_that_another_writer_gave_a_key_twice(spark, lake):
+    repeated = F.from_json(F.lit('{"k": "old", "k": "new"}'), "MAP<STRING, STRING>")
+    events = bronze(spark, [event(DAY_ONE, event_id="a")]).withColumn("metadata", repeated)
+    table = reprocessing.write_unique_events(events, lake.path("unique"))
+    assert rows(table.read(), "metadata") == [([("k", "new")],)]
+
+
 def test_a_delivery_touches_only_its_dates_and_counts_once(spark, lake):
     history = bronze(spark, [event(at("10:00", day)) for day in (0, 1)])
     daily_metrics.apply_delivery(history, 0, lake)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlake.operators.codec import decode_events, encode_events
-from eventlake.operators.validation import accepted_events, check_requests, posted_times
+from eventlake.operators.validation import check_requests, posted_times, settle_requests
 from eventlake.schemas import EVENT_FIELDS
 from tests.building import DAY_ONE, at, bronze, event, frame, rows
 from tests.samples import ODD_TEXTS, odd_payloads, utc
@@ -88,7 +88,7 @@ def test_posted_times(spark):
 def test_assigned_ids_differ_between_requests_but_not_between_attempts(spark):
     posted = requests(spark, [body(event_id=sent) for sent in ("", "", None, ABSENT, "own")])
     first, again = (
-        rows(accepted_events(check_requests(posted.repartition(tasks))), "request_id", "event_id")
+        rows(settle_requests(posted.repartition(tasks)), "request_id", "event_id")
         for tasks in (1, 3)
     )
     assert first == again
