@@ -89,6 +89,17 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_rows(actions.groupBy("action").count().orderBy("action"))
 
 
+def _dedup(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write bronze with one row per event id."""
+    reprocessing.write_unique_events(Lake(spark, args.lake).bronze.read(), args.target)
+
+
+def _rollup(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the hourly, daily and weekly totals from silver."""
+    lake = Lake(spark, args.lake)
+    reprocessing.write_rollups(lake.silver.read(), lake)
+
+
 def _republish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish bronze's events to a log again."""
     ingestion.republish(Lake(spark, args.lake).bronze.read(), open_log(spark, args.log))
@@ -177,6 +188,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--into", help="another lake to write to, if a stream writes this one's silver")
 
     command(_merge, "log", "lake")
+    command(_dedup, "lake", "target")
+    command(_rollup, "lake")
     command(_republish, "lake", "log")
     command(_repair, "lake")
     command(_export, "lake", "target")

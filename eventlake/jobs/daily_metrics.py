@@ -23,7 +23,7 @@ def apply_delivery(events: DataFrame, delivery: int, lake: Lake) -> None:
 
     Distinct users cannot be added up, so each delivery is also kept as counts per user, under its
     own number, and the touched dates are recounted from those. Applying a delivery again, even
-    after a stop midway, therefore changes nothing. This suits `foreachBatch` as it is.
+    after a stop midway, therefore changes nothing.
     """
     ledger = lake.table(
         "gold/daily_user_counts",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.times import micros
 from eventlake.operators.joins import salted_lookup
 from eventlake.operators.journeys import SESSION_GAP, steps
+from eventlake.operators.ordering import with_position
 from eventlake.sources.workspace import materialize
 
 # The most types, and the most moves from them, that the core takes: some 50 MB.
@@ -74,9 +75,13 @@ class _Core:
     """The busiest types, with the moves among them as a sparse matrix."""
 
     def __init__(self, types: DataFrame, moves: DataFrame, limit: int):
-        busiest = types.orderBy(F.desc("events"), "event_type").limit(limit).toArrow()
+        count = types.count()
+        if count > limit:
+            ranked = with_position(types, [F.desc("events"), "event_type"], "rank")
+            types = ranked.where(F.col("rank") <= limit).drop("rank")
+        busiest = types.toArrow().sort_by([("events", "descending"), ("event_type", "ascending")])
         size = int((busiest["moves"].to_numpy().cumsum() <= CORE_MOVES).sum())
-        self.has_all_types = size == busiest.num_rows < limit
+        self.has_all_types = size == count
         numbered = busiest.slice(0, size).append_column("row", pa.array(np.arange(size)))
         self.members = types.sparkSession.createDataFrame(numbered)
         self._names, self._moves = numbered["event_type"], moves

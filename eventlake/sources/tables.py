@@ -72,6 +72,8 @@ class LakeTable:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall into, and no others."""
+        if not self.partition_by:
+            raise ValueError(f"{self.path} has no partitions, so all of it would be replaced")
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 

@@ -36,6 +36,7 @@ APPLICATIONS: dict[str, TimedApplication] = {
     "quarantine": _never_late(intake.quarantine_output),
     "enriched_events": _never_late(intake.enrichment_output),
     "distinct_counts": live_metrics.distinct_counts_output,
+    "daily_metrics": _never_late(live_metrics.daily_metrics_output),
     "live_users": live_metrics.live_users_output,
     "live_trends": live_metrics.live_trends_output,
     "sessions": users.sessions_output,

@@ -1,6 +1,7 @@
-"""Live figures beyond the plain minute counts. Each is combined before its one shuffle."""
+"""Live figures beyond the plain minute counts. All are combined before they are shuffled."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from eventlake.functions.columns import filled, present
 from eventlake.functions.lateness import ALLOWED_LATENESS
 from eventlake.functions.sketches import distinct_ids, id_sketch
 from eventlake.functions.times import HOUR, MINUTE, bucket_start
+from eventlake.jobs.daily_metrics import apply_delivery
 from eventlake.operators.codec import timed_events
 from eventlake.schemas import LOG_POSITION, WINDOW_KEY
 from eventlake.sources.changelog import BatchedTable, Changelog
@@ -56,6 +58,13 @@ def _new_event_counts(lake: Lake) -> BatchedTable:
     return lake.batched("serving/new_event_counts", schema)
 
 
+def daily_metrics_output(log: MessageLog, lake: Lake) -> Output:
+    """Apply each batch to the exact daily table. Whole dates are recounted, so run it hourly."""
+    events = timed_events(log.read_stream(), "event_type", "user_id")
+    writer = events.select("event_time", "event_type", "user_id").writeStream
+    return Output(lake, "daily_metrics", writer.foreachBatch(partial(apply_delivery, lake=lake)))
+
+
 def live_users(lake: Lake) -> Changelog:
     """Open the estimates of active users per minute and per hour."""
     schema = "grain STRING, window_start TIMESTAMP, events BIGINT, active_users BIGINT"

@@ -39,6 +39,11 @@ def test_from_requests_to_a_repaired_archive(cli, spark, data_root, tmp_path):
     [repaired] = cli(f"repair --lake {archive}")
     cli(f"export --lake {archive} --target {tmp_path}/payloads")
     assert spark.read.text(f"{tmp_path}/payloads").count() == 2 * json.loads(repaired)["count"]
+    cli(f"rollup --lake {archive}")
+    weeks = spark.read.parquet(f"{archive}/gold/rollups/grain=week")
+    assert weeks.groupBy().sum("events").first()[0] == published
+    cli(f"dedup --lake {live} --target {tmp_path}/unique")
+    assert spark.read.parquet(f"{tmp_path}/unique").groupBy().sum("copies").first()[0] == published
     cli(f"republish --lake {archive} --log {tmp_path}/again")
     assert spark.read.parquet(f"{tmp_path}/again").count() == published
 

@@ -52,6 +52,12 @@ def test_an_upsert_that_was_cut_off_is_completed_by_the_next(spark, lake, monkey
     assert rows(table.read(), "event_type", "event_count") == [(None, 2), ("kept", 1), ("new", 3)]
 
 
+def test_an_unpartitioned_table_is_never_replaced(spark, lake):
+    table = replace(lake.current_counts, partition_by=())
+    with pytest.raises(ValueError, match="no partitions"):
+        table.replace_partitions(counts(spark))
+
+
 def test_a_changelog_reads_on_from_its_last_snapshot(spark, lake):
     schema = "name STRING, value INT"
     table, current = replace(lake.changelog("values", schema, ("name",)), snapshot_every=2), {}

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from eventlake import schemas
+from eventlake.jobs.daily_metrics import daily_metrics
 from eventlake.jobs.ingestion import receipts
 from eventlake.sources.changelog import BatchedTable
 from eventlake.sources.message_log import FileLog
@@ -141,6 +142,16 @@ def test_remembered_ids_survive_a_crash_and_go_once_their_minute_closes(
     assert rows(state, "key.event_id") == [("b",)]
 
 
+def test_daily_metrics_count_a_half_applied_batch_once(topic, lake, crash_after_writing):
+    output = live_metrics.daily_metrics_output(topic.log, lake)
+    topic.send(event(at("10:00")))
+    run(output)
+    topic.send(event(at("01:00")), event(at("11:00"), user_id="u2"))
+    crash_after_writing(output, LakeTable, "replace_partitions")
+    run(output)
+    assert rows(daily_metrics(lake).read(), "events", "users") == [(3, 2)]
+
+
 def test_live_figures_are_revised(topic, lake):
     for batch in ([event(DAY_ONE, user_id=""), event(DAY_ONE)], [event(DAY_ONE, "error")]):
         topic.send(*batch)
