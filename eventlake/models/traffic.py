@@ -98,8 +98,8 @@ def learn_rhythm(hourly: np.ndarray) -> Rhythm:
     calm = calm if calm.any() else past
 
     weekly = calm.sum(axis=(1, 2))
-    slope, intercept = np.polyfit(np.arange(len(weekly)), weekly, 1)
-    expected = intercept + slope * (len(weekly) - 1 + _TREND_DAMPING)
+    # Going on from the last week, not from a fitted line, avoids overshooting growth that slows.
+    expected = weekly[-1] + _TREND_DAMPING * np.median(np.diff(weekly))
     last = hourly[-_WEEK_HOURS:].sum()
     expected = np.clip(expected, last * (1 - _MAX_WEEKLY_CHANGE), last * (1 + _MAX_WEEKLY_CHANGE))
 

@@ -13,7 +13,7 @@ from eventlake.models.automation import automation_scores
 from eventlake.models.reach import absorb, reach_probability
 from eventlake.models.returning import return_probability
 from eventlake.models.segments import segment_users
-from eventlake.models.traffic import backtest_week, forecast_week
+from eventlake.models.traffic import backtest_week, forecast_week, learn_rhythm
 from eventlake.plans.predictions import HOLDOUT_START
 from eventlake.sources.extracts import read_extract
 from tests.building import DAY_ONE, bronze, event, rows
@@ -58,6 +58,12 @@ def test_the_forecast_keeps_a_rhythm_of_its_own_but_not_a_burst(spark):
     assert views == pytest.approx(3, abs=0.5)
 
 
+@pytest.mark.parametrize("levels", [(100, 103, 106, 109, 112), (100, 106, 108, 109, 109.5)])
+def test_the_forecast_level_follows_steady_and_slowing_growth(levels):
+    hourly = np.repeat(np.array(levels[:4], dtype=float), 168)
+    assert hourly * learn_rhythm(hourly).factors == pytest.approx(levels[4], rel=0.015)
+
+
 def test_return_chances_beat_recency_without_seeing_ahead(events):
     scored = return_probability(events, HOLDOUT_START.date()).toArrow()
     users = scored.to_pandas()
