@@ -3,19 +3,28 @@
 Batch ids start over with new saved progress, so each such table belongs to exactly one stream.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from eventlake.sources.filesystem import Location
-from eventlake.sources.tables import LakeTable
+from eventlake.sources.tables import no_rows
+from eventlake.sources.workspace import ScratchFolder
+
+_BATCHES_PER_BLOCK = 100
+# The snapshot before the newest may still have readers.
+_SNAPSHOTS_KEPT = 2
 
 
 @dataclass(frozen=True)
 class BatchedTable:
-    """A Parquet table with one partition, `batch_id=N`, for each micro-batch."""
+    """A Parquet table with one partition, `block=B/batch_id=N`, for each micro-batch.
+
+    Blocks let a reader of recent batches skip even the listing of all the older ones.
+    """
 
     spark: SparkSession
     path: str
@@ -23,17 +32,23 @@ class BatchedTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch in place of any earlier attempt at it. An empty one leaves no file."""
-        stamped = rows.withColumn("batch_id", F.lit(batch_id)).select(self._table.columns)
-        writer = stamped.write.partitionBy("batch_id").option("partitionOverwriteMode", "dynamic")
+        place = {"block": F.lit(batch_id // _BATCHES_PER_BLOCK), "batch_id": F.lit(batch_id)}
+        placed = rows.select(StructType.fromDDL(self.schema).names).withColumns(place)
+        writer = placed.write.partitionBy(*place).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
-    def read(self) -> DataFrame:
-        """Read the rows of all batches, with their `batch_id`."""
-        return self._table.read()
-
-    @property
-    def _table(self) -> LakeTable:
-        return LakeTable(self.spark, self.path, f"{self.schema}, batch_id BIGINT", ("batch_id",))
+    def read(self, first_batch: int = 0) -> DataFrame:
+        """Read the rows of all batches from `first_batch` on, with their `batch_id`."""
+        blocks = [
+            block
+            for block in Location(self.spark, f"{self.path}/block=*").matches()
+            if int(block.rpartition("=")[2]) >= first_batch // _BATCHES_PER_BLOCK
+        ]
+        schema = f"{self.schema}, batch_id BIGINT"
+        if not blocks:
+            return no_rows(self.spark, schema)
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*blocks)
+        return rows.where(F.col("batch_id") >= first_batch).drop("block")
 
 
 @dataclass(frozen=True)
@@ -41,17 +56,19 @@ class Changelog:
     """A keyed table that is merged on read, so an upsert costs only as much as what changed.
 
     Every `snapshot_every` batches the current rows are saved, and later reads start from there.
+    A writer removes its own snapshots once they are outdated, but not those of earlier runs.
     """
 
     revisions: BatchedTable
     keys: tuple[str, ...]
-    snapshot_every: int = 100
+    snapshot_every: int = _BATCHES_PER_BLOCK
+    _own_snapshots: list[ScratchFolder] = field(default_factory=list, init=False, compare=False)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Insert or replace the rows of a batch, which has one row per key."""
         self.revisions.write(changes, batch_id)
-        if (batch_id + 1) % self.snapshot_every == 0 and self._last_snapshot() != batch_id:
-            self.read().write.mode("overwrite").parquet(self._snapshot(batch_id))
+        if (batch_id + 1) % self.snapshot_every == 0 and batch_id not in self._snapshots():
+            self._save_snapshot(batch_id)
 
     def upsert_stream(self, changes: DataFrame) -> DataStreamWriter:
         """Prepare a stream that upserts the rows of an aggregate as they change."""
@@ -59,19 +76,24 @@ class Changelog:
 
     def read(self) -> DataFrame:
         """Read the current row of every key."""
-        rows = self.revisions.read()
+        through, snapshot = max(self._snapshots().items(), default=(-1, None))
+        rows = self.revisions.read(first_batch=through + 1)
+        if snapshot:
+            saved = self.revisions.spark.read.schema(self.revisions.schema).parquet(snapshot)
+            rows = rows.unionByName(saved.withColumn("batch_id", F.lit(through)))
         names = [name for name in rows.columns if name != "batch_id"]
-        through = self._last_snapshot()
-        if through is not None:
-            reader = self.revisions.spark.read.schema(self.revisions.schema)
-            saved = reader.parquet(self._snapshot(through)).withColumn("batch_id", F.lit(through))
-            rows = rows.where(F.col("batch_id") > through).unionByName(saved)
         newest = (F.max_by(name, "batch_id").alias(name) for name in names if name not in self.keys)
         return rows.groupBy(*self.keys).agg(*newest).select(names)
 
-    def _snapshot(self, batch_id: int | str) -> str:
-        return f"{self.revisions.path}/_snapshots/{batch_id}"
-
-    def _last_snapshot(self) -> int | None:
-        markers = Location(self.revisions.spark, f"{self._snapshot('*')}/_SUCCESS").matches()
-        return max((int(marker.split("/")[-2]) for marker in markers), default=None)
+    def _save_snapshot(self, batch_id: int) -> None:
+        folder = ScratchFolder(self.revisions.spark, f"{self.revisions.path}/_snapshots", batch_id)
+        self.read().write.mode("append").parquet(folder.path)
+        self._own_snapshots.append(folder)
+        if len(self._own_snapshots) > _SNAPSHOTS_KEPT:
+            self._own_snapshots.pop(0).remove()
+
+    def _snapshots(self) -> dict[int, str]:
+        """Find the folders of the finished snapshots, by the last batch that each includes."""
+        markers = Location(self.revisions.spark, f"{self.revisions.path}/_snapshots/*/_SUCCESS")
+        folders = (marker.removesuffix("/_SUCCESS") for marker in markers.matches())
+        return {int(folder.rpartition("/")[2].partition("-")[0]): folder for folder in folders}

@@ -15,8 +15,8 @@ from eventlake.sources.filesystem import Location
 class ScratchFolder(Location):
     """A folder made under a fresh name: the only kind of path that the library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.name = f"eventlake-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, label: str | int = "eventlake"):
+        self.name = f"{label}-{uuid.uuid4().hex}"
         self.path = f"{parent.rstrip('/')}/{self.name}"
         super().__init__(spark, self.path)
         self.make_folder()

@@ -103,7 +103,7 @@ def attribution_output(
     name, time = "attributed_purchases", F.col("event_time")
     events = _user_events(log, "event_type").where(F.col("event_type").isin("click", "purchase"))
     events = events.select(*LOG_POSITION, "user_id", "event_type", "event_time")
-    handover = Handover(lake, name)
+    handover, table = Handover(lake, name), attributed_purchases(lake)
 
     def match(batch: DataFrame, batch_id: int) -> None:
         held = handover.rows_before(batch_id, batch.schema.toDDL())
@@ -113,7 +113,7 @@ def attribution_output(
         matches = last_click_before_purchase(current, reach).withColumns(
             {"purchase_time": time, "arrived_late": (time < cutoff).eqNullSafe(True)}
         )
-        attributed_purchases(lake).upsert(matches, batch_id)
+        table.upsert(matches, batch_id)
 
     return Output(lake, name, events.writeStream.foreachBatch(match))
 

@@ -66,7 +66,19 @@ def test_a_changelog_reads_on_from_its_last_snapshot(spark, lake):
             table.upsert(spark.createDataFrame(list(changes.items()), schema), batch_id)
         current |= changes
         assert dict(rows(table.read())) == current
-    assert any("_snapshots/3/" in path for path in table.read().inputFiles())
+    assert any("_snapshots/3-" in path for path in table.read().inputFiles())
+
+
+def test_a_long_changelog_skips_old_blocks_and_removes_only_its_own_snapshots(spark, lake):
+    earlier, table = (lake.changelog("values", "name INT, value INT", ("name",)) for _ in range(2))
+    for batch_id in (0, 99, 199, 299, 399, 400):
+        changes = spark.sql(f"VALUES (-1, {batch_id}), ({batch_id}, 0) AS changes(name, value)")
+        (earlier if batch_id < 100 else table).upsert(changes, batch_id)
+    assert rows(table.read()) == [(-1, 400), *((name, 0) for name in (0, 99, 199, 299, 399, 400))]
+    assert table.revisions.read().count() == 12
+    assert all("block=4/" in path or "/399-" in path for path in table.read().inputFiles())
+    snapshots = Path(table.revisions.path, "_snapshots").iterdir()
+    assert {folder.name.partition("-")[0] for folder in snapshots} == {"99", "299", "399"}
 
 
 def test_a_cluster_must_name_a_shared_folder():
