@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from eventlake.functions.columns import present
 from eventlake.operators.frames import with_event_date
 from eventlake.sources.lake import Lake
-from eventlake.sources.tables import LakeTable, on_dates_of
+from eventlake.sources.tables import LakeTable
+from eventlake.sources.workspace import materialize
 
 
 def daily_metrics(lake: Lake) -> LakeTable:
@@ -27,16 +28,16 @@ def apply_delivery(events: DataFrame, delivery: int, lake: Lake) -> None:
     """
     ledger = lake.table(
         "gold/daily_user_counts",
-        "event_type STRING, user_id STRING, events BIGINT, delivery BIGINT, date DATE",
-        partition_by=("delivery", "date"),
+        "event_type STRING, user_id STRING, events BIGINT, date DATE, delivery BIGINT",
+        partition_by=("date", "delivery"),
     )
-    users = with_event_date(events.where(present("event_time")))
-    counts = users.groupBy("date", "event_type", "user_id").agg(F.count("*").alias("events"))
+    dated = with_event_date(events.where(present("event_time")))
+    users = dated.groupBy("date", "event_type", "user_id")
+    counts = materialize(users.agg(F.count("*").alias("events")))
     ledger.replace_partitions(counts.withColumn("delivery", F.lit(delivery)))
 
-    stored = ledger.read()
-    touched = stored.where(on_dates_of(stored.where(F.col("delivery") == delivery)))
-    recounted = touched.groupBy("date", "event_type").agg(
+    days = ledger.read_dates_of(counts).groupBy("date", "event_type")
+    recounted = days.agg(
         F.sum("events").alias("events"),
         F.count_distinct("user_id").alias("users"),
         F.min("delivery").alias("first_delivery"),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -14,6 +14,7 @@ from eventlake.operators.joins import join_on
 from eventlake.sources.filesystem import Location
 from eventlake.sources.workspace import ScratchFolder, materialize
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PAYLOAD_BYTES_PER_TASK = 256 * 1024
 _UNSPLIT_FILE_BYTES = 16 * 1024 * 1024
 
@@ -46,6 +47,16 @@ class LakeTable:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).select(self.columns)
 
+    def read_dates_of(self, rows: DataFrame) -> DataFrame:
+        """Read the date folders that some rows fall into, without listing any of the others."""
+        names = _dates(rows).select(F.col("date").cast("string")).collect()
+        folders = (f"{self.path}/date={name or _NULL_PARTITION}" for (name,) in names)
+        stored = [folder for folder in folders if Location(self.spark, folder).exists()]
+        if not stored:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*stored).select(self.columns)
+
     def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """Follow an unpartitioned table from its first file on, subfolders included."""
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
@@ -99,7 +110,7 @@ class LakeTable:
         is cut off while swapping is completed by the next one.
         """
         self._swap_in_staged()
-        kept = join_on(self.read().where(on_dates_of(changes)), changes, keys, "left_anti")
+        kept = join_on(self.read_dates_of(changes), changes, keys, "left_anti")
         staged = ScratchFolder(self.spark, f"{self.path}/_staged")
         kept.unionByName(changes.select(self.columns)).write.mode("append").parquet(staged.path)
         self._note.write_text(staged.name)
@@ -148,12 +159,5 @@ def spread_for_parsing(payloads: DataFrame, path: str) -> DataFrame:
     return payloads.repartition(tasks) if tasks > 1 and size < _UNSPLIT_FILE_BYTES else payloads
 
 
-def on_dates_of(rows: DataFrame) -> Column:
-    """Make a partition filter for the dates of some rows. It fetches one value per date."""
-    days = [day for (day,) in _dates(rows).select(F.unix_date("date")).collect()]
-    listed = F.unix_date("date").isin([day for day in days if day is not None])
-    return listed | F.isnull("date") if None in days else listed
-
-
 def _dates(rows: DataFrame) -> DataFrame:
     return rows.select("date").distinct()

@@ -52,6 +52,17 @@ def test_an_upsert_that_was_cut_off_is_completed_by_the_next(spark, lake, monkey
     assert rows(table.read(), "event_type", "event_count") == [(None, 2), ("kept", 1), ("new", 3)]
 
 
+def test_an_upsert_finds_the_folders_of_null_and_far_dates(spark, lake):
+    def named(name: str):
+        dates = "NULL, DATE '0001-01-01', DATE '55970-01-01'"
+        return spark.sql(f"SELECT '{name}' AS name, explode(array({dates})) AS date")
+
+    table = lake.table("names", "name STRING, date DATE")
+    for name in "aba":
+        table.upsert(named(name), ["name", "date"])
+    assert rows(table.read().groupBy("name").count()) == [("a", 3), ("b", 3)]
+
+
 def test_an_unpartitioned_table_is_never_replaced(spark, lake):
     table = replace(lake.current_counts, partition_by=())
     with pytest.raises(ValueError, match="no partitions"):
