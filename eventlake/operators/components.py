@@ -6,39 +6,34 @@ number of ever smaller passes (Bögeholz, Brand and Todor, "In-database connecte
 analysis", ICDE 2020).
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.operators.joins import salted_lookup
-from eventlake.sources.workspace import materialize
-
-# Once a graph has shrunk to this many edges, one task finishes it faster than another pass would.
-EDGES_FOR_ONE_TASK = 200_000
+from eventlake.operators.joins import hot_keys, lookup_with_hot_keys
+from eventlake.sources.workspace import materialize, materialize_counted
 
 
-def connected_components(edges: DataFrame, finish_at: int = EDGES_FOR_ONE_TASK) -> DataFrame:
-    """Label each `node` that a text edge (`a`, `b`) links to another with its `component`.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each `node` that an edge (`a`, `b`) links to another with its `component`.
 
-    The label is one of the component's nodes. Every pass is written to shared scratch space, so
-    plans stay short and a lost executor costs one pass at most.
+    The label is one of the component's nodes. The graph is contracted until no edge is left. Every
+    pass is written to shared scratch space, so a lost executor costs one pass at most.
     """
-    edges = materialize(_simplified(edges))
+    edges, remaining = materialize_counted(_simplified(edges))
     passes = []
-    while edges.count() > finish_at:
+    while remaining:
         merges = materialize(_merge_targets(edges, seed=len(passes)))
-        edges = materialize(_contracted(edges, merges))
-        passes.append(merges)
+        hubs = hot_keys(merges, "node", "degree", total=2 * remaining)
+        passes.append((merges.drop("degree"), hubs))
+        edges, remaining = materialize_counted(_contracted(edges, *passes[-1]))
 
-    labels = materialize(_label_in_one_task(edges))
-    for merges in reversed(passes):
+    labels = edges.toDF("node", "component").limit(0)
+    for merges, hubs in reversed(passes):
+        # Only its neighbours merge into a node, so the hubs are also the hot targets.
         targets = labels.withColumnRenamed("node", "target")
-        merged = salted_lookup(merges, targets, ["target"], spread_by=["node"])
-        component = F.coalesce("component", "target").alias("component")
-        labels = materialize(merged.select("node", component))
-    return labels
+        merged = lookup_with_hot_keys(merges, targets, "target", hubs, spread_by=["node"])
+        labels = merged.select("node", F.coalesce("component", "target").alias("component"))
+    return materialize(labels)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -52,29 +47,12 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
     winner = F.least(ranked("a"), ranked("b")).alias("winner")
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), winner)
-    return ends.groupBy("node").agg(F.min("winner").node.alias("target"))
+    target = F.min("winner").node.alias("target")
+    return ends.groupBy("node").agg(target, F.count("*").alias("degree"))
 
 
-def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
+def _contracted(edges: DataFrame, merges: DataFrame, hubs: DataFrame) -> DataFrame:
     for end, other in (("a", "b"), ("b", "a")):
-        edges = salted_lookup(edges, merges.toDF(end, f"new_{end}"), [end], spread_by=[other])
+        renamed = merges.toDF(end, f"new_{end}")
+        edges = lookup_with_hot_keys(edges, renamed, end, hubs, spread_by=[other])
     return _simplified(edges.select(F.col("new_a").alias("a"), F.col("new_b").alias("b")))
-
-
-def _label_in_one_task(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-                parent[root(a)] = root(b)
-        columns = {"node": list(parent), "component": [root(node) for node in parent]}
-        yield pa.record_batch({name: pa.array(ids, pa.string()) for name, ids in columns.items()})
-
-    return edges.coalesce(1).mapInArrow(union_find, "node STRING, component STRING")

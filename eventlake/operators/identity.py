@@ -5,15 +5,13 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.columns import filled, present, total
 from eventlake.operators.attributes import attribute
-from eventlake.operators.components import EDGES_FOR_ONE_TASK, connected_components
+from eventlake.operators.components import connected_components
 from eventlake.operators.joins import salted_lookup
 from eventlake.schemas import SHARED_USER
 from eventlake.sources.workspace import materialize
 
 
-def households(
-    events: DataFrame, device_key: str = "device_id", finish_at: int = EDGES_FOR_ONE_TASK
-) -> DataFrame:
+def households(events: DataFrame, device_key: str = "device_id") -> DataFrame:
     """Group the users whom a chain of shared devices links, and name each group by its least id.
 
     The shared id of users who are not logged in would link everybody and is left out. Each device
@@ -30,7 +28,7 @@ def households(
     )
     shared = devices.where(F.col("users") > 1)
     links = salted_lookup(on_device, shared, ["device"], spread_by=["user_id"], how="inner")
-    labels = connected_components(links.select("user_id", "owner").toDF("a", "b"), finish_at)
+    labels = connected_components(links.select("user_id", "owner").toDF("a", "b"))
 
     owned = devices.groupBy(F.col("owner").alias("user_id")).agg(F.count("*").alias("devices"))
     members = materialize(

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from eventlake.functions.columns import all_of
 from eventlake.session import shuffle_partitions
 
+BROADCAST_ROWS = 500_000
+
 _PIECES_PER_TASK = 4
+_LEAST_HOT_ROWS = 64
 
 
 def join_on(
@@ -41,6 +44,42 @@ def salted_lookup(
     )
 
 
+def hot_keys(sizes: DataFrame, key: str, size: str, total: int) -> DataFrame:
+    """Give each key that has more than 1/n of all `total` rows one salt per such share.
+
+    As n is a few times the number of shuffle partitions, the result has fewer than n rows.
+    """
+    share = max(_LEAST_HOT_ROWS, total / _pieces(sizes))
+    hot = sizes.where(F.col(size) > share)
+    return hot.select(F.col(key).alias("_hot_key"), F.ceil(F.col(size) / share).alias("_salts"))
+
+
+def lookup_with_hot_keys(
+    rows: DataFrame,
+    per_key: DataFrame,
+    key: str,
+    hot: DataFrame,
+    spread_by: Sequence[str],
+    how: str = "left",
+) -> DataFrame:
+    """Attach the columns of `per_key`, salting only the keys that `hot_keys` has found.
+
+    Each side is read once. Null keys match nothing.
+    """
+    salts = F.broadcast(hot.withColumnRenamed("_hot_key", key))
+    count = F.coalesce("_salts", F.lit(1))
+    one_salt = F.pmod(F.xxhash64(*spread_by), count)
+    every_salt = F.explode(F.sequence(F.lit(0), count - 1))
+    salted = rows.join(salts, key, "left").withColumn("_salt", one_salt)
+    copies = per_key.join(salts, key, "left").withColumn("_salt", every_salt)
+    return salted.drop("_salts").join(copies.drop("_salts"), [key, "_salt"], how).drop("_salt")
+
+
+def broadcast_if_small(narrow_rows: DataFrame, count: int) -> DataFrame:
+    """Ask for a broadcast of counted rows of a few short fields. Too many are left to a shuffle."""
+    return F.broadcast(narrow_rows) if count <= BROADCAST_ROWS else narrow_rows
+
+
 def split_off_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split rows into those of hot keys and the rest, whose keys all fit well into one task.
 

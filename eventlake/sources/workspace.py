@@ -6,7 +6,8 @@ import tempfile
 import uuid
 
 from py4j.protocol import Py4JError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from eventlake.session import is_local
 from eventlake.sources.filesystem import Location
@@ -44,6 +45,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize rows, and count them on their way to the table."""
+    seen = Observation()
+    table = materialize(rows.observe(seen, F.count("*").alias("rows")))
+    return table, seen.get["rows"]
+
+
 def shared_root(spark: SparkSession) -> str:
     """Return the cluster's shared folder. Only a local session may do without one."""
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -87,7 +87,7 @@ def test_contraction_alone_finds_a_long_chain_and_a_large_star(spark):
     chain = [(f"c{number}", f"c{number + 1}") for number in range(200)]
     star = [("s", f"s{number}") for number in range(200)]
     edges = spark.createDataFrame([*chain, *star, ("p", "p2"), ("x", "x")], "a STRING, b STRING")
-    labels = rows(connected_components(edges, finish_at=0))
+    labels = rows(connected_components(edges))
     assert len(labels) == 201 + 201 + 2
     assert all(node[0] == component[0] for node, component in labels)
     assert len({component for _, component in labels}) == 3
@@ -95,7 +95,7 @@ def test_contraction_alone_finds_a_long_chain_and_a_large_star(spark):
 
 def test_households_are_the_same_with_contraction_passes(spark, data_root):
     folder = str(data_root / "sf0.1")
-    groups = households(read_extract(spark, folder, "bronze_events"), finish_at=40).toArrow()
+    groups = households(read_extract(spark, folder, "bronze_events")).toArrow()
     assert_same_rows(groups, run_sql(read_statements()["identity_groups"], folder))
 
 
