@@ -1,11 +1,13 @@
 """Small building blocks that several operators share."""
 
-from collections.abc import Iterator, Mapping, Sequence
+import json
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from eventlake.functions.columns import ColumnOrName
 from eventlake.functions.times import micros, utc_date
@@ -32,6 +34,13 @@ def select_once(rows: DataFrame, keep: Sequence[str], computed: Mapping[str, Col
     return projected.select(*keep, F.inline(F.array(F.struct(*computed))))
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Make a small table of texts and numbers that is read without a Python worker."""
+    fields = StructType.fromDDL(schema)
+    content = json.dumps([dict(zip(fields.names, row, strict=True)) for row in rows])
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(content), ArrayType(fields))))
+
+
 def with_event_date(events: DataFrame) -> DataFrame:
     """Set the partition column `date` to the UTC date on which each event happened."""
     return events.withColumn("date", utc_date("event_time"))

@@ -33,6 +33,17 @@ def with_greatest_before(
     return sliced.withColumn(name, F.greatest("_before", within)).drop("_slice", "_before")
 
 
+def with_total_before(
+    rows: DataFrame, order: Sequence[ColumnOrName], amount: str, name: str
+) -> DataFrame:
+    """Add the sum of `amount` over all earlier rows. Rows that tie follow one another."""
+    sliced = _slices(rows, order, summary=F.sum(amount), merge=F.sum)
+    in_slice = Window.partitionBy("_slice").orderBy(*order)
+    within = F.sum(amount).over(in_slice.rowsBetween(Window.unboundedPreceding, -1))
+    total = F.zeroifnull("_before") + F.coalesce(within, F.lit(0))
+    return sliced.withColumn(name, total).drop("_slice", "_before")
+
+
 def _slices(
     rows: DataFrame,
     order: Sequence[ColumnOrName],

@@ -67,9 +67,13 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        """Set the content of a small text file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Set the content of a small file."""
         stream = self._store.create(self._path, True)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
