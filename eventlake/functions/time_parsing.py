@@ -24,8 +24,16 @@ LENIENT_ISO = (
 
 # Posted numbers of a greater magnitude count milliseconds; as seconds they would lie beyond 2603.
 GREATEST_EPOCH_SECONDS = 20_000_000_000
-# The first second of the year 1 and the last second of the year 99,999.
-_CALENDAR_SECONDS = (-62_135_596_800, 3_093_527_980_799)
+# About 285,000 years either way: what a timestamp can hold, less some room for window arithmetic.
+_TIMESTAMP_SECONDS = 9 * 10**12
+# Rewrites, in this order, that turn ISO 8601's basic and shortened forms into the extended one.
+_TO_EXTENDED = (
+    (r"\A(\d{4})(\d\d)(\d\d)(?=T|\z)", "$1-$2-$3"),
+    (r"T(\d\d)(\d\d)(\d\d)(?![\d:])", "T$1:$2:$3"),
+    (r"T(\d\d)(\d\d)(?![\d:])", "T$1:$2"),
+    (r"T(\d\d)(?![\d:])", "T$1:00"),
+    (",", "."),
+)
 
 
 def parse_day(text: Column) -> Column:
@@ -50,6 +58,15 @@ def parse_iso(text: Column, pattern: str = STRICT_ISO) -> Column:
     return F.timestamp_micros(as_if_utc - offset * micros(MINUTE))
 
 
+def extended_iso(text: Column) -> Column:
+    """Spell out a time such as `20250401T100000Z`, `2025-04-01T10` or one with a decimal comma."""
+    rewritten = text
+    for pattern, replacement in _TO_EXTENDED:
+        rewritten = F.regexp_replace(rewritten, pattern, replacement)
+    is_usual = (F.substring(text, 14, 1) == ":") & ~text.contains(",")
+    return F.when(is_usual, text).otherwise(rewritten)
+
+
 def _offset_minutes(text: Column) -> Column:
     zone = F.regexp_extract(text, r"[T ][\d:.]+([+-][\d:]+)\z", 1)
     signed = F.rpad(F.replace(zone, F.lit(":")), 5, "0").try_cast("long")
@@ -59,7 +76,8 @@ def _offset_minutes(text: Column) -> Column:
 def parse_epoch_seconds(text: Column) -> Column:
     """Read a whole number as seconds since 1970, whatever its magnitude suggests."""
     seconds = text.try_cast("long")
-    return F.timestamp_seconds(F.when(seconds.between(*_CALENDAR_SECONDS), seconds))
+    in_range = seconds.between(-_TIMESTAMP_SECONDS, _TIMESTAMP_SECONDS)
+    return F.timestamp_seconds(F.when(in_range, seconds))
 
 
 def epoch_number(text: Column) -> Column:

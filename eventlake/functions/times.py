@@ -44,8 +44,8 @@ def shift(time: ColumnOrName, span: timedelta) -> Column:
 
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """Return `end` minus `start` in microseconds."""
-    return F.unix_micros(end) - F.unix_micros(start)
+    """Return `end` minus `start` in microseconds, or null if that does not fit 64 bits."""
+    return F.try_subtract(F.unix_micros(end), F.unix_micros(start))
 
 
 def elapsed(start: ColumnOrName, end: ColumnOrName, unit: timedelta = SECOND) -> Column:

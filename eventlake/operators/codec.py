@@ -6,11 +6,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions.maps import keep_last_of_each_key
-from eventlake.functions.time_parsing import LENIENT_ISO, parse_epoch_seconds, parse_iso
+from eventlake.functions import time_parsing
 from eventlake.functions.times import iso_text
 from eventlake.operators.frames import select_once
-from eventlake.operators.json_objects import TEXT, TEXT_MAP, with_object
+from eventlake.operators.json_objects import (
+    TEXT,
+    TEXT_MAP,
+    as_written,
+    entries_as_written,
+    shield_numbers,
+    with_object,
+)
 from eventlake.schemas import EVENT_FIELDS
 
 
@@ -41,27 +47,34 @@ def decode_events(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) ->
 
     Decoding is lenient, because producers can bypass validation and no message may stop a stream.
     An unreadable message gives nulls, and an unreadable field is null by itself. Other JSON values
-    in text fields become their JSON text, and a whole number as time counts seconds since 1970.
+    in text fields become their JSON text, with numbers spelled as they were sent, and a whole
+    number as time counts seconds since 1970.
+
     Ask only for the `fields` you need: the parser skips the others.
     """
-    text = F.try_validate_utf8(F.col("value").cast("string"))
+    text = shield_numbers(F.try_validate_utf8(F.col("value").cast("string")))
     parsed = with_object(messages, "_event", text, json_types(fields))
-    values = {name: F.col("_event")[name] for name in fields}
+    values = {name: _field(name) for name in fields}
     if "event_time" in fields:
-        values["event_time"] = _event_time()
-    if "metadata" in fields:
-        values["metadata"] = keep_last_of_each_key(values["metadata"])
+        parsed = parsed.withColumn("_iso", time_parsing.extended_iso(F.col("_event.event_time")))
     return select_once(parsed, messages.columns, {"readable": F.isnotnull("_event"), **values})
 
 
 @functools.cache
-def _event_time() -> Column:
-    text = F.col("_event.event_time")
+def _field(name: str) -> Column:
+    value = F.col("_event")[name]
+    if name == "metadata":
+        return entries_as_written(value)
+    return _event_time(as_written(value)) if name == "event_time" else as_written(value)
+
+
+def _event_time(text: Column) -> Column:
     # Digits may have been a number or a string. Only such messages are parsed a second time.
     sent = F.from_json(F.col("value").cast("string"), "event_time VARIANT").event_time
     all_digits = ~text.contains(":") & text.rlike(r"\A-?\d+\z")
     is_number = F.when(all_digits, F.schema_of_variant(sent) != "STRING")
-    return F.when(is_number, parse_epoch_seconds(text)).otherwise(parse_iso(text, LENIENT_ISO))
+    iso = time_parsing.parse_iso(F.col("_iso"), time_parsing.LENIENT_ISO)
+    return F.when(is_number, time_parsing.parse_epoch_seconds(text)).otherwise(iso)
 
 
 def json_types(fields: Sequence[str]) -> dict[str, str]:

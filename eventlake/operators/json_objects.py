@@ -1,8 +1,9 @@
 """Strict reading of JSON objects with `from_json`.
 
 On its own `from_json` is too forgiving to validate with: it ignores whatever follows the first
-value and reads `7` and `"7"` alike. The `VARIANT` functions do know types, but refuse repeated
-keys, which clients send. The operators here close those gaps and still parse a sound text once.
+value, reads `7` and `"7"` alike and passes fractions through a double. The `VARIANT` functions do
+know types, but refuse repeated keys, which clients send. The operators here close those gaps and
+still parse a sound text once.
 """
 
 import functools
@@ -11,10 +12,19 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.functions.maps import keep_last_of_each_key
+
 TEXT = "STRING"
 TEXT_MAP = "MAP<STRING, STRING>"
 
 _SEAL, _FAULT, _MARK = "_seal", "_fault", " "
+# Noncharacters, which Unicode reserves for internal use, enclose a shielded number.
+_NUMBER_OPENS, _NUMBER_CLOSES = "\ufdd0number\ufdd1", "\ufdd2number\ufdd3"
+# Group 1 skips strings and plain integers. Group 2 is the next number that parsing would respell.
+_FRAGILE_NUMBER = (
+    r'(?s)\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -78,6 +88,23 @@ def as_string(marked: Column) -> Column:
     return F.when(marked.startswith(_MARK), F.substr(marked, F.lit(len(_MARK) + 1)))
 
 
+def shield_numbers(text: Column) -> Column:
+    """Put the fractions of a JSON text, and `-0`, into strings that `as_written` undoes."""
+    return F.regexp_replace(text, _FRAGILE_NUMBER, f'$1"{_NUMBER_OPENS}$2{_NUMBER_CLOSES}"')
+
+
+def as_written(value: Column) -> Column:
+    """Give a value of a shielded text with its numbers as they were sent, nested ones included."""
+    shields = f'"?{_NUMBER_OPENS}|{_NUMBER_CLOSES}"?'
+    restored = F.regexp_replace(value, shields, "")
+    return F.when(value.contains(_NUMBER_OPENS), restored).otherwise(value)
+
+
+def entries_as_written(entries: Column) -> Column:
+    """Give a map of a shielded text with each key once and its numbers as they were sent."""
+    return F.transform_values(keep_last_of_each_key(entries), lambda _, value: as_written(value))
+
+
 def _marked(text: Column) -> Column:
     for old, new in ((r"\\", r"\u005c"), (r"\"", r"\u0022"), ('"', f'"{_MARK}')):
         text = F.replace(text, F.lit(old), F.lit(new))

@@ -19,7 +19,7 @@ WITH objects AS MATERIALIZED (
            END AS micros
     FROM (SELECT *, regexp_extract(
               text,
-              '^(\d{4}(?:-\d\d)?$|\d{4}-\d\d-\d\d)(?:[T ]([01]\d|2[0-3]):([0-5]\d)(?::([0-5]\d)(?:\.(\d+))?)?(?:Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)?)?$',
+              '^(\d{4}(?:-\d\d)?$|\d{4}-\d\d-\d\d)(?:[T ]([01]\d|2[0-3])(?::([0-5]\d)(?::([0-5]\d)(?:[.,](\d+))?)?)?(?:Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)?)?$',
               ['day', 'h', 'm', 's', 'fraction', 'sign', 'zone_h', 'zone_m']) AS p
           FROM members WHERE field = 'event_time')
 ), entries AS (

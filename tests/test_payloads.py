@@ -65,6 +65,37 @@ def test_validation_is_strict_where_decoding_is_lenient(spark, field, sent, prob
     assert rows(decode_events(messages(spark, [text])), field, "source") == [(decoded, "web")]
 
 
+def test_numbers_keep_the_spelling_that_they_were_sent_in(spark):
+    sent = "19.90 0.0001 25000000.00 12345678901234567890.5 1e400 -0 -0.0 1E+2 7".split()
+    sent += ['[1.50,"2.50",{"a":1e2}]', '{"q\\"1.0":0.10}']
+    bodies = [f'{{"x":"\\\\","user_id": {text} ,"metadata":{{"k":{text}}}}}' for text in sent]
+    decoded = rows(decode_events(messages(spark, bodies)), "log_offset", "user_id", "metadata")
+    assert decoded == [(number, text, [("k", text)]) for number, text in enumerate(sent)]
+    broken = ['{"a":01.5}', '{"a":1.}', '{1.5:"a"}', '{"a":1.5.5}', '{"a":.5}', '{"a":1.5e}']
+    assert rows(decode_events(messages(spark, broken)), "readable") == [(False,)] * 6
+
+
+def test_decoded_times(spark):
+    cases = {
+        "20240101T100000Z": at("10:00"),
+        "20240101T100000,5+0130": at("08:30:00.5"),
+        "20240101T1005": at("10:05"),
+        "20240101": DAY_ONE,
+        "2024-01-01T10": at("10:00"),
+        "2024-01-01T10+02": at("08:00"),
+        "2024-01-01T10:00:00,5Z": at("10:00:00.5"),
+        "20240230": None,
+        "2024-01-01T100": None,
+        20240101: utc(1970, 8, 23, 6, 15, 1),
+        1704103200.5: None,
+        10**13: None,
+    }
+    decoded = decode_events(messages(spark, [body(event_time=sent) for sent in cases]))
+    assert rows(decoded, "log_offset", "event_time") == list(enumerate(cases.values()))
+    far = decode_events(messages(spark, [body(event_time=sign * 4 * 10**12) for sign in (-1, 1)]))
+    assert rows(far.select(F.unix_seconds("event_time"))) == [(-4 * 10**12,), (4 * 10**12,)]
+
+
 def test_posted_times(spark):
     cases = [
         ("2024-01-01T01:00:00+05:30", "iso", utc(2023, 12, 31, 19, 30)),
