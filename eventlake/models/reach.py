@@ -1,125 +1,136 @@
 """The chance that a visit leads from each event type to a goal, as an absorbing Markov chain.
 
 A type's chance is the mean chance of what follows its events, which is one linear equation per
-type. Every visit ends, so the equations have exactly one solution. Iterating all of them with
-joins would crawl, because visits circle among the common types. So once Spark has reduced the
-events to moves between types, a core of the busiest types, of checked size, is solved in memory,
-and the long tail, if there is one, is iterated against it with joins.
+type. Every visit ends, so the equations have exactly one solution. They stay in tables throughout:
+
+1. Types with a single successor are bypassed, which halves every chain and circle of them per pass.
+2. Each cycle then passes the residual along the moves a few times, by joins, and combines the
+   outcomes so as to leave the least residual (restarted GMRES). Visits circle among the common
+   types, so plain iteration would take a hundred steps where this takes about twenty.
+
+Only the inner products of those few outcomes are collected, however many types there are.
 """
 
+from itertools import combinations_with_replacement
+
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.functions.columns import total
 from eventlake.functions.times import micros
-from eventlake.operators.joins import salted_lookup
+from eventlake.operators.joins import hot_keys, lookup_with_hot_keys, salted_lookup
 from eventlake.operators.journeys import SESSION_GAP, steps
-from eventlake.operators.ordering import with_position
-from eventlake.sources.workspace import materialize
+from eventlake.sources.workspace import materialize, materialize_counted
 
-# The most types, and the most moves from them, that the core takes: some 50 MB.
-CORE_TYPES = 100_000
-CORE_MOVES = 2_000_000
+_STEPS_PER_CYCLE = 6
 
-_HUB_TYPES = 256
-_PARTS = ("low", "unknown")
-_BOUNDS = "event_type STRING, low DOUBLE, unknown DOUBLE"
+
+class NoConvergenceError(RuntimeError):
+    """The equations were not solved within the allowed number of cycles."""
 
 
 def reach_probability(
-    events: DataFrame, goal: str = "purchase", core_size: int = CORE_TYPES, tolerance: float = 1e-12
+    events: DataFrame, goal: str = "purchase", tolerance: float = 1e-14, max_cycles: int = 200
 ) -> DataFrame:
     """Give each type's `events` and the `probability` of going on to the goal within the visit."""
     successor = F.when(F.col("gap_micros") <= micros(SESSION_GAP), F.col("to_type"))
     flows = materialize(
         steps(events)
-        .groupBy(F.col("from_type").alias("event_type"), successor.alias("to_type"))
-        .agg(F.sum("steps").alias("steps"))
-    )
-    # Repeating a type delays the outcome without changing it, so only steps that leave it count.
-    leaves = ~F.equal_null("event_type", "to_type")
-    types = flows.groupBy("event_type").agg(
-        F.sum("steps").alias("events"),
-        F.sum(F.when(leaves, F.col("steps"))).alias("leaving"),
-        F.count("*").alias("moves"),
+        .groupBy(F.col("from_type").alias("state"), successor.alias("target"))
+        .agg(F.sum("steps").alias("weight"))
     )
-    moves = flows.where(leaves & F.isnotnull("to_type"))
-    is_goal = F.col("event_type") == goal
-    core = _Core(types.where(~is_goal), moves, core_size)
-    tail = types.where(~is_goal).join(F.broadcast(core.members), "event_type", "left_anti")
-
-    # The chance of a type is at least `low` and at most `low + unknown`.
-    reached = types.where(is_goal).selectExpr("event_type", "1D AS low", "0D AS unknown")
-    tail_bounds = tail.selectExpr("event_type", "0D AS low", "1D AS unknown")
+    types = flows.groupBy("state").agg(F.sum("weight").alias("events"))
+    solved = types.join(absorb(flows, goal, tolerance, max_cycles), "state")
+    return solved.withColumnRenamed("state", "event_type")
+
+
+def absorb(flows: DataFrame, goal: str, tolerance: float, max_cycles: int) -> DataFrame:
+    """Give each `state` its `probability` of reaching the goal; exactly 0 without a path there.
+
+    `flows` has the `weight` with which each `state` goes on to a `target`, or ends if that is null.
+    Every equation holds to within `tolerance`, or an error is raised after `max_cycles`.
+    """
+    moves, count = _without_chains(_as_shares(flows.where(F.col("state") != goal)))
+    hubs = materialize(hot_keys(moves.groupBy("target").count(), "target", "count", count))
+    start = {"chance": F.lit(0.0), "residual_0": (F.col("state") == goal).cast("double")}
+    states = materialize(flows.select("state").distinct().withColumns(start))
+    moves = moves.union(states.select("state", "state", F.lit(0.0)))
+    for _ in range(max_cycles):
+        for step in range(_STEPS_PER_CYCLE):
+            states = _passed_on(states, moves, hubs, step)
+        states = _combined(materialize(states))
+        if states.where(F.abs("residual_0") > tolerance).isEmpty():
+            chance = F.least(F.greatest("chance", F.lit(0.0)), F.lit(1.0))
+            return states.select("state", chance.alias("probability"))
+    raise NoConvergenceError(f"residuals above {tolerance} are left after {max_cycles} cycles")
+
+
+def _as_shares(flows: DataFrame) -> DataFrame:
+    """Weigh only the flows that leave a state: staying delays the outcome without changing it."""
+    leaving = flows.where(~F.equal_null("state", "target"))
+    totals = leaving.groupBy("state").agg(F.sum("weight").alias("all"))
+    shares = salted_lookup(leaving, totals, ["state"], spread_by=["target"])
+    return shares.select("state", "target", (F.col("weight") / F.col("all")).alias("weight"))
+
+
+def _without_chains(moves: DataFrame) -> tuple[DataFrame, int]:
+    """Redirect the moves into single-successor states past them, until no such move is left."""
     while True:
-        outside = reached.union(tail_bounds)
-        bounds = outside.union(core.solve(outside))
-        if core.has_all_types or tail_bounds.where(F.col("unknown") > tolerance).isEmpty():
-            break
-        tail_bounds = materialize(_mean_of_successors(tail, moves, bounds).select(bounds.columns))
-    solved = types.join(bounds, "event_type")
-    return solved.select("event_type", "events", F.least("low", F.lit(1.0)).alias("probability"))
-
-
-def _mean_of_successors(types: DataFrame, moves: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Add to types the mean bounds of what follows them; anything not in `bounds` counts as 0."""
-    targets = bounds.withColumnRenamed("event_type", "to_type")
-    weighted = salted_lookup(moves, targets, ["to_type"], spread_by=["event_type"], how="inner")
-    sums = (F.sum(F.col("steps") * F.col(name)).alias(name) for name in _PARTS)
-    joined = types.join(weighted.groupBy("event_type").agg(*sums), "event_type", "left")
-    return joined.withColumns({name: F.zeroifnull(name) / F.col("leaving") for name in _PARTS})
-
-
-class _Core:
-    """The busiest types, with the moves among them as a sparse matrix."""
-
-    def __init__(self, types: DataFrame, moves: DataFrame, limit: int):
-        count = types.count()
-        if count > limit:
-            ranked = with_position(types, [F.desc("events"), "event_type"], "rank")
-            types = ranked.where(F.col("rank") <= limit).drop("rank")
-        busiest = types.toArrow().sort_by([("events", "descending"), ("event_type", "ascending")])
-        size = int((busiest["moves"].to_numpy().cumsum() <= CORE_MOVES).sum())
-        self.has_all_types = size == count
-        numbered = busiest.slice(0, size).append_column("row", pa.array(np.arange(size)))
-        self.members = types.sparkSession.createDataFrame(numbered)
-        self._names, self._moves = numbered["event_type"], moves
-
-        targets = self.members.selectExpr("event_type AS to_type", "row AS column")
-        inner = moves.join(F.broadcast(self.members), "event_type")
-        inner = inner.join(F.broadcast(targets), "to_type")
-        cells = inner.selectExpr("row", "column", "steps / leaving").toArrow()
-        self._matrix = [column.to_numpy() for column in cells.sort_by("column").columns]
-
-    def solve(self, outside: DataFrame) -> DataFrame:
-        """Give the core's bounds, taking those of all other types as they are."""
-        exits = _mean_of_successors(self.members, self._moves, outside)
-        exits = exits.select("row", *_PARTS).toArrow().sort_by("row")
-        solved = {name: absorb(*self._matrix, exits[name].to_numpy()) for name in _PARTS}
-        bounds = pa.table({"event_type": self._names, **solved})
-        return outside.sparkSession.createDataFrame(bounds, _BOUNDS)
-
-
-def absorb(
-    rows: np.ndarray, columns: np.ndarray, shares: np.ndarray, exits: np.ndarray
-) -> np.ndarray:
-    """Solve x = Qx + exits, where Q has `shares` at (`rows`, `columns`), busiest states first.
-
-    This sums over ever longer paths. Those that circle among the first few states are all summed
-    beforehand by repeated squaring. Nothing is subtracted, so a state with no path has exactly 0.
+        moves, count = materialize_counted(moves)
+        onward = F.isnotnull("target")
+        passages = moves.groupBy(F.col("state").alias("passage")).agg(
+            F.count("target").alias("successors"),
+            F.max("target").alias("beyond"),
+            F.sum(F.when(onward, F.col("weight"))).alias("passing"),
+            total(F.when(~onward, F.col("weight"))).alias("ending"),
+        )
+        passages = passages.where("successors = 1").withColumnRenamed("passage", "target")
+        if moves.join(passages, "target", "left_semi").isEmpty():
+            return moves.where(onward), count
+        parts = salted_lookup(moves, passages, ["target"], spread_by=["state"]).selectExpr(
+            "state",
+            "stack(2, nvl(beyond, target), weight * nvl(passing, 1), NULL, weight * ending)"
+            " AS (target, weight)",
+        )
+        merged = parts.where("weight > 0").groupBy("state", "target")
+        moves = _as_shares(materialize(merged.agg(F.sum("weight").alias("weight"))))
+
+
+def _passed_on(states: DataFrame, moves: DataFrame, hubs: DataFrame, step: int) -> DataFrame:
+    """Add the next residual: for each state, the mean of the last one over its successors.
+
+    A move of no weight to itself carries each state's own columns along, so it is read only once.
     """
-    hubs = min(len(exits), _HUB_TYPES)
-    among_hubs = (rows < hubs) & (columns < hubs)
-    power, circling = np.zeros((hubs, hubs)), np.eye(hubs)
-    power[rows[among_hubs], columns[among_hubs]] = shares[among_hubs]
-    while power.any():
-        circling, power = circling + power @ circling, power @ power
-
-    rows, columns, shares = rows[~among_hubs], columns[~among_hubs], shares[~among_hubs]
-    solution, longer = np.zeros(len(exits)), exits.copy()
-    while (solution + longer > solution).any():
-        longer[:hubs] = circling @ longer[:hubs]
-        solution += longer
-        longer = np.bincount(rows, shares * longer[columns], len(exits)).astype(float)
-    return solution
+    last = F.col(f"residual_{step}")
+    targets = states.withColumnRenamed("state", "target")
+    weighted = lookup_with_hot_keys(moves, targets, "target", hubs, ["state"], "inner")
+    own = F.col("state") == F.col("target")
+    carried = (F.max(F.when(own, F.col(name))).alias(name) for name in states.columns[1:])
+    passed = F.sum(F.col("weight") * last).alias(f"residual_{step + 1}")
+    return weighted.groupBy("state").agg(*carried, passed)
+
+
+def _combined(states: DataFrame) -> DataFrame:
+    """Add all residuals but the last to the chances, in the amounts that leave the least over."""
+    *taken, left = (F.col(f"residual_{step}") for step in range(_STEPS_PER_CYCLE + 1))
+    # Adding more of a residual trades it for the next. The first is exact at the goal, and stays.
+    trades = [later - earlier for earlier, later in zip(taken[1:], [*taken[2:], left])]
+    amounts = _least_squares(states, trades, -left)
+    chance = F.col("chance") + sum(taken) + sum(more * own for more, own in zip(amounts, taken[1:]))
+    residual = left + sum(more * trade for more, trade in zip(amounts, trades))
+    return states.select("state", chance.alias("chance"), residual.alias("residual_0"))
+
+
+def _least_squares(rows: DataFrame, columns: list[Column], wanted: Column) -> list[float]:
+    """Find the multiples of some columns whose sum comes closest to another."""
+    vectors = [*columns, wanted]
+    pairs = list(combinations_with_replacement(range(len(vectors)), 2))
+    sums = rows.agg(*(total(vectors[one] * vectors[other]) for one, other in pairs)).first()
+    products = np.zeros((len(vectors), len(vectors)))
+    for (one, other), value in zip(pairs, sums):
+        products[one, other] = products[other, one] = value
+    scales = np.sqrt(products.diagonal()[:-1])
+    scales[scales == 0] = 1
+    scaled = products[:-1, :-1] / np.outer(scales, scales)
+    return (np.linalg.lstsq(scaled, products[:-1, -1] / scales, rcond=1e-14)[0] / scales).tolist()

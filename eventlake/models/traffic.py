@@ -16,11 +16,11 @@ from eventlake.functions.columns import double_array, present, total
 from eventlake.functions.times import HOUR, WEEK, bucket_start, elapsed, instant, micros, shift
 from eventlake.sources.workspace import materialize
 
+MAX_WEEKLY_CHANGE = 0.2
+
 _WEEK_HOURS = WEEK // HOUR
 # The share of the past weekly growth that is expected to go on.
 _TREND_DAMPING = 0.8
-# How far a week's forecast total may move away from the total of the week before.
-_MAX_WEEKLY_CHANGE = 0.2
 # An hour is a burst from this many interquartile ranges above the upper quartile of its peers.
 _BURST_FENCE = 3
 # Fewer events than this are a visit or two, however quiet the hour usually is.
@@ -45,8 +45,14 @@ def hourly_counts(events: DataFrame, first: datetime, end: datetime) -> DataFram
     return hours.agg(F.count("*").alias("events"))
 
 
-def forecast_week(events: DataFrame, start: datetime, weeks: int = 4) -> DataFrame:
-    """Predict each type's events in the 168 hours from `start`, from the `weeks` before alone."""
+def forecast_week(
+    events: DataFrame, start: datetime, weeks: int = 4, max_change: float | None = MAX_WEEKLY_CHANGE
+) -> DataFrame:
+    """Predict each type's events in the 168 hours from `start`, from the `weeks` before alone.
+
+    The week's total stays within the share `max_change` of the last week's, so that one odd week
+    is not taken for a trend. Raise it, or give None, for traffic that really changes faster.
+    """
     if weeks < 2:
         raise ValueError("telling rhythm from noise takes at least two weeks")
     first = start - weeks * WEEK
@@ -55,7 +61,7 @@ def forecast_week(events: DataFrame, start: datetime, weeks: int = 4) -> DataFra
     overall = np.zeros(weeks * _WEEK_HOURS)
     for past_hour, count in history.groupBy("hour").agg(F.sum("events")).collect():
         overall[past_hour] = count
-    rhythm = learn_rhythm(overall)
+    rhythm = learn_rhythm(overall, max_change)
 
     adjusted = F.col("events") * double_array(rhythm.factors)[F.col("hour")]
     slots = history.groupBy("event_type", F.pmod("hour", _WEEK_HOURS).alias("slot")).agg(
@@ -85,7 +91,7 @@ def forecast_week(events: DataFrame, start: datetime, weeks: int = 4) -> DataFra
     )
 
 
-def learn_rhythm(hourly: np.ndarray) -> Rhythm:
+def learn_rhythm(hourly: np.ndarray, max_change: float | None = MAX_WEEKLY_CHANGE) -> Rhythm:
     """Learn from the overall events of each hour of some whole weeks."""
     if not hourly.any():
         return Rhythm(np.zeros(_WEEK_HOURS), np.zeros_like(hourly))
@@ -99,9 +105,10 @@ def learn_rhythm(hourly: np.ndarray) -> Rhythm:
 
     weekly = calm.sum(axis=(1, 2))
     # Going on from the last week, not from a fitted line, avoids overshooting growth that slows.
-    expected = weekly[-1] + _TREND_DAMPING * np.median(np.diff(weekly))
-    last = hourly[-_WEEK_HOURS:].sum()
-    expected = np.clip(expected, last * (1 - _MAX_WEEKLY_CHANGE), last * (1 + _MAX_WEEKLY_CHANGE))
+    expected = max(0, weekly[-1] + _TREND_DAMPING * np.median(np.diff(weekly)))
+    if max_change is not None:
+        last = hourly[-_WEEK_HOURS:].sum()
+        expected = np.clip(expected, last * (1 - max_change), last * (1 + max_change))
 
     # Weeks without any event, such as those before a launch, leave their weight to the others.
     per_week = expected * len(weekly) / np.count_nonzero(weekly)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.times import HOUR, WEEK, instant
 from eventlake.models.automation import automation_scores
-from eventlake.models.reach import absorb, reach_probability
+from eventlake.models.reach import NoConvergenceError, absorb, reach_probability
 from eventlake.models.returning import return_probability
 from eventlake.models.segments import segment_users
 from eventlake.models.traffic import backtest_week, forecast_week, learn_rhythm
@@ -64,6 +64,12 @@ def test_the_forecast_level_follows_steady_and_slowing_growth(levels):
     assert hourly * learn_rhythm(hourly).factors == pytest.approx(levels[4], rel=0.015)
 
 
+def test_the_bound_on_weekly_change_can_be_lifted():
+    hourly = np.repeat([100.0, 300, 500, 700], 168)
+    assert hourly * learn_rhythm(hourly).factors == pytest.approx(840)
+    assert hourly * learn_rhythm(hourly, max_change=None).factors == pytest.approx(860)
+
+
 def test_return_chances_beat_recency_without_seeing_ahead(events):
     scored = return_probability(events, HOLDOUT_START.date()).toArrow()
     users = scored.to_pandas()
@@ -92,25 +98,34 @@ def test_fewer_kinds_of_user_than_segments(spark, kinds):
     assert segments == {(number + 1, number) for number in range(kinds)}
 
 
-@pytest.mark.parametrize("core_size", [2, 100])
-def test_reach_is_the_same_with_and_without_a_tail(spark, core_size):
+def test_reach_follows_repeats_circles_and_dead_ends(spark):
     visits = [["a", "a", "b", "a", "b", "c", "purchase"], ["d", "c", "e", "e"], ["f", "a"]]
     events = [row for number, types in enumerate(visits) for row in visit(f"u{number}", types)]
-    solved = reach_probability(bronze(spark, events), core_size=core_size)
+    solved = reach_probability(bronze(spark, events))
     chances = dict(rows(solved, "event_type", "probability"))
     assert chances.pop("e") == 0
     expected = {"a": 1 / 4, "b": 3 / 8, "c": 1 / 2, "d": 1 / 2, "f": 1 / 4, "purchase": 1}
     assert chances == pytest.approx(expected, abs=1e-11)
 
 
-def test_tight_circles_and_long_chains_are_summed_in_full():
-    chain = np.arange(2, 3000)
-    sources, targets = np.r_[0, 1, 1, chain], np.r_[1, 0, 2, chain + 1]
-    shares = np.r_[1, 1 - 2**-24, 2**-25, np.ones(len(chain))]
-    solution = absorb(sources, targets, shares, exits=np.r_[np.zeros(3000), 1])
+def flows(spark, moves):
+    return spark.createDataFrame(moves, "state STRING, target STRING, weight BIGINT")
+
+
+def test_tight_circles_and_long_chains_are_summed_in_full(spark):
+    circle = [("0", "1", 1), ("1", "0", 2**25 - 2), ("1", "2", 1), ("1", None, 1)]
+    chain = [(str(state), str(state + 1), 1) for state in range(2, 3001)]
+    solved = dict(rows(absorb(flows(spark, circle + chain), "3000", 1e-14, max_cycles=1)))
+    solution = [solved[str(state)] for state in range(3001)]
     assert solution == pytest.approx(np.r_[0.5, 0.5, np.ones(2999)], abs=1e-8)
 
 
+def test_unsolved_equations_raise_an_error(spark):
+    ladder = [(str(state), str(state + step), 1) for state in range(40) for step in (1, 2)]
+    with pytest.raises(NoConvergenceError):
+        absorb(flows(spark, ladder), "39", 1e-14, max_cycles=1)
+
+
 def test_crawlers_and_timers_are_told_from_people(spark):
     draw = random.Random(4)
     varied = draw.choices(["view", "view", "click", "scroll", "search"], k=200)
