@@ -3,24 +3,25 @@
 import argparse
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake import schemas
 from eventlake.functions.lateness import ALLOWED_LATENESS
-from eventlake.jobs import compaction, ingestion, monitor, reprocessing, serving
-from eventlake.operators import lake_listing, metrics
+from eventlake.jobs import compaction, ingestion, monitor, recovery, reprocessing, serving
+from eventlake.operators import checkpoints, lake_listing, metrics
 from eventlake.plans.registry import all_queries
 from eventlake.session import build_session
 from eventlake.sources.catalog import register_table
+from eventlake.sources.commits import UnsafeWriteError
 from eventlake.sources.lake import SILVER_PREFIX, Lake
 from eventlake.sources.listing import list_objects
 from eventlake.sources.message_log import open_log
 from eventlake.sources.tables import LakeTable
 from eventlake.streaming import intake
 from eventlake.streaming.applications import APPLICATIONS, MAIN_OUTPUTS
-from eventlake.streaming.runner import run
+from eventlake.streaming.runner import STATE_STORES, StateOptions, run
 
 _METRICS = {
     "active-users": metrics.active_windows,
@@ -28,12 +29,10 @@ _METRICS = {
     "activity-windows": metrics.activity_histogram,
     "event-count": metrics.document_count,
 }
-_TABLE_SCHEMAS = {"bronze": schemas.BRONZE, "silver": schemas.SILVER}
 _LOCATIONS = {
     "requests": "Parquet file or folder of posted requests",
     "log": "kafka://HOST:PORT/TOPIC, or a Parquet folder of messages",
     "lake": "root folder of the lake",
-    "source": "folder of the table to read",
     "target": "folder to write, which must not exist yet",
     "data": "folder of extracts",
 }
@@ -44,7 +43,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     try:
         args.handler(spark or build_session(f"eventlake {args.command}"), args)
-    except monitor.StaleOutputError as error:
+    except (monitor.StaleOutputError, UnsafeWriteError) as error:
         print(error, file=sys.stderr)
         return 1
     return 0
@@ -60,7 +59,16 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Feed the lake from the log, resuming from saved progress."""
     log, lake = open_log(spark, args.log, args.batch_size), Lake(spark, args.lake)
-    run(*(APPLICATIONS[name](log, lake, args.lateness) for name in args.outputs), every=args.every)
+    outputs = (APPLICATIONS[name](log, lake, args.lateness) for name in args.outputs)
+    state = StateOptions(args.store, args.partitions, args.window_store, args.window_partitions)
+    run(*outputs, every=args.every, state=state)
+
+
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """After lost progress, merge the log, recount, and let the stopped streams resume."""
+    log, lake = open_log(spark, args.log), Lake(spark, args.lake)
+    actions = recovery.recover(log, lake, args.before or datetime.now(UTC), args.lateness)
+    _print_rows(actions.groupBy("action").count().orderBy("action"))
 
 
 def _metrics(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -77,10 +85,21 @@ def _check_freshness(spark: SparkSession, args: argparse.Namespace) -> None:
     print(monitor.require_fresh(objects, args.prefix, args.max_age, args.as_of))
 
 
+def _progress(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print how far and how steadily the outputs commit, as JSON lines."""
+    objects = list_objects(spark, args.lake, "checkpoints/")
+    _print_rows(checkpoints.stream_health(objects, "checkpoints", args.outputs, datetime.now(UTC)))
+
+
+def _inventory(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a table of every object in the lake, hidden and empty ones included."""
+    monitor.write_inventory(spark, args.lake, args.target, args.prefix)
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recount a range of silver's dates from bronze."""
-    bronze, silver = Lake(spark, args.lake).bronze, Lake(spark, args.into or args.lake).silver
-    reprocessing.backfill(bronze.read(), silver, args.first, args.last)
+    lake = Lake(spark, args.lake)
+    reprocessing.backfill(lake.bronze.read(), lake.silver, args.first, args.last)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -106,15 +125,19 @@ def _republish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy a table into few large files, and check the copy."""
-    source = LakeTable(spark, args.source, _TABLE_SCHEMAS[args.kind])
-    _print_rows(compaction.compact(source, args.target, dates=args.dates).files.orderBy("date"))
+    """Merge a table's small files, in place or into a copy, and check the row counts."""
+    table = getattr(Lake(spark, args.lake), args.table)
+    if args.target:
+        compacted = compaction.compact(table, args.target, dates=args.dates)
+    else:
+        compacted = compaction.compact_in_place(table, dates=args.dates)
+    _print_rows(compacted.files.orderBy("date"))
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Upsert silver's counts into the serving table."""
+    """Upsert silver's counts into the store that the metrics are served from."""
     lake = Lake(spark, args.lake)
-    rows = serving.repair_from_silver(lake.silver.read(), lake.current_counts)
+    rows = serving.repair_from_silver(lake.silver.read(), lake.running_counts)
     _print_rows(rows.groupBy("action").count().orderBy("action"))
 
 
@@ -171,6 +194,21 @@ def _parser() -> argparse.ArgumentParser:
     option("--lateness", **span, default=ALLOWED_LATENESS, help="how long windows stay open")
     option("--batch-size", type=int, help="most Kafka messages, or files, in one batch")
     option("--every", **every)
+    keyed, windowed = {"help": "of state per user or event"}, {"help": "of state per window"}
+    option("--store", choices=STATE_STORES, default=StateOptions.store, **keyed)
+    option("--partitions", type=int, **keyed)
+    option("--window-store", choices=STATE_STORES, default=StateOptions.window_store, **windowed)
+    option("--window-partitions", type=int, default=StateOptions.window_partitions, **windowed)
+
+    option = command(_recover, "log", "lake")
+    option("--before", type=datetime.fromisoformat, help="merge up to this time, instead of now")
+    option("--lateness", **span, default=ALLOWED_LATENESS, help="as given to the streams")
+
+    option = command(_progress, "lake")
+    option("--outputs", nargs="+", choices=APPLICATIONS, default=MAIN_OUTPUTS)
+
+    option = command(_inventory, "lake", "target")
+    option("--prefix", default="")
 
     option = command(_metrics, "lake")
     option("metric", choices=_METRICS)
@@ -185,7 +223,6 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_backfill, "lake")
     option("--first", type=date.fromisoformat, required=True)
     option("--last", type=date.fromisoformat, required=True)
-    option("--into", help="another lake to write to, if a stream writes this one's silver")
 
     command(_merge, "log", "lake")
     command(_dedup, "lake", "target")
@@ -194,8 +231,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_repair, "lake")
     command(_export, "lake", "target")
 
-    option = command(_compact, "source", "target")
-    option("kind", choices=_TABLE_SCHEMAS)
+    option = command(_compact, "lake")
+    option("table", choices=("bronze", "silver"))
+    option("--target", help="write a copy here and leave the table as it is")
     option("--dates", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
 
     option = command(_register, "lake")

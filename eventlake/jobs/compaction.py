@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eventlake.operators.joins import join_on
 from eventlake.sources.catalog import discover_schema
+from eventlake.sources.filesystem import Location
 from eventlake.sources.tables import LakeTable
 from eventlake.sources.workspace import materialize
 
@@ -40,7 +41,8 @@ def compact(
     large date is written by many.
     """
     # Columns that newer files have gained must survive, whether or not the caller declared them.
-    source = replace(source, schema=discover_schema(source).toDDL())
+    folders = dates and source.folders_of(source.read().where(F.col("date").between(*dates)))
+    source = replace(source, schema=discover_schema(source, folders).toDDL())
     # One listing serves both the count and the copy, even while a stream adds files.
     rows = _scan(source).where(F.col("date").between(*dates)) if dates else _scan(source)
     before = materialize(_layout(rows))
@@ -66,6 +68,22 @@ def compact(
     return Compacted(target, files)
 
 
+def compact_in_place(
+    table: LakeTable, target_bytes: int = TARGET_FILE_BYTES, dates: tuple[date, date] | None = None
+) -> Compacted:
+    """Compact a live table between two runs of its stream, which can then go on writing to it.
+
+    The checked copy of each date takes the place of its folder, and the old one is kept under
+    `_retired/`. A swap that is cut off is completed by whatever writes to the table next.
+    """
+    with table.commits.staging(replacing=True) as folder:
+        copy = compact(table, f"{folder}/copy", target_bytes, dates)
+        written = Location(table.spark, copy.table.path)
+        names = {file.partition("/")[0] for file in written.data_files()}
+        written.move_content(sorted(names), folder)
+    return Compacted(replace(copy.table, path=table.path), copy.files)
+
+
 def _scan(table: LakeTable) -> DataFrame:
     return table.spark.read.schema(table.schema).parquet(table.path)
 

@@ -7,50 +7,54 @@ from eventlake.functions.columns import present
 from eventlake.operators.frames import with_event_date
 from eventlake.sources.lake import Lake
 from eventlake.sources.tables import LakeTable
-from eventlake.sources.workspace import materialize
+from eventlake.sources.workspace import scratch_table
 
 
 def daily_metrics(lake: Lake) -> LakeTable:
-    """Open the table. Each row also names the first and the last delivery that touched it."""
+    """Open the table. Each row also names the origins of the deliveries that touched it."""
     return lake.table(
         "gold/daily_metrics",
-        "date DATE, event_type STRING, events BIGINT, users BIGINT, first_delivery BIGINT, "
-        "last_delivery BIGINT",
+        "date DATE, event_type STRING, events BIGINT, users BIGINT, origins ARRAY<STRING>",
     )
 
 
-def apply_delivery(events: DataFrame, delivery: int, lake: Lake) -> None:
-    """Add a numbered delivery of events, rewriting only the dates that it has events for.
-
-    Distinct users cannot be added up, so each delivery is also kept as counts per user, under its
-    own number, and the touched dates are recounted from those. Applying a delivery again, even
-    after a stop midway, therefore changes nothing.
-    """
-    ledger = lake.table(
+def deliveries(lake: Lake) -> LakeTable:
+    """Open the ledger that keeps every delivery as counts per date, type and user."""
+    return lake.table(
         "gold/daily_user_counts",
-        "event_type STRING, user_id STRING, events BIGINT, date DATE, delivery BIGINT",
-        partition_by=("date", "delivery"),
+        "event_type STRING, user_id STRING, events BIGINT, date DATE, origin STRING, "
+        "delivery BIGINT",
+        partition_by=("date", "origin", "delivery"),
     )
-    dated = with_event_date(events.where(present("event_time")))
-    users = dated.groupBy("date", "event_type", "user_id")
-    counts = materialize(users.agg(F.count("*").alias("events")))
-    ledger.replace_partitions(counts.withColumn("delivery", F.lit(delivery)))
 
-    days = ledger.read_dates_of(counts).groupBy("date", "event_type")
+
+def apply_delivery(events: DataFrame, delivery: int, origin: str, lake: Lake) -> None:
+    """Add a delivery of events, rewriting only the dates that it has events for.
+
+    Each origin, such as a load of history or a stream, numbers its own deliveries. Distinct users
+    cannot be added up, so the touched dates are recounted from the ledger. Applying a delivery
+    again, even after a stop midway, therefore changes nothing.
+    """
+    ledger = deliveries(lake)
+    dated = with_event_date(events.where(present("event_time")))
+    users = dated.groupBy("date", "event_type", "user_id").agg(F.count("*").alias("events"))
+    with scratch_table(users) as counts:
+        place = {"origin": F.lit(origin), "delivery": F.lit(delivery)}
+        ledger.replace_partitions(counts.withColumns(place))
+        days = ledger.read_partitions_of(counts).groupBy("date", "event_type")
     recounted = days.agg(
         F.sum("events").alias("events"),
         F.count_distinct("user_id").alias("users"),
-        F.min("delivery").alias("first_delivery"),
-        F.max("delivery").alias("last_delivery"),
+        F.sort_array(F.collect_set("origin")).alias("origins"),
     )
     daily_metrics(lake).replace_partitions(recounted)
 
 
-def changes_since(lake: Lake, delivery: int) -> DataFrame:
-    """Read the table, telling whether later deliveries inserted, updated or kept each row."""
+def changes_beyond(lake: Lake, origin: str) -> DataFrame:
+    """Read the table, telling whether the other origins inserted, updated or kept each row."""
     change = (
-        F.when(F.col("first_delivery") > delivery, "inserted")
-        .when(F.col("last_delivery") > delivery, "updated")
+        F.when(~F.array_contains("origins", origin), "inserted")
+        .when(F.size("origins") > 1, "updated")
         .otherwise("kept")
     )
     rows = daily_metrics(lake).read()

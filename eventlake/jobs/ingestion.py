@@ -5,17 +5,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from eventlake.functions.columns import present
-from eventlake.functions.maps import keep_last_of_each_key
 from eventlake.functions.times import from_wall_clock
 from eventlake.operators.codec import decode_events, encode_events, header
-from eventlake.operators.frames import cached, with_event_date
-from eventlake.operators.json_objects import TEXT_MAP, with_object
-from eventlake.operators.validation import accepted_messages, rejected_requests, settle_requests
+from eventlake.operators.frames import with_event_date
+from eventlake.operators.json_objects import (
+    TEXT_MAP,
+    entries_as_written,
+    shield_numbers,
+    with_object,
+)
+from eventlake.operators.validation import (
+    accepted_messages,
+    is_valid,
+    rejected_requests,
+    settle_requests,
+)
 from eventlake.operators.windows import as_silver, count_per_window
 from eventlake.schemas import EVENT_FIELDS, REQUIRED_FIELDS
 from eventlake.sources.lake import Lake
 from eventlake.sources.message_log import MessageLog
 from eventlake.sources.tables import LakeTable
+from eventlake.sources.workspace import scratch_table
 
 # The HTTP statuses with which a request is answered.
 ACCEPTED = 201
@@ -25,11 +35,13 @@ REJECTED = 422
 def ingest(requests: DataFrame, log: MessageLog, rejects: LakeTable) -> None:
     """Publish every valid request as a message keyed by its user, and keep the others with reasons.
 
-    Nothing is shuffled. Ingesting the same requests again publishes them again under the same ids.
+    Each request is parsed once, into scratch space that is split by validity, and nothing is
+    shuffled. Ingesting the same requests again publishes them again under the same ids.
     """
-    with cached(settle_requests(requests)) as settled:
-        log.publish(accepted_messages(settled))
-        rejects.append(rejected_requests(settled))
+    status = F.when(is_valid(), ACCEPTED).otherwise(REJECTED)
+    with scratch_table(settle_requests(requests).withColumn("status", status), ["status"]) as saved:
+        log.publish(accepted_messages(saved.where(F.col("status") == ACCEPTED)))
+        rejects.append(rejected_requests(saved.where(F.col("status") == REJECTED)))
 
 
 def receipts(log: MessageLog, rejects: LakeTable) -> DataFrame:
@@ -57,7 +69,7 @@ def import_events(table: DataFrame, lake: Lake) -> None:
     has no zone) and `props`, a JSON object as text.
     """
     zoneless = isinstance(table.schema["ts"].dataType, TimestampNTZType)
-    entries = F.from_json(F.when(present("_object"), F.col("props")), TEXT_MAP)
+    entries = F.from_json(F.when(present("_object"), shield_numbers(F.col("props"))), TEXT_MAP)
     parsed = with_object(table, "_object", F.col("props"), {}).withColumn("_entries", entries)
     events = parsed.select(
         F.col("event_id").cast("string").alias("event_id"),
@@ -65,7 +77,7 @@ def import_events(table: DataFrame, lake: Lake) -> None:
         F.col("user_id").cast("string").alias("user_id"),
         F.lit(None).cast("string").alias("source"),
         (from_wall_clock("ts") if zoneless else F.col("ts")).alias("event_time"),
-        keep_last_of_each_key(F.col("_entries")).alias("metadata"),
+        entries_as_written(F.col("_entries")).alias("metadata"),
     )
     lake.bronze.create(with_event_date(events))
     lake.silver.create(as_silver(count_per_window(lake.bronze.read())))

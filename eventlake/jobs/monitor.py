@@ -1,11 +1,14 @@
-"""The check that a scheduler runs to learn whether the streams still write."""
+"""The checks that a scheduler runs to learn whether the streams still write."""
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.operators.lake_listing import MAX_AGE, freshness
+from eventlake import schemas
+from eventlake.operators.lake_listing import MAX_AGE, freshness, is_hidden
 from eventlake.sources.lake import SILVER_PREFIX
+from eventlake.sources.listing import list_objects
+from eventlake.sources.tables import LakeTable
 
 
 class StaleOutputError(RuntimeError):
@@ -26,3 +29,10 @@ def require_fresh(
     if verdict.status == "stale":
         raise StaleOutputError(report)
     return report
+
+
+def write_inventory(spark: SparkSession, folder: str, path: str, prefix: str = "") -> LakeTable:
+    """List every object under a folder into a new table that all the monitors can read."""
+    table = LakeTable(spark, path, f"{schemas.LAKE_OBJECT}, hidden BOOLEAN", partition_by=())
+    table.create(list_objects(spark, folder, prefix).withColumn("hidden", is_hidden()))
+    return table

@@ -25,19 +25,20 @@ def backfill(bronze: DataFrame, silver: LakeTable, first: date, last: date) -> N
     if first > last:
         raise ValueError(f"the range from {first} through {last} is empty")
     counts = count_per_window(bronze.where(F.col("date").between(first, last)))
-    silver.replace_dates(as_silver(counts), first, last)
+    silver.replace_dates(as_silver(counts), (first, last))
 
 
 def merge_messages(messages: DataFrame, lake: Lake) -> DataFrame:
     """Add to bronze the events of the log that it lacks, and tell what became of each message.
 
-    This is the way back after a stream has lost its progress. Events are matched by id, and
-    messages without one are set aside with their payload. Existing rows never change.
+    Events are matched by id, and messages without one are set aside with their payload. Existing
+    rows never change.
     """
     position, unidentified = list(schemas.LOG_POSITION), ~filled("event_id")
     decoded = decode_events(messages.select(*position, "appended_at", "key", "value"))
     payload = {name: F.when(unidentified, F.col(name)) for name in ("key", "value")}
     events = materialize(decoded.withColumns(payload))
+    lake.bronze.commits.settle()
     # The decisions are fixed before bronze changes, since they depend on what it holds.
     actions = materialize(merge_actions(events, lake.bronze.read()))
     lake.bronze.append(with_event_date(actions.where(F.col("action") == "inserted")))

@@ -8,6 +8,7 @@ from eventlake.operators.bulk import DEFAULT_INDEX, bulk_entries
 from eventlake.operators.joins import join_on
 from eventlake.operators.serving import current_documents, repairs_from_silver
 from eventlake.operators.windows import flatten_silver, with_bounds
+from eventlake.sources.changelog import Changelog
 from eventlake.sources.filesystem import Location
 from eventlake.sources.tables import LakeTable, no_rows
 from eventlake.sources.workspace import materialize
@@ -21,14 +22,14 @@ def write_current_documents(documents: DataFrame, path: str) -> LakeTable:
     return table
 
 
-def repair_from_silver(silver: DataFrame, serving: LakeTable) -> DataFrame:
-    """Upsert silver's totals into a serving table, rewriting only the dates that differ.
+def repair_from_silver(silver: DataFrame, serving: Changelog) -> DataFrame:
+    """Upsert silver's totals into the served counts, writing only those that differ.
 
     Returns the repaired table with each row's `previous_count` and the `action` taken on it.
     """
     key = schemas.WINDOW_KEY
     repairs = materialize(repairs_from_silver(serving.read(), silver))
-    serving.upsert(repairs, key)
+    serving.upsert(repairs)
     action = F.when(F.isnull("previous_count"), "inserted").otherwise("updated").alias("action")
     rows = join_on(serving.read(), repairs.select(*key, "previous_count", action), key, "left")
     previous = F.when(F.isnull("action"), F.col("event_count")).otherwise(F.col("previous_count"))

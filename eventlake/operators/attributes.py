@@ -32,7 +32,8 @@ JOURNEY_STAGES = {
 
 ENRICHED_COLUMNS = (
     "channel STRING, stage STRING, signed_in BOOLEAN, weekday INT, hour_of_day INT, "
-    "lag_seconds DOUBLE, section STRING, country STRING, amount DOUBLE, currency STRING"
+    "lag_seconds DOUBLE, section STRING, country STRING, amount DOUBLE, currency STRING, "
+    "campaign STRING"
 )
 
 
@@ -109,6 +110,7 @@ def enrich(events: DataFrame) -> DataFrame:
             "country": _letter_code("country", 2),
             "amount": attribute("amount", "DOUBLE"),
             "currency": _letter_code("currency", 3),
+            "campaign": F.nullif(attribute("campaign"), F.lit("")),
         }
     )
 

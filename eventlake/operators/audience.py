@@ -116,14 +116,16 @@ def weekly_heatmap(events: DataFrame) -> DataFrame:
         utc_date("event_time").alias("date"),
         "user_id",
     )
-    dates = placed.groupBy(*cell, "date").count().groupBy(*cell)
-    traffic = dates.agg(F.sum("count").alias("events"), F.count("*").alias("active_dates"))
-    users = placed.groupBy(*cell).agg(F.count_distinct("user_id").alias("users"))
+    traffic = placed.groupBy(*cell).agg(
+        F.count("*").alias("events"),
+        F.count_distinct("user_id").alias("users"),
+        F.count_distinct("date").alias("active_dates"),
+    )
     grid = events.sparkSession.range(WEEK // HOUR, numPartitions=1).selectExpr(
         "int(id div 24 + 1) AS weekday", "int(id % 24) AS hour_of_day"
     )
-    cells = grid.join(traffic, list(cell), "left").join(users, list(cell), "left").fillna(0)
-    share = F.try_divide("events", traffic.agg(F.sum("events")).scalar())
+    cells = grid.join(traffic, list(cell), "left").fillna(0)
+    share = F.try_divide("events", F.sum("events").over(Window.partitionBy()))
     return cells.select(*cell, "events", "users", "active_dates", share.alias("share"))
 
 

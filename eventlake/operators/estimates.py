@@ -1,13 +1,17 @@
 """Audience figures computed in bounded memory, without shuffling user ids."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.columns import present
 from eventlake.functions.sketches import distinct_ids, id_sketch, merged_sketch
 from eventlake.functions.times import utc_date
 from eventlake.operators.audience import attributed
-from eventlake.session import shuffle_partitions
+from eventlake.tasks import Batches, map_batches
 
 
 def daily_sketches(events: DataFrame) -> DataFrame:
@@ -36,19 +40,29 @@ def active_users_from_sketches(days: DataFrame) -> DataFrame:
 def heavy_users(events: DataFrame, one_in: int = 200) -> DataFrame:
     """Find the users who have at least one in `one_in` of all events, with their exact counts.
 
-    A first pass keeps a few more than `one_in` counters per task, which cannot miss such a user.
-    A second pass counts just these candidates.
+    A first pass keeps twice `one_in` counters for each input split (Misra and Gries). Added up by
+    user, they fall short by less than half the limit, so every such user is among as many leaders.
+    A second pass counts just these candidates, and all other events together.
     """
-    users = events.where(present("user_id")).select("user_id")
-    # The counters of all tasks are merged in one place, so their number is kept in check.
-    summary = users.coalesce(shuffle_partitions(events.sparkSession)).stat.freqItems(
-        ["user_id"], support=1 / (one_in + 2)
-    )
-    candidates = summary.select(F.explode("user_id_freqItems").alias("user_id"))
+    users, counters = events.where(present("user_id")).select("user_id"), 2 * one_in
+    summaries = map_batches(users, partial(_summarise, counters), "user_id STRING, events BIGINT")
+    merged = summaries.groupBy("user_id").agg(F.sum("events").alias("at_least"))
+    candidates = F.broadcast(merged.orderBy(F.desc("at_least")).limit(counters))
     return (
-        users.join(F.broadcast(candidates), "user_id", "left_semi")
-        .groupBy("user_id")
+        users.join(candidates, "user_id", "left")
+        .groupBy(F.when(present("at_least"), F.col("user_id")).alias("user_id"))
         .agg(F.count("*").alias("estimated_events"))
-        .withColumn("total_events", users.agg(F.count("*")).scalar())
-        .where(F.col("estimated_events") * one_in >= F.col("total_events"))
+        .withColumn("total_events", F.sum("estimated_events").over(Window.partitionBy()))
+        .where(present("user_id") & (F.col("estimated_events") * one_in >= F.col("total_events")))
     )
+
+
+def _summarise(counters: int, batches: Batches) -> Batches:
+    kept = pd.Series(dtype="int64")
+    for batch in batches:
+        kept = kept.add(batch["user_id"].to_pandas().value_counts(), fill_value=0)
+        if len(kept) > counters:
+            kept = kept.nlargest(counters + 1)
+            kept = (kept - kept.min())[:-1]
+    users = pa.array(kept.index.tolist(), pa.string())
+    yield pa.record_batch({"user_id": users, "events": kept.to_numpy("int64")})

@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from eventlake.functions.columns import ColumnOrName
 from eventlake.functions.times import micros, utc_date
+from eventlake.session import shuffle_partitions
 
 _STEPS_PER_ARRAY = 10_000
 
@@ -51,11 +52,13 @@ def with_every_step(
 ) -> DataFrame:
     """Repeat each row for every time from `first` through `last`, a step apart.
 
-    One wrong clock can stretch a range over centuries, so it is unfolded in bounded pieces.
+    One wrong clock can stretch a range over centuries, so it is unfolded in bounded pieces, which
+    are shared out among the tasks.
     """
     start, end, stride = F.unix_micros(first), F.unix_micros(last), micros(step)
     starts = F.when(start <= end, F.sequence(start, end, F.lit(stride * _STEPS_PER_ARRAY)))
     pieces = rows.withColumn("_piece", F.explode(starts))
+    pieces = pieces.repartition(shuffle_partitions(rows.sparkSession), "_piece")
     piece_end = F.least(F.col("_piece") + stride * (_STEPS_PER_ARRAY - 1), end)
     steps = pieces.withColumn(name, F.explode(F.sequence("_piece", piece_end, F.lit(stride))))
     return steps.withColumn(name, F.timestamp_micros(name)).drop("_piece")

@@ -142,8 +142,10 @@ def daily_funnel(events: DataFrame, funnel: Mapping[str, str] = PURCHASE_FUNNEL)
     """
     visit = ["date", "user_id"]
     names, (first_type, *later_types) = list(funnel), funnel.values()
+    in_funnel = F.col("event_type").isin(*funnel.values())
+    taken = attributed(events).where(in_funnel).select("user_id", *_STEP_ORDER)
     # The joins would add this filter to some readers of a stage only, who could then not share it.
-    dated = with_event_date(attributed(events)).where(present("date"))
+    dated = with_event_date(materialize(taken.distinct())).where(present("date"))
 
     def of_type(event_type: str) -> DataFrame:
         return dated.where(F.col("event_type") == event_type).select(*visit, "event_time")
@@ -151,8 +153,7 @@ def daily_funnel(events: DataFrame, funnel: Mapping[str, str] = PURCHASE_FUNNEL)
     earliest = F.min("event_time").alias("reached")
     stages = [of_type(first_type).groupBy(*visit).agg(earliest, earliest.alias("started"))]
     for event_type in later_types:
-        candidates = of_type(event_type).distinct()
-        paired = salted_lookup(candidates, stages[-1], visit, ["event_time"], how="inner")
+        paired = salted_lookup(of_type(event_type), stages[-1], visit, ["event_time"], how="inner")
         advancing = paired.where(F.col("event_time") > F.col("reached")).groupBy(*visit)
         stages.append(advancing.agg(earliest, F.min("started").alias("started")))
 
@@ -175,36 +176,39 @@ def daily_funnel(events: DataFrame, funnel: Mapping[str, str] = PURCHASE_FUNNEL)
 
 
 def last_click_before_purchase(events: DataFrame, reach: timedelta = CLICK_REACH) -> DataFrame:
-    """Add to each purchase message its user's last click at most `reach` before it, if any.
-
-    Joining purchases to clicks would pair up all of a busy user's events. Instead both are sorted
-    together in short slices of time, and each slice is handed the last click that came before it.
-    """
+    """Add to each purchase message its user's last click at most `reach` before it, if any."""
     is_click, is_purchase = F.col("event_type") == "click", F.col("event_type") == "purchase"
-    moments = (
-        events.where(is_click | is_purchase)
-        .groupBy("user_id", bucket_start("event_time", _CLICK_SLICE).alias("slice"), "event_time")
-        .agg(
-            F.max(F.when(is_click, F.col("event_time"))).alias("click"),
-            F.bool_or(is_purchase).alias("purchase"),
-        )
+    moments = events.where(is_click | is_purchase).groupBy("user_id", "event_time").agg(
+        F.max(F.when(is_click, F.col("event_time"))).alias("mark"),
+        F.bool_or(is_purchase).alias("wanted"),
     )
+    matches = latest_marks(moments, _CLICK_SLICE).withColumnRenamed("mark", "click_time")
+    matches = matches.where(F.col("event_time") <= shift("click_time", reach))
+    purchases = events.where(is_purchase)
+    matched = salted_lookup(purchases, matches, ["user_id", "event_time"], LOG_POSITION)
+    return matched.withColumn("seconds_since_click", elapsed("click_time", "event_time"))
+
+
+def latest_marks(moments: DataFrame, slice_length: timedelta) -> DataFrame:
+    """Give each `wanted` moment of a user the last `mark` up to and including that moment.
+
+    There is one row per `user_id` and `event_time`, and later marks are greater. A join would pair
+    up all of a busy user's moments. Instead they are sorted in short slices of time, and each slice
+    is handed the last mark that came before it.
+    """
+    sliced = moments.withColumn("slice", bucket_start("event_time", slice_length))
     in_order = Window.partitionBy("user_id").orderBy("slice")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     handed = (
-        moments.groupBy("user_id", "slice")
-        .agg(F.max("click").alias("click"), F.bool_or("purchase").alias("wanted"))
-        .withColumn("click", F.max("click").over(earlier))
+        sliced.groupBy("user_id", "slice")
+        .agg(F.max("mark").alias("mark"), F.bool_or("wanted").alias("wanted"))
+        .withColumn("mark", F.max("mark").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
         .where("wanted")
-        .select("user_id", "slice", "click", F.col("click").alias("event_time"))
+        .drop("wanted")
     )
-    so_far = Window.partitionBy("user_id", "slice").orderBy("event_time")
-    matches = (
-        moments.unionByName(handed, allowMissingColumns=True)
-        .withColumn("click_time", F.max("click").over(so_far))
-        .where(F.col("purchase") & (F.col("event_time") <= shift("click_time", reach)))
-        .select("user_id", "event_time", "click_time")
+    so_far = Window.partitionBy("user_id", "slice").orderBy(F.asc_nulls_first("event_time"))
+    return (
+        sliced.unionByName(handed, allowMissingColumns=True)
+        .withColumn("mark", F.max("mark").over(so_far))
+        .where("wanted")
+        .select("user_id", "event_time", "mark")
     )
-    purchases = events.where(is_purchase)
-    matched = salted_lookup(purchases, matches, ["user_id", "event_time"], LOG_POSITION)
-    return matched.withColumn("seconds_since_click", elapsed("click_time", "event_time"))

@@ -18,10 +18,22 @@ SMALL_FILE_BYTES = 1024 * 1024
 
 def data_files(objects: DataFrame) -> DataFrame:
     """Keep the Parquet files that a reader sees: no commit logs, leftovers or folder markers."""
-    path = F.col("path")
-    rooted = F.concat(F.lit("/"), path)
-    hidden = rooted.contains("/_") | rooted.contains("/.")
-    return objects.where(path.endswith(".parquet") & ~hidden)
+    return objects.where(F.col("path").endswith(".parquet") & ~is_hidden())
+
+
+def is_hidden() -> Column:
+    """Tell whether readers skip an object: a segment of its path starts with `_` or `.`."""
+    rooted = F.concat(F.lit("/"), "path")
+    return rooted.contains("/_") | rooted.contains("/.")
+
+
+def status(last_write: Column, now: Column, max_age: timedelta) -> Column:
+    """Judge the time of a last write as healthy, stale or missing."""
+    return (
+        F.when(last_write.isNull(), "missing")
+        .when(shift(last_write, max_age) < now, "stale")
+        .otherwise("healthy")
+    )
 
 
 def freshness(
@@ -43,7 +55,7 @@ def freshness(
     now = instant(as_of)
     return expected.join(found, "prefix", "left").select(
         "prefix",
-        _status(F.col("last_modified"), now, max_age).alias("status"),
+        status(F.col("last_modified"), now, max_age).alias("status"),
         F.coalesce("objects", F.lit(0)).alias("objects"),
         "newest_path",
         "last_modified",
@@ -76,7 +88,7 @@ def freshness_over_time(
         "check_time",
         "last_write",
         elapsed("last_write", "check_time", MINUTE).alias("age_minutes"),
-        _status(F.col("last_write"), F.col("check_time"), max_age).alias("status"),
+        status(F.col("last_write"), F.col("check_time"), max_age).alias("status"),
     )
     in_order = Window.partitionBy("prefix").orderBy("check_time")
     numbered = checks.withColumn("number", F.row_number().over(in_order).cast("long"))
@@ -116,11 +128,3 @@ def _under(objects: DataFrame, prefixes: Sequence[str]) -> DataFrame:
     path = F.col("path")
     wanted = objects.where(any_of(path.startswith(prefix) for prefix in prefixes))
     return wanted.select("*", _each(prefixes)).where(path.startswith(F.col("prefix")))
-
-
-def _status(last_write: Column, now: Column, max_age: timedelta) -> Column:
-    return (
-        F.when(last_write.isNull(), "missing")
-        .when(shift(last_write, max_age) < now, "stale")
-        .otherwise("healthy")
-    )

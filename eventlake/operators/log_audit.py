@@ -13,6 +13,7 @@ from eventlake.operators.codec import decode_events, timed_events
 from eventlake.operators.ordering import with_greatest_before
 from eventlake.operators.validation import check_requests, is_valid
 from eventlake.schemas import LOG_POSITION
+from eventlake.sources.workspace import materialize
 
 DELAY_CHOICES_MINUTES = (0, 1, 2, 5, 10, 30, 60)
 LAG_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -48,9 +49,11 @@ def delivery_status(requests: DataFrame, messages: DataFrame) -> DataFrame:
 
 def partition_health(messages: DataFrame) -> DataFrame:
     """Describe each log partition: its load, the gaps in its offsets and its hottest key."""
+    size = F.octet_length("value").alias("value_bytes")
+    messages = materialize(messages.select(*LOG_POSITION, "key", size))
     keys = messages.groupBy("log_partition", "key").agg(
         F.count("*").alias("messages"),
-        F.sum(F.octet_length("value")).alias("value_bytes"),
+        F.sum("value_bytes").alias("value_bytes"),
         F.min("log_offset").alias("first_offset"),
         F.max("log_offset").alias("last_offset"),
     )

@@ -14,6 +14,7 @@ from eventlake.functions.columns import total
 from eventlake.functions.time_parsing import parse_day
 from eventlake.functions.times import HOUR, bucket_start, clock_text, elapsed, midnight
 from eventlake.operators.frames import select_once, with_every_step
+from eventlake.sources.workspace import materialize
 
 # The label that is served with the "active users" figure.
 ACTIVE_DEFINITION = "Active windows with event_count > 0"
@@ -41,11 +42,15 @@ def events_by_type(
     rank_by: Literal["documents", "events"] = "documents",
 ) -> DataFrame:
     """Sum the counts of the leading event types. Documents without a type are left out."""
+    return _leading_types(documents.withColumn("documents", F.lit(1)), size, rank_by)
+
+
+def _leading_types(tallies: DataFrame, size: int, rank_by: str) -> DataFrame:
     order = (F.desc(rank_by), "event_type")
     leaders = (
-        documents.where(F.isnotnull("event_type"))
+        tallies.where(F.isnotnull("event_type"))
         .groupBy("event_type")
-        .agg(F.count("*").alias("documents"), total("event_count").alias("events"))
+        .agg(F.sum("documents").alias("documents"), total("event_count").alias("events"))
         .orderBy(*order)
         .limit(size)
     )
@@ -71,18 +76,32 @@ def activity_histogram(documents: DataFrame, time: Column | None = None) -> Data
 
 
 def served_metrics(documents: DataFrame) -> DataFrame:
-    """Give all four metrics as rows of (metric, label, value), without the empty hours."""
+    """Give all four metrics as rows of (metric, label, value), without the empty hours.
+
+    The documents are read once, into tallies per date and type that all four are derived from.
+    """
+    is_active = (F.col("event_count") > 0) & F.isnotnull("window_start")
+    tallies = materialize(
+        documents.groupBy("date", "event_type").agg(
+            F.count("*").alias("documents"),
+            F.count_if(is_active).alias("active"),
+            F.sum("event_count").alias("event_count"),
+        )
+    )
 
     def rows(metric: str, result: DataFrame, label: Column, value: str) -> DataFrame:
         return result.select(
             F.lit(metric).alias("metric"), label.alias("label"), F.col(value).alias("value")
         )
 
+    active = tallies.agg(total("active").alias("documents"))
+    capped = tallies.agg(F.least(total("documents"), F.lit(COUNT_CAP)).alias("documents"))
+    leaders = _leading_types(tallies, TOP_TYPES, "documents")
     return (
-        rows("active_users", active_windows(documents), F.lit(""), "active_users")
-        .union(rows("event_count", document_count(documents), F.lit(""), "events"))
-        .union(rows("events_by_type", events_by_type(documents), F.col("event_type"), "events"))
-        .union(rows("activity_windows", _hourly_totals(documents), _hour_label(), "events"))
+        rows("active_users", active, F.lit(""), "documents")
+        .union(rows("event_count", capped, F.lit(""), "documents"))
+        .union(rows("events_by_type", leaders, F.col("event_type"), "events"))
+        .union(rows("activity_windows", _hourly_totals(tallies), _hour_label(), "events"))
     )
 
 

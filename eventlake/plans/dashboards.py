@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.jobs.reprocessing import write_user_sketches
 from eventlake.operators import attributes, audience, estimates, identity, journeys, trends
+from eventlake.operators.revenue import daily_campaign_revenue
 from eventlake.sources.extracts import read_extract
 from eventlake.sources.lake import Lake
 
@@ -99,5 +100,11 @@ def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.daily_funnel(_events(spark, data_dir))
 
 
+def campaign_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each day's revenue in US dollars by the campaign that last brought the buyer."""
+    registers = (read_extract(spark, data_dir, name) for name in ("campaigns", "exchange_rates"))
+    return daily_campaign_revenue(_events(spark, data_dir), *registers)
+
+
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_extract(spark, data_dir, "bronze_events")

@@ -14,7 +14,7 @@ from eventlake.jobs.evolution import append_promoted
 from eventlake.operators.codec import timed_events
 from eventlake.operators.windows import count_per_window, flatten_silver
 from eventlake.sources.catalog import register_table
-from eventlake.sources.extracts import read_extract, read_json_extract
+from eventlake.sources.extracts import read_extract
 from eventlake.sources.lake import Lake
 from eventlake.sources.workspace import materialize, new_folder
 
@@ -60,7 +60,7 @@ def merge_topic_into_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log into bronze by event id, and show what became of each message."""
     lake = Lake.scratch(spark)
     lake.bronze.create(read_extract(spark, data_dir, "bronze_events"))
-    return reprocessing.merge_messages(read_json_extract(spark, data_dir, "topic_messages"), lake)
+    return reprocessing.merge_messages(read_extract(spark, data_dir, "topic_messages"), lake)
 
 
 def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,10 +75,10 @@ def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily table from bronze, add the log's events and show what that changed."""
     lake = Lake.scratch(spark)
-    daily_metrics.apply_delivery(read_extract(spark, data_dir, "bronze_events"), 0, lake)
-    messages = read_json_extract(spark, data_dir, "topic_messages")
-    daily_metrics.apply_delivery(timed_events(messages, "event_type", "user_id"), 1, lake)
-    return daily_metrics.changes_since(lake, 0)
+    daily_metrics.apply_delivery(read_extract(spark, data_dir, "bronze_events"), 0, "bronze", lake)
+    messages = read_extract(spark, data_dir, "topic_messages")
+    daily_metrics.apply_delivery(timed_events(messages, "event_type", "user_id"), 0, "log", lake)
+    return daily_metrics.changes_beyond(lake, "bronze")
 
 
 def register_lake_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,14 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.operators import lake_listing, log_audit, quality, validation
-from eventlake.sources.extracts import read_extract, read_json_extract
+from eventlake.operators import checkpoints, lake_listing, log_audit, quality, validation
+from eventlake.sources.extracts import read_extract
 from eventlake.sources.lake import BRONZE_PREFIX, SILVER_PREFIX
 
 CHECK_TIME = datetime(2025, 3, 31, tzinfo=UTC)
 WATCHED_PREFIXES = (BRONZE_PREFIX, "bronze/events_raw/", SILVER_PREFIX)
+PROGRESS_FOLDER = "checkpoints/spark"
+WATCHED_SINKS = ("bronze", "silver", "es")
 
 
 def freshness_check(spark: SparkSession, data_dir: str, as_of: datetime = CHECK_TIME) -> DataFrame:
@@ -35,6 +37,14 @@ def freshness_history(
     return lake_listing.freshness_over_time(files, [BRONZE_PREFIX, SILVER_PREFIX], until)
 
 
+def checkpoint_progress(
+    spark: SparkSession, data_dir: str, as_of: datetime = CHECK_TIME
+) -> DataFrame:
+    """Tell from each output's saved progress whether it commits, lags, pauses or has stalled."""
+    objects = read_extract(spark, data_dir, "lake_objects")
+    return checkpoints.stream_health(objects, PROGRESS_FOLDER, WATCHED_SINKS, as_of)
+
+
 def partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lake's partitions with their sizes, small files and last writes."""
     return lake_listing.partitions(read_extract(spark, data_dir, "lake_objects"))
@@ -59,13 +69,13 @@ def silver_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingestion_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each hour's share of rejected requests and the fields at fault, to spot a bad client."""
-    return validation.hourly_acceptance(read_json_extract(spark, data_dir, "ingest_requests"))
+    return validation.hourly_acceptance(read_extract(spark, data_dir, "ingest_requests"))
 
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find accepted events that never reached the log, or reached it too often."""
-    requests = read_json_extract(spark, data_dir, "ingest_requests")
-    return log_audit.delivery_status(requests, read_json_extract(spark, data_dir, "topic_messages"))
+    requests = read_extract(spark, data_dir, "ingest_requests")
+    return log_audit.delivery_status(requests, read_extract(spark, data_dir, "topic_messages"))
 
 
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,14 +85,14 @@ def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watermark_delay_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per source how many events each choice of allowed lateness could drop."""
-    return log_audit.loss_by_delay(read_json_extract(spark, data_dir, "topic_messages"))
+    return log_audit.loss_by_delay(read_extract(spark, data_dir, "topic_messages"))
 
 
 def future_event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find events stamped ahead of their arrival, and count the punctual ones they make late."""
-    return log_audit.clock_pushers(read_json_extract(spark, data_dir, "topic_messages"))
+    return log_audit.clock_pushers(read_extract(spark, data_dir, "topic_messages"))
 
 
 def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report percentiles of how long events take to reach the log, per hour and source."""
-    return log_audit.arrival_lag(read_json_extract(spark, data_dir, "topic_messages"))
+    return log_audit.arrival_lag(read_extract(spark, data_dir, "topic_messages"))

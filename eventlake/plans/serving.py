@@ -12,9 +12,12 @@ from eventlake.jobs.serving import (
 from eventlake.operators import bulk, metrics
 from eventlake.operators.serving import current_documents, overcount_by_day, totals_by_type
 from eventlake.operators.windows import with_bounds
-from eventlake.sources.extracts import read_extract, read_json_extract
+from eventlake.sources.extracts import extract_path, read_extract
 from eventlake.sources.lake import Lake
+from eventlake.sources.message_log import FileLog
 from eventlake.sources.workspace import new_folder
+from eventlake.streaming.pipeline import changelog_output
+from eventlake.streaming.runner import run
 
 
 def active_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,10 +69,26 @@ def index_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebuild_serving_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the current documents into a serving table, repair it from silver and show it."""
-    table = Lake.scratch(spark).current_counts
-    table.create(with_bounds(current_documents(_documents(spark, data_dir))))
-    return repair_from_silver(read_extract(spark, data_dir, "silver_counts"), table)
+    """Load the current documents into the serving store, repair it from silver and show it."""
+    store = Lake.scratch(spark).running_counts
+    store.upsert(with_bounds(current_documents(_documents(spark, data_dir))))
+    return repair_from_silver(read_extract(spark, data_dir, "silver_counts"), store)
+
+
+def repair_served_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the four metrics of a damaged store, after a repair, and after streaming on into it."""
+    lake = Lake.scratch(spark)
+    store = lake.running_counts
+
+    def served(stage: str) -> DataFrame:
+        return metrics.served_metrics(store.read()).select(F.lit(stage).alias("stage"), "*")
+
+    store.upsert(with_bounds(current_documents(_documents(spark, data_dir))))
+    damaged = served("damaged")
+    repair_from_silver(read_extract(spark, data_dir, "silver_counts"), store)
+    repaired = served("repaired")
+    run(changelog_output(FileLog(spark, extract_path(data_dir, "topic_messages")), lake))
+    return damaged.union(repaired).union(served("resumed"))
 
 
 def bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +102,7 @@ def bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bulk_failure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every recorded bulk call, and mark the batches that still have to be resent."""
-    return bulk.audit_calls(read_json_extract(spark, data_dir, "bulk_responses"))
+    return bulk.audit_calls(read_extract(spark, data_dir, "bulk_responses"))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,18 +10,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.maps import map_text
-from eventlake.functions.times import HOUR, bucket_start, instant
+from eventlake.functions.times import HOUR, MINUTE, bucket_start, instant
+from eventlake.jobs.compaction import compact_in_place
+from eventlake.jobs.recovery import recover
 from eventlake.operators.joins import join_on
-from eventlake.operators.windows import count_per_window, flatten_silver, window_totals
+from eventlake.operators.windows import flatten_silver, window_totals
 from eventlake.schemas import LOG_POSITION, SCALAR_FIELDS, WINDOW_KEY
 from eventlake.sources.extracts import extract_path, read_extract
 from eventlake.sources.lake import Lake
 from eventlake.sources.message_log import FileLog
 from eventlake.streaming import intake, late_events, live_metrics, pipeline, serving, users
+from eventlake.streaming.progress import Progress
 from eventlake.streaming.replay import Replay
 from eventlake.streaming.runner import Application, run
 
 RESTART_AT = datetime(2025, 4, 1, tzinfo=UTC)
+PROGRESS_LOST_AT = datetime(2025, 3, 31, 23, tzinfo=UTC)
+RECOVERED_AT = datetime(2025, 4, 1, 1, tzinfo=UTC)
 
 
 def stream_three_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,14 +58,35 @@ def stream_restart(spark: SparkSession, data_dir: str, stop_at: datetime = RESTA
     for delivery in (1, 2, 3):
         replay.release(delivery)
         run(*outputs)
+    return _counts_side_by_side(lake).where(F.isnotnull("window_start"))
 
-    def counts(written: DataFrame, name: str) -> DataFrame:
-        return written.select(*WINDOW_KEY, F.col("event_count").alias(name))
 
-    landed = counts(count_per_window(lake.bronze.read()), "bronze_events")
-    served = counts(lake.running_counts.read(), "serving_events")
-    closed = counts(window_totals(lake.silver.read()), "silver_events")
-    return join_on(join_on(landed, served, WINDOW_KEY, "left"), closed, WINDOW_KEY, "left")
+def recover_and_resume(
+    spark: SparkSession,
+    data_dir: str,
+    lost_at: datetime = PROGRESS_LOST_AT,
+    recovered_at: datetime = RECOVERED_AT,
+) -> DataFrame:
+    """Stream into an existing lake, lose the progress, recover and compact it, and stream on.
+
+    The result puts the counts of bronze, serving and silver side by side for every minute.
+    """
+    lake = Lake.scratch(spark)
+    lake.bronze.create(read_extract(spark, data_dir, "bronze_events"))
+    passed = ((F.col("appended_at") >= instant(at)).cast("int") for at in (lost_at, recovered_at))
+    replay = Replay(read_extract(spark, data_dir, "topic_messages"), sum(passed))
+    log = FileLog(spark, replay.inbox)
+
+    replay.release(0)
+    run(*(outputs := pipeline.pipeline_outputs(log, lake)))
+    for output in outputs:
+        Progress(lake, output.name).retire()
+    replay.release(1)
+    recover(log, lake, recovered_at)
+    compact_in_place(lake.bronze)
+    replay.release(2)
+    run(*pipeline.pipeline_outputs(log, lake))
+    return _counts_side_by_side(lake)
 
 
 def stream_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,18 +112,18 @@ def stream_serving_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_serving_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the log hour by hour into a table with one row per minute and type, and show it."""
     lake = _replay_hourly(spark, data_dir, serving.upsert_output)
-    return lake.current_counts.read().drop("window_end")
+    return lake.current_counts.read().drop("window_end", "hour")
 
 
 def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the log hour by hour, and show the events that came too late to be counted."""
     lake = _replay_hourly(spark, data_dir, late_events.late_output)
-    return late_events.late_events(lake).read().drop("batch_id")
+    return late_events.late_events(lake).read().drop("revision")
 
 
 def stream_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the log hour by hour, and show the served counts that the late events would raise."""
-    lake = _replay_hourly(spark, data_dir, pipeline.changelog_output, late_events.late_output)
+    lake = _replay_hourly(spark, data_dir, pipeline.changelog_output, pipeline.bronze_output)
     return late_events.corrected_counts(lake)
 
 
@@ -109,8 +135,11 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the backlog with derived attributes, and show them beside each event."""
-    lake = _work_off(spark, data_dir, intake.enrichment_output)
+    """Store the backlog with derived and looked-up attributes, and show them beside each event."""
+    lake = Lake.scratch(spark)
+    lake.campaigns.create(read_extract(spark, data_dir, "campaigns"))
+    lake.exchange_rates.create(read_extract(spark, data_dir, "exchange_rates"))
+    run(intake.enrichment_output(_archive(spark, data_dir), lake))
     return intake.enriched_events(lake).read().drop("metadata")
 
 
@@ -151,6 +180,18 @@ def stream_click_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.attributed_purchases(lake).read().drop("arrived_late")
 
 
+def _counts_side_by_side(lake: Lake) -> DataFrame:
+    def counts(written: DataFrame, name: str) -> DataFrame:
+        return written.select(*WINDOW_KEY, F.col("event_count").alias(name))
+
+    minute = bucket_start("event_time", MINUTE).alias("window_start")
+    minutes = lake.bronze.read().groupBy(minute, "event_type")
+    landed = minutes.agg(F.count("*").alias("bronze_events"))
+    served = counts(lake.running_counts.read(), "serving_events")
+    closed = counts(window_totals(lake.silver.read()), "silver_events")
+    return join_on(join_on(landed, served, WINDOW_KEY, "left"), closed, WINDOW_KEY, "left")
+
+
 def _archive(spark: SparkSession, data_dir: str) -> FileLog:
     return FileLog(spark, extract_path(data_dir, "topic_messages"))
 

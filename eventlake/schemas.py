@@ -37,3 +37,7 @@ INDEX_DOCUMENT = (
 LAKE_OBJECT = "path STRING, last_modified TIMESTAMP, size_bytes BIGINT"
 
 BULK_RESPONSE = "call_id BIGINT, batch_id BIGINT, sent_at TIMESTAMP, http_status INT, body STRING"
+
+CAMPAIGN = "campaign_id BIGINT, name STRING, channel STRING"
+
+EXCHANGE_RATE = "rate_id BIGINT, currency STRING, valid_from TIMESTAMP, usd_per_unit DOUBLE"

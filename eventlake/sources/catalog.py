@@ -1,6 +1,8 @@
 """Registering lake folders in Spark's catalog, so that they can be queried by name in SQL."""
 
 import json
+from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -9,34 +11,45 @@ from pyspark.sql.types import StructType
 from eventlake.sources.filesystem import Location
 from eventlake.sources.tables import LakeTable
 
+_READ_UNTIL = "eventlake.schemas_read_until"
+# A file shows up in the table when its job commits, but bears the time at which it was written.
+_LONGEST_WRITE = timedelta(days=1)
+
 
 def register_table(table: LakeTable, name: str) -> None:
     """Make a folder an external table, or bring its entry up to date with the files.
 
     Columns that newer files added are appended to the table's schema and new partition folders
-    are picked up. No file is touched, so registering again changes nothing.
+    are picked up. Only the files written since the last registration are opened for that, and
+    none is changed, so registering again changes nothing.
     """
-    spark, found = table.spark, discover_schema(table)
-    # The partitions of a stream's table come from its commit log, and so are always up to date.
-    tracked = () if table.is_stream_owned() else table.partition_by
+    spark, started = table.spark, datetime.now(UTC)
+    # The partitions of a file sink's table come from its log, and so are always up to date.
+    tracked = () if table.has_sink_log() else table.partition_by
     if spark.catalog.tableExists(name):
-        _extend(table, name, found)
+        _extend(table, name)
     else:
-        _create(table, name, found, tracked)
+        _create(table, name, discover_schema(table), tracked)
+    setting = f"'{_READ_UNTIL}' = '{started - _LONGEST_WRITE:%Y-%m-%dT%H:%M:%S}'"
+    spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ({setting})", args={"name": name})
     if tracked:
         spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
 
 
-def discover_schema(table: LakeTable) -> StructType:
-    """Merge the schemas of all files, in a Spark job, and add the declared columns they lack.
+def discover_schema(
+    table: LakeTable, folders: Sequence[str] | None = None, after: str | None = None
+) -> StructType:
+    """Merge the schemas of the files, in a Spark job, and add the declared columns they lack.
 
+    It can be limited to some partition `folders` and to the files modified `after` a UTC time.
     Partition columns keep their declared types, which a lone null partition would not reveal.
     """
+    options = {"mergeSchema": True} | ({"modifiedAfter": after, "timeZone": "UTC"} if after else {})
     try:
-        merged = table.spark.read.option("mergeSchema", True).parquet(table.path).schema
-    except AnalysisException:
-        if table.read().inputFiles():
+        merged = table.spark.read.options(**options).parquet(*(folders or [table.path])).schema
+    except AnalysisException as error:
+        if error.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
             raise
         merged = StructType()
     stored = StructType([field for field in merged if field.name not in table.partition_by])
@@ -52,12 +65,13 @@ def _create(table: LakeTable, name: str, schema: StructType, partitions: tuple[s
     )
 
 
-def _extend(table: LakeTable, name: str, schema: StructType) -> None:
+def _extend(table: LakeTable, name: str) -> None:
     spark, named = table.spark, {"name": name}
     [(entry,)] = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", args=named).collect()
     entry = json.loads(entry)
     if Location(spark, unquote(entry["location"])).uri() != Location(spark, table.path).uri():
         raise ValueError(f"the table {name} already stands for another folder: {entry['location']}")
+    schema = discover_schema(table, after=entry.get("table_properties", {}).get(_READ_UNTIL))
     known = {column["name"] for column in entry["columns"]}
     if added := StructType([field for field in schema if field.name not in known]):
         spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({added.toDDL()})", args=named)

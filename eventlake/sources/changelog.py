@@ -1,99 +1,141 @@
-"""Tables that a stream writes batch by batch, so that a replayed batch changes nothing.
+"""Tables that grow by numbered revisions, from a stream's batches and from repairs alike.
 
-Batch ids start over with new saved progress, so each such table belongs to exactly one stream.
+The table numbers its revisions itself. Their order therefore holds across repairs and across the
+loss of a stream's progress, after which batch ids start over.
 """
 
+import contextlib
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from eventlake.sources.commits import Commits
 from eventlake.sources.filesystem import Location
-from eventlake.sources.tables import no_rows
+from eventlake.sources.tables import LakeTable, Sink, no_rows
 from eventlake.sources.workspace import ScratchFolder
 
-_BATCHES_PER_BLOCK = 100
-# The snapshot before the newest may still have readers.
-_SNAPSHOTS_KEPT = 2
+_REVISIONS_PER_BLOCK = 100
 
 
 @dataclass(frozen=True)
 class BatchedTable:
-    """A Parquet table with one partition, `block=B/batch_id=N`, for each micro-batch.
+    """A Parquet table in which each write is a `revision`, in folders of a hundred.
 
-    Blocks let a reader of recent batches skip even the listing of all the older ones.
+    The folders let a reader of recent revisions skip even the listing of all the older ones.
     """
 
     spark: SparkSession
     path: str
     schema: str
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch in place of any earlier attempt at it. An empty one leaves no file."""
-        place = {"block": F.lit(batch_id // _BATCHES_PER_BLOCK), "batch_id": F.lit(batch_id)}
-        placed = rows.select(StructType.fromDDL(self.schema).names).withColumns(place)
-        writer = placed.write.partitionBy(*place).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
-
-    def read(self, first_batch: int = 0) -> DataFrame:
-        """Read the rows of all batches from `first_batch` on, with their `batch_id`."""
+    @property
+    def commits(self) -> Commits:
+        """The notes that number the revisions."""
+        return Commits(self.spark, self.path)
+
+    def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows as the next revision, unless they are a stream's batch that is there already."""
+        revision = self.commits.last().number + 1
+        place = {"revision": revision, "block": revision // _REVISIONS_PER_BLOCK}
+        placed = rows.withColumns({name: F.lit(at).cast("long") for name, at in place.items()})
+        schema = f"{self.schema}, revision BIGINT, block BIGINT"
+        LakeTable(self.spark, self.path, schema, ("block",)).append_once(placed, batch_id)
+
+    def read(self, first_revision: int = 0) -> DataFrame:
+        """Read the rows of all revisions from `first_revision` on, with their `revision`."""
         blocks = [
             block
             for block in Location(self.spark, f"{self.path}/block=*").matches()
-            if int(block.rpartition("=")[2]) >= first_batch // _BATCHES_PER_BLOCK
+            if int(block.rpartition("=")[2]) >= first_revision // _REVISIONS_PER_BLOCK
         ]
-        schema = f"{self.schema}, batch_id BIGINT"
+        schema = f"{self.schema}, revision BIGINT"
         if not blocks:
             return no_rows(self.spark, schema)
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*blocks)
-        return rows.where(F.col("batch_id") >= first_batch).drop("block")
+        rows = self.spark.read.schema(schema).parquet(*blocks)
+        return rows.where(F.col("revision") >= first_revision)
 
 
 @dataclass(frozen=True)
 class Changelog:
     """A keyed table that is merged on read, so an upsert costs only as much as what changed.
 
-    Every `snapshot_every` batches the current rows are saved, and later reads start from there.
-    A writer removes its own snapshots once they are outdated, but not those of earlier runs.
+    Every `snapshot_every` revisions the current rows are saved, and later reads start from there.
+    `section` is SQL for a whole number that follows from the key, such as its day. A snapshot
+    writes only the sections that changed, and points to earlier snapshots for the others. A writer
+    removes its own snapshots once they are outdated, but not those of earlier runs.
     """
 
     revisions: BatchedTable
     keys: tuple[str, ...]
-    snapshot_every: int = _BATCHES_PER_BLOCK
+    section: str = "0"
+    snapshot_every: int = _REVISIONS_PER_BLOCK
     _own_snapshots: list[ScratchFolder] = field(default_factory=list, init=False, compare=False)
 
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Insert or replace the rows of a batch, which has one row per key."""
-        self.revisions.write(changes, batch_id)
-        if (batch_id + 1) % self.snapshot_every == 0 and batch_id not in self._snapshots():
-            self._save_snapshot(batch_id)
+    def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
+        """Insert or replace rows, one per key, with null in the columns that they lack.
+
+        Only the table's stream gives a `batch_id`.
+        """
+        declared = StructType.fromDDL(self.revisions.schema)
+        lacking = (own for own in declared if own.name not in changes.columns)
+        nulls = {own.name: F.lit(None).cast(own.dataType) for own in lacking}
+        self.revisions.write(changes.withColumns(nulls), batch_id)
+        newest = self.revisions.commits.last().number
+        if (newest + 1) % self.snapshot_every == 0:
+            self._save_snapshot(newest)
 
-    def upsert_stream(self, changes: DataFrame) -> DataStreamWriter:
+    def upsert_stream(self, changes: DataFrame) -> Sink:
         """Prepare a stream that upserts the rows of an aggregate as they change."""
-        return changes.writeStream.outputMode("update").foreachBatch(self.upsert)
+        writer = changes.writeStream.outputMode("update").foreachBatch(self.upsert)
+        return Sink(writer, self.revisions.commits)
 
     def read(self) -> DataFrame:
         """Read the current row of every key."""
-        through, snapshot = max(self._snapshots().items(), default=(-1, None))
-        rows = self.revisions.read(first_batch=through + 1)
-        if snapshot:
-            saved = self.revisions.spark.read.schema(self.revisions.schema).parquet(snapshot)
-            rows = rows.unionByName(saved.withColumn("batch_id", F.lit(through)))
-        names = [name for name in rows.columns if name != "batch_id"]
-        newest = (F.max_by(name, "batch_id").alias(name) for name in names if name not in self.keys)
+        through, homes = self._last_snapshot()
+        return self._merged(self.revisions.read(first_revision=through + 1), homes)
+
+    def _merged(self, recent: DataFrame, homes: dict[str, str]) -> DataFrame:
+        """Lay recent revisions over some sections, given with the snapshot that holds each."""
+        rows = recent
+        if homes:
+            folders = (f"{self._root}/{home}/section={name}" for name, home in homes.items())
+            saved = self.revisions.spark.read.schema(self.revisions.schema).parquet(*folders)
+            rows = rows.unionByName(saved.withColumn("revision", F.lit(-1)))
+        names = [name for name in rows.columns if name != "revision"]
+        newest = (F.max_by(name, "revision").alias(name) for name in names if name not in self.keys)
         return rows.groupBy(*self.keys).agg(*newest).select(names)
 
-    def _save_snapshot(self, batch_id: int) -> None:
-        folder = ScratchFolder(self.revisions.spark, f"{self.revisions.path}/_snapshots", batch_id)
-        self.read().write.mode("append").parquet(folder.path)
+    def _save_snapshot(self, newest: int) -> None:
+        spark, (through, homes) = self.revisions.spark, self._last_snapshot()
+        if through == newest:
+            return
+        section, recent = F.zeroifnull(F.expr(self.section)), self.revisions.read(through + 1)
+        changed = {str(name) for (name,) in recent.select(section).distinct().collect()}
+        rows = self._merged(recent, {name: homes[name] for name in changed & homes.keys()})
+        folder = ScratchFolder(spark, self._root, newest)
+        placed = rows.withColumn("section", section).hint("rebalance", "section")
+        placed.write.partitionBy("section").mode("append").parquet(folder.path)
+        contents = json.dumps(homes | dict.fromkeys(changed, folder.name))
+        Location(spark, f"{folder.path}/_contents").write_text(contents)
+        # The snapshot before this one may still have readers.
+        for outdated in [own for own in self._own_snapshots if own.name not in homes.values()]:
+            self._own_snapshots.remove(outdated)
+            outdated.remove()
         self._own_snapshots.append(folder)
-        if len(self._own_snapshots) > _SNAPSHOTS_KEPT:
-            self._own_snapshots.pop(0).remove()
-
-    def _snapshots(self) -> dict[int, str]:
-        """Find the folders of the finished snapshots, by the last batch that each includes."""
-        markers = Location(self.revisions.spark, f"{self.revisions.path}/_snapshots/*/_SUCCESS")
-        folders = (marker.removesuffix("/_SUCCESS") for marker in markers.matches())
-        return {int(folder.rpartition("/")[2].partition("-")[0]): folder for folder in folders}
+
+    def _last_snapshot(self) -> tuple[int, dict[str, str]]:
+        """Find the last revision that a finished snapshot includes, and each section's folder."""
+        spark = self.revisions.spark
+        notes = Location(spark, f"{self._root}/*/_contents").matches()
+        numbered = ((int(note.split("/")[-2].partition("-")[0]), note) for note in notes)
+        for through, note in sorted(numbered, reverse=True):
+            with contextlib.suppress(json.JSONDecodeError):
+                return through, json.loads(Location(spark, note).read_text())
+        return -1, {}
+
+    @property
+    def _root(self) -> str:
+        return f"{self.revisions.path}/_snapshots"

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake import schemas
-from eventlake.sources.tables import spread_for_parsing
 
 SCHEMAS = {
     "ingest_requests": schemas.REQUEST,
@@ -13,6 +12,8 @@ SCHEMAS = {
     "index_documents": schemas.INDEX_DOCUMENT,
     "lake_objects": schemas.LAKE_OBJECT,
     "bulk_responses": schemas.BULK_RESPONSE,
+    "campaigns": schemas.CAMPAIGN,
+    "exchange_rates": schemas.EXCHANGE_RATE,
 }
 
 
@@ -25,8 +26,3 @@ def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a dataset with its declared schema; a foreign one is read with its own."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(extract_path(data_dir, name))
-
-
-def read_json_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a dataset whose JSON payloads are about to be parsed."""
-    return spread_for_parsing(read_extract(spark, data_dir, name), extract_path(data_dir, name))

@@ -1,7 +1,9 @@
 """The few folder operations that DataFrames do not offer, on any Hadoop-compatible store."""
 
-from datetime import UTC, datetime
+from collections.abc import Sequence
+from functools import lru_cache
 
+from py4j.java_gateway import JavaClass, JVMView
 from pyspark.sql import SparkSession
 
 
@@ -9,8 +11,8 @@ class Location:
     """A path together with the file system that the session resolves it to."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._new_path = _path_class(spark._jvm)
+        self._path = self._new_path(path)
         self._store = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -21,10 +23,6 @@ class Location:
         """Tell whether there is a file here."""
         return self._store.isFile(self._path)
 
-    def size(self) -> int:
-        """Return the length of the file in bytes."""
-        return self._store.getFileStatus(self._path).getLen()
-
     def uri(self) -> str:
         """Return the absolute path with its scheme."""
         return self._store.makeQualified(self._path).toString()
@@ -33,17 +31,18 @@ class Location:
         """Treat the path as a glob and list what it matches."""
         return [found.getPath().toString() for found in self._store.globStatus(self._path) or ()]
 
-    def files(self) -> list[tuple[str, datetime, int]]:
-        """List the path, last change and size of each file directly in the folder."""
-        return [
-            (
-                found.getPath().toString(),
-                datetime.fromtimestamp(found.getModificationTime() / 1000, UTC),
-                found.getLen(),
-            )
-            for found in (self._store.listStatus(self._path) if self.exists() else ())
-            if found.isFile()
-        ]
+    def data_files(self) -> list[str]:
+        """List the Parquet files that one write left in the folder, relative to it."""
+        files, folders = [], [("", self._path)]
+        while folders:
+            prefix, folder = folders.pop()
+            for entry in self._store.listStatus(folder):
+                name = (path := entry.getPath()).getName()
+                if "=" in name:
+                    folders.append((f"{prefix}{name}/", path))
+                elif name.endswith(".parquet"):
+                    files.append(prefix + name)
+        return files
 
     def make_folder(self) -> None:
         """Create the folder and its parents unless they exist."""
@@ -51,11 +50,20 @@ class Location:
 
     def move_to(self, target: str) -> None:
         """Give the file or folder a new path on the same store."""
-        destination = Location(self._spark, target)._path
+        destination = self._new_path(target)
         self._store.mkdirs(destination.getParent())
         if not self._store.rename(self._path, destination):
             raise OSError(f"could not move {self.uri()} to {target}")
 
+    def move_content(self, names: Sequence[str], target: str) -> None:
+        """Move what has these relative paths in the folder to the same ones in another."""
+        for parent in {name.rpartition("/")[0] for name in names}:
+            self._store.mkdirs(self._new_path(f"{target}/{parent}"))
+        for name in names:
+            old, new = self._new_path(self._path, name), self._new_path(f"{target}/{name}")
+            if not self._store.rename(old, new):
+                raise OSError(f"could not move {name} from {self.uri()} to {target}")
+
     def read_text(self) -> str:
         """Return the content of a small file, or an empty text if there is none."""
         if not self.exists():
@@ -77,3 +85,9 @@ class Location:
             stream.write(bytearray(content))
         finally:
             stream.close()
+
+
+@lru_cache(maxsize=1)
+def _path_class(jvm: JVMView) -> JavaClass:
+    """Look the class up once, since each part of its name is a call to the JVM."""
+    return jvm.org.apache.hadoop.fs.Path

@@ -11,6 +11,8 @@ from eventlake.sources.workspace import new_folder
 
 BRONZE_PREFIX = "bronze/user_events/"
 SILVER_PREFIX = "silver/user_metrics/"
+# The section of a changelog whose keys have a window.
+WINDOW_DAY = "unix_seconds(window_start) DIV 86400"
 
 
 @dataclass(frozen=True)
@@ -37,20 +39,31 @@ class Lake:
 
     @property
     def running_counts(self) -> Changelog:
-        """Every revision of every minute count, with the arrival time of its newest event."""
+        """The served counts: every revision, with the arrival time of its newest event."""
         schema = f"{schemas.SERVING}, last_arrival TIMESTAMP"
-        return self.changelog("serving/running_counts", schema, schemas.WINDOW_KEY)
+        return self.changelog("serving/running_counts", schema, schemas.WINDOW_KEY, WINDOW_DAY)
 
     @property
     def current_counts(self) -> LakeTable:
         """Exactly one row per minute and event type, for readers that cannot merge revisions."""
-        return self.table("serving/current_counts", schemas.SERVING)
+        schema = f"{schemas.SERVING}, hour INT"
+        return self.table("serving/current_counts", schema, partition_by=("date", "hour"))
 
     @property
     def rejected_requests(self) -> LakeTable:
         """Posted bodies that broke the event schema, with the reasons."""
         return self.table("rejected/requests", schemas.REJECTED_REQUEST, partition_by=())
 
+    @property
+    def campaigns(self) -> LakeTable:
+        """The campaign register, which another system loads."""
+        return self.table("registers/campaigns", schemas.CAMPAIGN, partition_by=())
+
+    @property
+    def exchange_rates(self) -> LakeTable:
+        """Quotes of currencies in US dollars, which another system loads."""
+        return self.table("registers/exchange_rates", schemas.EXCHANGE_RATE, partition_by=())
+
     def path(self, name: str) -> str:
         """Return the full path of something in the lake."""
         return f"{self.root.rstrip('/')}/{name.rstrip('/')}"
@@ -63,9 +76,11 @@ class Lake:
         """Open a table of the lake that a stream writes batch by batch."""
         return BatchedTable(self.spark, self.path(name), schema)
 
-    def changelog(self, name: str, schema: str, keys: tuple[str, ...]) -> Changelog:
+    def changelog(
+        self, name: str, schema: str, keys: tuple[str, ...], section: str = "0"
+    ) -> Changelog:
         """Open a changelog of the lake."""
-        return Changelog(self.batched(name, schema), keys)
+        return Changelog(self.batched(name, schema), keys, section)
 
     def progress(self, stream: str) -> str:
         """Return where a stream saves its position and state."""

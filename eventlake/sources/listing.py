@@ -1,25 +1,62 @@
 """The listing of a real folder, in the shape of an object store's inventory."""
 
+from functools import partial, reduce
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake import schemas
+from eventlake.operators.frames import literal_rows
+from eventlake.session import shuffle_partitions
 from eventlake.sources.filesystem import Location
+from eventlake.sources.task_files import resolve
+from eventlake.sources.workspace import materialize
+from eventlake.tasks import Batches, map_batches
+
+_ENTRY = pa.schema(
+    {
+        "path": pa.string(),
+        "last_modified": pa.timestamp("us", "UTC"),
+        "size_bytes": pa.int64(),
+        "is_folder": pa.bool_(),
+    }
+)
 
 
-def list_objects(spark: SparkSession, root: str, prefix: str) -> DataFrame:
-    """List the non-empty files in the folder `prefix` of a lake, with paths relative to `root`.
+def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """List every file at any depth whose path, relative to `root`, starts with `prefix`.
 
-    Commit logs and leftovers are included, as in an inventory. No file is opened, and a folder
-    that does not exist has no objects.
+    Hidden and empty files, which Spark's own listing skips, are listed like any other. No file is
+    opened, and a folder that does not exist has no objects. The folders of each depth are shared
+    out among the executors, and the entries go straight to shared scratch space.
     """
-    base = Location(spark, root).uri().rstrip("/")
-    folder = f"{base}/{prefix.strip('/')}"
-    # Spark refuses to scan a commit log. It also expires old entries, so the log stays short.
-    commits = Location(spark, f"{folder}/_spark_metadata").files()
-    objects = spark.createDataFrame(commits, schemas.LAKE_OBJECT)
-    globs = f"{folder}/[^_.]*", f"{folder}/_temporary/*"
-    if found := [path for glob in globs for path in Location(spark, glob).matches()]:
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(found)
-        objects = objects.union(files.select("path", "modificationTime", "length"))
-    return objects.withColumn("path", F.substr("path", F.lit(len(base) + 2)))
+    work = partial(_list_folders, Location(spark, root).uri())
+    folders, levels = literal_rows(spark, [(prefix.rpartition("/")[0],)], "path STRING"), []
+    while True:
+        entries = map_batches(folders, work, f"{schemas.LAKE_OBJECT}, is_folder BOOLEAN")
+        levels.append(materialize(entries.where(F.col("path").startswith(prefix))))
+        folders = levels[-1].where("is_folder").select("path")
+        if folders.isEmpty():
+            return reduce(DataFrame.union, levels).where(~F.col("is_folder")).drop("is_folder")
+        folders = folders.repartition(shuffle_partitions(spark), "path")
+
+
+def _list_folders(root: str, batches: Batches) -> Batches:
+    store, base = resolve(root)
+    base = base.rstrip("/")
+    for batch in batches:
+        for folder in batch["path"].to_pylist():
+            found = store.get_file_info(fs.FileSelector(f"{base}/{folder}", allow_not_found=True))
+            entries = [
+                {
+                    "path": entry.path[len(base) + 1 :],
+                    "last_modified": entry.mtime_ns and entry.mtime_ns // 1000,
+                    "size_bytes": entry.size,
+                    "is_folder": not entry.is_file,
+                }
+                for entry in found
+                if entry.type in (fs.FileType.File, fs.FileType.Directory)
+            ]
+            yield pa.RecordBatch.from_pylist(entries, _ENTRY)

@@ -6,11 +6,10 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from eventlake import schemas
 from eventlake.sources.filesystem import Location
-from eventlake.sources.tables import LakeTable, no_rows, spread_for_parsing
+from eventlake.sources.tables import LakeTable, Sink, no_rows
 
 DEFAULT_TOPIC = "user_events_raw"
 
@@ -24,7 +23,7 @@ class MessageLog(Protocol):
     def publish(self, messages: DataFrame) -> None:
         """Append a batch of messages."""
 
-    def publish_stream(self, messages: DataFrame) -> DataStreamWriter:
+    def publish_stream(self, messages: DataFrame) -> Sink:
         """Prepare a stream that appends messages."""
 
     def read(self) -> DataFrame:
@@ -51,7 +50,7 @@ class FileLog:
         """Append a batch of messages."""
         self._as_written.append(messages)
 
-    def publish_stream(self, messages: DataFrame) -> DataStreamWriter:
+    def publish_stream(self, messages: DataFrame) -> Sink:
         """Prepare a stream that appends each message exactly once."""
         return self._as_written.append_stream(messages)
 
@@ -64,8 +63,7 @@ class FileLog:
 
     def read_stream(self) -> DataFrame:
         """Follow the log from its earliest file."""
-        messages = self._positioned(self._as_read.read_stream(self.max_files_per_batch))
-        return spread_for_parsing(messages, self.path)
+        return self._positioned(self._as_read.read_stream(self.max_files_per_batch))
 
     @property
     def _as_written(self) -> LakeTable:
@@ -123,10 +121,10 @@ class KafkaLog:
         writer = messages.select(*_PUBLISHED_COLUMNS).write
         writer.format("kafka").options(**self.producer_options()).save()
 
-    def publish_stream(self, messages: DataFrame) -> DataStreamWriter:
+    def publish_stream(self, messages: DataFrame) -> Sink:
         """Prepare a stream that appends messages."""
         writer = messages.select(*_PUBLISHED_COLUMNS).writeStream
-        return writer.format("kafka").options(**self.producer_options())
+        return Sink(writer.format("kafka").options(**self.producer_options()))
 
     def read(self) -> DataFrame:
         """Read everything that the topic holds now."""

@@ -1,4 +1,4 @@
-"""Plain, partitioned Parquet tables that any engine can read."""
+"""Plain, partitioned Parquet tables that any engine can read and that streams and jobs share."""
 
 import uuid
 from collections.abc import Sequence
@@ -11,16 +11,19 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from eventlake.operators.joins import join_on
+from eventlake.sources.commits import Commits
 from eventlake.sources.filesystem import Location
-from eventlake.sources.workspace import ScratchFolder, materialize
+from eventlake.sources.workspace import ScratchFolder, scratch_table
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_PAYLOAD_BYTES_PER_TASK = 256 * 1024
-_UNSPLIT_FILE_BYTES = 16 * 1024 * 1024
 
 
-class StreamOwnedTableError(RuntimeError):
-    """A batch write was aimed at a table whose readers only see what its stream committed."""
+@dataclass(frozen=True)
+class Sink:
+    """A prepared stream, and the table folder that its batches are committed to, if any."""
+
+    writer: DataStreamWriter
+    commits: Commits | None = None
 
 
 @dataclass(frozen=True)
@@ -37,8 +40,13 @@ class LakeTable:
         """The declared column names, in order."""
         return StructType.fromDDL(self.schema).names
 
-    def is_stream_owned(self) -> bool:
-        """Tell whether a stream's commit log decides which files belong to the table."""
+    @property
+    def commits(self) -> Commits:
+        """The notes that make the table's changes safe to interrupt."""
+        return Commits(self.spark, self.path)
+
+    def has_sink_log(self) -> bool:
+        """Tell whether the log of Spark's own file sink decides which files belong to the table."""
         return Location(self.spark, f"{self.path}/_spark_metadata").exists()
 
     def read(self) -> DataFrame:
@@ -47,15 +55,22 @@ class LakeTable:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).select(self.columns)
 
-    def read_dates_of(self, rows: DataFrame) -> DataFrame:
-        """Read the date folders that some rows fall into, without listing any of the others."""
-        names = _dates(rows).select(F.col("date").cast("string")).collect()
-        folders = (f"{self.path}/date={name or _NULL_PARTITION}" for (name,) in names)
-        stored = [folder for folder in folders if Location(self.spark, folder).exists()]
-        if not stored:
+    def folders_of(self, rows: DataFrame) -> list[str]:
+        """List the stored partitions that some rows fall into, as deep as they have the columns."""
+        names = [name for name in self.partition_by if name in rows.columns]
+        values = (F.nvl(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in names)
+        folders = (
+            "/".join([self.path, *(f"{name}={value}" for name, value in zip(names, partition))])
+            for partition in rows.select(names).distinct().select(*values).collect()
+        )
+        return [folder for folder in folders if Location(self.spark, folder).exists()]
+
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """Read the partitions that some rows fall into, without listing any of the others."""
+        if not (folders := self.folders_of(rows)):
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*stored).select(self.columns)
+        return reader.parquet(*folders).select(self.columns)
 
     def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """Follow an unpartitioned table from its first file on, subfolders included."""
@@ -76,10 +91,20 @@ class LakeTable:
         """Add rows as new files."""
         self._writer(rows).mode("append").parquet(self.path)
 
-    def append_stream(self, rows: DataFrame) -> DataStreamWriter:
+    def append_once(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add all of the rows or none, without a shuffle. A stream's batch is added only once."""
+        if batch_id is not None and not self.commits.is_new(batch_id):
+            # A stream saves its state only as the batch is read to its end.
+            rows.write.format("noop").mode("append").save()
+            return
+        with self.commits.staging(batch_id) as folder:
+            writer = rows.select(self.columns).write.partitionBy(*self.partition_by)
+            writer.mode("append").parquet(folder)
+
+    def append_stream(self, rows: DataFrame) -> Sink:
         """Prepare a stream that adds each row exactly once and never rewrites a file."""
-        writer = rows.select(self.columns).writeStream.format("parquet").outputMode("append")
-        return writer.partitionBy(*self.partition_by).option("path", self.path)
+        writer = rows.select(self.columns).writeStream.outputMode("append")
+        return Sink(writer.foreachBatch(self.append_once), self.commits)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall into, and no others."""
@@ -88,29 +113,31 @@ class LakeTable:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
-    def replace_dates(self, rows: DataFrame, first: date, last: date) -> None:
-        """Make the rows the whole content of a date range.
+    def replace_dates(self, rows: DataFrame, dates: tuple[date, date] | None = None) -> None:
+        """Make the rows the whole content of a range of dates, or of the table.
 
         A stored date that gets no rows is moved under `_retired/`, where readers do not look. It
         is kept because an input that is empty by mistake would otherwise wipe out the range.
         """
-        in_range = F.col("date").between(first, last)
-        fresh = materialize(rows.where(in_range))
-        emptied = _dates(self.read().where(in_range)).subtract(_dates(fresh)).collect()
-        self.replace_partitions(fresh)
+        self.commits.settle()
+        in_range = F.col("date").between(*dates) if dates else F.lit(True)
+        with scratch_table(rows.where(in_range)) as fresh:
+            stored = self.read().where(in_range).select("date").distinct()
+            emptied = self.folders_of(stored.subtract(fresh.select("date").distinct()))
+            self.replace_partitions(fresh)
+        names = [folder.rpartition("/")[2] for folder in emptied]
         retired = f"{self.path}/_retired/{uuid.uuid4().hex}"
-        for (day,) in emptied:
-            Location(self.spark, f"{self.path}/date={day}").move_to(f"{retired}/date={day}")
+        Location(self.spark, self.path).move_content(names, retired)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Insert or replace rows by key, rewriting only the dates that they fall on.
+        """Insert or replace rows by key, rewriting only the partitions that they fall into.
 
-        `changes` has one row per key, a key never moves between dates, and null matches null.
-        The merged dates are staged and noted before any of them is swapped in, so an upsert that
-        is cut off while swapping is completed by the next one.
+        `changes` has one row per key, a key never moves between partitions, and null matches null.
+        The merged partitions are staged and noted before any of them is swapped in, so an upsert
+        that is cut off while swapping is completed by the next one.
         """
         self._swap_in_staged()
-        kept = join_on(self.read_dates_of(changes), changes, keys, "left_anti")
+        kept = join_on(self.read_partitions_of(changes), changes, keys, "left_anti")
         staged = ScratchFolder(self.spark, f"{self.path}/_staged")
         kept.unionByName(changes.select(self.columns)).write.mode("append").parquet(staged.path)
         self._note.write_text(staged.name)
@@ -129,10 +156,7 @@ class LakeTable:
             note.write_text("")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        if self.is_stream_owned():
-            raise StreamOwnedTableError(
-                f"{self.path} is written by a stream; compact it into a table of its own first"
-            )
+        self.commits.settle()
         rows = rows.select(self.columns)
         if self.partition_by:
             # Rebalancing merges small partitions into one task and splits a hot one over many.
@@ -145,19 +169,3 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     fields = StructType.fromDDL(schema).fields
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
     return spark.range(1).select(*nulls).limit(0)
-
-
-def spread_for_parsing(payloads: DataFrame, path: str) -> DataFrame:
-    """Share out the rows of a lone small file, whose payloads one task would otherwise parse.
-
-    Any other input comes in enough splits by itself and is not shuffled.
-    """
-    spark = payloads.sparkSession
-    file = Location(spark, path)
-    size = file.size() if file.is_file() else 0
-    tasks = min(size // _PAYLOAD_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
-    return payloads.repartition(tasks) if tasks > 1 and size < _UNSPLIT_FILE_BYTES else payloads
-
-
-def _dates(rows: DataFrame) -> DataFrame:
-    return rows.select("date").distinct()

@@ -3,7 +3,9 @@
 import atexit
 import contextlib
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator, Sequence
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,14 +30,12 @@ class ScratchFolder(Location):
 
 
 _process_folders: dict[str, ScratchFolder] = {}
+_making_folder = threading.Lock()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Return an unused path that all executors can reach. It lasts until the process ends."""
-    root = shared_root(spark)
-    if root not in _process_folders:
-        _process_folders[root] = ScratchFolder(spark, root)
-    return f"{_process_folders[root].path}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_process_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -52,6 +52,18 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return table, seen.get["rows"]
 
 
+@contextlib.contextmanager
+def scratch_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Materialize rows for the length of a block, so that a long-running job leaves nothing."""
+    spark = rows.sparkSession
+    folder = ScratchFolder(spark, _process_folder(spark), "table")
+    try:
+        rows.write.partitionBy(*partition_by).mode("append").parquet(folder.path)
+        yield spark.read.schema(rows.schema).parquet(folder.path)
+    finally:
+        folder.remove()
+
+
 def shared_root(spark: SparkSession) -> str:
     """Return the cluster's shared folder. Only a local session may do without one."""
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -62,6 +74,14 @@ def shared_root(spark: SparkSession) -> str:
     raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
 
 
+def _process_folder(spark: SparkSession) -> str:
+    root = shared_root(spark)
+    with _making_folder:
+        if root not in _process_folders:
+            _process_folders[root] = ScratchFolder(spark, root)
+    return _process_folders[root].path
+
+
 @atexit.register
 def _remove_process_folders() -> None:
     for folder in _process_folders.values():

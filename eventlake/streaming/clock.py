@@ -22,7 +22,7 @@ _HEAD_START = timedelta(days=5 * 146_097)
 
 def with_clock(events: DataFrame, lateness: timedelta) -> DataFrame:
     """Add the watermarked column `CLOCK` to a stream of events that all have a time."""
-    ahead = events.withColumn(CLOCK, shift("event_time", _HEAD_START))
+    ahead = events.withColumn(CLOCK, clock_reading("event_time"))
     return ahead.withWatermark(CLOCK, duration(lateness))
 
 
@@ -31,6 +31,11 @@ def clock_window(length: timedelta, slide: timedelta | None = None) -> Column:
     return F.window(CLOCK, duration(length), duration(slide or length))
 
 
+def clock_reading(time: ColumnOrName) -> Column:
+    """Turn an event time into the reading of the clock."""
+    return shift(time, _HEAD_START)
+
+
 def real_time(reading: ColumnOrName) -> Column:
     """Turn a reading of the clock, such as a window bound, back into event time."""
     return shift(reading, -_HEAD_START)

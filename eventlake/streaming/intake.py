@@ -8,6 +8,7 @@ from eventlake.operators.attributes import ENRICHED_COLUMNS, enrich
 from eventlake.operators.codec import decode_events
 from eventlake.operators.frames import with_event_date
 from eventlake.operators.quality import quarantine_reason
+from eventlake.operators.revenue import with_amount_usd, with_campaign_channel
 from eventlake.operators.validation import accepted_messages, rejected_requests, settle_requests
 from eventlake.sources.lake import Lake
 from eventlake.sources.message_log import MessageLog
@@ -49,11 +50,17 @@ def quarantine_output(log: MessageLog, lake: Lake) -> Output:
 
 def enriched_events(lake: Lake) -> LakeTable:
     """Open the table of events with derived attributes and their place in the log."""
-    schema = f"log_partition BIGINT, log_offset BIGINT, {schemas.BRONZE}, {ENRICHED_COLUMNS}"
-    return lake.table("bronze/enriched_events", schema)
+    own = f"log_partition BIGINT, log_offset BIGINT, {schemas.BRONZE}, {ENRICHED_COLUMNS}"
+    looked_up = "campaign_channel STRING, amount_usd DOUBLE"
+    return lake.table("bronze/enriched_events", f"{own}, {looked_up}")
 
 
 def enrichment_output(log: MessageLog, lake: Lake) -> Output:
-    """Store one row per message, with typed and normalised attributes beside the raw fields."""
+    """Store one row per message, with typed and normalised attributes beside the raw fields.
+
+    Campaign channels and dollar amounts come from the lake's registers as they are at the start.
+    """
     events = enrich(with_event_date(decode_events(log.read_stream())))
+    events = with_campaign_channel(events, lake.campaigns.read())
+    events = with_amount_usd(events, lake.exchange_rates.read())
     return Output(lake, "enriched_events", enriched_events(lake).append_stream(events))

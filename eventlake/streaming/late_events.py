@@ -14,6 +14,7 @@ from eventlake.schemas import LOG_POSITION, WINDOW_KEY
 from eventlake.sources.changelog import BatchedTable
 from eventlake.sources.lake import Lake
 from eventlake.sources.message_log import MessageLog
+from eventlake.sources.tables import Sink
 from eventlake.streaming.handover import Handover
 from eventlake.streaming.runner import Output
 
@@ -30,16 +31,19 @@ def late_events(lake: Lake) -> BatchedTable:
 
 
 def corrected_counts(lake: Lake) -> DataFrame:
-    """List the running counts that late events left short, with what they should be."""
-    missed = count_per_window(late_events(lake).read())
-    missed = missed.select(*WINDOW_KEY, F.col("event_count").alias("late_events"))
-    served = F.zeroifnull("event_count")
-    return join_on(missed, lake.running_counts.read(), WINDOW_KEY, "left").select(
+    """List the served counts that are short of the events in bronze, with what they should be.
+
+    Bronze has every event once, so this never overcounts, however the outputs cut their batches.
+    While serving lags behind bronze, `late_events` includes those that it has yet to reach.
+    """
+    served = lake.running_counts.read().select(*WINDOW_KEY, F.col("event_count").alias("served"))
+    compared = join_on(count_per_window(lake.bronze.read()), served, WINDOW_KEY, "left")
+    return compared.select(
         *WINDOW_KEY,
-        served.alias("served_count"),
-        "late_events",
-        (served + F.col("late_events")).alias("event_count"),
-    )
+        F.zeroifnull("served").alias("served_count"),
+        (F.col("event_count") - F.zeroifnull("served")).alias("late_events"),
+        "event_count",
+    ).where("late_events > 0")
 
 
 def late_output(log: MessageLog, lake: Lake, lateness: timedelta = ALLOWED_LATENESS) -> Output:
@@ -65,4 +69,5 @@ def late_output(log: MessageLog, lake: Lake, lateness: timedelta = ALLOWED_LATEN
 
     fields = ("event_id", "event_type")
     events = timed_events(log.read_stream(), *fields).select(*LOG_POSITION, *fields, "event_time")
-    return Output(lake, _STREAM, events.writeStream.foreachBatch(set_aside))
+    sink = Sink(events.writeStream.foreachBatch(set_aside), late_events(lake).commits)
+    return Output(lake, _STREAM, sink)

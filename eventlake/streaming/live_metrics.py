@@ -10,12 +10,13 @@ from eventlake.functions.columns import filled, present
 from eventlake.functions.lateness import ALLOWED_LATENESS
 from eventlake.functions.sketches import distinct_ids, id_sketch
 from eventlake.functions.times import HOUR, MINUTE, bucket_start
-from eventlake.jobs.daily_metrics import apply_delivery
+from eventlake.jobs.daily_metrics import apply_delivery, deliveries
 from eventlake.operators.codec import timed_events
 from eventlake.schemas import LOG_POSITION, WINDOW_KEY
 from eventlake.sources.changelog import BatchedTable, Changelog
-from eventlake.sources.lake import Lake
+from eventlake.sources.lake import WINDOW_DAY, Lake
 from eventlake.sources.message_log import MessageLog
+from eventlake.sources.tables import Sink
 from eventlake.streaming.clock import clock_window, real_time, with_clock
 from eventlake.streaming.runner import Output
 
@@ -50,7 +51,7 @@ def distinct_counts_output(
         .agg(F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch"))
     )
     writer = seen.writeStream.outputMode("update").foreachBatch(count_new)
-    return Output(lake, "distinct_counts", writer)
+    return Output(lake, "distinct_counts", Sink(writer, _new_event_counts(lake).commits))
 
 
 def _new_event_counts(lake: Lake) -> BatchedTable:
@@ -62,13 +63,14 @@ def daily_metrics_output(log: MessageLog, lake: Lake) -> Output:
     """Apply each batch to the exact daily table. Whole dates are recounted, so run it hourly."""
     events = timed_events(log.read_stream(), "event_type", "user_id")
     writer = events.select("event_time", "event_type", "user_id").writeStream
-    return Output(lake, "daily_metrics", writer.foreachBatch(partial(apply_delivery, lake=lake)))
+    writer = writer.foreachBatch(partial(apply_delivery, origin="stream", lake=lake))
+    return Output(lake, "daily_metrics", Sink(writer, deliveries(lake).commits))
 
 
 def live_users(lake: Lake) -> Changelog:
     """Open the estimates of active users per minute and per hour."""
     schema = "grain STRING, window_start TIMESTAMP, events BIGINT, active_users BIGINT"
-    return lake.changelog("serving/live_users", schema, ("grain", "window_start"))
+    return lake.changelog("serving/live_users", schema, ("grain", "window_start"), WINDOW_DAY)
 
 
 def live_users_output(
@@ -98,7 +100,7 @@ def live_trends(lake: Lake) -> Changelog:
         "window_start TIMESTAMP, window_end TIMESTAMP, source STRING, events BIGINT, "
         "errors BIGINT, error_share DOUBLE"
     )
-    return lake.changelog("serving/live_trends", schema, ("window_start", "source"))
+    return lake.changelog("serving/live_trends", schema, ("window_start", "source"), WINDOW_DAY)
 
 
 def live_trends_output(

@@ -12,7 +12,8 @@ from eventlake.operators.frames import with_event_date
 from eventlake.operators.windows import as_silver, with_bounds
 from eventlake.sources.lake import Lake
 from eventlake.sources.message_log import MessageLog
-from eventlake.streaming.clock import clock_window, real_time, with_clock
+from eventlake.streaming.clock import CLOCK, clock_reading, clock_window, real_time, with_clock
+from eventlake.streaming.progress import Progress, ResumePoint
 from eventlake.streaming.runner import Output
 
 
@@ -29,35 +30,44 @@ def pipeline_outputs(
 
 def bronze_output(log: MessageLog, lake: Lake) -> Output:
     """Land one row per message, however late, repeated or unreadable it is."""
-    events = with_event_date(decode_events(log.read_stream()))
-    return Output(lake, "bronze", lake.bronze.append_stream(events))
+    messages, resumed = log.read_stream(), Progress(lake, "bronze").resume_point()
+    events = decode_events(resumed.later_messages(messages) if resumed else messages)
+    return Output(lake, "bronze", lake.bronze.append_stream(with_event_date(events)))
 
 
 def silver_output(log: MessageLog, lake: Lake, lateness: timedelta = ALLOWED_LATENESS) -> Output:
     """Append the count of each minute and type once, when the minute has closed."""
-    writer = lake.silver.append_stream(as_silver(running_counts(log.read_stream(), lateness)))
-    return Output(lake, "silver", writer, emits_on_close=True, small_state=True)
+    counts = running_counts(log.read_stream(), lateness, Progress(lake, "silver").resume_point())
+    sink = lake.silver.append_stream(as_silver(counts))
+    return Output(lake, "silver", sink, emits_on_close=True, small_state=True)
 
 
 def changelog_output(log: MessageLog, lake: Lake, lateness: timedelta = ALLOWED_LATENESS) -> Output:
     """Append, after each batch, the cumulative count of every minute and type that changed."""
-    writer = lake.running_counts.upsert_stream(running_counts(log.read_stream(), lateness))
-    return Output(lake, "running_counts", writer, small_state=True)
+    resumed = Progress(lake, "running_counts").resume_point()
+    sink = lake.running_counts.upsert_stream(running_counts(log.read_stream(), lateness, resumed))
+    return Output(lake, "running_counts", sink, small_state=True)
 
 
 def running_counts(
-    messages: DataFrame, lateness: timedelta = ALLOWED_LATENESS, length: timedelta = MINUTE
+    messages: DataFrame, lateness: timedelta = ALLOWED_LATENESS, resumed: ResumePoint | None = None
 ) -> DataFrame:
-    """Count a stream of messages per window and type.
+    """Count a stream of messages per minute and type.
 
-    A window closes when the greatest event time so far is `lateness` past its end, and events
+    A minute closes when the greatest event time so far is `lateness` past its end, and events
     that come after that are dropped. Counts are combined before the shuffle, so a dominant type
     or minute sends one row per task.
     """
-    counts = (
-        with_clock(timed_events(messages, "event_type"), lateness)
-        .groupBy(clock_window(length), "event_type")
-        .agg(F.count("*").alias("event_count"), F.max("appended_at").alias("last_arrival"))
+    events = timed_events(resumed.later_messages(messages) if resumed else messages, "event_type")
+    clocked = with_clock(resumed.punctual_events(events) if resumed else events, lateness)
+    gains = clocked.select(CLOCK, "event_type", F.expr("1L AS event_count"), "appended_at")
+    if resumed:
+        # The open counts come in with the first batch, but do not move the clock.
+        carried = resumed.open_counts.read_stream().select(
+            clock_reading("window_start").alias(CLOCK), "event_type", "event_count"
+        )
+        gains = gains.unionByName(carried, allowMissingColumns=True)
+    counts = gains.groupBy(clock_window(MINUTE), "event_type").agg(
+        F.sum("event_count").alias("event_count"), F.max("appended_at").alias("last_arrival")
     )
-    started = counts.withColumn("window_start", real_time("window.start")).drop("window")
-    return with_bounds(started, length)
+    return with_bounds(counts.withColumn("window_start", real_time("window.start")).drop("window"))

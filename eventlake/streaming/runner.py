@@ -8,19 +8,22 @@ from dataclasses import dataclass, field
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.functions.times import MILLISECOND
-from eventlake.session import is_local, shuffle_partitions
 from eventlake.sources.lake import Lake
 from eventlake.sources.message_log import MessageLog
+from eventlake.sources.tables import Sink
+from eventlake.streaming.progress import Progress
 
 CONTINUOUSLY = timedelta(0)
+STATE_STORES = {
+    "rocksdb": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "heap": "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
+}
 
 _POLL_SECONDS = 0.5
 _PARTITIONS = "spark.sql.shuffle.partitions"
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _session_settings = threading.Lock()
 
 
@@ -30,7 +33,7 @@ class Output:
 
     lake: Lake
     name: str
-    writer: DataStreamWriter
+    sink: Sink
     # Set for outputs that emit a row when its window closes, which takes a batch without input.
     emits_on_close: bool = False
     # Set for outputs whose state is per window, and so does not grow with users or events.
@@ -38,53 +41,81 @@ class Output:
     settings: Mapping[str, str] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class StateOptions:
+    """Where streams keep their state. An output sticks to what it had at its first start.
+
+    State partitions are never merged, and each writes files in every batch.
+    """
+
+    # For state per user or event, which can outgrow the heap. Without a number, it gets the
+    # session's shuffle partitions if those are set, and otherwise one partition per core.
+    store: str = "rocksdb"
+    partitions: int | None = None
+    # For state per open window.
+    window_store: str = "heap"
+    window_partitions: int = 2
+
+
 # Builds the output that reads a log and writes into a lake.
 Application = Callable[[MessageLog, Lake], Output]
 
 
-def run(*outputs: Output, every: timedelta | None = None) -> None:
+def run(
+    *outputs: Output, every: timedelta | None = None, state: StateOptions = StateOptions()
+) -> None:
     """Run outputs side by side. If one fails, the others are stopped and its error is raised.
 
     With `every`, a batch starts that often until something fails. Without, the outputs work off
     what is waiting and return, and the next run goes on from there.
     """
-    with running(*outputs, every=every) as queries:
+    with running(*outputs, every=every, state=state) as queries:
         while queries:
             queries = [query for query in queries if not query.awaitTermination(_POLL_SECONDS)]
 
 
 @contextmanager
-def running(*outputs: Output, every: timedelta | None = None) -> Iterator[list[StreamingQuery]]:
-    """Start outputs, and stop all of them when the block is left."""
+def running(
+    *outputs: Output, every: timedelta | None = None, state: StateOptions = StateOptions()
+) -> Iterator[list[StreamingQuery]]:
+    """Start outputs, and stop all of them when the block is left.
+
+    None is started unless each one's table belongs to its saved progress.
+    """
+    for output in outputs:
+        if output.sink.commits:
+            Progress(output.lake, output.name).claim(output.sink.commits)
     with ExitStack() as stack:
         queries = []
         for output in outputs:
-            queries.append(_start(output, every))
+            queries.append(_start(output, every, state))
             stack.callback(queries[-1].stop)
         yield queries
 
 
-def _start(output: Output, every: timedelta | None) -> StreamingQuery:
+def _start(output: Output, every: timedelta | None, state: StateOptions) -> StreamingQuery:
     progress = output.lake.progress(output.name)
-    writer = output.writer.option("checkpointLocation", progress)
+    writer = output.sink.writer.option("checkpointLocation", progress)
     writer = writer.queryName(f"{output.name}_{zlib.crc32(progress.encode()):08x}")
     if every is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{every // MILLISECOND} milliseconds")
-    with _session_settings, _temporarily(output.lake.spark, _settings(output)):
+    with _session_settings, _temporarily(output.lake.spark, _settings(output, state)):
         return writer.start()
 
 
-def _settings(output: Output) -> dict[str, str]:
+def _settings(output: Output, state: StateOptions) -> dict[str, str]:
     """Choose the settings that a query copies from the session as it starts."""
-    spark, store = output.lake.spark, {}
-    if not (output.small_state or is_local(spark) or spark.conf.get(_STATE_STORE, None)):
-        # On a cluster, state per user or per event outgrows the heap.
-        store[_STATE_STORE] = _ROCKSDB
+    spark = output.lake.spark
+    if output.small_state:
+        store, partitions = state.window_store, state.window_partitions
+    else:
+        usual = spark.conf.get(_PARTITIONS, None) or spark.sparkContext.defaultParallelism
+        store, partitions = state.store, state.partitions or usual
     return {
-        **store,
-        _PARTITIONS: str(_state_partitions(output)),
+        "spark.sql.streaming.stateStore.providerClass": STATE_STORES[store],
+        _PARTITIONS: str(partitions),
         # Decide lateness by all earlier batches. To support chains of stateful operators, which no
         # output here has, Spark would otherwise leave out the latest one.
         "spark.sql.streaming.statefulOperator.allowMultiple": "false",
@@ -93,14 +124,6 @@ def _settings(output: Output) -> dict[str, str]:
     }
 
 
-def _state_partitions(output: Output) -> int:
-    """Size the state. Its partitions are never merged, and each writes files in every batch."""
-    spark = output.lake.spark
-    untuned = is_local(spark) and spark.conf.get(_PARTITIONS, None) is None
-    partitions = spark.sparkContext.defaultParallelism if untuned else shuffle_partitions(spark)
-    return max(2, partitions // 16) if output.small_state else partitions
-
-
 @contextmanager
 def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     with ExitStack() as undo:

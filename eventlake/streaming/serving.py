@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from eventlake import schemas
 from eventlake.functions.lateness import ALLOWED_LATENESS
+from eventlake.functions.times import utc_hour
 from eventlake.operators.bulk import DEFAULT_INDEX, bulk_entries, with_outcome
 from eventlake.operators.frames import cached
 from eventlake.sources.lake import Lake
 from eventlake.sources.message_log import MessageLog
 from eventlake.sources.search_index import Sender, post_entries
-from eventlake.sources.tables import LakeTable
+from eventlake.sources.tables import LakeTable, Sink
 from eventlake.streaming.pipeline import running_counts
 from eventlake.streaming.runner import Output
 
@@ -25,11 +26,12 @@ def upsert_output(log: MessageLog, lake: Lake, lateness: timedelta = ALLOWED_LAT
     """Keep one row per minute and type up to date. Counts are cumulative, so replays are safe."""
 
     def upsert(changes: DataFrame, batch_id: int) -> None:
-        with cached(changes):
-            lake.current_counts.upsert(changes, schemas.WINDOW_KEY)
+        with cached(changes.withColumn("hour", utc_hour("window_start"))) as placed:
+            lake.current_counts.upsert(placed, schemas.WINDOW_KEY)
 
     writer = running_counts(log.read_stream(), lateness).writeStream.outputMode("update")
-    return Output(lake, "current_counts", writer.foreachBatch(upsert), small_state=True)
+    sink = Sink(writer.foreachBatch(upsert), lake.current_counts.commits)
+    return Output(lake, "current_counts", sink, small_state=True)
 
 
 def index_output(
@@ -45,7 +47,7 @@ def index_output(
         deliver_counts(changes, batch_id, send, index_calls(lake), index)
 
     writer = running_counts(log.read_stream(), lateness).writeStream.outputMode("update")
-    return Output(lake, "search_index", writer.foreachBatch(post), small_state=True)
+    return Output(lake, "search_index", Sink(writer.foreachBatch(post)), small_state=True)
 
 
 def index_calls(lake: Lake) -> LakeTable:

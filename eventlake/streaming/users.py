@@ -14,7 +14,7 @@ from eventlake.schemas import LOG_POSITION
 from eventlake.sources.changelog import Changelog
 from eventlake.sources.lake import Lake
 from eventlake.sources.message_log import MessageLog
-from eventlake.sources.tables import LakeTable
+from eventlake.sources.tables import LakeTable, Sink
 from eventlake.streaming.clock import CLOCK, duration, with_clock
 from eventlake.streaming.handover import Handover
 from eventlake.streaming.runner import Output
@@ -84,7 +84,8 @@ def attributed_purchases(lake: Lake) -> Changelog:
         "log_partition BIGINT, log_offset BIGINT, user_id STRING, purchase_time TIMESTAMP, "
         "click_time TIMESTAMP, seconds_since_click DOUBLE, arrived_late BOOLEAN"
     )
-    return lake.changelog("silver/attributed_purchases", schema, LOG_POSITION)
+    day = "unix_seconds(purchase_time) DIV 86400"
+    return lake.changelog("silver/attributed_purchases", schema, LOG_POSITION, day)
 
 
 def attribution_output(
@@ -115,7 +116,7 @@ def attribution_output(
         )
         table.upsert(matches, batch_id)
 
-    return Output(lake, name, events.writeStream.foreachBatch(match))
+    return Output(lake, name, Sink(events.writeStream.foreachBatch(match), table.revisions.commits))
 
 
 def _user_events(log: MessageLog, *fields: str) -> DataFrame:

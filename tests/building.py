@@ -68,11 +68,11 @@ class Topic:
         self.log = FileLog(spark, str(folder))
         self._folder, self._offsets = folder, count()
 
-    def send(self, *events: dict | bytes) -> None:
+    def send(self, *events: dict | bytes, arrival: datetime = DAY_ONE) -> None:
         messages = []
         for sent in events:
             raw = isinstance(sent, bytes)
             key = None if raw else sent["user_id"].encode()
             value = sent if raw else json.dumps(sent, default=str).encode()
-            messages.append((0, next(self._offsets), DAY_ONE, key, value))
+            messages.append((0, next(self._offsets), arrival, key, value))
         write_table(self._folder / f"{messages[0][1]}.parquet", "topic_messages", messages)

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from eventlake.plans.statements import expand
 
@@ -39,13 +40,31 @@ def plain_rows(table: pa.Table) -> list[tuple]:
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Require equal columns and rows, in any order; doubles may differ in their last digits."""
     assert actual.column_names == expected.column_names
+    assert list(map(_kind, actual.schema)) == list(map(_kind, expected.schema))
     got, wanted = plain_rows(actual), plain_rows(expected)
     for got_row, wanted_row in zip(got, wanted):
         assert all(map(_same, got_row, wanted_row)), f"got {got_row}, expected {wanted_row}"
     assert len(got) == len(wanted)
 
 
+def _kind(field: pa.Field) -> tuple[str, str]:
+    """Name a column's type, leaving the width of integers, which DuckDB chooses, aside."""
+    return field.name, "integer" if pa.types.is_integer(field.type) else str(field.type)
+
+
 def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-10, abs_tol=1e-12)
     return got == wanted
+
+
+def promised_columns() -> dict[str, str]:
+    """Give the names and types of the columns that consumers of each query rely on."""
+    lines = (Path(__file__).parent / "result_columns.txt").read_text().splitlines()
+    return dict(line.split(": ") for line in lines)
+
+
+def columns_of(table: pa.Table) -> str:
+    """Write a result's columns the way `promised_columns` does."""
+    fields = from_arrow_schema(table.schema, prefer_timestamp_ntz=True)
+    return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in fields)

@@ -17,6 +17,9 @@ def spark(tmp_path_factory):
         "eventlake-tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            # Generated code runs only once here, so optimising it further costs more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "4",
             # A zone with a half-hour offset and daylight saving shows any dependence on it.
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -50,7 +53,9 @@ def many_partitions(spark):
 
 @pytest.fixture(scope="session")
 def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(folder)
 
 
 @pytest.fixture(scope="session", params=["typical", "awkward", "empty"])

@@ -55,6 +55,13 @@ COLUMNS = {
         "event_type": TEXT,
         "props": TEXT,
     },
+    "campaigns": {"campaign_id": LONG, "name": TEXT, "channel": TEXT},
+    "exchange_rates": {
+        "rate_id": LONG,
+        "currency": TEXT,
+        "valid_from": TIME,
+        "usd_per_unit": pa.float64(),
+    },
 }
 
 # U+FF5E sorts before the emoji by code point, but after it in UTF-16.
@@ -62,6 +69,8 @@ ODD_TEXTS = [None, "", " ", "null", 'tap "buy"\\', "\xe9", "e\u0301", "\uff5e",
 TYPES = ["view", "click", "purchase"] * 6 + ["error", "View", *ODD_TEXTS]
 USERS = ["guest"] * 8 + [f"u{number}" for number in range(8)] + ODD_TEXTS
 SOURCES = ["web", "web", "mobile", "Web", "", None]
+CAMPAIGNS = [None, "", "spring", "Spring", "\uff5e", "👍"]
+CURRENCIES = [None, "", "USD", "EUR", "EUR", "eur"]
 NUDGES = [timedelta(microseconds=n) for n in (0, 0, 0, 0, 1, -1, 500, 30_000_000)]
 
 POSTED_TIMES = r"""
@@ -110,6 +119,7 @@ def write_extracts(folder: Path, tables: dict[str, list[tuple]]) -> None:
 def awkward_rows(seed: int = 7) -> dict[str, list[tuple]]:
     draw = random.Random(seed)
     makers = (_requests, _messages, _bronze, _silver, _documents, _objects, _responses, _foreign)
+    makers += (_campaigns, _quotes)
     return {name: make(draw) for name, make in zip(COLUMNS, makers, strict=True)}
 
 
@@ -198,13 +208,17 @@ def _bronze(draw: random.Random) -> list[tuple]:
         "nothing": [None],
         "page": ODD_TEXTS + list("abcdefgh"),
     }
+    amounts = [None, "19.90", "-5", "7", "n/a", "1e3"]
+    trade = {"campaign": [*CAMPAIGNS, "unlisted"], "currency": CURRENCIES, "amount": amounts}
     rows = [(None,) * 7] * 3
     for _ in range(1500):
         minutes = draw.choice([0, 0, 1, 2, 5, 30, 35, 60, 90, 720, 721, 725, 1439])
         time = draw.choice(days) + timedelta(minutes=minutes) + draw.choice(NUDGES)
         time = draw.choice(far) if draw.random() < 0.04 else time
         keys = draw.sample(sorted(values), draw.randrange(3))
-        metadata = draw.choice([None] + [[(key, draw.choice(values[key])) for key in keys]] * 5)
+        entries = [(key, draw.choice(values[key])) for key in keys]
+        entries += [(key, draw.choice(sent)) for key, sent in trade.items() if draw.random() < 0.6]
+        metadata = draw.choice([None] + [entries] * 5)
         date = draw.choice([time and time.date()] * 20 + [None, days[0].date(), days[3].date()])
         event_id = draw.choice([None, "", *[f"e{draw.randrange(100, 1200)}"] * 10])
         user = draw.choice(USERS + [f"rare{draw.randrange(40)}"] * 3)
@@ -243,14 +257,23 @@ def _objects(draw: random.Random) -> list[tuple]:
     folders += ["date=__HIVE_DEFAULT_PARTITION__/", "_temporary/date=2025-03-30/", "date=x/y/"]
     names = ["{}.parquet"] * 6 + ["_{}.parquet", ".{}.parquet", "{}.PARQUET", "{}.parquet/", "{}"]
     ages = [-30, 599, 600, 601, 1500, 3600, 3601, 9000]
-    return [
-        (
-            draw.choice(datasets) + draw.choice(folders) + draw.choice(names).format(number),
-            utc(2025, 3, 31) - timedelta(seconds=draw.choice(ages)),
-            draw.choice([0, 5, 2**20 - 1, 2**20, 3 * 2**30]),
-        )
+    paths = [
+        draw.choice(datasets) + draw.choice(folders) + draw.choice(names).format(number)
         for number in range(300)
     ]
+    progress = {
+        "bronze/offsets": "0 1 2 9 10 11 011",
+        "bronze/commits": "0 2 3 9 .12.tmp",
+        "silver/offsets": f"0 1 {'9' * 18} {'9' * 19}",
+        "ES/commits": "0",
+    }
+    for folder, batches in progress.items():
+        paths += [f"checkpoints/spark/{folder}/{batch}" for batch in batches.split()]
+    sizes = [0, 5, 2**20 - 1, 2**20, 3 * 2**30]
+    return [
+        (path, utc(2025, 3, 31) - timedelta(seconds=draw.choice(ages)), draw.choice(sizes))
+        for path in paths
+    ]
 
 
 def _responses(draw: random.Random) -> list[tuple]:
@@ -274,3 +297,14 @@ def _foreign(draw: random.Random) -> list[tuple]:
     props = ['{"k": 7}', '{"k": null}', '{"k": 1, "k": {}}', "{}", '[{"k": 7}]', *NOT_OBJECTS]
     columns = [1, 2], times, [None, 1, 2], TYPES, props
     return [tuple(map(draw.choice, columns)) for _ in range(200)]
+
+
+def _campaigns(draw: random.Random) -> list[tuple]:
+    channels = [None, "email", "search", "push"]
+    return [(number, draw.choice(CAMPAIGNS), draw.choice(channels)) for number in range(20)]
+
+
+def _quotes(draw: random.Random) -> list[tuple]:
+    days = [utc(2025, 2, 25) + timedelta(days=n) for n in (0, 0.5, 1, 12, 12.25, 27)]
+    columns = CURRENCIES, [None, *days], [None, 0.0, -1.0, 0.5, 1.0, 1.25, 2.0]
+    return [(number, *map(draw.choice, columns)) for number in range(120)]

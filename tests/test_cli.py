@@ -1,12 +1,14 @@
 """A day in the life of a lake, through the command line."""
 
 import json
+import shutil
 
 import pytest
 
 from eventlake.cli import main
 from eventlake.functions.lateness import ALLOWED_LATENESS
 from eventlake.streaming.applications import APPLICATIONS
+from tests.building import data_files
 
 
 @pytest.fixture
@@ -30,13 +32,26 @@ def test_from_requests_to_a_repaired_archive(cli, spark, data_root, tmp_path):
     hours = cli(f"metrics activity-windows --lake {live}")
     assert sum(json.loads(hour)["events"] for hour in hours) == published > 0
 
-    cli(f"compact bronze --source {live}/bronze/user_events --target {archive}/bronze/user_events")
-    [merged] = cli(f"merge --log {log} --lake {archive}")
-    assert json.loads(merged) == {"action": "present", "count": published}
-    cli(f"backfill --lake {live} --into {archive} --first 1970-01-01 --last 2099-01-01")
+    files = data_files(f"{live}/bronze/user_events")
+    compacted = cli(f"compact bronze --lake {live}")
+    assert len(data_files(f"{live}/bronze/user_events") - files) == len(compacted)
+    shutil.rmtree(live / "checkpoints")
+    cli(f"stream --log {log} --lake {live}", status=1)
+    for job in ("merge", "recover"):
+        [merged] = cli(f"{job} --log {log} --lake {live}")
+        assert json.loads(merged) == {"action": "present", "count": published}
+    cli(f"stream --log {log} --lake {live} --window-store rocksdb")
+    assert cli(f"metrics activity-windows --lake {live}") == hours
+    assert {json.loads(sink)["status"] for sink in cli(f"progress --lake {live}")} == {"healthy"}
+    cli(f"inventory --lake {live} --prefix bronze/ --target {tmp_path}/objects")
+    assert spark.read.parquet(f"{tmp_path}/objects").where("NOT hidden").count() == len(compacted)
+
+    cli(f"compact bronze --lake {live} --target {archive}/bronze/user_events")
+    cli(f"backfill --lake {archive} --first 1970-01-01 --last 2099-01-01")
     cli(f"register --lake {archive}")
     assert spark.sql("SELECT sum(event_count) FROM user_metrics").first()[0] == published
     [repaired] = cli(f"repair --lake {archive}")
+    assert cli(f"metrics activity-windows --lake {archive}") == hours
     cli(f"export --lake {archive} --target {tmp_path}/payloads")
     assert spark.read.text(f"{tmp_path}/payloads").count() == 2 * json.loads(repaired)["count"]
     cli(f"rollup --lake {archive}")

@@ -1,5 +1,6 @@
 """The batch jobs: what they leave on disk, and what happens when they are run again."""
 
+import os
 from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
@@ -17,7 +18,6 @@ from eventlake.sources.catalog import register_table
 from eventlake.sources.lake import BRONZE_PREFIX, SILVER_PREFIX
 from eventlake.sources.listing import list_objects
 from eventlake.sources.message_log import FileLog
-from eventlake.sources.tables import StreamOwnedTableError
 from eventlake.streaming.pipeline import bronze_output, silver_output
 from eventlake.streaming.runner import run
 from tests.building import DAY_ONE, at, bronze, data_files, event, frame, rows, silver
@@ -39,17 +39,6 @@ def test_backfill_replaces_exactly_its_range(spark, lake):
     assert len(list(Path(lake.silver.path).glob("_retired/*/date=2024-01-03/*.parquet"))) == 1
 
 
-def test_a_stream_owned_table_must_be_compacted_before_batch_writes(spark, topic, lake):
-    topic.send(event(DAY_ONE))
-    run(bronze_output(topic.log, lake))
-    more = bronze(spark, [event(DAY_ONE)])
-    with pytest.raises(StreamOwnedTableError):
-        lake.bronze.append(more)
-    own = compaction.compact(lake.bronze, lake.path("own")).table
-    own.append(more)
-    assert own.read().count() == 2
-
-
 def test_a_second_merge_inserts_nothing(spark, topic, lake):
     lake.bronze.create(bronze(spark, [event(DAY_ONE, event_id="old")] * 2))
     new = [event(at("10:00", 1), kind, event_id="new") for kind in ("first", "second")]
@@ -81,14 +70,14 @@ def test_unique_events_cope_with_a_map_that_another_writer_gave_a_key_twice(spar
 
 def test_a_delivery_touches_only_its_dates_and_counts_once(spark, lake):
     history = bronze(spark, [event(at("10:00", day)) for day in (0, 1)])
-    daily_metrics.apply_delivery(history, 0, lake)
+    daily_metrics.apply_delivery(history, 0, "history", lake)
     first_day = f"{daily_metrics.daily_metrics(lake).path}/date=2024-01-01"
     untouched = data_files(first_day)
     later = at("11:00", 1)
     delivery = bronze(spark, [event(later), event(later, user_id="u2"), event(later, None)])
     for _ in range(2):
-        daily_metrics.apply_delivery(delivery, 1, lake)
-        assert rows(daily_metrics.changes_since(lake, 0)) == [
+        daily_metrics.apply_delivery(delivery, 0, "log", lake)
+        assert rows(daily_metrics.changes_beyond(lake, "history")) == [
             (date(2024, 1, 1), "view", 1, 1, "kept"),
             (date(2024, 1, 2), None, 1, 1, "inserted"),
             (date(2024, 1, 2), "view", 3, 2, "updated"),
@@ -97,17 +86,17 @@ def test_a_delivery_touches_only_its_dates_and_counts_once(spark, lake):
 
 
 def test_a_second_repair_writes_nothing(spark, lake):
-    table = lake.current_counts
-    table.create(flatten_silver(silver(spark, [(DAY_ONE, None, 9), (DAY_ONE, "own", 1)])))
+    table = lake.running_counts
+    table.upsert(flatten_silver(silver(spark, [(DAY_ONE, None, 9), (DAY_ONE, "own", 1)])))
     source = silver(spark, [(DAY_ONE, None, 2), (DAY_ONE, None, 2), (DAY_ONE, "new", 3)])
     assert rows(serving.repair_from_silver(source, table).drop("window_start")) == [
         (None, 4, 9, "updated"),
         ("new", 3, None, "inserted"),
         ("own", 1, 1, "kept"),
     ]
-    files = data_files(table.path)
+    files = data_files(table.revisions.path)
     assert rows(serving.repair_from_silver(source, table), "action") == [("kept",)] * 3
-    assert data_files(table.path) == files
+    assert data_files(table.revisions.path) == files
 
 
 def test_payload_files_hold_whole_pairs(spark, tmp_path: Path):
@@ -194,6 +183,31 @@ def test_the_monitor_allows_exactly_the_limit(spark):
         require_fresh(objects, BRONZE_PREFIX, timedelta(days=1), at("00:10"))
 
 
+def test_hidden_and_empty_objects_are_listed_and_count_as_fresh(spark, lake):
+    minutes_old = {
+        "date=2024-01-01/old.parquet": 60,
+        "date=2024-01-01/empty.parquet": 1,
+        "_SUCCESS": 2,
+        ".spark-staging-1/part.parquet": 3,
+        "_temporary/0/_temporary/attempt_1/part-0.parquet": 4,
+        "../user_metrics_old/other.parquet": 0,
+    }
+    Path(lake.silver.path).mkdir(parents=True)
+    for name, minutes in minutes_old.items():
+        file = Path(lake.silver.path, name)
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(bytes(minutes // 3))
+        os.utime(file, (0, DAY_ONE.timestamp() - 60 * minutes))
+    objects = list_objects(spark, lake.root, SILVER_PREFIX)
+    assert rows(objects) == sorted(
+        (SILVER_PREFIX + name, DAY_ONE - timedelta(minutes=minutes), minutes // 3)
+        for name, minutes in minutes_old.items()
+        if minutes
+    )
+    assert "healthy" in require_fresh(objects, as_of=DAY_ONE)
+    assert list_objects(spark, lake.root, "silver/user").count() == 6
+
+
 def test_a_commit_without_data_is_listed_but_is_no_data_file(spark, topic, lake):
     assert list_objects(spark, lake.root, SILVER_PREFIX).isEmpty()
     topic.send(event(at("10:00")))

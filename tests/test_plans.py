@@ -10,7 +10,7 @@ import pytest
 
 from eventlake.plans.registry import all_queries
 from eventlake.plans.statements import read_statements
-from tests.comparing import assert_same_rows, plain_rows, run_sql
+from tests.comparing import assert_same_rows, columns_of, plain_rows, promised_columns, run_sql
 
 QUERIES = all_queries()
 STATEMENTS = read_statements()
@@ -44,6 +44,11 @@ def test_query_matches_its_statement(result, sql, name):
     assert_same_rows(result(name), sql(STATEMENTS[name]))
 
 
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() & promised_columns()))
+def test_query_has_its_promised_columns(result, name):
+    assert columns_of(result(name)) == promised_columns()[name]
+
+
 def test_ingest_events(result, sql):
     receipts = result("ingest_events")
     expected = """

@@ -8,12 +8,17 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from eventlake.operators import estimates, journeys, log_audit
+from eventlake.operators import audience, estimates, journeys, log_audit, metrics
 from eventlake.operators.components import connected_components
 from eventlake.operators.identity import households
-from eventlake.operators.joins import salted_lookup, split_off_hot_keys
+from eventlake.operators.joins import (
+    hot_keys,
+    lookup_with_hot_keys,
+    salted_lookup,
+    split_off_hot_keys,
+)
 from eventlake.operators.medians import exact_median
-from eventlake.operators.ordering import with_greatest_before, with_position
+from eventlake.operators.ordering import with_greatest_before, with_position, with_total_before
 from eventlake.plans.statements import read_statements
 from eventlake.sources.extracts import read_extract
 from tests.building import DAY_ONE, bronze, event, rows
@@ -33,6 +38,8 @@ def test_running_values_carry_over_between_slices(spark):
     table = spark.createDataFrame(list(enumerate(values)), "id INT, value INT")
     greatest = rows(with_greatest_before(table, ["id"], "value", "greatest"), "id", "greatest")
     assert greatest == list(enumerate([None, *accumulate(values[:-1], max)]))
+    totals = rows(with_total_before(table, ["id"], "value", "total"), "id", "total")
+    assert totals == list(enumerate(accumulate(values[:-1], initial=0)))
     positions = rows(with_position(table, [F.desc("id")], "position"), "id", "position")
     assert positions == [(number, 500 - number) for number in range(500)]
 
@@ -49,11 +56,16 @@ def test_log_audits_do_not_depend_on_the_slices(spark, extracts, name, audit):
     assert_same_rows(result, run_sql(read_statements()[name], extracts))
 
 
-def test_a_salted_lookup_spreads_a_hot_key(spark, skewed, request):
+@pytest.mark.parametrize("only_hot_keys", [False, True])
+def test_a_salted_lookup_spreads_a_hot_key(spark, skewed, request, only_hot_keys):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     request.addfinalizer(lambda: spark.conf.unset("spark.sql.autoBroadcastJoinThreshold"))
     sizes = skewed.where("key < 100").groupBy("key").count()
-    looked_up = salted_lookup(skewed, sizes, ["key"], spread_by=["id"])
+    if only_hot_keys:
+        hot = hot_keys(sizes, "key", "count", total=5000)
+        looked_up = lookup_with_hot_keys(skewed, sizes, "key", hot, spread_by=["id"])
+    else:
+        looked_up = salted_lookup(skewed, sizes, ["key"], spread_by=["id"])
     assert rows(looked_up) == rows(skewed.join(sizes, "key", "left"), *looked_up.columns)
     tasks = looked_up.groupBy(F.spark_partition_id()).agg(F.count("count").alias("matches"))
     assert max(rows(tasks, "matches")) < (2500,)
@@ -93,7 +105,7 @@ def test_contraction_alone_finds_a_long_chain_and_a_large_star(spark):
     assert len({component for _, component in labels}) == 3
 
 
-def test_households_are_the_same_with_contraction_passes(spark, data_root):
+def test_households_of_a_larger_extract(spark, data_root):
     folder = str(data_root / "sf0.1")
     groups = households(read_extract(spark, folder, "bronze_events")).toArrow()
     assert_same_rows(groups, run_sql(read_statements()["identity_groups"], folder))
@@ -118,3 +130,26 @@ def test_a_user_right_at_the_heavy_limit_is_found_among_many_rare_ones(spark):
     user = "CASE WHEN id % 200 = 0 THEN 'heavy' WHEN id % 201 = 0 THEN 'nearly' ELSE string(id) END"
     events = spark.range(100_000).select(F.expr(user).alias("user_id"))
     assert rows(estimates.heavy_users(events)) == [("heavy", 500, 100_000)]
+
+
+@pytest.mark.parametrize(
+    ("extract", "report", "scans"),
+    [
+        ("index_documents", metrics.served_metrics, 1),
+        ("bronze_events", journeys.daily_funnel, 1),
+        ("bronze_events", audience.weekly_heatmap, 1),
+        ("topic_messages", log_audit.partition_health, 1),
+        ("bronze_events", estimates.heavy_users, 2),
+    ],
+)
+def test_reports_scan_their_source_no_more_than_needed(spark, data_root, extract, report, scans):
+    source = read_extract(spark, str(data_root / "sf0.001"), extract)
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    report(source.mapInArrow(counting, source.schema)).collect()
+    assert seen.value == scans * source.count()

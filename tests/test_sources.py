@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from eventlake.operators.bulk import audit_calls, bulk_entries
 from eventlake.operators.windows import flatten_silver
 from eventlake.schemas import WINDOW_KEY
+from eventlake.sources import changelog
 from eventlake.sources.message_log import FileLog, KafkaLog, from_kafka_records, open_log
 from eventlake.sources.search_index import http_sender, post_entries
 from eventlake.sources.tables import LakeTable
@@ -23,7 +24,8 @@ from tests.building import DAY_ONE, at, event, rows, silver
 
 
 def counts(spark, *entries):
-    return flatten_silver(silver(spark, [(DAY_ONE, *entry) for entry in entries]))
+    minutes = flatten_silver(silver(spark, [(DAY_ONE, *entry) for entry in entries]))
+    return minutes.selectExpr("*", "0 AS hour")
 
 
 def replying(status: int, item_status: int = 201):
@@ -80,16 +82,19 @@ def test_a_changelog_reads_on_from_its_last_snapshot(spark, lake):
     assert any("_snapshots/3-" in path for path in table.read().inputFiles())
 
 
-def test_a_long_changelog_skips_old_blocks_and_removes_only_its_own_snapshots(spark, lake):
-    earlier, table = (lake.changelog("values", "name INT, value INT", ("name",)) for _ in range(2))
-    for batch_id in (0, 99, 199, 299, 399, 400):
-        changes = spark.sql(f"VALUES (-1, {batch_id}), ({batch_id}, 0) AS changes(name, value)")
-        (earlier if batch_id < 100 else table).upsert(changes, batch_id)
-    assert rows(table.read()) == [(-1, 400), *((name, 0) for name in (0, 99, 199, 299, 399, 400))]
-    assert table.revisions.read().count() == 12
-    assert all("block=4/" in path or "/399-" in path for path in table.read().inputFiles())
-    snapshots = Path(table.revisions.path, "_snapshots").iterdir()
-    assert {folder.name.partition("-")[0] for folder in snapshots} == {"99", "299", "399"}
+def test_a_snapshot_writes_changed_sections_and_removes_only_its_own(spark, lake, monkeypatch):
+    monkeypatch.setattr(changelog, "_REVISIONS_PER_BLOCK", 2)
+    opened = lake.changelog("values", "name INT, value INT", ("name",), section="name DIV 10")
+    earlier, table = (replace(opened, snapshot_every=1) for _ in range(2))
+    for batch_id, name in enumerate([0, 10, 1, 1, 2]):
+        changes = spark.sql(f"SELECT {name} AS name, {batch_id} AS value")
+        (table if batch_id else earlier).upsert(changes, batch_id)
+    assert rows(table.read()) == [(0, 0), (1, 3), (2, 4), (10, 1)]
+    assert table.revisions.read().count() == 5
+    assert all("block=2/" in path or "/_snapshots/" in path for path in table.read().inputFiles())
+    sections = Path(table.revisions.path).glob("_snapshots/*/section=*")
+    found = {(folder.parent.name.partition("-")[0], folder.name[-1]) for folder in sections}
+    assert found == {("0", "0"), ("1", "1"), ("3", "0"), ("4", "0")}
 
 
 def test_a_cluster_must_name_a_shared_folder():

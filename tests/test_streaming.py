@@ -58,7 +58,7 @@ def test_each_output_tells_its_own_story_of_the_same_batches(topic, lake):
     assert rows(lake.running_counts.read(), *COUNT) == [*closed, (at("10:09"), "view", 1)]
     assert rows(lake.current_counts.read(), *COUNT) == [*closed, (at("10:09"), "view", 1)]
     clicks = lake.running_counts.revisions.read().where("event_type = 'click'")
-    assert rows(clicks, "batch_id", "event_count") == [(0, 2), (1, 3)]
+    assert rows(clicks, "revision", "event_count") == [(1, 2), (2, 3)]
     assert rows(late_events.late_events(lake).read(), "event_time", "cutoff") == [
         (at("10:00:40"), at("10:03")),
         (at("10:02:59"), at("10:03")),
@@ -77,7 +77,7 @@ def test_a_rerun_adds_nothing_and_landed_files_stay(topic, lake):
     topic.send(event(at("09:00")))
     run(*outputs)
     assert data_files(lake.root) > written
-    assert rows(lake.running_counts.revisions.read(), "batch_id") == [(0,), (0,)]
+    assert rows(lake.running_counts.revisions.read(), "revision") == [(1,), (1,)]
 
 
 def test_events_of_any_age_count_in_the_first_batch(topic, lake):
@@ -89,10 +89,11 @@ def test_events_of_any_age_count_in_the_first_batch(topic, lake):
 
 
 def test_milliseconds_sent_as_seconds_do_not_stop_the_stream(topic, lake):
-    topic.send({"user_id": "u1", "event_time": 1704103200000}, event(DAY_ONE))
+    far = [{"user_id": "u1", "event_time": time} for time in (1704103200000, 9 * 10**12)]
+    topic.send(*far, event(DAY_ONE))
     run(*pipeline.pipeline_outputs(topic.log, lake), serving.upsert_output(topic.log, lake))
     for table in (lake.bronze, lake.current_counts):
-        assert rows(table.read().select(F.year("date"))) == [(2024,), (55970,)]
+        assert rows(table.read().select(F.year("date"))) == [(2024,), (55970,), (287168,)]
 
 
 def test_one_failing_output_stops_the_others(spark, topic, lake):
@@ -121,6 +122,17 @@ def test_a_replayed_upsert_changes_nothing(topic, lake, crash_after_writing):
     assert data_files(f"{lake.current_counts.path}/date=2024-01-01") == first_day
 
 
+def test_an_upsert_leaves_the_other_hours_of_its_day_alone(topic, lake):
+    output = serving.upsert_output(topic.log, lake)
+    topic.send(event(at("09:00")), event(at("10:00")))
+    run(output)
+    before = data_files(lake.current_counts.path)
+    topic.send(event(at("10:00:30")))
+    run(output)
+    kept = before & data_files(lake.current_counts.path)
+    assert [file.parent.name for file in kept] == ["hour=9"]
+
+
 def test_remembered_ids_survive_a_crash_and_go_once_their_minute_closes(
     spark, topic, lake, crash_after_writing, tmp_path
 ):
