@@ -7,6 +7,10 @@ it, so a lost executor costs part of one stage at most. To keep the results, run
     spark-submit corpus_pipeline.py TABLES OUTPUT
 
 which also goes on after the last finished stage if it is started again.
+
+All stages read texts whole, however long, and give no rows for no documents. Extra columns pass
+through unchanged, whatever their names, and may be null like `doc_id`, `text` and `source`. In the
+three filtering stages, rows that share an id stay or go together, and ties go to the least id.
 """
 
 import argparse

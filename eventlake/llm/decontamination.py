@@ -29,6 +29,7 @@ MIN_CONTAINMENT = 0.8
 # A signature has this many more min-hashes than may be missing, so chance hits are no candidates.
 _LEAST_AGREEING = 3
 _LEAST_HASH = -(2**63)
+_SIEVE_WORDS = 2**20
 
 
 @dataclass(frozen=True)
@@ -50,15 +51,15 @@ def find_leaks(
     letters and digits in lower case, so other layout or punctuation does not hide an item. An item
     with fewer than `shingle_words` words must occur as a whole.
 
-    Texts without words, null ones included, match nothing. Document rows that share an id, null
-    included, count as one document; item rows that share one are searched one by one, and the best
-    is reported. Other columns are ignored, and an empty table on either side gives no rows.
+    Texts are searched whole, however long; those without words, null ones included, match nothing.
+    Document rows that share an id, null included, count as one document; item rows that share one
+    are searched one by one, and the best is reported. Other columns are ignored, and an empty table
+    on either side gives no rows.
     """
     if not 0 < min_containment <= 1:
         raise ValueError("min_containment must be above 0 and at most 1")
     texts = document_texts(docs)
-    wanted = _item_shingles(items, shingle_words, min_containment)
-    wanted, wanted_count = materialize_counted(wanted)
+    wanted = materialize(_item_shingles(items, shingle_words, min_containment))
     signatures, signature_count = materialize_counted(_signatures(wanted, min_containment))
     # There is one partition per shingle width and power of two.
     bounds = signatures.groupBy("width", "upper_size").agg(F.min("needed"), F.max("hash"))
@@ -67,13 +68,12 @@ def find_leaks(
 
     sketches = _shingles(texts, widths, shingle_words).where(F.col("hash") <= _ceiling(partitions))
     index = broadcast_if_small(signatures.select("hash", "item", "quorum"), signature_count)
-    votes = sketches.join(index, "hash").groupBy("doc_id", "item", "quorum")
+    votes = _sieved(sketches, signatures).join(index, "hash").groupBy("doc_id", "item", "quorum")
     agreeing = votes.agg(F.count_distinct("hash").alias("agreeing")).where("agreeing >= quorum")
     candidates, candidate_count = materialize_counted(agreeing.select("doc_id", "item"))
 
     suspects = filter_by_ids(texts, broadcast_if_small(candidates, candidate_count), keep=True)
-    known = broadcast_if_small(wanted.select("hash").distinct(), wanted_count)
-    present = _shingles(suspects, widths, shingle_words).join(known, "hash", "left_semi")
+    present = _sieved(_shingles(suspects, widths, shingle_words), wanted)
     claimed = wanted.join(broadcast_if_small(candidates, candidate_count), "item")
     return _verified(claimed, present.select("doc_id", _shingle_text()))
 
@@ -125,6 +125,19 @@ def _ceiling(partitions: list[_Partition]) -> Column:
     return ceiling
 
 
+def _sieved(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Drop nearly all rows whose `hash` is not known, before anything is shuffled.
+
+    The sieve is a Bloom filter as a table of 64-bit words. It has a fixed number of them, and so
+    can be broadcast however large the benchmark is.
+    """
+    place = F.pmod("hash", F.lit(_SIEVE_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(hash >> {low} & 63))" for low in (20, 26, 32, 38)))
+    sieve = known.groupBy(place.alias("place")).agg(F.bit_or(bits).alias("bits"))
+    passes = (place == F.col("place")) & (F.col("bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def _verified(claimed: DataFrame, present: DataFrame) -> DataFrame:
     shared = join_on(claimed, present, ["doc_id", "shingle"], "left_semi")
     counted = shared.groupBy("doc_id", "item", "item_id", "size", "needed").count()

@@ -61,7 +61,8 @@ def scan_licenses(
 
     `category`, `dice` and `passage` describe the former. Without a match, as for null and empty
     texts, they are null and the list is empty. There is one result per input row, and rows that
-    share an id, null included, share their findings. Other columns are ignored.
+    share an id, null included, share their findings. Texts of any length are scanned whole, other
+    columns are ignored, and no documents give no rows.
     """
     finding = F.struct(_strictness(), "dice", "license", "category", "passage")
     found = find_licenses(docs, templates, min_dice).groupBy("doc_id")

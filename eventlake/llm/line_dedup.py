@@ -91,7 +91,8 @@ class LineIndex:
         """Drop each repeated line from all documents but the indexed one with the largest id.
 
         Gives one row per input row: `doc_id`, the remaining `text`, `n_lines` before dropping and
-        the `dropped` line numbers, from 0. A null or empty text is one empty line.
+        the `dropped` line numbers, from 0. A null or empty text is one empty line, texts and lines
+        of any length are compared whole, and no documents give no rows.
         """
         texts = document_texts(docs).withColumn("edition", F.xxhash64("text"))
         filters = self._current("filters", "shard")

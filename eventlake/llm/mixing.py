@@ -25,6 +25,7 @@ from eventlake.session import shuffle_partitions
 from eventlake.sources.workspace import materialize, materialize_counted
 
 _CELLS_PER_BIN_BITS = 6
+_BINS_PER_ARRAY = 4096
 
 
 @dataclass(frozen=True)
@@ -74,8 +75,9 @@ def plan_mix(
     before all of its source have been taken. The same input and seed give the same mix.
 
     Null is a source like any other, and one that `weights` lacks weighs 0. Null and empty texts
-    have size 0 and are never taken. Repeated rows and null ids are documents of their own. Other
-    columns than `doc_id`, `source` and `text` are ignored, and no documents give an empty mix.
+    have size 0 and are never taken, and a very long one spans many blocks. Repeated rows and null
+    ids are documents of their own. Other columns than `doc_id`, `source` and `text` are ignored,
+    and no documents give an empty mix.
     """
     sizes = materialize(
         docs.select(
@@ -154,11 +156,13 @@ def _schedule(quotas: DataFrame) -> DataFrame:
 
     # The join is on small bins of cells, so a source with most of the weight is many keys.
     first, last = F.col("first_cell"), F.col("first_cell") + F.col("blocks") - 1
-    coarse = F.explode(F.sequence(bin_of(first), bin_of(last), F.lit(4096))).alias("from_bin")
-    stretches = quotas.select("first_cell", "blocks", coarse).repartition("from_bin")
-    fine = F.sequence("from_bin", F.least(F.col("from_bin") + 4095, bin_of(last)))
-    bins = stretches.withColumn("bin", F.explode(fine))
-    mapped = points.withColumn("bin", bin_of(F.col("cell"))).join(bins.hint("merge"), "bin")
+    coarse = F.explode(F.sequence(bin_of(first), bin_of(last), F.lit(_BINS_PER_ARRAY)))
+    stretches = quotas.select("first_cell", "blocks", coarse.alias("from_bin"))
+    stretches = stretches.repartition(shuffle_partitions(spark), "from_bin")
+    fine = F.sequence("from_bin", F.least(F.col("from_bin") + _BINS_PER_ARRAY - 1, bin_of(last)))
+    # Spark would take the bins to be as few as the sources, and broadcast them.
+    bins = stretches.withColumn("bin", F.explode(fine)).hint("merge")
+    mapped = points.withColumn("bin", bin_of(F.col("cell"))).join(bins, "bin")
     mapped = mapped.where(F.col("cell").between(first, last)).select("slot", "first_cell")
     ranked = with_position(mapped, ["first_cell", "slot"], "position")
     return ranked.select("slot", "first_cell", (F.col("position") - 1 - first).alias("block"))

@@ -54,8 +54,9 @@ def judge_quality(
     often too common to stand out in a mixed sample; without any, on those not labelled bad. The
     threshold is the one with the fewest errors over all labelled documents that pass the rules.
 
-    A null or empty text has no words and so fails. There is one result per input row, also for
-    repeated rows and null ids. Other columns are ignored, and no documents give no rows.
+    A null or empty text has no words and so fails; a very long one is measured whole and is not
+    rejected for its length. There is one result per input row, also for repeated rows and null ids.
+    Other columns are ignored, and no documents give no rows.
     """
     too_short = F.col("n_words") < min_words
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")

@@ -34,9 +34,10 @@ def near_duplicate_groups(
     Fingerprints that differ in at most `max_distance` bits are linked, and a group is everything
     that a chain of links reaches. Copies are folded into one fingerprint before the search.
 
-    Null, empty and blank texts have the fingerprint 0 and are linked like any other. There is one
-    result per input row, also for repeated rows; a null id names a group only if all its ids are
-    null. Other columns are ignored, and no documents give no rows.
+    Texts of any length are read whole. Null, empty and blank ones have the fingerprint 0 and are
+    linked like any other. There is one result per input row, also for repeated rows; a null id
+    names a group only if all its ids are null. Other columns are ignored, and no documents give no
+    rows.
     """
     prints = materialize(fingerprints(docs, shingle_words))
     summary = F.min("doc_id").alias("least_id"), F.count("*").alias("rows")

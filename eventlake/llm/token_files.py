@@ -41,9 +41,10 @@ _POSITIONS_PER_BIN_BITS = 20
 def write_tokens(docs: DataFrame, encoder: TextEncoder, path: str) -> "TokenFiles":
     """Encode every whole text and write the ids to a new folder, in ascending `doc_id` order.
 
-    A null or empty text is its end id alone. Every input row is written: null ids come first, and
-    rows that share an id follow one another in the order of a hash of their texts. Other columns
-    are ignored, and no documents give an empty folder that can be read like any other.
+    A null or empty text is its end id alone, and a very long one is never cut. Every input row is
+    written: null ids come first, and rows that share an id follow one another in the order of a
+    hash of their texts. Other columns are ignored, and no documents give an empty folder that can
+    be read like any other.
     """
     folder = OutputFolder(docs.sparkSession, path)
     folder.require_unused()

@@ -74,7 +74,8 @@ def score_toxicity(docs: DataFrame, model: TextConvNet) -> DataFrame:
     """Give `doc_id`, `lang` and a `score` from 0 to 1 that depends on the whole text alone.
 
     There is one result per input row, also for repeated rows and null ids. A null text scores like
-    an empty one, a missing `lang` is null, and other columns are ignored. Nothing is shuffled.
+    an empty one, and a very long one is read to its end. A missing `lang` is null, other columns
+    are ignored, and no documents give no rows. Nothing is shuffled.
     """
     lang = (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string").alias("lang")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), lang, whole_text())

@@ -67,8 +67,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], otherwise: str = "all
     rule matches, `rule` is null and the verdict is `otherwise`.
 
     There is one result per input row, also for repeated rows and null ids, and other columns than
-    `page_id` and `url` are ignored. Nothing is shuffled, and the work per URL is its length times
-    a 64th of the length of all rules, whatever wildcards they have.
+    `page_id` and `url` are ignored. No pages give no rows. Nothing is shuffled, and the work per
+    URL, however long, is its length times a 64th of the length of all rules.
     """
     host, path = (F.regexp_extract(whole_text("url"), _HOST_AND_PATH, part) for part in (1, 2))
     page_id = F.col("page_id").cast("long").alias("page_id")

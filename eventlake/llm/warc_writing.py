@@ -43,10 +43,10 @@ def write_archives(
     Among equal payloads of at least `revisit_bytes`, the largest `page_id` gets the response and
     the others a revisit record that refers to it. Rows that repeat that id are responses too.
 
-    A null `html` is an empty payload. Null ids count as smallest, and a null id or URL leaves its
-    field out. Blanks and control characters in a URL are percent-encoded. Other columns are
-    ignored, and no pages give a folder without archives. Page ids go into the extension fields
-    `Page-ID` and `Refers-To-Page-ID`.
+    A null `html` is an empty payload, and a very long one is still one record. Null ids count as
+    smallest, and a null id or URL leaves its field out. Blanks and control characters in a URL are
+    percent-encoded. Other columns are ignored, and no pages give a folder without archives. Page
+    ids go into the extension fields `Page-ID` and `Refers-To-Page-ID`.
     """
     folder = OutputFolder(pages.sparkSession, path)
     folder.require_unused()
