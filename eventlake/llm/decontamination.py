@@ -74,7 +74,7 @@ def find_leaks(
 
     suspects = filter_by_ids(texts, broadcast_if_small(candidates, candidate_count), keep=True)
     present = _sieved(_shingles(suspects, widths, shingle_words), wanted)
-    claimed = wanted.join(broadcast_if_small(candidates, candidate_count), "item")
+    claimed = candidates.join(wanted, "item")
     return _verified(claimed, present.select("doc_id", _shingle_text()))
 
 

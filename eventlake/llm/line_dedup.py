@@ -117,6 +117,14 @@ class LineIndex:
         n_lines = F.size("lines").cast("long").alias("n_lines")
         return marked.select("doc_id", text.alias("text"), n_lines, "dropped")
 
+    def compact_into(self, path: str) -> "LineIndex":
+        """Copy the index to a new folder without its history, which slows every read."""
+        copy = LineIndex.create(self._spark, path, **asdict(self.rules))
+        postings = self._history("postings").groupBy("key", "doc_id")
+        held = postings.agg(F.sum("change").alias("held")).where("held > 0").drop("held")
+        copy._replace(held, held)
+        return copy
+
     def _lines(self, texts: DataFrame) -> DataFrame:
         """Replace `text` by a row for each long `line`, whose `key` is 128 bits of SHA-256."""
         others = [name for name in texts.columns if name != "text"]

@@ -120,6 +120,20 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+QUERIES = (
+    benchmark_leaks,
+    quality_verdicts,
+    toxicity_scores,
+    simhash_groups,
+    license_findings,
+    token_checksums,
+    repeated_line_removal,
+    source_mix,
+    url_verdicts,
+    warc_round_trip,
+)
+
+
 def mix_sources(docs: DataFrame) -> Mix:
     """Plan a mix as large as the corpus, with weights 1, 2, 3 in turn and three repeats at most."""
     return plan_mix(docs, cycling_weights(docs, WEIGHT_CYCLE), share=1.0, max_repeats=3)

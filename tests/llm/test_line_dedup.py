@@ -55,9 +55,9 @@ def test_insertions_replacements_and_deletions(spark, tmp_path, monkeypatch):
     def some(ids, lines: int) -> dict:
         return {number: "\n".join(draw.choices(pool[:lines], k=20)) for number in ids}
 
-    def check() -> None:
+    def check(folder: str = "") -> None:
         entries = list(current.items())
-        reopened = LineIndex(spark, str(tmp_path))
+        reopened = LineIndex(spark, str(tmp_path / folder))
         assert rows(reopened.deduplicate(documents(spark, entries))) == brute_force(entries)
 
     index, current = LineIndex.create(spark, str(tmp_path), shards=2), {}
@@ -75,6 +75,8 @@ def test_insertions_replacements_and_deletions(spark, tmp_path, monkeypatch):
     index.delete(leaving)
     current = {number: current[number] for number in range(1, 40)}
     check()
+    index.compact_into(str(tmp_path / "compacted"))
+    check("compacted")
 
 
 def test_a_cuckoo_filter_forgets_only_what_is_removed():

@@ -31,13 +31,13 @@ def entries(folder):
 def result(request, spark, folder):
     """Run the selected tests' queries side by side, since each alone leaves most cores idle."""
 
-    def fetch(name: str):
-        return materialize(getattr(queries, name)(spark, folder))
+    def fetch(query):
+        return materialize(query(spark, folder))
 
     selected = " ".join(test.name for test in request.session.items)
-    names = (name for name in dir(queries) if name in STATEMENTS or f"test_{name}" in globals())
+    wanted = (query for query in queries.QUERIES if query.__name__ in selected)
     with ThreadPoolExecutor(4) as pool:
-        started = {name: pool.submit(fetch, name) for name in names if name in selected}
+        started = {query.__name__: pool.submit(fetch, query) for query in wanted}
     return lambda name: started[name].result()
 
 
