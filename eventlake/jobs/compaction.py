@@ -60,6 +60,9 @@ def compact(
     target = replace(source, path=path)
     after = materialize(_layout(_scan(target)))
     _check_same_rows(before, after)
+    if source.commits.last().progress or source.has_sink_log():
+        # A new stream would land the rows of the copy a second time.
+        target.commits.lock()
     files = join_on(
         before.select("date", F.col("files").alias("files_before")),
         after.select("date", F.col("files").alias("files_after")),

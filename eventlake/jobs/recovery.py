@@ -37,7 +37,7 @@ def recover(
     }
     for progress, table in tables.items():
         progress.retire()
-        table.bind("recovery")
+        table.lock()
 
     messages = log.read().where(F.col("appended_at") < instant(before))
     actions = merge_messages(messages, lake)

@@ -20,11 +20,15 @@ from eventlake.sources.workspace import materialize
 def backfill(bronze: DataFrame, silver: LakeTable, first: date, last: date) -> None:
     """Recount the dates from `first` through `last` from the raw events, late ones included.
 
-    Only these partitions of bronze are read and only these partitions of silver are replaced.
+    Only these partitions of bronze are read and only these partitions of silver are replaced. If
+    a stream writes the table, the minutes after its newest one are left for the stream to add.
     """
     if first > last:
         raise ValueError(f"the range from {first} through {last} is empty")
     counts = count_per_window(bronze.where(F.col("date").between(first, last)))
+    if silver.commits.settle().progress:
+        stored = silver.read().where(F.col("date") >= first)
+        counts = counts.where(F.col("window_start") <= stored.agg(F.max("window.start")).scalar())
     silver.replace_dates(as_silver(counts), (first, last))
 
 
@@ -32,7 +36,8 @@ def merge_messages(messages: DataFrame, lake: Lake) -> DataFrame:
     """Add to bronze the events of the log that it lacks, and tell what became of each message.
 
     Events are matched by id, and messages without one are set aside with their payload. Existing
-    rows never change.
+    rows never change. A stream would land the inserted events again, so if there are any, it
+    refuses to start until the lake has been recovered.
     """
     position, unidentified = list(schemas.LOG_POSITION), ~filled("event_id")
     decoded = decode_events(messages.select(*position, "appended_at", "key", "value"))
@@ -41,7 +46,9 @@ def merge_messages(messages: DataFrame, lake: Lake) -> DataFrame:
     lake.bronze.commits.settle()
     # The decisions are fixed before bronze changes, since they depend on what it holds.
     actions = materialize(merge_actions(events, lake.bronze.read()))
-    lake.bronze.append(with_event_date(actions.where(F.col("action") == "inserted")))
+    if not (inserted := actions.where(F.col("action") == "inserted")).isEmpty():
+        lake.bronze.commits.lock()
+        lake.bronze.append(with_event_date(inserted))
     aside = unidentified_messages(lake)
     aside.append(actions.where(unidentified).join(aside.read(), position, "left_anti"))
     return actions.select(*position, "event_id", "action", "bronze_rows")

@@ -72,6 +72,10 @@ class Commits:
         """Hand the table to the stream with this saved progress, whose batches start from 0."""
         self._write(Commit(self.settle().number + 1, progress))
 
+    def lock(self) -> None:
+        """Keep every stream out until the table is bound to one again."""
+        self.bind("locked")
+
     @contextlib.contextmanager
     def staging(self, batch_id: int | None = None, replacing: bool = False) -> Iterator[str]:
         """Lend a folder, and commit the files in it when the block ends without an error.

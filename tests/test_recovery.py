@@ -1,7 +1,6 @@
 """Streams and batch jobs on one lake: lost progress, repairs, and changes that are cut off."""
 
 import shutil
-from datetime import date
 from pathlib import Path
 
 import pytest
@@ -14,6 +13,7 @@ from eventlake.operators.metrics import served_metrics
 from eventlake.operators.windows import flatten_silver
 from eventlake.sources.commits import UnsafeWriteError
 from eventlake.sources.filesystem import Location
+from eventlake.sources.lake import Lake
 from eventlake.sources.workspace import new_folder
 from eventlake.streaming import late_events, live_metrics, pipeline
 from eventlake.streaming.runner import StateOptions, run
@@ -61,7 +61,7 @@ def test_a_lake_streams_on_after_losing_its_progress(spark, topic, lake):
         stream(topic, lake)
     for _ in range(2):
         recover(topic.log, lake, before=at("12:00"))
-    reprocessing.backfill(lake.bronze.read(), lake.silver, date(2023, 1, 1), date(2023, 12, 31))
+    reprocessing.backfill(lake.bronze.read(), lake.silver, DAY_ONE.date(), DAY_ONE.date())
     compaction.compact_in_place(lake.bronze)
     assert len(data_files(lake.bronze.path)) == 2
 
@@ -76,6 +76,26 @@ def test_a_lake_streams_on_after_losing_its_progress(spark, topic, lake):
         assert rows(lake.running_counts.read(), *COUNT) == closed + still_open
 
 
+def test_a_backfill_leaves_open_minutes_to_the_stream(topic, lake):
+    for batch in (named("10:00", "10:10"), named("10:00:30")):
+        topic.send(*batch)
+        stream(topic, lake)
+    reprocessing.backfill(lake.bronze.read(), lake.silver, DAY_ONE.date(), DAY_ONE.date())
+    topic.send(*named("10:20"))
+    stream(topic, lake)
+    assert rows(flatten_silver(lake.silver.read()), *COUNT) == [(at("10:00"), 2), (at("10:10"), 1)]
+
+
+def test_no_stream_lands_merged_or_copied_events_again(spark, topic, lake, tmp_path):
+    topic.send(*named("10:00"))
+    reprocessing.merge_messages(topic.log.read(), lake)
+    other = Lake(spark, str(tmp_path / "other"))
+    compaction.compact(lake.bronze, other.bronze.path)
+    for each in (lake, other):
+        with pytest.raises(UnsafeWriteError, match="recover the lake"):
+            stream(topic, each)
+
+
 def test_progress_without_its_table_is_refused(topic, lake):
     topic.send(*named("10:00"))
     run(pipeline.bronze_output(topic.log, lake))
