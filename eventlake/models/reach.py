@@ -52,7 +52,7 @@ def absorb(flows: DataFrame, goal: str, tolerance: float, max_cycles: int) -> Da
     Every equation holds to within `tolerance`, or an error is raised after `max_cycles`.
     """
     moves, count = _without_chains(_as_shares(flows.where(F.col("state") != goal)))
-    hubs = materialize(hot_keys(moves.groupBy("target").count(), "target", "count", count))
+    hubs = hot_keys(moves.groupBy("target").count(), "target", "count", count)
     start = {"chance": F.lit(0.0), "residual_0": (F.col("state") == goal).cast("double")}
     states = materialize(flows.select("state").distinct().withColumns(start))
     moves = moves.union(states.select("state", "state", F.lit(0.0)))
@@ -97,7 +97,7 @@ def _without_chains(moves: DataFrame) -> tuple[DataFrame, int]:
         moves = _as_shares(materialize(merged.agg(F.sum("weight").alias("weight"))))
 
 
-def _passed_on(states: DataFrame, moves: DataFrame, hubs: DataFrame, step: int) -> DataFrame:
+def _passed_on(states: DataFrame, moves: DataFrame, hubs: DataFrame | None, step: int) -> DataFrame:
     """Add the next residual: for each state, the mean of the last one over its successors.
 
     A move of no weight to itself carries each state's own columns along, so it is read only once.

@@ -3,8 +3,9 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventlake.models import automation, reach, returning, segments, traffic
+from eventlake.models import automation, reach, returning, robots, segments, traffic
 from eventlake.sources.extracts import read_extract
 
 # Models learn from the events before this time and are measured on the week after it.
@@ -39,3 +40,16 @@ def purchase_reach_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_automated_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the users by how machine-like their timing and their mix of events are."""
     return automation.automation_scores(read_extract(spark, data_dir, "bronze_events"))
+
+
+def predict_robot_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from reviews which users of the public site are robots, beside each one's `verdict`.
+
+    The reviews of one user in five are `held_out` of the learning, to measure the model by.
+    """
+    held_out = F.pmod(F.xxhash64("user_id"), 5) == 0
+    events = read_extract(spark, data_dir, "portal_events")
+    reviews = read_extract(spark, data_dir, "user_reviews")
+    users = robots.robot_probability(events, reviews.where(~held_out))
+    judged = users.join(robots.settled_verdicts(reviews), "user_id", "left")
+    return judged.withColumn("held_out", held_out)

@@ -62,6 +62,8 @@ COLUMNS = {
         "valid_from": TIME,
         "usd_per_unit": pa.float64(),
     },
+    "portal_events": {"user_id": TEXT, "event_type": TEXT, "source": TEXT, "event_time": TIME},
+    "user_reviews": {"review_id": LONG, "user_id": TEXT, "reviewed_at": TIME, "verdict": TEXT},
 }
 
 # U+FF5E sorts before the emoji by code point, but after it in UTF-16.
@@ -119,7 +121,7 @@ def write_extracts(folder: Path, tables: dict[str, list[tuple]]) -> None:
 def awkward_rows(seed: int = 7) -> dict[str, list[tuple]]:
     draw = random.Random(seed)
     makers = (_requests, _messages, _bronze, _silver, _documents, _objects, _responses, _foreign)
-    makers += (_campaigns, _quotes)
+    makers += (_campaigns, _quotes, _portal, _reviews)
     return {name: make(draw) for name, make in zip(COLUMNS, makers, strict=True)}
 
 
@@ -308,3 +310,12 @@ def _quotes(draw: random.Random) -> list[tuple]:
     days = [utc(2025, 2, 25) + timedelta(days=n) for n in (0, 0.5, 1, 12, 12.25, 27)]
     columns = CURRENCIES, [None, *days], [None, 0.0, -1.0, 0.5, 1.0, 1.25, 2.0]
     return [(number, *map(draw.choice, columns)) for number in range(120)]
+
+
+def _portal(draw: random.Random) -> list[tuple]:
+    return [(user, kind, source, time) for _, kind, user, source, time, _, _ in _bronze(draw)]
+
+
+def _reviews(draw: random.Random) -> list[tuple]:
+    columns = [*USERS, "unseen"], [utc(2025, 4, 1)], [None, "robot", "person", "person", "unsure"]
+    return [(number, *map(draw.choice, columns)) for number in range(60)]

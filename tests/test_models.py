@@ -14,7 +14,7 @@ from eventlake.models.reach import NoConvergenceError, absorb, reach_probability
 from eventlake.models.returning import return_probability
 from eventlake.models.segments import segment_users
 from eventlake.models.traffic import backtest_week, forecast_week, learn_rhythm
-from eventlake.plans.predictions import HOLDOUT_START
+from eventlake.plans.predictions import HOLDOUT_START, predict_robot_users
 from eventlake.sources.extracts import read_extract
 from tests.building import DAY_ONE, bronze, event, rows
 from tests.comparing import assert_same_rows
@@ -135,3 +135,9 @@ def test_crawlers_and_timers_are_told_from_people(spark):
     events += visit("guest", ["view"] * 200)
     flagged = automation_scores(bronze(spark, events)).where("automated")
     assert rows(flagged, "user_id") == [("crawler",), ("timer",)]
+
+
+def test_robots_are_recognised_without_their_own_reviews(spark, data_root):
+    users = predict_robot_users(spark, str(data_root / "sf0.1"))
+    unseen = users.where("held_out").dropna().toArrow().to_pandas()
+    assert area_under_curve(unseen.probability, unseen.verdict == "robot") > 0.95

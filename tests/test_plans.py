@@ -216,3 +216,18 @@ def test_detect_automated_users(result, sql):
     """)
     assert_same_rows(users.select(expected.column_names), expected)
     assert all(0 <= score < 1 for score in users["score"].to_pylist())
+
+
+def test_predict_robot_users(result, sql):
+    users = result("predict_robot_users")
+    expected = sql("""
+        SELECT user_id, count(*) AS events,
+               (SELECT CASE sign(sum((verdict = 'robot')::INT - (verdict = 'person')::INT))
+                       WHEN 1 THEN 'robot' WHEN -1 THEN 'person' END
+                FROM user_reviews AS r WHERE r.user_id = e.user_id) AS verdict
+        FROM portal_events AS e
+        WHERE user_id NOT IN ('', 'guest') AND event_time IS NOT NULL AND event_type IS NOT NULL
+        GROUP BY user_id
+    """)
+    assert_same_rows(users.select(expected.column_names), expected)
+    assert all(0 <= chance <= 1 for chance in users["probability"].to_pylist())
