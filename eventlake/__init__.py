@@ -1,3 +1,3 @@
 """User-event analytics on Spark: from posted JSON to a lake, minute counts and served metrics."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
