@@ -12,7 +12,7 @@ from eventlake.jobs.daily_metrics import daily_metrics
 from eventlake.jobs.ingestion import receipts
 from eventlake.sources.changelog import BatchedTable
 from eventlake.sources.message_log import FileLog
-from eventlake.sources.tables import LakeTable
+from eventlake.sources.tables import LakeTable, Sink
 from eventlake.streaming import intake, late_events, live_metrics, pipeline, serving, users
 from eventlake.streaming.runner import CONTINUOUSLY, Output, run
 from tests.building import DAY_ONE, at, data_files, event, rows
@@ -101,7 +101,7 @@ def test_one_failing_output_stops_the_others(spark, topic, lake):
         raise OSError("a failure that is made up for the test")
 
     topic.send(event(DAY_ONE))
-    broken = Output(lake, "broken", topic.log.read_stream().writeStream.foreachBatch(fail))
+    broken = Output(lake, "broken", Sink(topic.log.read_stream().writeStream.foreachBatch(fail)))
     settings = spark.conf.getAll
     with pytest.raises(StreamingQueryException, match="made up for the test"):
         run(pipeline.silver_output(topic.log, lake), broken, every=CONTINUOUSLY)
