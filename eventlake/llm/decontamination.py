@@ -135,7 +135,8 @@ def _sieved(rows: DataFrame, known: DataFrame) -> DataFrame:
     bits = F.expr(" | ".join(f"shiftleft(1L, int(hash >> {low} & 63))" for low in (20, 26, 32, 38)))
     sieve = known.groupBy(place.alias("place")).agg(F.bit_or(bits).alias("bits"))
     passes = (place == F.col("place")) & (F.col("bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(sieve), passes, "left_semi")
+    # A semi-join would be pushed below the hashing, and repeat that for each mention of the hash.
+    return rows.join(F.broadcast(sieve), passes).select(rows.columns)
 
 
 def _verified(claimed: DataFrame, present: DataFrame) -> DataFrame:
