@@ -52,9 +52,9 @@ class StateOptions:
     # session's shuffle partitions if those are set, and otherwise one partition per core.
     store: str = "rocksdb"
     partitions: int | None = None
-    # For state per open window.
+    # For state per open window. Raise it for a backlog of years or for millions of event types.
     window_store: str = "heap"
-    window_partitions: int = 2
+    window_partitions: int = 4
 
 
 # Builds the output that reads a log and writes into a lake.
