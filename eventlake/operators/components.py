@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from eventlake.operators.joins import hot_keys, lookup_with_hot_keys
 from eventlake.sources.workspace import materialize, materialize_counted
 
+# A hub takes on the least hash around it. Keeping the hashes lets it then swallow its neighbours
+# at once, and drawing them anew now and then keeps chains shrinking.
+_PASSES_PER_SEED = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` that an edge (`a`, `b`) links to another with its `component`.
@@ -22,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, remaining = materialize_counted(_simplified(edges))
     passes = []
     while remaining:
-        merges = materialize(_merge_targets(edges, seed=len(passes)))
+        merges = materialize(_merge_targets(edges, seed=len(passes) // _PASSES_PER_SEED))
         hubs = hot_keys(merges, "node", "degree", total=2 * remaining)
         passes.append((merges.drop("degree"), hubs))
         edges, remaining = materialize_counted(_contracted(edges, *passes[-1]))
@@ -51,7 +55,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(target, F.count("*").alias("degree"))
 
 
-def _contracted(edges: DataFrame, merges: DataFrame, hubs: DataFrame) -> DataFrame:
+def _contracted(edges: DataFrame, merges: DataFrame, hubs: DataFrame | None) -> DataFrame:
     for end, other in (("a", "b"), ("b", "a")):
         renamed = merges.toDF(end, f"new_{end}")
         edges = lookup_with_hot_keys(edges, renamed, end, hubs, spread_by=[other])

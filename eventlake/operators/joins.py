@@ -44,21 +44,24 @@ def salted_lookup(
     )
 
 
-def hot_keys(sizes: DataFrame, key: str, size: str, total: int) -> DataFrame:
+def hot_keys(sizes: DataFrame, key: str, size: str, total: int) -> DataFrame | None:
     """Give each key that has more than 1/n of all `total` rows one salt per such share.
 
-    As n is a few times the number of shuffle partitions, the result has fewer than n rows.
+    As n is a few times the number of shuffle partitions, the result has fewer than n rows. It is
+    None if no key is hot.
     """
     share = max(_LEAST_HOT_ROWS, total / _pieces(sizes))
-    hot = sizes.where(F.col(size) > share)
-    return hot.select(F.col(key).alias("_hot_key"), F.ceil(F.col(size) / share).alias("_salts"))
+    salts = F.ceil(F.col(size) / share).alias("_salts")
+    hot = sizes.where(F.col(size) > share).select(F.col(key).alias("_hot_key"), salts)
+    found = hot.toArrow()
+    return sizes.sparkSession.createDataFrame(found, hot.schema) if found else None
 
 
 def lookup_with_hot_keys(
     rows: DataFrame,
     per_key: DataFrame,
     key: str,
-    hot: DataFrame,
+    hot: DataFrame | None,
     spread_by: Sequence[str],
     how: str = "left",
 ) -> DataFrame:
@@ -66,6 +69,8 @@ def lookup_with_hot_keys(
 
     Each side is read once. Null keys match nothing.
     """
+    if hot is None:
+        return rows.join(per_key, key, how)
     salts = F.broadcast(hot.withColumnRenamed("_hot_key", key))
     count = F.coalesce("_salts", F.lit(1))
     one_salt = F.pmod(F.xxhash64(*spread_by), count)
