@@ -42,7 +42,7 @@ def close_links(
     """
     pages, page_count = materialize_counted(_pages(fingerprints, count, page_size))
     height = math.ceil(page_count.bit_length() / _FAN_OUT_BITS)
-    pairs = _nodes(pages, height).select("view", F.col("node").alias("a"), F.col("node").alias("b"))
+    pairs = pages.sparkSession.range(0, 2, 1, 1).selectExpr("id AS view", "0L AS a", "0L AS b")
     for level in reversed(range(height)):
         pairs = _close_children(pairs, _nodes(pages, level), distance)
     for side in ("a", "b"):
@@ -96,6 +96,8 @@ def _first_page(rows: pa.RecordBatch, page_size: int) -> tuple[pa.RecordBatch, p
 
 def _nodes(pages: DataFrame, level: int) -> DataFrame:
     """Factor the bits that runs of neighbouring pages share into the nodes of one level."""
+    if level == 0:
+        return pages.select("view", F.col("page").alias("node"), "mask", "pattern")
     disputed = F.bit_and("pattern").bitwiseXOR(F.bit_or("pattern"))
     return pages.groupBy("view", F.shiftright("page", level * _FAN_OUT_BITS).alias("node")).agg(
         F.bit_and("mask").bitwiseAND(F.bitwise_not(disputed)).alias("mask"),
@@ -104,6 +106,8 @@ def _nodes(pages: DataFrame, level: int) -> DataFrame:
 
 
 def _close_children(pairs: DataFrame, children: DataFrame, distance: int) -> DataFrame:
+    # Pairs multiply from level to level, so they are dealt out anew even while they are few.
+    pairs = pairs.hint("rebalance", "a", "b")
     for side in ("a", "b"):
         parent = F.shiftright("node", _FAN_OUT_BITS).alias(side)
         own = (F.col(name).alias(f"{name}_{side}") for name in ("node", "mask", "pattern"))

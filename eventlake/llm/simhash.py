@@ -45,11 +45,12 @@ def near_duplicate_groups(
     count, rows = distinct.agg(F.count("*"), total("rows")).first()
 
     labels = connected_components(close_links(distinct, count, max_distance))
-    linked = materialize(labels.toDF("fingerprint", "component").join(distinct, "fingerprint"))
+    linked = labels.toDF("fingerprint", "component").join(distinct, "fingerprint")
+    linked, linked_count = materialize_counted(linked)
     groups = linked.groupBy("component").agg(
         F.min("least_id").alias("component_id"), F.count("*").alias("members")
     )
-    large = hot_keys(groups, "component", "members", linked.count())
+    large = hot_keys(groups, "component", "members", linked_count)
     named = lookup_with_hot_keys(linked, groups, "component", large, ["fingerprint"])
     names = distinct.join(named.select("fingerprint", "component_id"), "fingerprint", "left")
     names = names.select("fingerprint", F.nvl("component_id", "least_id").alias("component_id"))

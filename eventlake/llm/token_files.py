@@ -1,6 +1,6 @@
 """Token ids as binary files of directly addressable codes, with random access to any token.
 
-A task writes one file, as a series of segments of about two million tokens. A segment holds,
+A task writes one file, as a series of segments of over a million tokens each. A segment holds,
 little-endian: the magic bytes; its numbers of documents and of symbols (uint64 each); per document
 its id, whether it has one, and where its tokens end; the symbols, which are its distinct token ids
 (uint32) from most to least frequent; and the codes of each token's place among the symbols. The
@@ -34,7 +34,7 @@ _MAGIC = b"TOKDAC01"
 _HEADER = struct.Struct("<8sQQ")
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("end", "<i8")])
 _SEGMENT = "file STRING, offset BIGINT, n_tokens BIGINT"
-_SEGMENT_TEXT_BYTES = 6 * 1024 * 1024
+_SEGMENT_TEXT_BYTES = 4 * 1024 * 1024
 _POSITIONS_PER_BIN_BITS = 20
 
 

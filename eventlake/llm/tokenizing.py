@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from eventlake.llm.words import Words, boundaries, even_runs
 
-_MEMO_BYTES = 64 * 1024 * 1024
+_MEMO_BYTES = 40 * 1024 * 1024
 _CHARACTERS_PER_CALL = 2048
 _IDS = pa.list_(pa.uint32())
 _PROBE = "It's  a probe:\tCafé 12,5 -\nnaïve ΟΔΟΣ\r\n  (done). "
@@ -34,13 +34,7 @@ class TextEncoder:
     @classmethod
     def from_file(cls, path: str, end_id: int, by_word: bool = False) -> "TextEncoder":
         """Read a tokenizer. It travels with the tasks, so executors need not have the file."""
-        definition = Path(path).read_text(encoding="utf-8")
-        if by_word:
-            tokenizer = _load(definition)
-            apart = [_ids(tokenizer, word) for word in _PROBE.split()]
-            if list(chain.from_iterable(apart)) != _ids(tokenizer, _PROBE):
-                raise ValueError(f"{path} does not encode words independently of each other")
-        return cls(definition, end_id, by_word)
+        return cls(Path(path).read_text(encoding="utf-8"), end_id, by_word)
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """Give the ids of all texts one after the other, end ids included, and each one's count."""
@@ -61,6 +55,9 @@ class _WordMemo:
     """The ids of the words that a worker has met. When full, it keeps only the latest words."""
 
     def __init__(self, tokenizer: Tokenizer):
+        apart = chain.from_iterable(_ids(tokenizer, word) for word in _PROBE.split())
+        if list(apart) != _ids(tokenizer, _PROBE):
+            raise ValueError("the tokenizer does not encode words independently of each other")
         self._tokenizer = tokenizer
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
 
@@ -76,6 +73,8 @@ class _WordMemo:
         found = self._ids.take(places)
         if self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
             self._words, self._ids = words, found
+        # The allocator would otherwise hold on to the memo's former copies.
+        pa.default_memory_pool().release_unused()
         return found
 
     def _encode(self, words: pa.StringArray) -> pa.ListArray:

@@ -67,8 +67,9 @@ def test_a_full_memo_changes_no_id(monkeypatch):
 
 
 def test_a_tokenizer_that_keeps_spaces_cannot_go_word_by_word():
+    encoder = TextEncoder.from_file(tokenizer_file("byte_bpe_50k.json"), 2, by_word=True)
     with pytest.raises(ValueError, match="independently"):
-        TextEncoder.from_file(tokenizer_file("byte_bpe_50k.json"), 2, by_word=True)
+        encoder.encode(pa.array(["any text"]))
 
 
 @pytest.mark.parametrize("count", [0, 1, 64, 511, 512, 513, 20_000])
