@@ -23,7 +23,7 @@ from eventlake.operators.joins import hot_keys, lookup_with_hot_keys, salted_loo
 from eventlake.operators.journeys import SESSION_GAP, steps
 from eventlake.sources.workspace import materialize, materialize_counted
 
-_STEPS_PER_CYCLE = 6
+_STEPS_PER_CYCLE = 10
 
 
 class NoConvergenceError(RuntimeError):
