@@ -10,7 +10,7 @@ which also goes on after the last finished stage if it is started again.
 
 All stages read texts whole, however long, and give no rows for no documents. Extra columns pass
 through unchanged, whatever their names, and may be null like `doc_id`, `text` and `source`. In the
-three filtering stages, rows that share an id stay or go together, and ties go to the least id.
+filtering stages, rows that share an id are one document, and ties go to the least id.
 """
 
 import argparse
@@ -18,7 +18,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.llm.decontamination import drop_contaminated
-from eventlake.llm.output_folder import OutputFolder
+from eventlake.llm.output_folder import OutputFolder, write_whole
 from eventlake.llm.quality import drop_low_quality
 from eventlake.llm.queries import mix_sources, tokenize
 from eventlake.llm.simhash import drop_near_duplicates
@@ -77,7 +77,7 @@ def build(spark: SparkSession, sf_dir: str, output: str) -> TokenFiles:
     *selecting, (last, _) = STAGES
     for name, stage in selecting:
         if not Location(spark, f"{output}/{name}/_SUCCESS").exists():
-            stage(spark, docs, sf_dir).write.mode("append").parquet(f"{output}/{name}")
+            write_whole(stage(spark, docs, sf_dir), f"{output}/{name}")
         docs = spark.read.schema(docs.schema).parquet(f"{output}/{name}")
     if OutputFolder(spark, f"{output}/{last}").is_complete():
         return TokenFiles(spark, f"{output}/{last}")

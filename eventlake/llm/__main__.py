@@ -1,19 +1,28 @@
 """Run one corpus query: `python -m eventlake.llm NAME --data FOLDER [--output FOLDER]`."""
 
 import argparse
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
 
 from eventlake.llm.queries import QUERIES
 from eventlake.session import build_session
 
-by_name = {query.__name__: query for query in QUERIES}
-parser = argparse.ArgumentParser("eventlake.llm", description="Run one corpus query.")
-parser.add_argument("name", choices=by_name)
-parser.add_argument("--data", required=True, help="folder of Parquet tables")
-parser.add_argument("--output", help="write the whole result here instead of showing some rows")
-arguments = parser.parse_args()
 
-result = by_name[arguments.name](build_session(f"eventlake {arguments.name}"), arguments.data)
-if arguments.output:
-    result.write.parquet(arguments.output)
-else:
-    result.show(truncate=40)
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Show the first rows of the named query, or write all of them."""
+    by_name = {query.__name__: query for query in QUERIES}
+    parser = argparse.ArgumentParser("eventlake.llm", description="Run one corpus query.")
+    parser.add_argument("name", choices=by_name)
+    parser.add_argument("--data", required=True, help="folder of Parquet tables")
+    parser.add_argument("--output", help="write the whole result here instead of showing some rows")
+    args = parser.parse_args(argv)
+    result = by_name[args.name](spark or build_session(f"eventlake {args.name}"), args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=40)
+
+
+if __name__ == "__main__":
+    main()

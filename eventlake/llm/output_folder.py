@@ -4,6 +4,7 @@ Every attempt of a task writes under names of its own and reports them as rows.
 rows of one attempt per task, so what a lost executor left behind is never read.
 """
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark import TaskContext
@@ -34,7 +35,7 @@ class OutputFolder:
 
     def commit(self, manifest: DataFrame) -> None:
         """Store the rows that describe the files."""
-        manifest.write.mode("append").parquet(self._manifest)
+        write_whole(manifest, self._manifest)
 
     def manifest(self, schema: str) -> DataFrame:
         """Read the rows that describe the files."""
@@ -45,6 +46,15 @@ class OutputFolder:
         return f"{self.path.rstrip('/')}/manifest"
 
 
+def write_whole(rows: DataFrame, path: str) -> None:
+    """Write a table that gets its name only once it is whole, so a killed run adds no rows."""
+    if Location(rows.sparkSession, path).exists():
+        raise FileExistsError(f"{path} exists already")
+    unfinished = f"{path}.unfinished-{uuid.uuid4().hex}"
+    rows.write.parquet(unfinished)
+    Location(rows.sparkSession, unfinished).move_to(path)
+
+
 def attempt_name() -> str:
     """Give a file name that only the running attempt of a task uses."""
     task = TaskContext.get()

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from eventlake.llm import queries
+from eventlake.llm.__main__ import main
 from eventlake.plans.statements import read_statements
 from eventlake.sources.workspace import materialize
 from tests.building import rows
@@ -90,3 +91,9 @@ def test_quality_is_told_on_held_out_documents(spark, data_root):
     unseen = judged.where("NOT base_failed AND doc_id % 2 = 1").join(labels, "doc_id")
     shares = unseen.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept")
     assert dict(rows(shares)) == pytest.approx({0: 0, 1: 1}, abs=0.01)
+
+
+def test_the_command_writes_a_whole_result(spark, folder, tmp_path):
+    main(["url_verdicts", "--data", folder, "--output", str(tmp_path / "result")], spark)
+    pages = pd.read_parquet(f"{folder}/pages.parquet")
+    assert spark.read.parquet(str(tmp_path / "result")).count() == len(pages)
