@@ -88,8 +88,8 @@ class LakeTable:
         self._writer(rows).mode("errorifexists").parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows as new files."""
-        self._writer(rows).mode("append").parquet(self.path)
+        """Add all of the rows or none, as few new files."""
+        self.append_once(self._balanced(rows))
 
     def append_once(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add all of the rows or none, without a shuffle. A stream's batch is added only once."""
@@ -157,11 +157,12 @@ class LakeTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         self.commits.settle()
+        return self._balanced(rows).write.partitionBy(*self.partition_by)
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Merge small partitions into one task, and split a hot one over many."""
         rows = rows.select(self.columns)
-        if self.partition_by:
-            # Rebalancing merges small partitions into one task and splits a hot one over many.
-            rows = rows.hint("rebalance", *self.partition_by)
-        return rows.write.partitionBy(*self.partition_by)
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
