@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 from threading import Lock
 from weakref import WeakSet
@@ -23,7 +24,7 @@ _supplying = Lock()
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Pass the Arrow batches of each partition through a function of this library."""
     supply_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(partial(_frugally, work), schema)
 
 
 def supply_library(spark: SparkSession) -> None:
@@ -40,6 +41,13 @@ def supply_library(spark: SparkSession) -> None:
         _supplied.add(spark.sparkContext)
 
 
+def _frugally(work: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    """Let Arrow share NumPy's allocator, and hand memory back, since workers outlive tasks."""
+    pa.set_memory_pool(pa.system_memory_pool())
+    yield from work(batches)
+    pa.system_memory_pool().release_unused()
+
+
 def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
