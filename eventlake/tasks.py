@@ -10,11 +10,13 @@ from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlake.sources.filesystem import Location
 from eventlake.sources.workspace import new_folder
 
+Arrays = Iterator[pa.Array]
 Batches = Iterator[pa.RecordBatch]
 
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -27,6 +29,19 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
     return rows.mapInArrow(partial(_frugally, work), schema)
 
 
+def filter_rows(rows: DataFrame, value: Column, test: Callable[[Arrays], Arrays]) -> DataFrame:
+    """Keep the rows whose `value` passes a function of this library, which gives a flag for each.
+
+    Only the value goes to Python, so the other columns may have any name and type.
+    """
+
+    def passes(values: Arrays) -> Arrays:
+        return _frugally(test, values)
+
+    supply_library(rows.sparkSession)
+    return rows.where(F.arrow_udf(passes, "BOOLEAN")(value))
+
+
 def supply_library(spark: SparkSession) -> None:
     """Send the library's modules to the executors, once, so it need not be installed there."""
     with _supplying:
@@ -41,7 +56,7 @@ def supply_library(spark: SparkSession) -> None:
         _supplied.add(spark.sparkContext)
 
 
-def _frugally(work: Callable[[Batches], Batches], batches: Batches) -> Batches:
+def _frugally(work: Callable[[Iterator], Iterator], batches: Iterator) -> Iterator:
     """Let Arrow share NumPy's allocator, and hand memory back, since workers outlive tasks."""
     pa.set_memory_pool(pa.system_memory_pool())
     yield from work(batches)

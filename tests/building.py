@@ -1,6 +1,8 @@
 """Shorthands for building small inputs, all made up for the tests, and for reading results."""
 
+import io
 import json
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -54,6 +56,13 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(fetched, key=lambda row: [(value is not None, value) for value in row])
 
 
+def physical_plan(result: DataFrame) -> str:
+    """Return what `explain` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def data_files(folder: str) -> set[Path]:
     """List the Parquet files that a reader of the folder sees."""
     found = (path.relative_to(folder) for path in Path(folder).rglob("*.parquet"))
