@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.llm.corpus import document_texts, filter_by_ids, plain_words, whole_text
+from eventlake.llm.sieve import sieved
 from eventlake.operators.joins import broadcast_if_small, join_on
 from eventlake.sources.workspace import materialize, materialize_counted
 
@@ -29,7 +30,6 @@ MIN_CONTAINMENT = 0.8
 # A signature has this many more min-hashes than may be missing, so chance hits are no candidates.
 _LEAST_AGREEING = 3
 _LEAST_HASH = -(2**63)
-_SIEVE_WORDS = 2**20
 
 
 @dataclass(frozen=True)
@@ -68,12 +68,12 @@ def find_leaks(
 
     sketches = _shingles(texts, widths, shingle_words).where(F.col("hash") <= _ceiling(partitions))
     index = broadcast_if_small(signatures.select("hash", "item", "quorum"), signature_count)
-    votes = _sieved(sketches, signatures).join(index, "hash").groupBy("doc_id", "item", "quorum")
+    votes = sieved(sketches, signatures).join(index, "hash").groupBy("doc_id", "item", "quorum")
     agreeing = votes.agg(F.count_distinct("hash").alias("agreeing")).where("agreeing >= quorum")
     candidates, candidate_count = materialize_counted(agreeing.select("doc_id", "item"))
 
     suspects = filter_by_ids(texts, broadcast_if_small(candidates, candidate_count), keep=True)
-    present = _sieved(_shingles(suspects, widths, shingle_words), wanted)
+    present = sieved(_shingles(suspects, widths, shingle_words), wanted)
     claimed = candidates.join(wanted, "item")
     return _verified(claimed, present.select("doc_id", _shingle_text()))
 
@@ -125,20 +125,6 @@ def _ceiling(partitions: list[_Partition]) -> Column:
     return ceiling
 
 
-def _sieved(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """Drop nearly all rows whose `hash` is not known, before anything is shuffled.
-
-    The sieve is a Bloom filter as a table of 64-bit words. It has a fixed number of them, and so
-    can be broadcast however large the benchmark is.
-    """
-    place = F.pmod("hash", F.lit(_SIEVE_WORDS))
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(hash >> {low} & 63))" for low in (20, 26, 32, 38)))
-    sieve = known.groupBy(place.alias("place")).agg(F.bit_or(bits).alias("bits"))
-    passes = (place == F.col("place")) & (F.col("bits").bitwiseAND(bits) == bits)
-    # A semi-join would be pushed below the hashing, and repeat that for each mention of the hash.
-    return rows.join(F.broadcast(sieve), passes).select(rows.columns)
-
-
 def _verified(claimed: DataFrame, present: DataFrame) -> DataFrame:
     shared = join_on(claimed, present, ["doc_id", "shingle"], "left_semi")
     counted = shared.groupBy("doc_id", "item", "item_id", "size", "needed").count()
