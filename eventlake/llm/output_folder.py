@@ -56,6 +56,6 @@ def write_whole(rows: DataFrame, path: str) -> None:
 
 
 def attempt_name() -> str:
-    """Give a file name that only the running attempt of a task uses."""
+    """Give a file name that only the running attempt of a task uses. Names sort like tasks."""
     task = TaskContext.get()
-    return f"part-{task.partitionId():06d}-{task.taskAttemptId()}"
+    return f"part-{task.partitionId():010d}-{task.taskAttemptId()}"

@@ -3,6 +3,7 @@
 import os
 from itertools import accumulate, chain
 from pathlib import Path
+from unittest.mock import patch
 from zlib import crc32
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from eventlake.llm import addressable_codes, tokenizing
+from eventlake.llm.output_folder import attempt_name
 from eventlake.llm.token_files import write_tokens
 from eventlake.llm.tokenizing import TextEncoder
 from tests.building import rows
@@ -58,6 +60,15 @@ def test_no_documents_give_readable_files(spark, tmp_path):
     assert write_tokens(documents(spark, []), encoder, str(tmp_path)).documents().isEmpty()
 
 
+def test_files_sort_in_the_order_of_their_tasks_however_many_there_are():
+    partitions = [0, 9, 10, 999_999, 1_000_000, 2**31 - 1]
+    with patch("pyspark.TaskContext.get") as running:
+        running().partitionId.side_effect = partitions
+        running().taskAttemptId.return_value = 7
+        names = [attempt_name() for _ in partitions]
+    assert names == sorted(names)
+
+
 def test_a_full_memo_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokenizing, "_MEMO_BYTES", 20_000)
     whole, by_word = (TextEncoder.from_file(tokenizer_file(), 2, flag) for flag in (False, True))
