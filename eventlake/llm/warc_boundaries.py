@@ -73,13 +73,13 @@ def _jump(links: DataFrame) -> DataFrame:
 def _propose(batches: Batches) -> Batches:
     for batch in batches:
         for split in batch.to_pylist():
-            offsets, successors = _candidates(split["path"], split["start"], split["stop"])
+            offsets, successors = _candidates(**split)
             paths = pa.repeat(split["path"], len(offsets))
             exits = _exits(offsets, successors)
             yield pa.record_batch({"path": paths, "offset": offsets, "exit": exits})
 
 
-def _candidates(path: str, start: int, stop: int) -> np.ndarray:
+def _candidates(path: str, size: int, start: int, stop: int) -> np.ndarray:
     """Find the offsets in a split where something like a record starts, and where each ends."""
     file, compressed = open_archive(path)
     with file:
@@ -87,7 +87,7 @@ def _candidates(path: str, start: int, stop: int) -> np.ndarray:
         file.seek(start)
         window = file.read(stop - start + len(magic) - 1)
         offsets = (start + found.start() for found in re.finditer(re.escape(magic), window))
-        links = [(at, end) for at in offsets if (end := successor(file, at, compressed))]
+        links = [(at, end) for at in offsets if (end := successor(file, at, size, compressed))]
     return np.array(links, np.int64).reshape(-1, 2).T
 
 

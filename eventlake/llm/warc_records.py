@@ -28,15 +28,17 @@ def render(fields: Mapping[str, object], block: bytes, compressed: bool) -> byte
     return zlib.compress(record, 1, _GZIP_FORMAT) if compressed else record
 
 
-def successor(file: BinaryIO, offset: int, compressed: bool) -> int | None:
-    """Tell where the record at an offset ends, or None if there is no whole record."""
+def successor(file: BinaryIO, offset: int, size: int, compressed: bool) -> int | None:
+    """Tell where the record at an offset ends, or None if it is not whole within `size` bytes."""
     file.seek(offset)
     try:
         if compressed:
             for _ in _inflate(file):
                 pass
         else:
-            file.seek(_block_size(_read_fields(file)), io.SEEK_CUR)
+            end = _block_size(_read_fields(file)) + file.tell()
+            # A payload may claim any length, and object stores refuse to seek past the end.
+            file.seek(min(end, size))
             _read_end(file)
     except NoRecordError:
         return None

@@ -1,12 +1,14 @@
 """Archives that are written and read back, with made-up payloads that imitate records."""
 
 import gzip
+import io
 from hashlib import sha1
 
+import pyarrow as pa
 import pytest
 
 from eventlake.llm.warc_reading import BrokenArchiveError, read_archives
-from eventlake.llm.warc_records import render
+from eventlake.llm.warc_records import render, successor
 from eventlake.llm.warc_writing import write_archives
 from tests.building import rows
 from tests.llm.texts import in_order, odd_entries, pages, prose
@@ -58,3 +60,10 @@ def test_no_pages_and_a_page_of_nulls(spark, tmp_path, entries):
     write_archives(pages(spark, entries), str(tmp_path))
     found = rows(read_archives(spark, str(tmp_path)), "page_id", "url", "payload")
     assert found == [(None, None, b"")] * len(entries)
+
+
+def test_a_length_beyond_the_end_is_no_record_on_a_store_that_cannot_seek_there():
+    whole = render(DECOY, b"WARC/1.1\r\nContent-Length: 999999\r\n\r\n", compressed=False)
+    file = io.BufferedReader(pa.BufferReader(whole))
+    assert successor(file, 0, len(whole), compressed=False) == len(whole)
+    assert successor(file, whole.rindex(b"WARC/1.1"), len(whole), compressed=False) is None
