@@ -9,8 +9,9 @@ it, so a lost executor costs part of one stage at most. To keep the results, run
 which also goes on after the last finished stage if it is started again.
 
 All stages read texts whole, however long, and give no rows for no documents. Extra columns pass
-through unchanged, whatever their names, and may be null like `doc_id`, `text` and `source`. In the
-filtering stages, rows that share an id are one document, and ties go to the least id.
+through unchanged, whatever their names, and may be null like `doc_id`, `text` and `source`. Quality
+is judged row by row. In the two stages after it, rows that share an id are one document, and ties
+go to the least id.
 """
 
 import argparse

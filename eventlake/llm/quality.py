@@ -1,5 +1,10 @@
-"""Quality rules: two fixed rules, and an isolation forest over the statistics of each text."""
+"""Quality rules: two fixed rules, and an isolation forest over the statistics of each text.
 
+Fitting measures the labelled documents. After that a verdict depends on the text alone, so the
+corpus is judged or filtered in one pass, without a join or a shuffle.
+"""
+
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -10,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.calibration import best_thresholds
-from eventlake.llm.corpus import document_labels, document_texts, filter_by_ids
+from eventlake.llm.corpus import document_labels, document_texts, whole_text
 from eventlake.llm.isolation_forest import IsolationForest
+from eventlake.llm.sieve import sieved
 from eventlake.llm.words import Words, filled_pieces, text_slices
-from eventlake.operators.joins import broadcast_if_small
-from eventlake.sources.workspace import materialize, materialize_counted
-from eventlake.tasks import Batches, map_batches
+from eventlake.sources.workspace import materialize
+from eventlake.tasks import Arrays, Batches, filter_rows, map_batches
 
 STATISTICS = (
     "n_words",
@@ -34,72 +39,113 @@ DEFAULT_THRESHOLD = 0.65
 _SYMBOLS = r"[#*$%&|<>]"
 _DAMPING_WORDS = 100
 _DAMPING_LINES = 10
+_SCORED_AT_ONCE = 512
+_MEASURED = "".join(f"{name} BIGINT, " for name in ("doc_id", *STATISTICS)) + "base_failed BOOLEAN"
+
+
+@dataclass(frozen=True)
+class BaseRules:
+    """A text needs `min_words`, and at most `max_repeat_percent` of them in repeated windows."""
+
+    min_words: int = 50
+    max_repeat_percent: int = 50
+
+    def failed(self, words: np.ndarray, repeat_words: np.ndarray) -> np.ndarray:
+        """Tell which texts break a rule."""
+        return (words < self.min_words) | (100 * repeat_words > self.max_repeat_percent * words)
 
 
-def judge_quality(
+@dataclass(frozen=True)
+class QualityModel:
+    """Keeps the texts that pass the base rules and have an anomaly score under the threshold.
+
+    A null or empty text has no words and so fails; a very long one is measured whole and is not
+    rejected for its length. Each row is judged by its own text, also if its id is null or repeated,
+    and no documents give no rows.
+    """
+
+    rules: BaseRules
+    forest: IsolationForest
+    threshold: float
+
+    def judge(self, docs: DataFrame) -> DataFrame:
+        """Give each row's `text_statistics`, `anomaly_score`, `kept` and the `threshold`."""
+        schema = f"{_MEASURED}, anomaly_score DOUBLE, kept BOOLEAN"
+        judged = map_batches(document_texts(docs), self._judge, schema)
+        return judged.withColumn("threshold", F.lit(self.threshold))
+
+    def filter(self, docs: DataFrame) -> DataFrame:
+        """Give the rows that `judge` keeps, with all their columns."""
+        return filter_rows(docs, whole_text(), self._keeps)
+
+    def _judge(self, batches: Batches) -> Batches:
+        for batch in _score(self.forest, _measure(self.rules, batches)):
+            usual = pc.less(batch["anomaly_score"], self.threshold)
+            yield batch.append_column("kept", pc.and_not(usual, batch["base_failed"]))
+
+    def _keeps(self, texts: Arrays) -> Arrays:
+        batches = (pa.record_batch({"text": some}) for some in texts)
+        return (batch["kept"] for batch in self._judge(batches))
+
+
+def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
-    min_words: int = 50,
-    max_repeat_percent: int = 50,
+    rules: BaseRules = BaseRules(),
     sample_rows: int = 16_384,
     seed: int = 0,
-) -> DataFrame:
-    """Give each document its statistics, `base_failed`, `kept`, `anomaly_score` and `threshold`.
-
-    A document fails the base rules with fewer than `min_words` words, or with more than
-    `max_repeat_percent` of them in repeated three-word windows. Any other is kept if its anomaly
-    score is under the threshold. `labels` has `doc_id` and `quality`, 1 for good and 0 for bad.
+) -> QualityModel:
+    """Fit forest and threshold. `labels` has `doc_id` and `quality`, 1 for good and 0 for bad.
 
     The forest is grown on at most `sample_rows` of the documents labelled good, because junk is
     often too common to stand out in a mixed sample; without any, on those not labelled bad. The
     threshold is the one with the fewest errors over all labelled documents that pass the rules.
-
-    A null or empty text has no words and so fails; a very long one is measured whole and is not
-    rejected for its length. There is one result per input row, also for repeated rows and null ids.
-    Other columns are ignored, and no documents give no rows.
     """
-    too_short = F.col("n_words") < min_words
-    too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
-    measured = text_statistics(docs).withColumn("base_failed", too_short | too_repetitive)
-    good = materialize(document_labels(labels, "quality")).withColumnRenamed("label", "good")
-    measured = materialize(measured.join(good, "doc_id", "left"))
-
-    forest = _grow_forest(measured.where(~F.col("base_failed")), sample_rows, seed)
-    schema = f"{measured.schema.toDDL()}, score DOUBLE"
-    scored = materialize(map_batches(measured, partial(_score, forest), schema))
-    labelled = scored.where(~F.col("base_failed") & F.isnotnull("good"))
-    best = best_thresholds(labelled.withColumn("label", ~F.col("good"))).first()
-    threshold = F.lit(best.threshold if best else DEFAULT_THRESHOLD)
-    return scored.select(
-        "doc_id",
-        *STATISTICS,
-        "base_failed",
-        (~F.col("base_failed") & (F.col("score") < threshold)).alias("kept"),
-        F.col("score").alias("anomaly_score"),
-        threshold.alias("threshold"),
-    )
+
+    def passing(texts: DataFrame) -> DataFrame:
+        return text_statistics(texts, rules).where(~F.col("base_failed"))
+
+    def drawn(rows: DataFrame) -> pa.Table:
+        shuffled = rows.orderBy(F.xxhash64(F.lit(seed), "doc_id"), *STATISTICS)
+        return shuffled.limit(sample_rows).toArrow()
+
+    known = materialize(document_labels(labels, "quality")).withColumnRenamed("label", "good")
+    hashed = F.xxhash64("doc_id").alias("hash")
+    likely_known = sieved(document_texts(docs).select("*", hashed), known.select(hashed))
+    labelled = materialize(passing(likely_known).join(known, "doc_id").hint("rebalance"))
+    unlabelled = passing(docs).join(known, "doc_id", "left_anti")
+    sample = drawn(labelled.where("good")) or drawn(unlabelled)
+    forest = IsolationForest.grow(_shares(sample), seed=seed)
+
+    schema = f"{labelled.schema.toDDL()}, anomaly_score DOUBLE"
+    scored = map_batches(labelled, partial(_score, forest), schema)
+    best = best_thresholds(scored.selectExpr("anomaly_score AS score", "NOT good AS label")).first()
+    return QualityModel(rules, forest, best.threshold if best else DEFAULT_THRESHOLD)
+
+
+def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Fit a `QualityModel` and give its verdict on every row. Other columns are ignored."""
+    return fit_quality(docs, labels).judge(docs)
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Keep the documents that `judge_quality` keeps. Rows that share an id go together."""
-    rejected = judge_quality(docs, labels).where(~F.col("kept")).select("doc_id").distinct()
-    return filter_by_ids(docs, broadcast_if_small(*materialize_counted(rejected)), keep=False)
+    """Fit a `QualityModel` and give the rows that it keeps, with all their columns."""
+    return fit_quality(docs, labels).filter(docs)
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
+def text_statistics(docs: DataFrame, rules: BaseRules = BaseRules()) -> DataFrame:
     """Measure each whole text, in one pass and without a shuffle.
 
     `word_chars` counts the code points in words and `n_symbols` the characters of `#*$%&|<>`.
     `n_lines` counts the lines that have a word, and `n_dup_lines` those equal to an earlier one.
     `n_repeat_words` counts the words in any three-word window that the text has more than once,
     `n_upper_words` those whose letters are all capitals and `n_letterless_words` those without
-    any. `n_letters` counts the letters.
+    any. `n_letters` counts the letters, and `base_failed` tells whether the text breaks `rules`.
     """
-    schema = ", ".join(f"{name} BIGINT" for name in ("doc_id", *STATISTICS))
-    return map_batches(document_texts(docs), _measure, schema)
+    return map_batches(document_texts(docs), partial(_measure, rules), _MEASURED)
 
 
-def _measure(batches: Batches) -> Batches:
+def _measure(rules: BaseRules, batches: Batches) -> Batches:
     for batch in text_slices(batches):
         words = Words.of(batch["text"])
         vocabulary, numbers = words.numbered()
@@ -116,7 +162,9 @@ def _measure(batches: Batches) -> Batches:
             "n_upper_words": words.totals(np.asarray(pc.utf8_is_upper(vocabulary))[numbers]),
             "n_letterless_words": words.totals(letters == 0),
         }
-        yield pa.record_batch({"doc_id": batch["doc_id"], **statistics})
+        failed = rules.failed(statistics["n_words"], statistics["n_repeat_words"])
+        others = {name: batch[name] for name in batch.column_names if name != "text"}
+        yield pa.record_batch({**others, **statistics, "base_failed": failed})
 
 
 def _count_letters(words: pa.StringArray) -> np.ndarray:
@@ -147,19 +195,10 @@ def _repeated(owners: np.ndarray, numbers: np.ndarray, base: int) -> np.ndarray:
     return marked
 
 
-def _grow_forest(passed: DataFrame, sample_rows: int, seed: int) -> IsolationForest:
-    def drawn(rows: DataFrame) -> pa.Table:
-        shuffled = rows.orderBy(F.xxhash64(F.lit(seed), "doc_id"), *STATISTICS)
-        return shuffled.limit(sample_rows).toArrow()
-
-    sample = drawn(passed.where("good")) or drawn(passed.where(F.isnull("good")))
-    return IsolationForest.grow(_shares(sample), seed=seed)
-
-
 def _score(forest: IsolationForest, batches: Batches) -> Batches:
     for batch in batches:
-        for part in pa.Table.from_batches([batch]).to_batches(max_chunksize=512):
-            yield part.append_column("score", pa.array(forest.scores(_shares(part))))
+        for part in pa.Table.from_batches([batch]).to_batches(_SCORED_AT_ONCE):
+            yield part.append_column("anomaly_score", pa.array(forest.scores(_shares(part))))
 
 
 def _shares(rows: pa.Table | pa.RecordBatch) -> np.ndarray:

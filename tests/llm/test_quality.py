@@ -7,8 +7,8 @@ import pytest
 
 from eventlake.llm.calibration import best_thresholds
 from eventlake.llm.isolation_forest import IsolationForest
-from eventlake.llm.quality import STATISTICS, judge_quality, text_statistics
-from tests.building import rows
+from eventlake.llm.quality import STATISTICS, fit_quality, judge_quality, text_statistics
+from tests.building import physical_plan, rows
 from tests.llm.texts import documents, in_order, labels, odd_entries, prose, split_words
 
 
@@ -48,6 +48,22 @@ def test_unlabelled_junk_is_rejected_and_prose_is_kept(spark):
     assert [doc_id for doc_id, kept in verdicts if kept] == [None, *range(300), 1007, 1008, 1008]
 
 
+def test_a_fitted_model_filters_other_documents_row_by_row_without_a_shuffle(spark):
+    # The junk is made up for the test.
+    junk = prose(1, 90).replace(" ", " | ")
+    seen = [*((number, prose(number, 60 + number)) for number in range(100)), (100, junk)]
+    known = labels(spark, "quality", [(number, int(number < 100)) for number, _ in seen])
+    model = fit_quality(documents(spark, seen), known)
+
+    sound = [(5, prose(500, 80)), *odd_entries()[7:]]
+    docs = documents(spark, [(5, junk), *odd_entries()[:7], *sound]).coalesce(1)
+    docs = docs.selectExpr("*", "map(1, array(doc_id)) AS `odd.name`")
+    kept = model.filter(docs)
+    assert kept.schema == docs.schema and rows(kept, "doc_id", "text") == in_order(sound)
+    assert rows(model.judge(docs).where("kept"), "doc_id") == rows(kept, "doc_id")
+    assert "Exchange" not in physical_plan(kept)
+
+
 def test_the_base_rules_hold_at_their_limits_without_any_labels(spark):
     texts = [prose(1, 49), prose(1, 50), "a " * 25 + prose(1, 25), "a " * 26 + prose(1, 25)]
     none = labels(spark, "quality", [])
