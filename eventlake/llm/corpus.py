@@ -45,6 +45,11 @@ def word_count(text: ColumnOrName) -> Column:
     return F.regexp_count(text, F.lit(_WORD)).cast("long")
 
 
+def has_word(text: Column) -> Column:
+    """Tell whether a text holds anything but ASCII white space."""
+    return text.rlike(_WORD)
+
+
 def plain_words(text: ColumnOrName) -> Column:
     """List the lower-cased runs of letters and digits, which ignores layout and punctuation."""
     return F.regexp_extract_all(F.lower(text), F.lit(_PLAIN_WORD), 0)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.columns import total
-from eventlake.llm.corpus import whole_text, word_count
+from eventlake.llm.corpus import has_word, whole_text, word_count
 from eventlake.operators.joins import broadcast_if_small, join_on
 from eventlake.operators.ordering import with_position, with_total_before
 from eventlake.session import shuffle_partitions
@@ -38,6 +38,7 @@ class Mix:
     sources: DataFrame
     # In training order by `slot` and `place`: `n_words` words from `first_word` on of a document.
     pieces: DataFrame
+    seed: int
 
     def taken(self) -> DataFrame:
         """Give each input row its source's figures and the words `taken` of it, repeats counted."""
@@ -50,13 +51,21 @@ class Mix:
 
         A source's last block may end inside a document. That one is kept whole if at least half of
         it is taken. Equal rows share their repeats evenly.
+
+        The blocks take a source's documents in the order of their draws, so the plan comes down to
+        each source's last repeat and draw. Texts meet only those, not a list of all documents.
         """
-        shares = self.taken().groupBy("doc_id", "content")
-        copies = F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("copies")
-        wanted, count = materialize_counted(shares.agg(copies).where("copies > 0"))
-        rows = docs.select(F.struct("*").alias("document"), "doc_id", _content())
-        chosen = join_on(rows, broadcast_if_small(wanted, count), ["doc_id", "content"])
-        repeated = chosen.select("document", F.explode(F.sequence(F.lit(1), "copies")))
+        shares = self.taken().groupBy("source", "content")
+        copies = F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("long")
+        repeats = shares.agg((copies - 1).alias("epoch")).where("epoch >= 0")
+        last = F.max(F.struct("epoch", _draw(self.seed))).alias("last")
+        ends = repeats.groupBy("source").agg(last).select("source", "last.*")
+
+        worded = docs.where(has_word(whole_text()))
+        rows = worded.select(F.struct("*").alias("document"), "source", _content())
+        rows = join_on(rows, broadcast_if_small(*materialize_counted(ends)), ["source"])
+        times = F.col("epoch").cast("int") + (_draw(self.seed) <= F.col("draw")).cast("int")
+        repeated = rows.select("document", F.explode(F.array_repeat(F.lit(True), times)))
         return repeated.select("document.*")
 
 
@@ -99,7 +108,7 @@ def plan_mix(
     quotas = materialize(with_total_before(quotas, ["source"], "blocks", "first_cell"))
     blocks = _blocks(sizes, quotas, count, block_words, seed)
     pieces = blocks.join(_schedule(quotas), ["first_cell", "block"]).drop("first_cell", "block")
-    return Mix(sizes, broadcast_if_small(sources, count), pieces)
+    return Mix(sizes, broadcast_if_small(sources, count), pieces, seed)
 
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -175,7 +184,7 @@ def _blocks(
     known = join_on(sizes.where("size > 0"), broadcast_if_small(quotas, source_count), ["source"])
     epoch = F.explode(F.sequence(F.lit(0), F.expr("(quota - 1) DIV source_size"))).alias("epoch")
     repeated = known.select(*sizes.columns, "first_cell", "quota", epoch)
-    drawn = repeated.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "content")).drop("content")
+    drawn = repeated.withColumn("draw", _draw(seed)).drop("content")
     laid = with_total_before(drawn, ["first_cell", "epoch", "draw", "row"], "size", "before")
     laid = materialize(laid.drop("draw"))
     origins = laid.groupBy("first_cell").agg(F.min("before").alias("origin"))
@@ -198,5 +207,10 @@ def _blocks(
     )
 
 
+def _draw(seed: int) -> Column:
+    """Give a document its place in the shuffle of one `epoch`."""
+    return F.xxhash64(F.lit(seed), "epoch", "content").alias("draw")
+
+
 def _content() -> Column:
     return F.xxhash64("doc_id", "source", whole_text()).alias("content")

@@ -4,9 +4,10 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventlake.llm.mixing import cycling_weights, golden_step, plan_mix
-from tests.building import rows
+from tests.building import physical_plan, rows
 from tests.llm.texts import documents, odd_entries, prose, split_words
 
 
@@ -62,6 +63,10 @@ def test_a_mix_of_uneven_and_odd_sources(spark, many_partitions):
     copies = Counter(rows(mixed))
     assert mixed.schema.names == docs.schema.names and copies.keys() < set(rows(docs))
     assert {row[0]: count for row, count in copies.items() if row[2] in ("a", "void")} == {700: 3}
+    planned = mix.taken().where("size > 0").groupBy("doc_id")
+    planned = planned.agg(F.expr("count(*) * round(sum(taken) / sum(size)) AS n")).where("n > 0")
+    assert {row[0]: count for row, count in copies.items()} == dict(rows(planned))
+    assert "Exchange hashpartitioning" not in physical_plan(mixed)
 
 
 @pytest.mark.parametrize("entries", [[], [(1, None, None), (2, " ", "a")]])
