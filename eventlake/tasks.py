@@ -29,17 +29,24 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
     return rows.mapInArrow(partial(_frugally, work), schema)
 
 
+def map_values(
+    spark: SparkSession, value: Column, work: Callable[[Arrays], Arrays], result_type: str
+) -> Column:
+    """Pass the Arrow arrays of one value through a function of this library, row for row."""
+
+    def mapped(values: Arrays) -> Arrays:
+        return _frugally(work, values)
+
+    supply_library(spark)
+    return F.arrow_udf(mapped, result_type)(value)
+
+
 def filter_rows(rows: DataFrame, value: Column, test: Callable[[Arrays], Arrays]) -> DataFrame:
     """Keep the rows whose `value` passes a function of this library, which gives a flag for each.
 
     Only the value goes to Python, so the other columns may have any name and type.
     """
-
-    def passes(values: Arrays) -> Arrays:
-        return _frugally(test, values)
-
-    supply_library(rows.sparkSession)
-    return rows.where(F.arrow_udf(passes, "BOOLEAN")(value))
+    return rows.where(map_values(rows.sparkSession, value, test, "BOOLEAN"))
 
 
 def supply_library(spark: SparkSession) -> None:
