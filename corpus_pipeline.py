@@ -10,8 +10,8 @@ which also goes on after the last finished stage if it is started again.
 
 All stages read texts whole, however long, and give no rows for no documents. Extra columns pass
 through unchanged, whatever their names, and may be null like `doc_id`, `text` and `source`. Quality
-is judged row by row. In the two stages after it, rows that share an id are one document, and ties
-go to the least id.
+is judged row by row, and each group of near copies keeps one row, by least id and then least text.
+Only decontamination takes rows that share an id for one document, and drops them together.
 """
 
 import argparse

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from eventlake.functions.columns import total
-from eventlake.llm.corpus import document_texts, filter_by_ids
+from eventlake.llm.corpus import document_texts, filter_by_ids, whole_text
 from eventlake.llm.gray_index import close_links
 from eventlake.llm.words import Words, boundaries, ranges, text_slices
 from eventlake.operators.components import connected_components
-from eventlake.operators.joins import broadcast_if_small, hot_keys, lookup_with_hot_keys
+from eventlake.operators.joins import broadcast_if_small, hot_keys, join_on, lookup_with_hot_keys
 from eventlake.sources.workspace import materialize, materialize_counted
-from eventlake.tasks import Batches, map_batches
+from eventlake.tasks import Arrays, Batches, map_batches, map_values
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -39,40 +39,25 @@ def near_duplicate_groups(
     names a group only if all its ids are null. Other columns are ignored, and no documents give no
     rows.
     """
-    prints = materialize(fingerprints(docs, shingle_words))
-    summary = F.min("doc_id").alias("least_id"), F.count("*").alias("rows")
-    distinct = materialize(prints.groupBy("fingerprint").agg(*summary))
-    count, rows = distinct.agg(F.count("*"), total("rows")).first()
-
-    labels = connected_components(close_links(distinct, count, max_distance))
-    linked = labels.toDF("fingerprint", "component").join(distinct, "fingerprint")
-    linked, linked_count = materialize_counted(linked)
-    groups = linked.groupBy("component").agg(
-        F.min("least_id").alias("component_id"), F.count("*").alias("members")
-    )
-    large = hot_keys(groups, "component", "members", linked_count)
-    named = lookup_with_hot_keys(linked, groups, "component", large, ["fingerprint"])
-    names = distinct.join(named.select("fingerprint", "component_id"), "fingerprint", "left")
-    names = names.select("fingerprint", F.nvl("component_id", "least_id").alias("component_id"))
-    copied = hot_keys(distinct, "fingerprint", "rows", rows)
-    members = lookup_with_hot_keys(prints, names, "fingerprint", copied, ["doc_id"])
-    return members.select("doc_id", "fingerprint", "component_id")
+    return _members(docs, shingle_words, max_distance).drop("component")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep the document with the least id of each group. Of rows that share an id, one stays."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    stays = F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("stays")
-    ids = groups.groupBy("doc_id").agg(stays, F.count("*").alias("rows"))
+    """Keep exactly one row of each group, with all its columns: least id first, then least text.
+
+    Rows that share an id, null included, are told apart by their texts, so no group is lost.
+    """
+    members = _members(docs, shingle_words, max_distance)
+    leads = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    ids = members.groupBy("doc_id").agg(F.bool_or(leads).alias("stays"), F.count("*").alias("rows"))
     touched, count = materialize_counted(ids.where(~F.col("stays") | (F.col("rows") > 1)))
     untouched = filter_by_ids(docs, broadcast_if_small(touched, count), keep=False)
     if (repeated := touched.where("stays")).isEmpty():
         return untouched
-    copies = filter_by_ids(docs, broadcast_if_small(repeated, count), keep=True)
-    first = F.min_by(F.struct("*"), F.coalesce("text", F.lit(""))).alias("row")
-    return untouched.union(copies.groupBy("doc_id").agg(first).select("row.*"))
+    namesakes = filter_by_ids(docs, broadcast_if_small(repeated, count), keep=True)
+    return untouched.union(_one_per_group(namesakes, members.where(leads), shingle_words))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -85,10 +70,58 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return map_batches(document_texts(docs), work, "doc_id BIGINT, fingerprint BIGINT")
 
 
+def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Group the rows. Two groups may share their least id, but never their `component`."""
+    prints = materialize(fingerprints(docs, shingle_words))
+    summary = F.min("doc_id").alias("least_id"), F.count("*").alias("rows")
+    distinct = materialize(prints.groupBy("fingerprint").agg(*summary))
+    count, rows = distinct.agg(F.count("*"), total("rows")).first()
+
+    labels = connected_components(close_links(distinct, count, max_distance))
+    linked = labels.toDF("fingerprint", "component").join(distinct, "fingerprint")
+    linked, linked_count = materialize_counted(linked)
+    groups = linked.groupBy("component").agg(
+        F.min("least_id").alias("component_id"), F.count("*").alias("members")
+    )
+    large = hot_keys(groups, "component", "members", linked_count)
+    named = lookup_with_hot_keys(linked, groups, "component", large, ["fingerprint"])
+    named = named.select("fingerprint", "component", "component_id")
+    names = distinct.join(named, "fingerprint", "left").select(
+        "fingerprint",
+        F.nvl("component", "fingerprint").alias("component"),
+        F.nvl("component_id", "least_id").alias("component_id"),
+    )
+    copied = hot_keys(distinct, "fingerprint", "rows", rows)
+    members = lookup_with_hot_keys(prints, names, "fingerprint", copied, ["doc_id"])
+    return members.select("doc_id", "fingerprint", "component", "component_id")
+
+
+def _one_per_group(docs: DataFrame, leaders: DataFrame, shingle_words: int) -> DataFrame:
+    """Find the groups' `leaders` among rows that share ids, by fingerprinting those rows again."""
+
+    def printed(texts: Arrays) -> Arrays:
+        batches = text_slices(pa.record_batch({"text": some}) for some in texts)
+        return (pa.array(_simhash(batch, shingle_words)) for batch in batches)
+
+    key = ["doc_id", "fingerprint"]
+    rows = docs.select(
+        F.struct("*").alias("row"),
+        F.col("doc_id").cast("long").alias("doc_id"),
+        map_values(docs.sparkSession, whole_text(), printed, "BIGINT").alias("fingerprint"),
+    )
+    first = F.min_by("row", F.coalesce("row.text", F.lit(""))).alias("row")
+    leading = join_on(rows.groupBy(key).agg(first), leaders.distinct(), key)
+    return leading.groupBy("component").agg(first).select("row.*")
+
+
 def _fingerprint(shingle_words: int, batches: Batches) -> Batches:
     for batch in text_slices(batches):
-        hashes, counts = _shingle_hashes(Words.of(pc.ascii_lower(batch["text"])), shingle_words)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": _vote(hashes, counts)})
+        prints = _simhash(batch, shingle_words)
+        yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": prints})
+
+
+def _simhash(batch: pa.RecordBatch, shingle_words: int) -> np.ndarray:
+    return _vote(*_shingle_hashes(Words.of(pc.ascii_lower(batch["text"])), shingle_words))
 
 
 def _shingle_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -71,5 +71,13 @@ def test_one_row_of_each_group_stays(spark):
     assert rows(drop_near_duplicates(docs)) == rows(docs.where("doc_id % 2 = 0").distinct())
 
 
+def test_groups_that_share_an_id_each_keep_a_row(spark):
+    long, longer = prose(0, 5000), prose(0, 5020)
+    assert 0 < (fingerprint(long) ^ fingerprint(longer)).bit_count() <= 4
+    kept = [(1, "a copy"), (2, "its own"), (2, long), (None, "no id"), (None, None)]
+    docs = documents(spark, [*kept, (2, "a copy"), (2, longer), (None, "no id")])
+    assert rows(drop_near_duplicates(docs)) == rows(documents(spark, kept))
+
+
 def test_no_documents_have_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
