@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlake.llm.corpus import document_texts, given, plain_words
 from eventlake.llm.license_templates import CATEGORIES, Template, standard_templates
+from eventlake.llm.license_windows import close_windows
 from eventlake.operators.frames import literal_rows, select_once
 from eventlake.operators.joins import join_on
 
@@ -28,16 +29,20 @@ def find_licenses(
     """List each `passage` that is close to a template, with the closest one's licence and `dice`.
 
     A notice is a small part of most documents, so every sentence, line and paragraph is compared
-    as well as the whole text. Case, punctuation, layout and the spelling "licence" do not matter.
-    Among equally close templates the most restrictive licence wins.
+    as well as the whole text. So is every run of as many words as a template has, which may start
+    inside a sentence and cross paragraphs. Of the runs over one notice the closest is listed,
+    unless it follows "not" or lacks all that tells the licence's category. A piece of a wording
+    that the text has in full is not taken for another licence.
+
+    Case, punctuation, layout and the spelling "licence" do not matter. Among equally close
+    templates the most restrictive licence wins.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
     chosen = standard_templates() if templates is None else templates
     wordings = _wordings(docs.sparkSession, chosen, min_dice)
     texts = document_texts(docs).where(_has_any(_anchors(wordings), F.col("text")))
-    units = F.concat(F.array("text"), *(F.split("text", pattern) for pattern in _BREAKS))
-    passages = texts.select("doc_id", F.explode(F.array_distinct(units)).alias("passage"))
+    passages = _passages(texts, wordings, min_dice)
     passages = select_once(passages, passages.columns, {"bigrams": _bigrams(F.col("passage"))})
 
     size = F.size("bigrams")
@@ -48,7 +53,7 @@ def find_licenses(
     shared = F.size(F.array_intersect("bigrams", "wording"))
     within_bounds = size.between(F.col("least"), F.col("most"))
     dice = F.when(within_bounds, 2 * shared / (size + F.size("wording")))
-    close = pairs.withColumn("dice", dice).where(F.col("dice") >= min_dice)
+    close = pairs.withColumn("dice", dice).where((F.col("dice") >= min_dice) & ~_is_piece())
     closest = F.max(F.struct("dice", _strictness(), "license", "category")).alias("closest")
     best = close.groupBy("doc_id", "passage").agg(closest)
     return best.select("doc_id", "closest.license", "closest.category", "closest.dice", "passage")
@@ -74,10 +79,46 @@ def scan_licenses(
     )
 
 
+def _passages(texts: DataFrame, wordings: DataFrame, min_dice: float) -> DataFrame:
+    """List each `passage` to compare, with the wordings that its text has `verbatim`."""
+
+    def marked(passages: Column, is_window: bool) -> Column:
+        mark = F.lit(is_window).alias("is_window")
+        return F.transform(passages, lambda passage: F.struct(passage.alias("passage"), mark))
+
+    def worded(window: Column) -> Column:
+        return F.struct(window.license.alias("license"), _bigrams(window.passage).alias("wording"))
+
+    text, ranked = F.col("text"), wordings.select("*", _strictness())
+    windows = close_windows(text, _all_bigrams(text), ranked, min_dice)
+    searched = select_once(texts, texts.columns, {"windows": windows})
+    exact = F.transform(F.filter("windows", lambda window: window.dice == 1), worded)
+    searched = select_once(searched, searched.columns, {"verbatim": F.array_distinct(exact)})
+    units = F.concat(F.array(text), *(F.split(text, pattern) for pattern in _BREAKS))
+    runs = F.array_distinct("windows.passage")
+    both = F.concat(marked(F.array_except(units, runs), False), marked(runs, True))
+    return searched.select("doc_id", "verbatim", F.inline(both))
+
+
+def _is_piece() -> Column:
+    """Tell whether all that an inexact match rests on is in another licence's verbatim wording.
+
+    A break can cut a notice off before its name. Windows have been weighed by their places instead.
+    """
+    shared = F.array_intersect("bigrams", "wording")
+
+    def explains(other: Column) -> Column:
+        unexplained = F.size(F.array_except(shared, other.wording))
+        return (other.license != F.col("license")) & (unexplained == 0)
+
+    return ~F.col("is_window") & (F.col("dice") < 1) & F.exists("verbatim", explains)
+
+
 def _wordings(spark: SparkSession, templates: Sequence[Template], min_dice: float) -> DataFrame:
     """Give each template's bigrams, and the `least` and `most` bigrams of a passage close to it."""
     rows = literal_rows(spark, templates, "license STRING, category STRING, text STRING")
-    worded = select_once(rows, ["license", "category"], {"wording": _bigrams(F.col("text"))})
+    measures = {"wording": _bigrams(F.col("text")), "words": F.size(plain_words("text"))}
+    worded = select_once(rows, ["license", "category"], measures)
     size, ratio = F.size("wording"), min_dice / (2 - min_dice)
     bounds = {"least": F.ceil(F.round(size * ratio, 6)), "most": F.floor(F.round(size / ratio, 6))}
     return worded.where(size > 0).withColumns(bounds)

@@ -10,6 +10,32 @@ from tests.building import rows
 from tests.llm.texts import documents, odd_entries, prose
 
 
+def full_text(name: str, *paragraph_starts: str) -> str:
+    text = max((each.text for each in standard_templates() if each.license == name), key=len)
+    text = " ".join(text.split())
+    for start in paragraph_starts:
+        text = text.replace(f" {start}", f"\n\n{start}")
+    return text
+
+
+def dice_of(text: str, template: Template) -> float:
+    own, other = set(pairwise(text.split())), set(pairwise(template.text.split()))
+    return 2 * len(own & other) / (len(own) + len(other)) if own else 0
+
+
+def brute_force(entries: list[tuple], templates: list[Template]) -> list[tuple]:
+    """Compare the whole text and every window, for one-line texts with one notice at most."""
+    expected = []
+    for number, text in entries:
+        for template in templates:
+            words, size = text.split(), len(template.text.split())
+            windows = (" ".join(words[at : at + size]) for at in range(len(words) - size + 1))
+            best = max(((dice_of(each, template), each) for each in windows), default=(0, ""))
+            scores = {(dice_of(text, template), text), best}
+            expected += [(number, template.license, dice) for dice, _ in scores if dice >= 0.8]
+    return sorted(expected)
+
+
 def test_notices_and_wrapped_texts_are_found_inside_documents(spark):
     mit = max((each.text for each in standard_templates() if each.license == "MIT"), key=len)
     comment = textwrap.indent(textwrap.fill(" ".join(mit.split()), 50), " * ")
@@ -38,17 +64,75 @@ def test_pruning_loses_no_match(spark):
         words = draw.choice(templates).text.split()
         cut, extra = (draw.choice([0, draw.randint(0, len(words) // 2 + 1)]) for _ in range(2))
         entries.append((number, " ".join([*words[cut:], prose(100 + number, extra)])))
-    expected = []
-    for number, text in entries:
-        for template in templates:
-            own, other = set(pairwise(text.split())), set(pairwise(template.text.split()))
-            if own and (dice := 2 * len(own & other) / (len(own) + len(other))) >= 0.8:
-                expected.append((number, template.license, dice))
+    expected = brute_force(entries, templates)
     found = find_licenses(documents(spark, entries), templates)
     assert rows(found, "doc_id", "license", "dice") == expected
     assert any(dice == 0.8 for *_, dice in expected)
 
 
+def test_wordings_are_found_across_paragraphs_and_inside_sentences(spark):
+    mit = full_text("MIT", "The above", "THE SOFTWARE IS")
+    bsd = full_text("BSD-3-Clause", "1.", "2.", "3.", "THIS SOFTWARE IS")
+    gpl = "released under the GNU General Public License, version 2"
+    # The notices and their owner are made up for the test.
+    notices = [
+        ("\n\n", mit, "MIT"),
+        ("\n\n", bsd, "BSD-3-Clause"),
+        ("\n\n", full_text("BSD-2-Clause", "1.", "2.", "THIS SOFTWARE IS"), "BSD-2-Clause"),
+        ("This project is ", "licensed under the MIT License.", "MIT"),
+        ("Copyright 2020 Acme Inc, ", "all rights reserved.", "all-rights-reserved"),
+        ("İ 👍 Acme has ", "ALL rights reserved", "all-rights-reserved"),
+        ("It was ", gpl, "GPL-2.0"),
+    ]
+    entries = [
+        (n, f"{prose(n, 500)}. {lead}{passage} {prose(n, 500)}")
+        for n, (lead, passage, _) in enumerate(notices)
+    ]
+    found = rows(scan_licenses(documents(spark, entries)), "doc_id", "dice", "passage", "licenses")
+    assert found == [(n, 1.0, passage, [name]) for n, (_, passage, name) in enumerate(notices)]
+
+
+def test_each_notice_in_running_text_gives_its_own_licence_and_no_other(spark):
+    mit, gpl = full_text("MIT"), "under the GNU General Public License, version"
+    # The notices are made up for the test.
+    notices = {
+        f"licensed {gpl} 2 or licensed {gpl} 3": ["GPL-2.0", "GPL-3.0"],
+        f"offered {gpl} 2 {mit}": ["GPL-2.0", "MIT"],
+        mit.replace("The above", "all rights reserved the above"): ["MIT", "all-rights-reserved"],
+        f"licensed {gpl} 2 and " * 300 + "released under the ISC License": ["GPL-2.0", "ISC"],
+        "this work is licensed under the terms of a private contract": [],
+        f"this work is not licensed {gpl} 3": [],
+    }
+    entries = [(n, f"{prose(n, 500)} {text} {prose(n, 500)}") for n, text in enumerate(notices)]
+    found = rows(scan_licenses(documents(spark, entries)), "doc_id", "licenses")
+    assert found == list(enumerate(notices.values()))
+
+
+def test_every_wording_keeps_its_licence_when_breaks_cut_it_up(spark):
+    templates = standard_templates()
+    cut_up = ("\n\n".join(textwrap.wrap(each.text, 20)) for each in templates)
+    entries = [(n, f"{prose(n, 200)} {text} {prose(n, 200)}") for n, text in enumerate(cut_up)]
+    found = rows(scan_licenses(documents(spark, entries)), "doc_id", "dice", "licenses")
+    assert found == [(n, 1.0, [each.license]) for n, each in enumerate(templates)]
+
+
+def test_pruning_loses_no_window(spark):
+    draw = random.Random(1)
+    templates = [Template(f"L{n}", "permissive", prose(n, n)) for n in (2, 6, 11, 31)]
+    templates.append(Template("repeating", "permissive", f"{prose(50, 20)} {prose(50, 8)}"))
+    entries = []
+    for number in range(300):
+        # The damage to the wordings is made up for the test.
+        words = draw.choice(templates).text.split()
+        for _ in range(draw.randint(0, 3)):
+            at = draw.randint(0, len(words))
+            words[at : at + draw.randint(0, 2)] = ["x"] * draw.randint(0, 2)
+        before, after = (prose(seed + number, draw.choice([0, 1, 60])) for seed in (1000, 2000))
+        entries.append((number, " ".join([before, *words, after]).strip()))
+    found = find_licenses(documents(spark, entries), templates)
+    assert rows(found, "doc_id", "license", "dice") == brute_force(entries, templates)
+
+
 def test_no_documents_or_no_templates(spark):
     assert scan_licenses(documents(spark, [])).isEmpty()
     scanned = scan_licenses(documents(spark, [(1, "All rights reserved.")]), templates=[])
