@@ -2,11 +2,13 @@
 
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.operators.joins import join_on
+from eventlake.session import copy_session
 from eventlake.sources.catalog import discover_schema
 from eventlake.sources.filesystem import Location
 from eventlake.sources.tables import LakeTable
@@ -14,6 +16,11 @@ from eventlake.sources.workspace import materialize
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# Each date is a scan of its own, so this bounds the size of a write's plan.
+_DATES_PER_WRITE = 100
+# A date or row group is cut into several files only from this many times the target on.
+_OVERSIZE = 1.5
+
 
 class CompactionError(RuntimeError):
     """The compacted table does not hold as many rows as the original."""
@@ -37,25 +44,17 @@ def compact(
 
     The source is only read, so a stop at any point loses and doubles nothing. The call returns
     once every date has as many rows in the copy as in the source; only then should readers move
-    to the new path and the old files be given up. Every output file has a task of its own, so a
-    large date is written by many.
+    to the new path and the old files be given up. No row is shuffled: a task reads about
+    `target_bytes` of one date's files and writes them as one, so a large date is written by many.
     """
     # Columns that newer files have gained must survive, whether or not the caller declared them.
     folders = dates and source.folders_of(source.read().where(F.col("date").between(*dates)))
     source = replace(source, schema=discover_schema(source, folders).toDDL())
     # One listing serves both the count and the copy, even while a stream adds files.
-    rows = _scan(source).where(F.col("date").between(*dates)) if dates else _scan(source)
+    rows = _scan(replace(source, spark=copy_session(source.spark)))
+    rows = rows.where(F.col("date").between(*dates)) if dates else rows
     before = materialize(_layout(rows))
-    wanted = F.greatest(F.round(F.col("bytes") / target_bytes), F.lit(1)).cast("int")
-    # One row per partition folder, of which Spark's file index already holds a list.
-    plan = before.select("date", wanted.alias("_files")).withColumn(
-        "_first", F.sum("_files").over(Window.orderBy("date")) - F.col("_files")
-    )
-    tasks = plan.agg(F.sum("_files")).first()[0] or 1
-    draw = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("_draw")
-    task = (F.col("_first") + F.pmod("_draw", "_files")).cast("int")
-    placed = join_on(rows.select("*", draw), F.broadcast(plan), ["date"])
-    placed.repartitionById(tasks, task).select(rows.columns).write.partitionBy("date").parquet(path)
+    _write_packed(rows, before, path, target_bytes)
 
     target = replace(source, path=path)
     after = materialize(_layout(_scan(target)))
@@ -64,11 +63,11 @@ def compact(
         # A new stream would land the rows of the copy a second time.
         target.commits.lock()
     files = join_on(
-        before.select("date", F.col("files").alias("files_before")),
         after.select("date", F.col("files").alias("files_after")),
+        before.select("date", F.col("files").alias("files_before")),
         ["date"],
     )
-    return Compacted(target, files)
+    return Compacted(target, files.select("date", "files_before", "files_after"))
 
 
 def compact_in_place(
@@ -99,6 +98,32 @@ def _layout(rows: DataFrame) -> DataFrame:
     )
 
 
+def _write_packed(rows: DataFrame, layout: DataFrame, path: str, target_bytes: int) -> None:
+    """Have Spark pack each date's files into tasks, which changes the session of `rows`."""
+    settings = rows.sparkSession.conf
+    settings.set("spark.sql.files.openCostInBytes", 0)
+    settings.set("spark.sql.files.minPartitionNum", 1)
+    settings.unset("spark.sql.files.maxPartitionNum")
+    # A task has one date, and with a writer to spare Spark does not sort its rows by that first.
+    settings.set("spark.sql.maxConcurrentOutputFileWriters", 2)
+
+    day, largest = F.unix_date("date"), int(_OVERSIZE * target_bytes)
+    size = F.when(F.col("bytes") < largest, largest).otherwise(target_bytes)
+    # A scan cannot split a row group, so an oversized one is cut by its rows as it is written.
+    most_rows = F.ceil(F.max(F.col("rows") / F.col("bytes")) * largest)
+    # One entry per partition folder, of which Spark's file index already holds a list.
+    plan = layout.groupBy(size).agg(most_rows, F.collect_list(F.struct(day))).collect()
+    # This fails if the path is taken, and makes the folder even for a table without rows.
+    rows.limit(0).write.partitionBy("date").parquet(path)
+    for task_bytes, file_rows, days in plan:
+        settings.set("spark.sql.files.maxPartitionBytes", task_bytes)
+        settings.set("spark.sql.files.maxRecordsPerFile", file_rows)
+        for first in range(0, len(days), _DATES_PER_WRITE):
+            chosen = days[first : first + _DATES_PER_WRITE]
+            scans = (rows.where(day.eqNullSafe(one)) for (one,) in chosen)
+            reduce(DataFrame.union, scans).write.partitionBy("date").mode("append").parquet(path)
+
+
 def _check_same_rows(before: DataFrame, after: DataFrame) -> None:
     signed = before.select("date", -F.col("rows")).union(after.select("date", "rows"))
     balance = signed.toDF("date", "rows").groupBy("date").agg(F.sum("rows").alias("gained"))

@@ -127,6 +127,54 @@ def test_compaction_sizes_files_and_keeps_every_row_and_column(spark, lake):
         compaction.compact(lake.bronze, compacted.table.path)
 
 
+def write_scattered(spark, path, size, files):
+    """Store made-up events of two dates, in some files per date, and nine in ten on the first."""
+    events = spark.range(0, size, 1, files).selectExpr(
+        "sha2(string(id), 256) AS event_id", "date'2024-01-01' + int(id % 10 = 0) AS date"
+    )
+    events.write.partitionBy("date").mode("append").parquet(path)
+
+
+def shuffled_bytes(spark):
+    """Tell how much all tasks so far have read from shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleRead()
+
+
+def test_compaction_sends_no_rows_through_a_shuffle(spark, lake):
+    write_scattered(spark, lake.bronze.path, 40_000, files=8)
+    before = shuffled_bytes(spark)
+    compacted = compaction.compact_in_place(lake.bronze)
+    assert shuffled_bytes(spark) - before < 40_000
+    assert rows(compacted.files, "files_before", "files_after") == [(8, 1), (8, 1)]
+    assert lake.bronze.read().select("event_id").distinct().count() == 40_000
+
+
+def test_compaction_packs_uneven_files_by_size_and_leaves_the_session_alone(spark, lake):
+    write_scattered(spark, lake.bronze.path, 28_000, files=4)
+    write_scattered(spark, lake.bronze.path, 400, files=20)
+    settings, target = spark.conf.getAll, 1_000_000
+    compacted = compaction.compact(lake.bronze, lake.path("copy"), target)
+    assert rows(compacted.files) == [(date(2024, 1, 1), 24, 2), (date(2024, 1, 2), 24, 1)]
+    assert all(file.stat().st_size <= target for file in Path(lake.path("copy")).rglob("*.parquet"))
+    assert rows(compacted.table.read(), "event_id") == rows(lake.bronze.read(), "event_id")
+    assert spark.conf.getAll == settings
+    assert compacted.table.spark is compacted.files.sparkSession is spark
+    a_little_over = compaction.compact(lake.bronze, lake.path("whole"), 1_400_000)
+    assert rows(a_little_over.files, "files_after") == [(1,), (1,)]
+
+
+def test_compaction_takes_any_dates_over_several_writes(spark, lake, monkeypatch):
+    monkeypatch.setattr(compaction, "_DATES_PER_WRITE", 2)
+    days = [None, -800_000, 0, 19_723, 19_000_000]
+    events = spark.range(0, 2, 1, 2).select(F.explode(F.lit(days)).alias("day"))
+    events = events.selectExpr("'e' AS event_id", "date_from_unix_date(day) AS date")
+    events.write.partitionBy("date").parquet(lake.bronze.path)
+    files = compaction.compact(lake.bronze, lake.path("copy")).files
+    assert rows(files.withColumn("date", F.unix_date("date"))) == [(day, 2, 1) for day in days]
+
+
 def test_compaction_can_take_a_range_of_dates(spark, lake):
     lake.bronze.create(bronze(spark, [event(at("10:00", day)) for day in range(4)]))
     dates = date(2024, 1, 2), date(2024, 1, 3)
