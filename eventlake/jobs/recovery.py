@@ -16,6 +16,8 @@ from eventlake.sources.message_log import MessageLog
 from eventlake.sources.workspace import scratch_table
 from eventlake.streaming.progress import Progress
 
+_DECODED = ("event_time", "readable", "value")
+
 
 def recover(
     log: MessageLog, lake: Lake, before: datetime, lateness: timedelta = ALLOWED_LATENESS
@@ -40,14 +42,25 @@ def recover(
         table.lock()
 
     messages = log.read().where(F.col("appended_at") < instant(before))
-    actions = merge_messages(messages, lake)
+    merged = merge_messages(messages, lake, keep=_DECODED)
     times = instant(before), shift(F.max("event_time"), -lateness)
-    appended_before, cutoff = timed_events(messages).agg(*map(F.unix_micros, times)).first()
+    appended_before, cutoff = _event_times(merged).agg(*map(F.unix_micros, times)).first()
     closed = is_late("window_start", F.timestamp_micros(F.lit(cutoff))).eqNullSafe(True)
     with scratch_table(count_per_window(lake.bronze.read())) as counts:
         lake.silver.replace_dates(as_silver(counts.where(closed)))
         served = lake.running_counts
         served.upsert(repairs_from_silver(served.read(), as_silver(counts)))
-        for progress, table in tables.items():
-            progress.start_over(table, appended_before, cutoff, counts.where(~closed))
-    return actions
+        with scratch_table(counts.where(~closed)) as still_open:
+            for progress, table in tables.items():
+                progress.start_over(table, appended_before, cutoff, still_open)
+    return merged.drop(*_DECODED)
+
+
+def _event_times(merged: DataFrame) -> DataFrame:
+    """Give the event times of merged messages, parsing only the unreadable ones again.
+
+    A field that is too large for the parser makes a message unreadable as a whole. The counting
+    streams skip such a field, so the message's time still moves their clock.
+    """
+    unreadable = merged.where(~F.col("readable")).select("value")
+    return merged.select("event_time").union(timed_events(unreadable).select("event_time"))

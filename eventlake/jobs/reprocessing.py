@@ -1,5 +1,6 @@
 """Deriving and repairing lake tables from the raw data. Every job here can be run again safely."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from eventlake.operators.quality import first_of_each_event, merge_actions
 from eventlake.operators.windows import as_silver, count_per_window, roll_up
 from eventlake.sources.lake import Lake
 from eventlake.sources.tables import LakeTable
-from eventlake.sources.workspace import materialize
+from eventlake.sources.workspace import materialize, scratch_table
 
 
 def backfill(bronze: DataFrame, silver: LakeTable, first: date, last: date) -> None:
@@ -29,15 +30,19 @@ def backfill(bronze: DataFrame, silver: LakeTable, first: date, last: date) -> N
     if silver.commits.settle().progress:
         stored = silver.read().where(F.col("date") >= first)
         counts = counts.where(F.col("window_start") <= stored.agg(F.max("window.start")).scalar())
-    silver.replace_dates(as_silver(counts), (first, last))
+    with scratch_table(as_silver(counts)) as fresh:
+        silver.replace_dates(fresh, (first, last))
 
 
-def merge_messages(messages: DataFrame, lake: Lake) -> DataFrame:
+def merge_messages(messages: DataFrame, lake: Lake, keep: Sequence[str] = ()) -> DataFrame:
     """Add to bronze the events of the log that it lacks, and tell what became of each message.
 
     Events are matched by id, and messages without one are set aside with their payload. Existing
     rows never change. A stream would land the inserted events again, so if there are any, it
     refuses to start until the lake has been recovered.
+
+    `keep` names further columns of the decoded messages to return. Only those without an id
+    still have their `key` and `value`.
     """
     position, unidentified = list(schemas.LOG_POSITION), ~filled("event_id")
     decoded = decode_events(messages.select(*position, "appended_at", "key", "value"))
@@ -49,9 +54,10 @@ def merge_messages(messages: DataFrame, lake: Lake) -> DataFrame:
     if not (inserted := actions.where(F.col("action") == "inserted")).isEmpty():
         lake.bronze.commits.lock()
         lake.bronze.append(with_event_date(inserted))
-    aside = unidentified_messages(lake)
-    aside.append(actions.where(unidentified).join(aside.read(), position, "left_anti"))
-    return actions.select(*position, "event_id", "action", "bronze_rows")
+    # Unlike a test of the id's length, this filter lets Parquet skip the other messages' files.
+    aside, without_id = unidentified_messages(lake), actions.where(F.col("action") == "no_id")
+    aside.append(without_id.join(aside.read(), position, "left_anti"))
+    return actions.select(*position, "event_id", "action", "bronze_rows", *keep)
 
 
 def unidentified_messages(lake: Lake) -> LakeTable:

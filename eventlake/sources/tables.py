@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from eventlake.operators.joins import join_on
 from eventlake.sources.commits import Commits
 from eventlake.sources.filesystem import Location
-from eventlake.sources.workspace import ScratchFolder, scratch_table
+from eventlake.sources.workspace import ScratchFolder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -118,13 +118,16 @@ class LakeTable:
 
         A stored date that gets no rows is moved under `_retired/`, where readers do not look. It
         is kept because an input that is empty by mistake would otherwise wipe out the range.
+
+        `rows` is read twice, first for its dates alone, so store it first if it is costly or can
+        change meanwhile.
         """
         self.commits.settle()
         in_range = F.col("date").between(*dates) if dates else F.lit(True)
-        with scratch_table(rows.where(in_range)) as fresh:
-            stored = self.read().where(in_range).select("date").distinct()
-            emptied = self.folders_of(stored.subtract(fresh.select("date").distinct()))
-            self.replace_partitions(fresh)
+        fresh = rows.where(in_range)
+        stored = self.read().where(in_range).select("date").distinct()
+        emptied = self.folders_of(stored.subtract(fresh.select("date").distinct()))
+        self.replace_partitions(fresh)
         names = [folder.rpartition("/")[2] for folder in emptied]
         retired = f"{self.path}/_retired/{uuid.uuid4().hex}"
         Location(self.spark, self.path).move_content(names, retired)

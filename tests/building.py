@@ -2,12 +2,15 @@
 
 import io
 import json
-from contextlib import redirect_stdout
+import uuid
+from collections.abc import Callable
+from contextlib import redirect_stdout, suppress
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.sources.message_log import FileLog
@@ -63,6 +66,31 @@ def physical_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Do some work, and tell how many rows its tasks have read from tables."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, work))
+
+
+def stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
+    """Do some work, and return Spark's counters for each of its stages."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    counters = []
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        # A long session soon forgets the stages that it skipped, which have counted nothing.
+        with suppress(Py4JJavaError):
+            counters.append(inner.statusStore().lastStageAttempt(stage))
+    assert counters
+    return counters
+
+
 def data_files(folder: str) -> set[Path]:
     """List the Parquet files that a reader of the folder sees."""
     found = (path.relative_to(folder) for path in Path(folder).rglob("*.parquet"))

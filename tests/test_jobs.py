@@ -18,6 +18,7 @@ from eventlake.sources.catalog import register_table
 from eventlake.sources.lake import BRONZE_PREFIX, SILVER_PREFIX
 from eventlake.sources.listing import list_objects
 from eventlake.sources.message_log import FileLog
+from eventlake.sources.tables import no_rows
 from eventlake.streaming.pipeline import bronze_output, silver_output
 from eventlake.streaming.runner import run
 from tests.building import DAY_ONE, at, bronze, data_files, event, frame, rows, silver
@@ -39,6 +40,25 @@ def test_backfill_replaces_exactly_its_range(spark, lake):
     assert len(list(Path(lake.silver.path).glob("_retired/*/date=2024-01-03/*.parquet"))) == 1
 
 
+def test_replacing_takes_null_and_far_dates_and_no_rows_at_all(spark, lake):
+    def dated(*days):
+        picked = F.lit(list(days))[F.col("id")].cast("int")
+        return spark.range(len(days)).withColumn("date", F.date_from_unix_date(picked))
+
+    def stored():
+        return [day for (day,) in rows(table.read().select(F.unix_date("date")))]
+
+    table, kept = lake.table("dated", "id BIGINT, date DATE"), [None, -800_000, 0, 0, 19_000_000]
+    table.create(dated(*kept, 7))
+    table.replace_dates(dated(*kept))
+    assert stored() == kept
+    for nothing in (dated(0).where("id > 0"), no_rows(spark, table.schema)):
+        table.replace_dates(dated(1))
+        assert stored() == [1]
+        table.replace_dates(nothing)
+        assert stored() == []
+
+
 def test_a_second_merge_inserts_nothing(spark, topic, lake):
     lake.bronze.create(bronze(spark, [event(DAY_ONE, event_id="old")] * 2))
     new = [event(at("10:00", 1), kind, event_id="new") for kind in ("first", "second")]

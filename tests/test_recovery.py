@@ -2,9 +2,11 @@
 
 import shutil
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from eventlake.jobs import compaction, daily_metrics, reprocessing
 from eventlake.jobs.recovery import recover
@@ -16,8 +18,9 @@ from eventlake.sources.filesystem import Location
 from eventlake.sources.lake import Lake
 from eventlake.sources.workspace import new_folder
 from eventlake.streaming import late_events, live_metrics, pipeline
+from eventlake.streaming.progress import Progress
 from eventlake.streaming.runner import StateOptions, run
-from tests.building import DAY_ONE, at, bronze, data_files, event, rows
+from tests.building import DAY_ONE, at, bronze, data_files, event, rows, rows_read
 
 COUNT = ("window_start", "event_count")
 
@@ -76,6 +79,47 @@ def test_a_lake_streams_on_after_losing_its_progress(spark, topic, lake):
         assert rows(lake.running_counts.read(), *COUNT) == closed + still_open
 
 
+def test_a_recovery_reads_the_log_once(spark, topic, lake):
+    topic.send(*named("10:00", "10:05", "10:10"))
+    messages, seen = topic.log.read(), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    log = SimpleNamespace(read=lambda: messages.mapInArrow(counting, messages.schema))
+    actions = recover(log, lake, before=at("12:00"))
+    assert seen.value == 3
+    assert actions.columns == ["log_partition", "log_offset", "event_id", "action", "bronze_rows"]
+
+
+def test_a_recovery_reads_its_recount_once_for_each_use(spark, topic, lake):
+    minutes = 5000
+    times = spark.range(minutes).select(F.timestamp_seconds(F.col("id") * 60).alias("event_time"))
+    history = times.selectExpr("uuid() AS event_id", "event_time", "date'1970-01-01' AS date")
+    history.write.partitionBy("date").parquet(lake.bronze.path)
+    topic.send(*named("10:00"))
+    # Bronze is read for its ids and its counts; the counts for their dates, silver, serving and
+    # the open minutes.
+    assert rows_read(spark, lambda: recover(topic.log, lake, before=at("12:00"))) // minutes == 6
+
+
+def test_every_message_with_a_time_moves_a_recoverys_cutoff(topic, lake):
+    # The broken, repeated and oversized messages are made up for the test.
+    oversized = event(at("10:30"), event_id="large", metadata={"trace": "x" * 20_100_000})
+    for messages, cutoff in (
+        ([b"", b"junk", event(None, event_id="again")], None),
+        ([event(at("10:10"), event_id="again")] * 2, at("10:08")),
+        ([event(at("10:20"), None, event_id=None), event(at("10:19"), event_id="")], at("10:18")),
+        ([oversized], at("10:28")),
+    ):
+        topic.send(*messages)
+        recover(topic.log, lake, before=at("12:00"))
+        point = Progress(lake, "silver").resume_point()
+        assert point.cutoff == (cutoff and cutoff.timestamp() * 10**6)
+
+
 def test_a_backfill_leaves_open_minutes_to_the_stream(topic, lake):
     for batch in (named("10:00", "10:10"), named("10:00:30")):
         topic.send(*batch)
