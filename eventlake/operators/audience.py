activity_cube: shuffle frequent event types as columns

Symptom: The dashboard cube shuffled as many bytes as the whole event table holds, though it reads only four columns.
Evidence: On 0.05 GB it wrote and read 51 MB of shuffle, at 133 CPU seconds a GB and up to 152 MB in a task. A user's day crossed two shuffles once per event type and once more for all types, 877,878 rows in the first.
Fix: Count each type with over 5% of the events in a column of the all-types row, and unpivot after the last shuffle of user ids. Rare types keep their own rows, so a hot user stays spread. That shuffle keeps the session's partition count, so the denser rows are not merged into larger tasks.
Effect: at 1 GB of input CPU 253 -> 291 s, shuffle 0.56 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.14 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 640 -> 105 MB; at 6 GB of input CPU 1583 -> 577 s, shuffle 3.33 -> 2.08 GB, spill 3.64 -> 0.00 GB, read 0.80 -> 0.86 GB, longest task 50 -> 6 s, peak JVM execution memory of a task 1720 -> 336 MB; with hot keys, at 1 GB of input CPU 256 -> 251 s, shuffle 0.52 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.14 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 573 -> 105 MB.

@@ -4,7 +4,7 @@ Each operator first reduces the events to one row per user and period. That happ
 shuffle, so a user with a third of all events weighs no more than one who visits every day.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +20,10 @@ from eventlake.functions.times import (
     utc_weekday,
 )
 from eventlake.operators.frames import with_event_date
+from eventlake.session import shuffle_partitions
+
+# A type is frequent with more than this share of all events, so there can be only a few.
+_FREQUENT_SHARE = 0.05
 
 
 def attributed(events: DataFrame) -> DataFrame:
@@ -135,17 +139,47 @@ def dashboard_cube(events: DataFrame) -> DataFrame:
     `rolled_up` has a bit for each dimension that a row sums over: 4 date, 2 source, 1 type.
     `cube` would shuffle every user id eight times. Here only the type, which has a long tail, is
     rolled up before the shuffle; the other two dimensions are rolled up where a user's rows lie.
+    Until then a frequent type has no rows of its own, but is a column of the row for all types.
     """
     dimensions = ("rolled_up", "date", "source", "event_type")
+    frequent = {f"count_{number}": kind for number, kind in enumerate(_frequent_types(events))}
+    per_type = (F.count_if(F.col("kind") == kind).alias(name) for name, kind in frequent.items())
     facts = with_event_date(events).withColumn("rolled_up", F.lit(0))
-    cells = _also_summed_over(facts, "event_type", 1).groupBy(*dimensions, "user_id").count()
-    cells = cells.repartition("user_id", "event_type")
-    cube = _also_summed_over(_also_summed_over(cells, "source", 2), "date", 4)
-    return cube.groupBy(*dimensions).agg(
-        F.sum("count").alias("events"), F.count_distinct("user_id").alias("users")
+    cells = (
+        _also_summed_over(facts.withColumn("kind", F.col("event_type")), "event_type", 1)
+        .where(F.isnull("event_type") | ~F.col("event_type").isin(list(frequent.values())))
+        .groupBy(*dimensions, "user_id")
+        .agg(F.count("*").alias("count"), *per_type)
+        # The rows multiply after this shuffle, so its partitions must not be merged by their size.
+        .repartition(shuffle_partitions(events.sparkSession), "user_id", "event_type")
+    )
+    cube = (
+        _also_summed_over(_also_summed_over(cells, "source", 2), "date", 4)
+        .groupBy(*dimensions, "user_id")
+        .agg(*(F.sum(name).alias(name) for name in ("count", *frequent)))
+    )
+    return (
+        _unpivot_types(cube, frequent)
+        .groupBy(*dimensions)
+        .agg(F.sum("count").alias("events"), F.count("user_id").alias("users"))
     )
 
 
+def _frequent_types(events: DataFrame) -> list[str]:
+    sizes = events.groupBy("event_type").count()
+    frequent = sizes.where(F.col("count") > _FREQUENT_SHARE * sizes.agg(F.sum("count")).scalar())
+    return sorted({row.event_type for row in frequent.collect()} - {None})
+
+
+def _unpivot_types(cells: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Add a row for each type that a cell has events of, given the columns that count them."""
+    values = ["rolled_up", "event_type", "count"]
+    for name, kind in types.items():
+        values += [F.col("rolled_up") - 1, F.lit(kind), name]
+    stacked = F.stack(F.lit(len(types) + 1), *values).alias("rolled_up", "event_type", "count")
+    return cells.select("date", "source", "user_id", stacked).where(F.col("count") > 0)
+
+
 def _also_summed_over(rows: DataFrame, dimension: str, bit: int) -> DataFrame:
     """Add a copy of each row with one dimension blanked and its bit set in `rolled_up`."""
     blanked = F.when(F.col("bit") == 0, F.col(dimension))

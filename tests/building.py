@@ -68,10 +68,15 @@ def physical_plan(result: DataFrame) -> str:
 
 def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
     """Do some work, and tell how many rows its tasks have read from tables."""
-    return sum(stage.inputRecords() for stage in stages_of(spark, work))
+    return sum(stage.inputRecords() for stage in _stages_of(spark, work))
 
 
-def stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
+def rows_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Do some work, and tell how many rows its tasks have written to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, work))
+
+
+def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
     """Do some work, and return Spark's counters for each of its stages."""
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)

@@ -3,7 +3,7 @@
 import random
 import statistics
 from datetime import timedelta
-from itertools import accumulate
+from itertools import accumulate, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from eventlake.operators.medians import exact_median
 from eventlake.operators.ordering import with_greatest_before, with_position, with_total_before
 from eventlake.plans.statements import read_statements
 from eventlake.sources.extracts import read_extract
-from tests.building import DAY_ONE, bronze, event, rows
+from tests.building import DAY_ONE, bronze, event, rows, rows_shuffled
 from tests.comparing import assert_same_rows, run_sql
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -86,6 +86,34 @@ def test_steps_of_a_dominant_user_cross_every_slice(spark):
     assert [row[:3] for row in found for _ in range(row[3])] == sorted(expected)
 
 
+def test_the_cube_shuffles_a_users_frequent_types_as_one_row(spark):
+    users = 2000
+    events = spark.range(0, users * 5, 1, 4).selectExpr(
+        "string(id div 5) AS user_id",
+        "string(id % 5) AS event_type",
+        "'web' AS source",
+        "timestamp_seconds(id) AS event_time",
+    )
+    assert rows_shuffled(spark, lambda: audience.dashboard_cube(events).collect()) < 3 * users
+
+
+@pytest.mark.parametrize("frequent", [[], ["view"], ["view", "View", "", "null", None]])
+def test_the_cube_is_exact_whichever_types_are_frequent(spark, frequent):
+    draw, times = random.Random(4), [DAY_ONE, DAY_ONE + timedelta(days=1), None]
+    kinds = [*frequent * 10, *(f"rare{number}" for number in range(40)), None]
+    choices = list(product(times, kinds, ["u1", "u2", "u3", "", None], ["web", "", None]))
+    drawn = draw.choices(choices, k=1500)
+    events = bronze(spark, [event(*fields, source=source) for *fields, source in drawn * 2])
+    expected = events.cube("date", "source", "event_type").agg(
+        F.grouping_id().alias("rolled_up"),
+        F.count("*").alias("events"),
+        F.count_distinct("user_id").alias("users"),
+    )
+    cube = audience.dashboard_cube(events)
+    assert rows(cube) == rows(expected, *cube.columns)
+    assert rows(audience.dashboard_cube(events.limit(0))) == []
+
+
 def test_exact_median(spark):
     draw = random.Random(3)
     groups = {size: draw.choices(range(-30, 30), k=size) for size in range(1, 40)}
