top_metadata_values: count users only for the values that are listed

Symptom: Listing the top metadata values shuffled more bytes than the event table holds.
Evidence: On 0.05 GB it wrote and read 56 MB of shuffle at 104 CPU seconds a GB. 49 MB were 1,508,754 rows of key, value and user id, for a result of 113 rows.
Fix: Rank the values without user ids, then shuffle users only for the listed values, each under a number instead of its texts. The list is measured and broadcast only up to 8 MiB; beyond that all users are counted as before, after the extra ranking pass.
Effect: at 1 GB of input CPU 261 -> 161 s, shuffle 0.54 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.25 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 235 -> 84 MB; at 6 GB of input CPU 490 -> 481 s, shuffle 3.37 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 1.47 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 403 -> 235 MB; with hot keys, at 1 GB of input CPU 177 -> 223 s, shuffle 0.51 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.24 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 201 -> 84 MB.

@@ -3,9 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.functions.columns import filled
+from eventlake.functions.columns import filled, total
 from eventlake.functions.times import elapsed, utc_hour, utc_weekday
 from eventlake.schemas import SHARED_USER
+from eventlake.sources.workspace import materialize
+
+# The largest list of top values that is broadcast, and what a row of it takes besides its texts.
+_BROADCAST_BYTES = 8 * 1024 * 1024
+_ROW_BYTES = 64
 
 # The narrowest type comes first. A key gets the first one that fits all of its values.
 _TYPE_PATTERNS = {
@@ -66,19 +71,38 @@ def describe_keys(events: DataFrame) -> DataFrame:
 def top_values(events: DataFrame, size: int = 10) -> DataFrame:
     """List the most frequent values of every metadata key, with their distinct users.
 
+    The ranking needs no user ids. A second pass shuffles those only for the listed values, each
+    under a number instead of its texts. Keys can be many and values long, so the list is measured
+    first; if it is too large to broadcast, the users of all values are counted.
+    """
+    entries = _entries(events, "user_id").where(F.isnotnull("metadata_value"))
+    users, number = F.count_distinct("user_id").alias("users"), F.monotonically_increasing_id()
+    top = materialize(_most_frequent(entries, size).withColumn("number", number))
+    if _fits_broadcast(top):
+        listed = entries.join(F.broadcast(top), ["metadata_key", "metadata_value"])
+        top = top.join(listed.groupBy("number").agg(users), "number")
+    else:
+        top = _most_frequent(entries, size, users)
+    return top.select("metadata_key", "position", "metadata_value", "events", "users")
+
+
+def _most_frequent(entries: DataFrame, size: int, *measures: Column) -> DataFrame:
+    """Keep the values of each key that have most `events`, with their `position` and measures.
+
     Spark applies the rank limit before the last shuffle too, so a key with very many values
     sends only `size` of them from each task.
     """
-    values = (
-        _entries(events, "user_id")
-        .where(F.isnotnull("metadata_value"))
-        .groupBy("metadata_key", "metadata_value")
-        .agg(F.count("*").alias("events"), F.count_distinct("user_id").alias("users"))
+    values = entries.groupBy("metadata_key", "metadata_value").agg(
+        F.count("*").alias("events"), *measures
     )
     by_frequency = Window.partitionBy("metadata_key").orderBy(F.desc("events"), "metadata_value")
     ranked = values.withColumn("position", F.row_number().over(by_frequency))
-    top = ranked.where(F.col("position") <= size)
-    return top.select("metadata_key", "position", "metadata_value", "events", "users")
+    return ranked.where(F.col("position") <= size)
+
+
+def _fits_broadcast(values: DataFrame) -> bool:
+    row_bytes = F.octet_length("metadata_key") + F.octet_length("metadata_value") + _ROW_BYTES
+    return values.agg(total(row_bytes)).first()[0] <= _BROADCAST_BYTES
 
 
 def attribute(key: str, spark_type: str = "STRING") -> Column:

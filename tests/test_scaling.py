@@ -8,7 +8,7 @@ from itertools import accumulate, product
 import pytest
 from pyspark.sql import functions as F
 
-from eventlake.operators import audience, estimates, journeys, log_audit, metrics
+from eventlake.operators import attributes, audience, estimates, journeys, log_audit, metrics
 from eventlake.operators.components import connected_components
 from eventlake.operators.identity import households
 from eventlake.operators.joins import (
@@ -21,7 +21,7 @@ from eventlake.operators.medians import exact_median
 from eventlake.operators.ordering import with_greatest_before, with_position, with_total_before
 from eventlake.plans.statements import read_statements
 from eventlake.sources.extracts import read_extract
-from tests.building import DAY_ONE, bronze, event, rows, rows_shuffled
+from tests.building import DAY_ONE, bronze, event, physical_plan, rows, rows_shuffled
 from tests.comparing import assert_same_rows, run_sql
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -114,6 +114,38 @@ def test_the_cube_is_exact_whichever_types_are_frequent(spark, frequent):
     assert rows(audience.dashboard_cube(events.limit(0))) == []
 
 
+def test_top_values_shuffle_no_users_of_unlisted_values(spark):
+    events = spark.range(0, 20_000, 1, 4).selectExpr(
+        "string(id) AS user_id", "map('page', string(id % 200)) AS metadata"
+    )
+    assert rows_shuffled(spark, lambda: attributes.top_values(events).collect()) < 4000
+
+
+@pytest.mark.parametrize("long_values", [0, 9])
+def test_top_values_are_exact_and_broadcast_only_while_small(spark, request, long_values):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.autoBroadcastJoinThreshold"))
+    # The traces and the odd entries are made up for the test.
+    traces = {f"trace{number}": "x" * 2**20 for number in range(long_values)}
+    held = [
+        *[("u1", {"page": "/", "": "", "lost": None})] * 2,
+        *((user, {"page": "/"}) for user in ("", None)),
+        *((None, {"page": page}) for page in ("a", "B", "", None)),
+        *(("u2", entries) for entries in (None, {}, traces)),
+    ]
+    events = bronze(spark, [event(None, None, user, metadata=entries) for user, entries in held])
+    top = attributes.top_values(events, size=3)
+    assert rows(top) == [
+        ("", 1, "", 2, 1),
+        ("page", 1, "/", 4, 2),
+        ("page", 2, "", 1, 0),
+        ("page", 3, "B", 1, 0),
+        *((name, 1, trace, 1, 1) for name, trace in traces.items()),
+    ]
+    assert rows(attributes.top_values(events.limit(0))) == []
+    assert ("Broadcast" in physical_plan(top)) == (not long_values)
+
+
 def test_exact_median(spark):
     draw = random.Random(3)
     groups = {size: draw.choices(range(-30, 30), k=size) for size in range(1, 40)}
